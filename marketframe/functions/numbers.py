@@ -13,7 +13,7 @@ AMOUNT = DecimalType(18, 8)
 AMOUNT_TOTAL = DecimalType(28, 8)
 UNITS_PER_AMOUNT = 10**AMOUNT.scale
 
-_AMOUNT_TEXT = r"[0-9]{1,10}(?:\.[0-9]{1,8})?"
+_AMOUNT_TEXT = r"\d{1,10}+(?:\.\d{1,8}+)?"
 _INTEGER_TEXT = r"-?[0-9]+"
 _NUMBER_TEXT = r"\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*"
 
@@ -24,9 +24,13 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def is_amount(text: ColumnOrName) -> Column:
-    """Whether text is an unsigned, unpadded decimal that fits `AMOUNT` without rounding."""
-    return fully_matches(text, _AMOUNT_TEXT)
+def are_amounts(*texts: ColumnOrName) -> Column:
+    """Whether all texts are unsigned, unpadded decimals that fit `AMOUNT` without rounding.
+
+    They are matched as one line, which takes half the time of a match for each.
+    """
+    spaced = [part for text in texts for part in (as_column(text), F.lit(" "))]
+    return fully_matches(F.concat(*spaced), f"{_AMOUNT_TEXT} " * len(texts))
 
 
 def amount_units(amount: ColumnOrName) -> Column:

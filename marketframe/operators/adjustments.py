@@ -1,6 +1,6 @@
 """Prices adjusted for splits and dividends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.imputation import backward_fill
@@ -19,14 +19,46 @@ def adjust_prices(prices: DataFrame) -> DataFrame:
 def compare_adjustments(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """Set each day's `adjusted_ratio` beside the `implied_ratio` that recorded actions explain.
 
-    `actions` has one row per symbol and date with `dividend` and `split`. An action on a day
-    without a usable price counts toward the next day that has one.
+    Both compare the day with the previous one on which `close` and `adj_close` are positive.
     """
-    traded = prices.where((F.col("close") > 0) & (F.col("adj_close") > 0))
-    days = traded.join(actions, ["symbol", "date"], "full")
+    days = _with_actions(prices.where(F.col("adj_close") > 0), actions)
+    paired = with_previous(days, STOCK_DAYS, {"_close": "close", "_adj_close": "adj_close"})
+    return paired.where(F.col("_close").isNotNull()).select(
+        "symbol",
+        "date",
+        "dividend",
+        "split",
+        (_value_of_old_share() / F.col("_close")).alias("implied_ratio"),
+        (F.col("adj_close") / F.col("_adj_close")).alias("adjusted_ratio"),
+    )
+
+
+def rebuild_adjusted_close(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """Adjust every positive `close` for the recorded actions after it, up to the stock's last day.
+
+    Returns `close`, the provider's `adj_close` and the result, `rebuilt_close`.
+    """
+    later = STOCK_DAYS.reversed().window().rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.product(F.col("close") / _value_of_old_share()).over(later)
+    rebuilt = (F.col("close") * F.coalesce(factor, F.lit(1.0))).alias("rebuilt_close")
+    return _with_actions(prices, actions).select("symbol", "date", "close", "adj_close", rebuilt)
+
+
+def _value_of_old_share() -> Column:
+    """What one share from before the day's split and dividend is worth at the day's close."""
+    return (F.col("close") + F.col("dividend")) * F.col("split")
+
+
+def _with_actions(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """The days with a positive close, each with the `dividend` and `split` that take effect on it.
+
+    `actions` has one row per symbol and date. An action on a day without such a close counts
+    toward the next day that has one.
+    """
+    days = prices.where(F.col("close") > 0).join(actions, ["symbol", "date"], "full")
     traded_on = F.when(F.col("close").isNotNull(), F.col("date"))
     dividend, split = F.col("dividend"), F.col("split")
-    steps = (
+    return (
         backward_fill(days, STOCK_DAYS, {"_effective": traded_on})
         .groupBy("symbol", F.col("_effective").alias("date"))
         .agg(
@@ -37,12 +69,3 @@ def compare_adjustments(prices: DataFrame, actions: DataFrame) -> DataFrame:
         )
         .where(F.col("date").isNotNull())
     )
-    paired = with_previous(steps, STOCK_DAYS, {"_close": "close", "_adj_close": "adj_close"})
-    return paired.where(F.col("_close").isNotNull()).select(
-        "symbol",
-        "date",
-        dividend,
-        split,
-        ((F.col("close") + dividend) * split / F.col("_close")).alias("implied_ratio"),
-        (F.col("adj_close") / F.col("_adj_close")).alias("adjusted_ratio"),
-    )

@@ -1,6 +1,6 @@
 """Market figures of coins, from quotes with a positive price."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,17 +71,26 @@ def summarize_sectors(coins: DataFrame) -> DataFrame:
     return sectors.select("sector", "n_assets", "market_cap", share, "vol_24h", "top_asset_id")
 
 
-def hourly_prices(quotes: DataFrame, currency: str) -> DataFrame:
-    """Each coin's hourly `close` and `turnover`, and `rtn` if the hour before also has a close."""
-    hours = (
-        quotes.where(F.col("currency") == currency)
-        .withColumn("hour_start", interval_start("ts", HOUR))
-        .groupBy("asset_id", "hour_start")
+def candles_from_quotes(quotes: DataFrame, length: timedelta) -> DataFrame:
+    """Open, high, low, close and `turnover` per coin, currency and clock interval with a quote."""
+    recency = F.struct(*QUOTE_RECENCY)
+    return (
+        quotes.withColumn("bar_start", interval_start("ts", length))
+        .groupBy("asset_id", "currency", "bar_start")
         .agg(
-            F.max_by("price", F.struct(*QUOTE_RECENCY)).alias("close"),
+            F.min_by("price", recency).alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", recency).alias("close"),
             amount_total("quote_qty").alias("turnover"),
         )
     )
+
+
+def hourly_prices(quotes: DataFrame, currency: str) -> DataFrame:
+    """Each coin's hourly `close` and `turnover`, and `rtn` if the hour before also has a close."""
+    candles = candles_from_quotes(quotes.where(F.col("currency") == currency), HOUR)
+    hours = candles.select("asset_id", F.col("bar_start").alias("hour_start"), "close", "turnover")
     by_hour = Window.partitionBy("asset_id").orderBy("hour_start")
     follows = F.lag("hour_start").over(by_hour) == F.col("hour_start") - F.lit(HOUR)
     return hours.withColumn("rtn", F.when(follows, amount_ratio("close", F.lag("close").over(by_hour)) - 1))

@@ -12,6 +12,7 @@ from marketframe.functions.times import MONTH
 from marketframe.operators.ranking import top_rows_per_key
 from marketframe.operators.resample import resample_last
 from marketframe.operators.returns import with_simple_returns
+from marketframe.operators.revisions import latest_per_key
 
 ACTION_KINDS = ("dividend", "split")
 STATEMENT_FREQUENCIES = ("annual", "quarterly")
@@ -59,18 +60,21 @@ def next_events(events: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def trailing_earnings(fundamentals: DataFrame, dates: DataFrame) -> DataFrame:
-    """Net income of the last four quarters up to each company's `date`, if they are successive."""
+def _with_trailing_earnings(companies: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Add the net income of the last four quarters up to each company's `date`, if successive."""
     is_income = (F.col("freq") == "quarterly") & (F.col("item") == "net_income")
-    quarters = (
-        fundamentals.where(is_income & F.col("value").isNotNull())
-        .join(dates, "symbol")
-        .where(F.col("period_end") <= F.col("date"))
+    incomes = fundamentals.where(is_income & F.col("value").isNotNull()).select(
+        F.col("symbol").alias("reporter"), "period_end", "value"
     )
+    is_past = (F.col("reporter") == F.col("symbol")) & (F.col("period_end") <= F.col("date"))
+    quarters = companies.join(incomes, is_past, "left")
     span = F.datediff(F.max("period_end"), F.min("period_end"))
     is_year = (F.count("*") == _TRAILING_QUARTERS) & (span <= _TRAILING_SPAN_DAYS)
-    latest = top_rows_per_key(quarters, ["symbol"], [F.desc("period_end")], _TRAILING_QUARTERS)
-    return latest.groupBy("symbol").agg(F.when(is_year, F.sum("value")).alias("trailing_earnings"))
+    return (
+        top_rows_per_key(quarters, ["symbol"], [F.desc("period_end")], _TRAILING_QUARTERS)
+        .groupBy(*companies.columns)
+        .agg(F.when(is_year, F.sum("value")).alias("trailing_earnings"))
+    )
 
 
 def value_companies(prices: DataFrame, profiles: DataFrame, fundamentals: DataFrame) -> DataFrame:
@@ -78,19 +82,15 @@ def value_companies(prices: DataFrame, profiles: DataFrame, fundamentals: DataFr
 
     `profiles` has one row per symbol with `shares_outstanding` as text.
     """
-    last_closes = (
-        prices.where(F.col("close") > 0)
-        .groupBy("symbol")
-        .agg(F.max(F.struct("date", "close")).alias("last"))
-        .select("symbol", "last.*")
-    )
+    traded = prices.where(F.col("close") > 0).select("symbol", "date", "close")
+    last_closes = latest_per_key(traded, ["symbol"], ["date"])
     text = F.col("shares_outstanding")
     shares = F.when(fully_matches(text, "[0-9]{1,18}"), text.try_cast("long"))
     market_cap = F.col("close") * shares
     earnings = F.col("trailing_earnings")
     return (
-        last_closes.join(profiles, "symbol", "left")
-        .join(trailing_earnings(fundamentals, last_closes), "symbol", "left")
+        _with_trailing_earnings(last_closes, fundamentals)
+        .join(profiles, "symbol", "left")
         .select(
             *last_closes.columns,
             shares.alias("shares"),

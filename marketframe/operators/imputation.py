@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import ColumnOrName
 from marketframe.functions.finance import squared
+from marketframe.operators.ranking import with_sample
 from marketframe.operators.series import (
     LastKnown,
     Series,
@@ -54,12 +55,16 @@ def interpolate(df: DataFrame, series: Series, column: str) -> DataFrame:
     return filled.select(*df.columns)
 
 
-def mask_values(df: DataFrame, series: Series, column: str, rows: DataFrame) -> DataFrame:
-    """Flag the given rows as `blanked` and add `<column>_missing`, a copy that is null on them."""
-    identity = [*series.keys, series.order]
-    chosen = rows.select(*identity).distinct().withColumn("blanked", F.lit(True))
-    flagged = df.join(chosen, identity, "left").fillna({"blanked": False})
-    return flagged.withColumn(f"{column}_missing", F.when(~F.col("blanked"), F.col(column)))
+def compare_fills(df: DataFrame, series: Series, column: str, blanks: int, seed: int) -> DataFrame:
+    """Blank random values of every series and set the three fills beside the truth.
+
+    Adds the flag `blanked` and `<column>_missing`, the copy that the fills work on.
+    """
+    missing = f"{column}_missing"
+    drawn = with_sample(df, series, "blanked", blanks, seed)
+    masked = drawn.withColumn(missing, F.when(~F.col("blanked"), F.col(column)))
+    filled = with_fills(masked, series, missing)
+    return filled.select(*masked.columns, "method_bfill", "method_ffill", "method_interpolate")
 
 
 def score_fills(df: DataFrame, series: Series, column: str) -> DataFrame:

@@ -49,12 +49,16 @@ def rank_all(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return ranges.join(offsets, "_range").select(*df.columns, (F.col("_before") + place).alias("rank"))
 
 
-def sample_per_key(df: DataFrame, series: Series, n: int, seed: int) -> DataFrame:
-    """Draw exactly `n` rows of every series, or all of a shorter one.
+def with_sample(df: DataFrame, series: Series, name: str, n: int, seed: int) -> DataFrame:
+    """Flag exactly `n` random rows of every series, or all of a shorter one, in the column `name`.
 
     The draw hashes the seed with each row's identity, so it does not depend on input order,
     partitioning, task retries or the other series.
     """
-    identity = F.concat_ws("|", F.lit(seed), *series.keys, series.order)
-    order = [F.md5(identity), series.order]
-    return top_rows_per_key(df, series.keys, order, n, "_draw").drop("_draw")
+    identity = [*series.keys, series.order]
+    order = [F.md5(F.concat_ws("|", F.lit(seed), *identity)), series.order]
+    if not series.spans:
+        draw = F.row_number().over(Window.partitionBy(*series.keys).orderBy(*order))
+        return df.withColumn(name, draw <= n)
+    drawn = top_rows_per_key(df.select(*identity), series.keys, order, n, name)
+    return df.join(drawn, identity, "left").select(*df.columns, F.isnotnull(name).alias(name))

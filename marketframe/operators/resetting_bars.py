@@ -11,6 +11,7 @@ boundaries. They are still found in parallel, in three passes over blocks of tra
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import replace
 from decimal import Decimal
 
 import numpy as np
@@ -18,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.numbers import AMOUNT, UNITS_PER_AMOUNT, amount_units, quotient
+from marketframe.functions.numbers import AMOUNT, UNITS_PER_AMOUNT, amount_units
 from marketframe.operators.bars import DOLLAR, as_parts, finish_bars, merge_parts
+from marketframe.operators.series import SYMBOL_TRADES
 
 _BLOCK = ["symbol", "block"]
 _SUMMARY_SCHEMA = """symbol string, block bigint, total bigint, reached array<bigint>,
@@ -42,9 +44,9 @@ def resetting_bars(
     if not 0 < limit <= 10**AMOUNT.precision:
         raise ValueError(f"size must be a positive amount, got {size}")
 
-    blocks = trades.withColumns(
+    blocks = trades.where(F.col("symbol").isNotNull()).withColumns(
         {
-            "block": quotient("trade_id", block_span),
+            "block": replace(SYMBOL_TRADES, spans=(block_span,)).block_of(trades),
             "units": F.least(amount_units(amount), F.lit(limit)),
         }
     )

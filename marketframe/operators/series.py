@@ -54,7 +54,9 @@ class Series:
                 ordinal = to_epoch(self.order)
             case _:
                 ordinal = F.col(self.order)
-        return quotient(ordinal, self.spans[0])
+        # For a nullable join key, Spark would add a null filter to some branches of the plan, and
+        # branches that differ no longer share their scan and shuffle.
+        return F.coalesce(quotient(ordinal, self.spans[0]), F.lit(0))
 
 
 # Once revisions are resolved these have one row per day at most: 36,525 rows in a century.
@@ -157,7 +159,8 @@ def over_neighbors(
     window = series.window("_block")
     whole_block = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.row_number().over(window)
-    blocked = df.withColumn("_block", series.block_of(df))
+    # Shuffling before the plan branches lets both branches read the same shuffle.
+    blocked = df.withColumn("_block", series.block_of(df)).repartition(*series.keys, "_block")
     to_edge = {depth: F.least(position, F.count("*").over(whole_block) - position + 1)}
 
     inner = blocked.withColumns({**to_edge, **columns(window)}).where(F.col(depth) > reach)

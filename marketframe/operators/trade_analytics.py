@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.finance import amount_ratio, realized_volatility
-from marketframe.functions.numbers import AMOUNT, UNITS_PER_AMOUNT, amount_units
+from marketframe.functions.numbers import AMOUNT, AMOUNT_TOTAL, UNITS_PER_AMOUNT, amount_units
 from marketframe.functions.times import HOUR, MINUTE, interval_start, to_epoch
 from marketframe.operators.asof import asof_join
 from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule, bar_series, bars_by_time
@@ -37,14 +37,16 @@ def compare_bar_types(
         membership("time", to_epoch("bar_start", length)),
         *(membership(rule.name, rule.bar_id(F.col(rule.name))) for rule in rules),
     )
+    # Large trades skip so many bar ids that every bar would be a block of its own.
+    place = F.when(F.col("bar_type") == "time", F.col("bar_id")).otherwise(F.max("trade_id"))
     closes = (
         accumulate(trades, SYMBOL_TRADES, {rule.name: rule.total() for rule in rules})
         .withColumn("bar_start", interval_start("ts", length))
         .select("symbol", "trade_id", "price", F.inline(memberships))
         .groupBy("symbol", "bar_type", "bar_id")
-        .agg(F.nullifzero(F.max_by("price", "trade_id")).alias("close"))
+        .agg(F.nullifzero(F.max_by("price", "trade_id")).alias("close"), place.alias("place"))
     )
-    series = Series(("symbol", "bar_type"), "bar_id", SYMBOL_TRADES.spans)
+    series = Series(("symbol", "bar_type"), "place", SYMBOL_TRADES.spans)
     spread = F.stddev_samp("log_rtn")
     return (
         with_log_returns(closes, "close", series)
@@ -86,6 +88,23 @@ def trade_value_quantiles(trades: DataFrame, quantiles: Mapping[str, float]) ->
     return sketches.withColumns({name: estimate(p) for name, p in quantiles.items()}).drop("sketch")
 
 
+def weighted_median_prices(trades: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, `cnt` and the lowest price at or below which half of the quantity traded.
+
+    Unlike a Python reducer, this never gathers a group's trades. They shrink to one row per price
+    before the shuffle, and an exchange's tick size leaves few prices however many trades there are.
+    """
+    levels = trades.groupBy(*by, "price").agg(F.count("*").alias("cnt"), F.sum("qty").alias("qty"))
+    group = Window.partitionBy(*by)
+    total = F.sum("qty").over(group).cast(AMOUNT_TOTAL)
+    held = F.sum("qty").over(group.orderBy("price")).cast(AMOUNT_TOTAL)
+    return (
+        levels.withColumn("candidate", F.when((total > 0) & (2 * held >= total), F.col("price")))
+        .groupBy(*by)
+        .agg(F.sum("cnt").alias("cnt"), F.min("candidate").alias("weighted_median"))
+    )
+
+
 def with_prevailing_quote(
     trades: DataFrame, quotes: DataFrame, assets: DataFrame, tolerance: timedelta = HOUR
 ) -> DataFrame:

@@ -1,15 +1,16 @@
 """Coins, their market figures, the interest in them and the exchanges that list them."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import among
 from marketframe.functions.numbers import finite
-from marketframe.functions.times import time_literal
+from marketframe.functions.times import HOUR, time_literal
 from marketframe.operators.coins import (
+    candles_from_quotes,
     daily_turnover,
     day_figures,
     hourly_prices,
@@ -81,6 +82,11 @@ def sector_summary(
     return summarize_sectors(_coins(spark, data_dir, currency, as_of))
 
 
+def quote_candles(spark: SparkSession, data_dir: str, *, length: timedelta = 4 * HOUR) -> DataFrame:
+    """Candles built from the quote feed, for coins whose candles were never downloaded."""
+    return candles_from_quotes(distinct_quotes(COIN_QUOTES.read(spark, data_dir)), length)
+
+
 def daily_turnover_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coin's daily traded value over all its currencies, in USD."""
     quotes = distinct_quotes(COIN_QUOTES.read(spark, data_dir))

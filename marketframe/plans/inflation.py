@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.numbers import finite
-from marketframe.operators.imputation import mask_values, score_fills, with_fills
+from marketframe.operators.imputation import compare_fills, score_fills
 from marketframe.operators.inflation import (
     HEADLINE,
     real_returns,
     with_inflation_rates,
     with_real_close,
 )
-from marketframe.operators.ranking import sample_per_key, top_rows_per_key
+from marketframe.operators.ranking import top_rows_per_key
 from marketframe.operators.revisions import latest_per_key
 from marketframe.operators.series import INDEX_MONTHS
 from marketframe.sources.downloads import current_prices, monthly_index
@@ -51,10 +51,7 @@ def cpi_imputation_comparison(
 ) -> DataFrame:
     """Blank random months of every price index and show the truth beside three ways to fill them."""
     index = monthly_cpi(spark, data_dir, first_year=first_year, last_year=last_year)
-    masked = mask_values(index, INDEX_MONTHS, "cpi", sample_per_key(index, INDEX_MONTHS, blanks, seed))
-    return with_fills(masked, INDEX_MONTHS, "cpi_missing").select(
-        *masked.columns, "method_bfill", "method_ffill", "method_interpolate"
-    )
+    return compare_fills(index, INDEX_MONTHS, "cpi", blanks, seed)
 
 
 def imputation_error_scores(spark: SparkSession, data_dir: str) -> DataFrame:

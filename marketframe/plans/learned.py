@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.models.bad_ticks import with_tick_scores
 from marketframe.models.clusters import risk_and_return, with_cluster
 from marketframe.models.imputation import hide_every, impute_hidden_prices
 from marketframe.models.volatility import forecast_volatility
+from marketframe.operators.bars import bars_by_time
 from marketframe.operators.returns import with_log_returns
 from marketframe.sources.downloads import usable_prices
 from marketframe.sources.landed import PRICES, TRADES
@@ -36,3 +38,9 @@ def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the price its neighbors suggest and whether it is too far off to be real."""
     scored = with_tick_scores(valid_trades(TRADES.read(spark, data_dir)))
     return scored.drop("qty", "quote_qty")
+
+
+def screened_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars without the bad ticks, so that a price spike cannot set a high or a low."""
+    scored = with_tick_scores(valid_trades(TRADES.read(spark, data_dir)))
+    return bars_by_time(scored.where(~F.col("is_bad")))

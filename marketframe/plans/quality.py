@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.adjustments import compare_adjustments
+from marketframe.operators.adjustments import compare_adjustments, rebuild_adjusted_close
 from marketframe.operators.companies import actions_by_date
 from marketframe.operators.quality import (
     missing_trade_ids,
@@ -37,6 +37,12 @@ def adjustment_audit(spark: SparkSession, data_dir: str, *, tolerance: float = 0
     return ratios.where(F.abs(F.col("implied_ratio") - F.col("adjusted_ratio")) > tolerance)
 
 
+def rebuilt_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted close recomputed from traded closes, dividends and splits, beside the provider's."""
+    actions = actions_by_date(current_events(COMPANY_EVENTS.read(spark, data_dir)))
+    return rebuild_adjusted_close(current_prices(PRICES.read(spark, data_dir)), actions)
+
+
 def provider_price_reconciliation(
     spark: SparkSession, data_dir: str, *, tolerance: float = 0.001
 ) -> DataFrame:

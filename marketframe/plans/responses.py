@@ -15,6 +15,7 @@ from marketframe.sources.responses import (
     failed_responses,
     member_counts,
     reject_reasons,
+    unanswered_requests,
 )
 from marketframe.storage.workspace import new_work_folder
 
@@ -99,3 +100,8 @@ def payload_rejects(spark: SparkSession, data_dir: str, *, folder: str | None =
     rejects = failed_responses(PAYLOADS.read(spark, data_dir))
     rejects.write.parquet(folder)
     return reject_reasons(spark.read.schema(rejects.schema).parquet(folder))
+
+
+def requests_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to send again: those that failed and that no later retry has answered."""
+    return unanswered_requests(PAYLOADS.read(spark, data_dir))

@@ -1 +1 @@
-SELECT * FROM {{hourly_weighted_medians}}
+SELECT * FROM {{hourly_weighted_median}}

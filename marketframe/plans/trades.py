@@ -27,6 +27,7 @@ from marketframe.operators.trade_analytics import (
     compare_bar_types,
     trade_value_quantiles,
     volatility_per_day,
+    weighted_median_prices,
     with_prevailing_quote,
 )
 from marketframe.sources.feeds import priced_quotes
@@ -118,5 +119,11 @@ def custom_group_reducer(
     return reduce_groups(hours, ["symbol", "hour_start"], "trade_id", reducer, schema)
 
 
+def hourly_weighted_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's hourly quantity-weighted median price, also for hours too large for a reducer."""
+    hours = _trades(spark, data_dir).withColumn("hour_start", interval_start("ts", HOUR))
+    return weighted_median_prices(hours, ["symbol", "hour_start"])
+
+
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_trades(TRADES.read(spark, data_dir))

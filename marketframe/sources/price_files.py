@@ -11,6 +11,7 @@ _FORMAT_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "escape": '"', "nullValue": "\x00"},
     "json": {},
 }
+FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 
 
 def load_price_files(
@@ -22,8 +23,8 @@ def load_price_files(
     takes the good lines. `status=quarantined` takes, with the text in `raw_line`, those that do
     not fit the schema or lack a symbol, date or download time. `options` go to Spark's reader.
     """
-    if file_format not in _FORMAT_OPTIONS:
-        raise ValueError(f"file_format must be one of {sorted(_FORMAT_OPTIONS)}, got {file_format!r}")
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"file_format must be one of {FILE_FORMATS}, got {file_format!r}")
     lines = (
         spark.read.format(file_format)
         .schema(f"{PRICES.schema}, raw_line string")

@@ -101,6 +101,26 @@ def reject_reasons(rejects: DataFrame) -> DataFrame:
     return rejects.select("payload_id", "dataset", "fetched_at", "reason", "message")
 
 
+def unanswered_requests(payloads: DataFrame) -> DataFrame:
+    """The requests whose newest response failed, with that `reason` and their record so far.
+
+    `request` is the parameters as JSON in name order, so that a retry matches its original.
+    """
+    request = F.to_json(F.map_from_entries(F.sort_array(F.map_entries("params"))))
+    succeeded_at = F.when(F.col("reason").isNull(), F.col("fetched_at"))
+    return (
+        with_failure(payloads)
+        .groupBy("dataset", request.alias("request"))
+        .agg(
+            F.max_by("reason", F.struct(*RESPONSE_RECENCY)).alias("reason"),
+            F.count("*").alias("attempts"),
+            F.max("fetched_at").alias("last_attempt"),
+            F.max(succeeded_at).alias("last_success"),
+        )
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def member_counts(payloads: DataFrame) -> DataFrame:
     """How often and when each dataset's responses carried each top-level member."""
     names = F.explode(F.map_keys(members())).alias("json_key")

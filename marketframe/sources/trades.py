@@ -3,13 +3,10 @@
 Polls overlap, so a trade can land many times, always as an exact copy.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.numbers import AMOUNT, is_amount
+from marketframe.functions.numbers import AMOUNT, are_amounts
 from marketframe.functions.times import from_epoch
 
 AMOUNT_COLUMNS = ("price", "qty", "quote_qty")
@@ -17,7 +14,7 @@ AMOUNT_COLUMNS = ("price", "qty", "quote_qty")
 
 def has_valid_amounts() -> Column:
     """Whether price, quantity and value are all readable."""
-    return reduce(and_, map(is_amount, AMOUNT_COLUMNS))
+    return are_amounts(*AMOUNT_COLUMNS)
 
 
 def typed_columns() -> list[Column]:
@@ -34,7 +31,7 @@ def valid_trades(raw: DataFrame) -> DataFrame:
 def invalid_trades(raw: DataFrame) -> DataFrame:
     """Every other trade once, with its raw values and a `reason` that names each bad amount."""
     faults = [
-        F.when(F.col(name).isNull(), f"missing {name}").when(~is_amount(name), f"unreadable {name}")
+        F.when(F.col(name).isNull(), f"missing {name}").when(~are_amounts(name), f"unreadable {name}")
         for name in AMOUNT_COLUMNS
     ]
     return (
