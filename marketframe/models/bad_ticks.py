@@ -5,48 +5,52 @@ price is compared with the median of the trades around it, and the distance is m
 how much prices normally differ there.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.series import SYMBOL_TRADES, Series, over_neighbors
+from marketframe.operators.joins import salted_join
+from marketframe.operators.series import SYMBOL_TRADES, over_neighbors
 
 # Prices may always differ by 0.1%, so one tick in a symbol that hardly moves is no error.
 _SMALLEST_MOVEMENT = 0.001
 _FEWEST_TO_JUDGE = 3
 
 
-def with_tick_scores(
-    trades: DataFrame, reach: int = 2, threshold: float = 15.0, series: Series = SYMBOL_TRADES
-) -> DataFrame:
-    """Judge every trade against the `reach` trades on each side of it.
+def with_tick_scores(trades: DataFrame, reach: int = 2, threshold: float = 15.0) -> DataFrame:
+    """Judge every trade against its neighborhood: itself and the `reach` trades on each side.
 
-    Adds `expected_price`, the median of that neighborhood; `normal_move`, the log range of a
-    neighborhood without its extremes, averaged over the symbol; `score`, the log distance from the
-    median in units of the local plus the normal range; and `is_bad`, for a score above `threshold`
-    or a price of 0. With fewer than three prices to compare, there is no score.
+    Adds `expected_price`, the neighborhood's median; `normal_move`, the median absolute deviation
+    of a neighborhood's log prices, averaged over the symbol; `score`, the log distance from the
+    median in units of the local plus the normal deviation; and `is_bad`, for a score above
+    `threshold` or a price of 0. With fewer than three prices to compare, there is no score.
     """
+    offsets = {f"_log{offset + reach}": offset for offset in range(-reach, reach + 1) if offset}
+    logs = [F.col(name) for name in ("_log", *offsets)]
+    rows = over_neighbors(
+        trades.withColumn("_log", F.ln("price")),
+        SYMBOL_TRADES,
+        reach,
+        lambda window: {name: F.lag("_log", offset).over(window) for name, offset in offsets.items()},
+    )
+    rows = rows.withColumn("_median", _median(logs))
+    rows = rows.withColumn("_deviation", _median([F.abs(log - F.col("_median")) for log in logs]))
+    normal = rows.groupBy("symbol").agg(F.avg("_deviation").alias("normal_move"))
 
-    def neighborhood(window: WindowSpec) -> dict[str, Column]:
-        around = [F.lag("_log", offset).over(window) for offset in range(-reach, reach + 1) if offset]
-        return {"_logs": F.sort_array(F.array("_log", *around), asc=False)}
-
-    logged = trades.withColumn("_log", F.ln("price"))
-    # Nulls are sorted to the end, so the known prices are the first `known` entries.
-    known = F.size(F.array_compact("_logs"))
-    is_judged = F.col("_known") >= _FEWEST_TO_JUDGE
-    local = {
-        "_median": F.when(is_judged, F.get("_logs", F.shiftright("_known", 1))),
-        "_range": F.when(is_judged, F.get("_logs", 1) - F.get("_logs", F.col("_known") - 2)),
-    }
-    rows = over_neighbors(logged, series, reach, neighborhood).withColumn("_known", known).withColumns(local)
-    normal = rows.groupBy(*series.keys).agg(F.avg("_range").alias("normal_move"))
-
-    allowance = F.col("_range") + F.col("normal_move") + _SMALLEST_MOVEMENT
+    allowance = F.col("_deviation") + F.col("normal_move") + _SMALLEST_MOVEMENT
     score = F.abs(F.col("_log") - F.col("_median")) / allowance
-    return rows.join(normal, list(series.keys)).select(
+    return salted_join(rows, normal, ["symbol"], SYMBOL_TRADES.block_of(rows)).select(
         *trades.columns,
         F.exp("_median").alias("expected_price"),
         "normal_move",
         score.alias("score"),
         F.coalesce(score > threshold, F.col("price") == 0).alias("is_bad"),
     )
+
+
+def _median(values: Sequence[Column]) -> Column:
+    """The lower median of the values that are not null, if there are enough of them."""
+    known = sum(value.isNotNull().cast("int") for value in values)
+    nulls_last = F.sort_array(F.array(*values), asc=False)
+    return F.when(known >= _FEWEST_TO_JUDGE, F.get(nulls_last, F.shiftright(known, 1)))

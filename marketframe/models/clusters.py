@@ -4,6 +4,7 @@ Spark ML draws its first centers at random per partition, so its classes change
 of the data. These start from fixed positions and depend on the values alone.
 """
 
+import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -15,9 +16,8 @@ from marketframe.storage.workspace import cut_lineage
 
 Point = tuple[float, float]
 
-# Centers are in standard deviations. Rounding hides the noise of summing in another order, and
-# ends the search once they have all but stopped.
-_CENTER_DECIMALS = 6
+# The search ends once no center moves by more than this many standard deviations.
+_TOLERANCE = 1e-4
 _MAX_STEPS = 200
 
 
@@ -38,21 +38,30 @@ def risk_and_return(returns: DataFrame, min_returns: int = 21) -> DataFrame:
 def with_cluster(df: DataFrame, x: str, y: str, k: int) -> DataFrame:
     """Add `cluster`, one of `k` classes of two standardized columns, numbered by rising `x`.
 
-    Each step is one aggregate that returns `k` centers.
+    Each step is one aggregate that returns `k` centers. A class that runs empty starts anew from
+    the worst-fitted point.
     """
     points = _standardized(cut_lineage(df), x, y)
     centers = [(NormalDist().inv_cdf((rank + 0.5) / k), 0.0) for rank in range(k)]
     for _ in range(_MAX_STEPS):
-        moved = _move_centers(points, centers, k)
-        if not moved or moved == centers:
+        means, outlier = _class_means(points, centers)
+        if len(means) < k and outlier:
+            centers = sorted([*means, outlier])
+            continue
+        has_settled = len(means) == len(centers) and max(map(math.dist, means, centers)) < _TOLERANCE
+        if has_settled or not means:
             break
-        centers = moved
+        centers = means
     return points.select(*df.columns, _nearest(centers)["cluster"].alias("cluster"))
 
 
 def _standardized(df: DataFrame, x: str, y: str) -> DataFrame:
     """Add `_x` and `_y` with mean 0 and deviation 1; a constant column becomes 0."""
-    [moments] = df.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in (x, y))).collect()
+
+    def spread(name: str) -> Column:
+        return F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+
+    [moments] = df.agg(*(F.struct(F.avg(name), spread(name)) for name in (x, y))).collect()
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip((x, y), moments, strict=True)
@@ -70,8 +79,8 @@ def _nearest(centers: Sequence[Point]) -> Column:
     return F.array_min(F.transform(F.lit([list(center) for center in centers]), candidate))
 
 
-def _move_centers(points: DataFrame, centers: Sequence[Point], k: int) -> list[Point]:
-    """The means of the current classes. If one is empty, the worst-fitted point starts it anew."""
+def _class_means(points: DataFrame, centers: Sequence[Point]) -> tuple[list[Point], Point | None]:
+    """The sorted means of the classes, and the farthest point of those that could be split."""
     place = F.struct("_x", "_y")
     classes = (
         points.withColumn("nearest", _nearest(centers))
@@ -83,8 +92,5 @@ def _move_centers(points: DataFrame, centers: Sequence[Point], k: int) -> list[P
         )
         .collect()
     )
-    moved = [row.mean for row in classes]
     outliers = [row.farthest for row in classes if row.can_split]
-    if len(moved) < k and outliers:
-        moved.append(max(outliers).place)
-    return sorted((round(x, _CENTER_DECIMALS), round(y, _CENTER_DECIMALS)) for x, y in moved)
+    return sorted(row.mean for row in classes), max(outliers).place if outliers else None

@@ -165,6 +165,6 @@ def calibrated_bars(trades: DataFrame, bars_per_day: int = 50) -> DataFrame:
     rounded_up = quotient(F.ceil(F.sum("value")) + wanted - 1, wanted)
     sizes = days.groupBy("symbol").agg(F.greatest(rounded_up, F.lit(1)).alias("bar_size"))
 
-    totals = accumulate(trades, SYMBOL_TRADES, {"_total": DOLLAR.total()}).join(sizes, "symbol")
+    totals = accumulate(trades, SYMBOL_TRADES, {"_total": DOLLAR.total()}, per_key=sizes)
     numbered = totals.withColumn("bar_id", quotient("_total", F.col("bar_size")))
     return summarize_bars(numbered, ["symbol", "bar_id", "bar_size"], closing_time=True)

@@ -107,25 +107,21 @@ def with_price_reaction(reports: DataFrame, prices: DataFrame, reach_days: int =
     Those are the nearest days with a price within `reach_days`. The day itself is skipped, since a
     report may come before the open or after the close.
     """
-    keys = ["symbol", "reported_date"]
     reported = F.col("reported_date")
     nearby = F.sequence(F.date_sub(reported, reach_days), F.date_add(reported, reach_days))
-    before = F.when(F.col("date") < reported, F.col("date"))
-    after = F.when(F.col("date") > reported, F.col("date"))
+    priced_on = F.when(F.col("adj_close").isNotNull(), F.col("date"))
+    before, after = F.when(priced_on < reported, priced_on), F.when(priced_on > reported, priced_on)
     reaction = simple_return(F.min_by("adj_close", after), F.max_by("adj_close", before))
-    reactions = (
-        reports.select(*keys)
-        .distinct()
-        .withColumn("date", F.explode(nearby))
-        .join(prices, ["symbol", "date"])
-        .groupBy(*keys)
+    return (
+        reports.withColumn("date", F.explode_outer(nearby))
+        .join(prices, ["symbol", "date"], "left")
+        .groupBy(*reports.columns)
         .agg(
             F.max(before).alias("date_before"),
             F.min(after).alias("date_after"),
             reaction.alias("reaction"),
         )
     )
-    return reports.join(reactions, keys, "left").select(*reports.columns, *reactions.columns[2:])
 
 
 def returns_by_sector(prices: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -109,20 +109,33 @@ class LastKnown:
 Accumulator = Total | LastKnown
 
 
-def accumulate(df: DataFrame, series: Series, columns: Mapping[str, Accumulator]) -> DataFrame:
-    """Add columns that depend on all rows of the series up to and including the current one."""
-    return _accumulate(df, series, columns, Window.currentRow)
+def accumulate(
+    df: DataFrame, series: Series, columns: Mapping[str, Accumulator], per_key: DataFrame | None = None
+) -> DataFrame:
+    """Add columns that depend on all rows of the series up to and including the current one.
+
+    The columns of `per_key`, which has one row for every series, are added too. They reach the
+    rows along with the block summaries, which saves shuffling the rows by key.
+    """
+    return _accumulate(df, series, columns, Window.currentRow, per_key)
 
 
 def _accumulate(
-    df: DataFrame, series: Series, columns: Mapping[str, Accumulator], frame_end: int
+    df: DataFrame,
+    series: Series,
+    columns: Mapping[str, Accumulator],
+    frame_end: int,
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
+    def attach(rows: DataFrame) -> DataFrame:
+        return rows if per_key is None else rows.join(per_key, list(series.keys))
+
     def within(rows: DataFrame, *block: str) -> DataFrame:
         frame = series.window(*block).rowsBetween(Window.unboundedPreceding, frame_end)
         return rows.withColumns({name: column.over(frame) for name, column in columns.items()})
 
     if not series.spans:
-        return within(df)
+        return attach(within(df))
 
     block = f"_block{len(series.spans)}"
     carried = {name: f"{block}_{name}" for name in columns}
@@ -140,8 +153,9 @@ def _accumulate(
         name: column.combine(F.col(carried[name]), F.col(name)) for name, column in columns.items()
     }
     # The window comes first so that the join reuses its shuffle and its sort.
-    joined = within(blocked, block).join(earlier_blocks, [*series.keys, block])
-    return joined.withColumns(combined).select(*dict.fromkeys([*df.columns, *columns]))
+    joined = within(blocked, block).join(attach(earlier_blocks), [*series.keys, block])
+    result = joined.withColumns(combined).drop(block, *carried.values())
+    return result.select(*dict.fromkeys([*df.columns, *result.columns]))
 
 
 def over_neighbors(

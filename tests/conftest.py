@@ -57,3 +57,19 @@ def odd_data(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), dict.fromkeys(ODD_TABLES, ()))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Plan small tables like large ones: split skewed partitions, merge none, broadcast only on a hint."""
+    overrides = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    yield
+    for name in overrides:
+        spark.conf.unset(name)

@@ -23,12 +23,14 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(name, results, data_dir):
+def test_query_matches_its_sql(name, results, data_dir, odd_data):
     actual = results[name].result()
     expected = run_sql(reference_sql(name), data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
+    if data_dir == odd_data:
+        assert actual.num_rows, "the awkward tables should give every query something to do"
 
 
 @pytest.mark.parametrize("name", ESTIMATED)
