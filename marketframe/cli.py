@@ -104,6 +104,8 @@ def _query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     parameters = parse_parameters(query, args.set)
     result = query(build_session(args.master), args.input, **parameters)
+    if args.where:
+        result = result.where(args.where)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -162,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("input", help="folder of landed tables")
     query.add_argument("--output", help="new folder to write the result to")
+    query.add_argument("--where", help="SQL condition on the result, such as \"symbol = 'ACME'\"")
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
 
     for run in (add("prepare", _prepare), add("acquire", _acquire)):

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.numbers import AMOUNT_TOTAL
-from marketframe.functions.times import MINUTE
+from marketframe.functions.times import DAY, MINUTE
 from marketframe.incremental.job import IncrementalJob
-from marketframe.incremental.trades import STORED_TRADES, store_new_trades
+from marketframe.incremental.trades import STORED_TRADES, store_new_trades, trade_extent
 from marketframe.operators.bars import (
     DOLLAR,
     PART_SCHEMA,
@@ -22,6 +22,7 @@ from marketframe.operators.bars import (
     merge_parts,
     time_parts,
 )
+from marketframe.operators.joins import lookup_join
 from marketframe.operators.revisions import latest_per_key
 from marketframe.operators.series import SYMBOL_TRADES, accumulate
 from marketframe.sources.landed import TRADES
@@ -54,6 +55,8 @@ class TimeBars(IncrementalJob):
     source = TRADES
 
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = MINUTE) -> None:
+        if DAY % length:
+            raise ValueError(f"stored bars must not span midnight, so {length} has to divide a day")
         super().__init__(spark, folder, {"length": length})
         self._length = length
 
@@ -61,13 +64,12 @@ class TimeBars(IncrementalJob):
         return finish_bars(self.store.read(TIME_BARS), ["symbol", "bar_start"])
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
-        keys = list(TIME_BARS.keys)
-        parts = time_parts(store_new_trades(change, batch), self._length)
-        parts = parts.withColumn("trade_date", F.to_date("bar_start"))
-        stored = change.read_for(TIME_BARS, parts).withColumn("is_new", F.lit(False))
-        both = stored.unionByName(parts.withColumn("is_new", F.lit(True)))
-        merged = merge_parts(both, keys, F.max("is_new").alias("has_changed"))
-        change.put(TIME_BARS, merged.where("has_changed"))
+        extent = trade_extent(batch)
+        parts = time_parts(store_new_trades(change, batch, extent), self._length)
+        parts = parts.withColumns({"trade_date": F.to_date("bar_start"), "is_new": F.lit(True)})
+        stored = change.read_matching(TIME_BARS, parts, extent).withColumn("is_new", F.lit(False))
+        merged = merge_parts(stored.unionByName(parts), TIME_BARS.keys, F.max("is_new").alias("changed"))
+        change.put(TIME_BARS, merged.where("changed"), extent)
 
 
 class ThresholdBars(IncrementalJob):
@@ -91,63 +93,71 @@ class ThresholdBars(IncrementalJob):
         return finish_bars(self.store.read(THRESHOLD_BARS), ["symbol", "bar_type", "bar_id", "ts"])
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
-        new_trades = store_new_trades(change, batch)
-        first_new = new_trades.groupBy("symbol").agg(F.min("trade_id").alias("first_new_id"))
-        progress = change.read(PROGRESS)
-
-        days = _days_from_anchor(progress.join(first_new, "symbol"))
-        bars = change.read_for(THRESHOLD_BARS, days).join(first_new, "symbol")
-        begun = bars.where(F.col("first_id") < F.col("first_new_id"))
-        anchors = cut_lineage(latest_per_key(begun, ["symbol", "bar_type"], ["first_id"]))
-
-        starts = self._resume_points(first_new, anchors)
-        days = progress.join(starts, "symbol").where(F.col("last_id") >= F.col("from_id"))
-        trades = change.read_for(STORED_TRADES, days).union(new_trades).join(starts, "symbol")
+        extent = trade_extent(batch)
+        new_trades = store_new_trades(change, batch, extent)
+        days = cut_lineage(_symbol_days(change.read(PROGRESS), new_trades))
+        if not (n_days := days.count()):
+            return
+
+        bar_days = days.where("may_change").select(*PROGRESS.keys, "first_new_id")
+        bars = change.read_for(THRESHOLD_BARS, bar_days)
+        bars = lookup_join(bars, bar_days, PROGRESS.keys, F.col("bar_id"), n_days)
+        anchors = cut_lineage(self._anchors(days, bars))
+
+        starts = anchors.select("symbol", *self._resume_points())
+        replayed_days = days.join(starts, "symbol").where(F.col("last_id") >= F.col("from_id"))
+        trades = change.read_for(STORED_TRADES, replayed_days).union(new_trades)
+        trades = lookup_join(trades, starts, ["symbol"], SYMBOL_TRADES.block_of(trades), n_days)
         parts = self._number(trades.where(F.col("trade_id") >= F.col("from_id")))
 
-        extended = anchors.where(_is_intact())
+        extended = anchors.select(F.inline(F.map_values("anchors"))).where(_is_intact())
         rebuilt = merge_parts(
             parts.unionByName(extended, allowMissingColumns=True),
             ["symbol", "bar_type", "bar_id"],
             F.min("total_before").alias("total_before"),
             F.max("total_after").alias("total_after"),
-        )
-        outdated = bars.where(~_is_intact()).unionByName(extended)
-        change.replace(THRESHOLD_BARS, outdated, rebuilt.withColumn("trade_date", F.to_date("ts")))
+        ).withColumn("trade_date", F.to_date("ts"))
+        change.replace(THRESHOLD_BARS, bars.where(~_is_intact()).unionByName(extended), rebuilt, extent)
 
-        reached = new_trades.groupBy(*PROGRESS.keys).agg(F.max("trade_id").alias("last_id"))
-        change.put_newer(PROGRESS, reached, ["last_id"])
+        advanced = days.where(F.col("last_id").isNull() | (F.col("last_new_id") > F.col("last_id")))
+        change.put(PROGRESS, advanced.withColumn("last_id", F.col("last_new_id")), extent)
 
-    def _resume_points(self, first_new: DataFrame, anchors: DataFrame) -> DataFrame:
-        """Per symbol and rule, the trade to go on from and the running total before it."""
-        from_id = F.when(~_is_intact(), F.col("first_id"))
-        total = F.when(_is_intact(), F.col("total_after")).otherwise(F.col("total_before"))
-        columns = [F.coalesce(F.min(from_id), "first_new_id").alias("from_id")]
+    def _anchors(self, days: DataFrame, bars: DataFrame) -> DataFrame:
+        """One row per symbol with new trades: `first_new_id` and its `anchors` by type of bar."""
+        begun = bars.where(F.col("first_id") < F.col("first_new_id"))
+        by_type = F.map_from_entries(F.collect_list(F.struct("bar_type", F.struct(*bars.columns))))
+        anchors = latest_per_key(begun, ["symbol", "bar_type"], ["first_id"]).groupBy("symbol")
+        symbols = days.groupBy("symbol").agg(F.min("first_new_id").alias("first_new_id"))
+        return symbols.join(anchors.agg(by_type.alias("anchors")), "symbol", "left")
+
+    def _resume_points(self) -> list[Column]:
+        """For each rule, the trade to go on from and the running total before it; and the earliest."""
+        columns, from_ids = [], [F.col("first_new_id")]
         for rule in self._rules:
-            is_own = F.col("bar_type") == rule.name
-            columns += [
-                F.coalesce(F.min(F.when(is_own, from_id)), "first_new_id").alias(f"{rule.name}_from"),
-                F.zeroifnull(F.min(F.when(is_own, total))).alias(f"{rule.name}_before"),
-            ]
-        joined = first_new.join(anchors, ["symbol", "first_new_id"], "left")
-        return joined.groupBy("symbol", "first_new_id").agg(*columns).drop("first_new_id")
+            anchor = F.try_element_at("anchors", F.lit(rule.name))
+            is_reopened = anchor["last_id"] > F.col("first_new_id")
+            from_id = F.when(is_reopened, anchor["first_id"]).otherwise(F.col("first_new_id"))
+            total = F.when(is_reopened, anchor["total_before"]).otherwise(anchor["total_after"])
+            columns += [from_id.alias(f"{rule.name}_from"), F.zeroifnull(total).alias(f"{rule.name}_before")]
+            from_ids.append(from_id)
+        return [*columns, F.least(*from_ids).alias("from_id")]
 
     def _number(self, trades: DataFrame) -> DataFrame:
         """One part per trade and rule that replays it, with its bar and its running totals."""
-        totals, memberships = {}, []
+        totals, resumed, memberships = {}, {}, []
         for rule in self._rules:
             is_replayed = F.col("trade_id") >= F.col(f"{rule.name}_from")
-            weight = rule.total().value
+            weight, total = rule.total().value, F.col(rule.name)
             totals[rule.name] = replace(rule.total(), value=F.when(is_replayed, weight))
-            after = (F.col(f"{rule.name}_before") + F.col(rule.name)).cast(AMOUNT_TOTAL)
+            resumed[rule.name] = (F.col(f"{rule.name}_before") + total).cast(AMOUNT_TOTAL)
             membership = F.struct(
                 F.when(is_replayed, rule.name).alias("bar_type"),
-                rule.bar_id(after).alias("bar_id"),
-                (after - weight).cast(AMOUNT_TOTAL).alias("total_before"),
-                after.alias("total_after"),
+                rule.bar_id(total).alias("bar_id"),
+                (total - weight).cast(AMOUNT_TOTAL).alias("total_before"),
+                total.alias("total_after"),
             )
             memberships.append(membership)
-        parts = as_parts(accumulate(trades, SYMBOL_TRADES, totals))
+        parts = as_parts(accumulate(trades, SYMBOL_TRADES, totals).withColumns(resumed))
         return parts.select("*", F.inline(F.array(*memberships))).dropna(subset=["bar_type"])
 
 
@@ -156,7 +166,23 @@ def _is_intact() -> Column:
     return F.col("last_id") < F.col("first_new_id")
 
 
-def _days_from_anchor(progress: DataFrame) -> DataFrame:
-    """The days on which an anchor or a later bar can end: the last intact one and all others."""
-    last_intact = latest_per_key(progress.where(_is_intact()), ["symbol"], ["last_id"])
-    return progress.where(~_is_intact()).unionByName(last_intact)
+def _symbol_days(progress: DataFrame, new_trades: DataFrame) -> DataFrame:
+    """All days of the symbols that have new trades.
+
+    Each has its stored `last_id`, its `last_new_id` and the symbol's `first_new_id`. `may_change`
+    marks those on which an anchor or a later bar can end: the last intact day and all after it.
+    """
+    symbol = Window.partitionBy("symbol")
+    last_intact = F.max(F.when(_is_intact(), F.col("last_id"))).over(symbol)
+    return (
+        progress.unionByName(new_trades, allowMissingColumns=True)
+        .groupBy(*PROGRESS.keys)
+        .agg(
+            F.max("last_id").alias("last_id"),
+            F.max("trade_id").alias("last_new_id"),
+            F.min("trade_id").alias("first_new_id"),
+        )
+        .withColumn("first_new_id", F.min("first_new_id").over(symbol))
+        .withColumn("may_change", F.col("last_id") >= F.coalesce(last_intact, "last_id"))
+        .where(F.col("first_new_id").isNotNull())
+    )

@@ -1,8 +1,7 @@
 """What all incremental jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,23 +42,14 @@ class IncrementalJob(ABC):
         """Write what the batch changes."""
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame on the executors for the length of a block."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def split_by_date(rows: DataFrame, day: Column) -> list[DataFrame]:
     """Cut a table into one batch per value of a date, oldest first, to backfill a job.
 
-    The table is laid out by that date once, so each batch reads only its own files.
+    The table is laid out by that date once, so each batch reads only its own files. Rows land
+    roughly in order of time, so this needs no shuffle.
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_work_folder(spark, "batches"))
-    dated = rows.withColumn("batch", F.to_date(day)).hint("rebalance", "batch")
-    dated.write.partitionBy("batch").parquet(folder.path)
+    rows.withColumn("batch", F.to_date(day)).write.partitionBy("batch").parquet(folder.path)
     names = [name for name in folder.names() if name.startswith("batch=")]
     return [spark.read.schema(rows.schema).parquet(folder / name) for name in names]

@@ -9,7 +9,7 @@ from marketframe.operators.revisions import latest_per_key
 from marketframe.operators.series import STOCK_DAYS, Series
 from marketframe.sources.downloads import current_prices
 from marketframe.sources.landed import PRICES
-from marketframe.storage.store import Table, Transaction
+from marketframe.storage.store import Extent, Table, Transaction
 from marketframe.storage.workspace import cut_lineage
 
 STORED_PRICES = Table(
@@ -36,7 +36,7 @@ class PriceTable(IncrementalJob):
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
         prices = current_prices(batch).withColumn("year", F.year("date"))
-        change.put_newer(STORED_PRICES, prices, ["fetched_at"])
+        change.put_newer(STORED_PRICES, prices, ["fetched_at"], Extent.of(batch, F.year("date")))
 
 
 class ReturnsTable(IncrementalJob):
@@ -55,7 +55,8 @@ class ReturnsTable(IncrementalJob):
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
         columns = ["symbol", "date", "adj_close", "fetched_at", F.year("date").alias("year")]
         offered = current_prices(batch).select(*columns)
-        changed = cut_lineage(change.newer_rows(RETURNS, offered, ["fetched_at"]))
+        extent = Extent.of(batch, F.year("date"))
+        changed = cut_lineage(change.newer_rows(RETURNS, offered, ["fetched_at"], extent))
 
         years = _years_to_recompute(change.read(STOCK_YEARS), changed)
         stored = change.read_for(RETURNS, years).join(years, ["symbol", "year"], "left_semi")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from marketframe.incremental.job import IncrementalJob
 from marketframe.operators.coins import QUOTE_RECENCY, latest_quotes
 from marketframe.operators.currency import convert_currency
-from marketframe.sources.feeds import distinct_quotes, priced_quotes
+from marketframe.sources.feeds import priced_quotes
 from marketframe.sources.landed import COIN_QUOTES
-from marketframe.storage.store import Table, Transaction
+from marketframe.storage.store import Extent, Table, Transaction
 
 SPOT_PRICES = Table(
     "spot_prices",
@@ -52,7 +52,7 @@ class ConvertedQuotes(IncrementalJob):
         return self.store.read(self._table).drop("date")
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
-        quotes = distinct_quotes(batch).where(F.col("currency") == self._base.lower())
+        quotes = priced_quotes(batch).where(F.col("currency") == self._base.lower())
         dated = quotes.withColumn("date", F.to_date("ts"))
         converted = convert_currency(dated, self._rates, ["price"], self._base, self._quote)
-        change.put_new(self._table, converted)
+        change.put_new(self._table, converted, Extent.of(dated, "date"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.incremental.job import IncrementalJob, cached
+from marketframe.incremental.job import IncrementalJob
 from marketframe.sources.json_responses import daily_stock_bars, daily_stock_failures
 from marketframe.sources.landed import PAYLOADS
 from marketframe.sources.responses import RESPONSE_RECENCY
-from marketframe.storage.store import Table, Transaction
+from marketframe.storage.store import Extent, Table, Transaction
+from marketframe.storage.workspace import cut_lineage
 
 DAILY_SERIES = Table(
     "daily_series",
@@ -38,6 +39,8 @@ class DailySeries(IncrementalJob):
         return self.store.read(REJECTS).drop("year")
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
-        with cached(daily_stock_bars(batch).withColumn("year", F.year("date"))) as bars:
-            change.put_newer(DAILY_SERIES, bars, RESPONSE_RECENCY)
-        change.put_new(REJECTS, daily_stock_failures(batch).withColumn("year", F.year("fetched_at")))
+        # Each is read several times below, and parsing is too costly to repeat.
+        bars = cut_lineage(daily_stock_bars(batch).withColumn("year", F.year("date")))
+        failures = cut_lineage(daily_stock_failures(batch).withColumn("year", F.year("fetched_at")))
+        change.put_newer(DAILY_SERIES, bars, RESPONSE_RECENCY, Extent.of(bars, "year"))
+        change.put_new(REJECTS, failures, Extent.of(failures, "year"))

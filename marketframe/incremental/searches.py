@@ -12,7 +12,7 @@ from marketframe.operators.searches import (
 )
 from marketframe.sources.feeds import successful_searches
 from marketframe.sources.landed import COIN_SEARCHES
-from marketframe.storage.store import Table, Transaction
+from marketframe.storage.store import Extent, Table, Transaction
 
 SEARCHES = Table(
     "searches",
@@ -54,8 +54,9 @@ class TrendingCoins(IncrementalJob):
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
         searches = successful_searches(batch).withColumn("date", F.to_date("ts"))
-        counts = searches_by_hour_end(change.put_new(SEARCHES, searches))
-        added = change.put(HOURLY_COUNTS, counts.withColumn("date", F.to_date("hour_end")))
+        extent = Extent.of(searches, "date")
+        counts = searches_by_hour_end(change.put_new(SEARCHES, searches, extent))
+        added = change.put(HOURLY_COUNTS, counts.withColumn("date", F.to_date("hour_end")), extent)
 
         hours = added.select("hour_end", "date").distinct()
         # 24 rows per hour of the calendar at most, which bounds the broadcast.
@@ -65,4 +66,4 @@ class TrendingCoins(IncrementalJob):
 
         # Counts only grow, so a window never loses a rank and no row has to be deleted.
         rankings = trending_by_window(stored.union(added), windows, self._n)
-        change.put(RANKINGS, rankings.withColumn("date", F.to_date("window_end")))
+        change.put(RANKINGS, rankings.withColumn("date", F.to_date("window_end")), extent)

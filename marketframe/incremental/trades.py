@@ -1,13 +1,13 @@
 """Store polled trades once each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import from_epoch
 from marketframe.incremental.job import IncrementalJob
 from marketframe.sources.landed import TRADES
-from marketframe.sources.trades import invalid_trades, valid_trades
-from marketframe.storage.store import Table, Transaction
+from marketframe.sources.trades import readable_trades, unreadable_trades
+from marketframe.storage.store import Extent, Table, Transaction
 
 STORED_TRADES = Table(
     "trades",
@@ -27,13 +27,23 @@ QUARANTINE = Table(
 )
 
 
-def store_new_trades(change: Transaction, batch: DataFrame) -> DataFrame:
-    """Store and return the valid trades of a batch that were never seen before.
+def trade_extent(batch: DataFrame) -> Extent:
+    """The days of a batch of raw trades.
 
-    A repeat is a copy and so has the date of its original. However late it comes, only the days of
-    the batch need to be searched.
+    A repeat is a copy and so has the date of its original. However late it comes, only these days
+    need to be searched for it.
     """
-    return change.put_new(STORED_TRADES, valid_trades(batch).withColumn("trade_date", F.to_date("ts")))
+    return Extent.of(batch, _trade_date())
+
+
+def store_new_trades(change: Transaction, batch: DataFrame, extent: Extent) -> DataFrame:
+    """Store and return the readable trades of a batch that were never seen before."""
+    trades = readable_trades(batch).withColumn("trade_date", F.to_date("ts"))
+    return change.put_new(STORED_TRADES, trades, extent)
+
+
+def _trade_date() -> Column:
+    return F.to_date(from_epoch("time_ms"))
 
 
 class TradeLog(IncrementalJob):
@@ -49,6 +59,6 @@ class TradeLog(IncrementalJob):
         return self.store.read(QUARANTINE)
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
-        store_new_trades(change, batch)
-        rejects = invalid_trades(batch).withColumn("trade_date", F.to_date(from_epoch("time_ms")))
-        change.put_new(QUARANTINE, rejects)
+        extent = trade_extent(batch)
+        store_new_trades(change, batch, extent)
+        change.put_new(QUARANTINE, unreadable_trades(batch).withColumn("trade_date", _trade_date()), extent)

@@ -15,11 +15,11 @@ from marketframe.operators.series import SYMBOL_TRADES, over_neighbors
 
 # Prices may always differ by 0.1%, so one tick in a symbol that hardly moves is no error.
 _SMALLEST_MOVEMENT = 0.001
-_FEWEST_TO_JUDGE = 3
+_FEWEST_TO_COMPARE = 3
 
 
 def with_tick_scores(trades: DataFrame, reach: int = 2, threshold: float = 15.0) -> DataFrame:
-    """Judge every trade against its neighborhood: itself and the `reach` trades on each side.
+    """Score every trade against its neighborhood: itself and the `reach` trades on each side.
 
     Adds `expected_price`, the neighborhood's median; `normal_move`, the median absolute deviation
     of a neighborhood's log prices, averaged over the symbol; `score`, the log distance from the
@@ -53,4 +53,4 @@ def _median(values: Sequence[Column]) -> Column:
     """The lower median of the values that are not null, if there are enough of them."""
     known = sum(value.isNotNull().cast("int") for value in values)
     nulls_last = F.sort_array(F.array(*values), asc=False)
-    return F.when(known >= _FEWEST_TO_JUDGE, F.get(nulls_last, F.shiftright(known, 1)))
+    return F.when(known >= _FEWEST_TO_COMPARE, F.get(nulls_last, F.shiftright(known, 1)))

@@ -67,8 +67,9 @@ def _with_features(rows: DataFrame) -> DataFrame:
     """Add the features, the neighbors' geometric `midpoint` and a visible row's `offset` from it."""
     move_in = _clipped(log_return("visible", "before"))
     move_out = _clipped(log_return("after", "visible"))
-    totals = F.struct(F.sum(move_in).alias("total"), F.count(move_in).alias("stocks"))
-    market = rows.groupBy("date").agg(totals)
+    # A sum of decimals does not depend on the order of the tasks.
+    total = F.sum(move_in.cast("decimal(8,8)")).cast("double")
+    market = rows.groupBy("date").agg(F.struct(total.alias("total"), F.count(move_in).alias("stocks")))
 
     def others_move(day: str, own: Column) -> Column:
         others = F.col(f"{day}.stocks") - own.isNotNull().cast("int")

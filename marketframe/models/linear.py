@@ -17,10 +17,11 @@ _COLLINEARITY = 1e-10
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each feature column, and the features that never varied in training."""
+    """A weight for each feature column, the features that never varied, and the training size."""
 
     weights: Mapping[str, float]
     constant_features: frozenset[str]
+    n_examples: int
 
     def prediction(self) -> Column:
         """The weighted sum of the features."""
@@ -36,7 +37,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> Lin
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     products = F.array(*(F.sum(F.col(columns[i]) * F.col(columns[j])) for i, j in pairs))
     variation = F.array(*(F.min(name) < F.max(name) for name in features))
-    [(sums, varies)] = examples.agg(products, variation).collect()
+    [(sums, varies, n_examples)] = examples.agg(products, variation, F.count("*")).collect()
 
     moments = np.zeros((len(columns), len(columns)))
     for (i, j), total in zip(pairs, sums, strict=True):
@@ -45,4 +46,5 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> Lin
     return LinearModel(
         dict(zip(features, weights.round(_WEIGHT_DECIMALS).tolist(), strict=True)),
         frozenset(name for name, varied in zip(features, varies, strict=True) if not varied),
+        n_examples,
     )

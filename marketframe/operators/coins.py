@@ -91,6 +91,7 @@ def hourly_prices(quotes: DataFrame, currency: str) -> DataFrame:
     """Each coin's hourly `close` and `turnover`, and `rtn` if the hour before also has a close."""
     candles = candles_from_quotes(quotes.where(F.col("currency") == currency), HOUR)
     hours = candles.select("asset_id", F.col("bar_start").alias("hour_start"), "close", "turnover")
+    # One row per hour, so the calendar bounds the window.
     by_hour = Window.partitionBy("asset_id").orderBy("hour_start")
     follows = F.lag("hour_start").over(by_hour) == F.col("hour_start") - F.lit(HOUR)
     return hours.withColumn("rtn", F.when(follows, amount_ratio("close", F.lag("close").over(by_hour)) - 1))

@@ -21,8 +21,10 @@ def salted_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: C
     return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
-    """Inner join with a narrow, stored lookup: broadcast if it has few rows, salted if not."""
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+def lookup_join(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, lookup_rows: int
+) -> DataFrame:
+    """Inner join with a narrow lookup of at most `lookup_rows`: broadcast if few, salted if not."""
+    if lookup_rows <= MAX_BROADCAST_ROWS:
         return df.join(F.broadcast(lookup), list(keys))
     return salted_join(df, lookup, keys, spread)

@@ -1,17 +1,27 @@
 """Run a caller's own Python reducer on every group of a table."""
 
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate, groupby, islice, pairwise
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketframe.functions.numbers import UNITS_PER_AMOUNT
+
 Reducer = Callable[[pa.Table], Mapping[str, Any]]
 
+WEIGHTED_MEDIAN_SCHEMA = "cnt bigint, weighted_median decimal(18,8)"
+
+_ROWS_PER_BATCH = 10_000
+_UNITS = pa.scalar(UNITS_PER_AMOUNT, pa.decimal128(9))
+
 
 def reduce_groups(
     df: DataFrame, by: Sequence[str], order: str, reducer: Reducer, schema: str
@@ -24,11 +34,28 @@ def reduce_groups(
     output = StructType([*df.select(*by).schema, *StructType.fromDDL(schema)])
     arrow_output = to_arrow_schema(output)
 
-    def reduce_group(group: pa.Table) -> pa.Table:
-        labels = {name: group[name][0].as_py() for name in by}
-        return pa.Table.from_pylist([{**labels, **reducer(group.sort_by(order))}], arrow_output)
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ({**labels, **reducer(group)} for labels, group in _groups(batches, by))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_output)
+
+    # A grouped map would open an Arrow stream per group, which costs more than most reducers.
+    in_order = df.repartition(*by).sortWithinPartitions(*by, order)
+    return in_order.mapInArrow(reduce_partition, output)
+
 
-    return df.groupBy(*by).applyInArrow(reduce_group, output)
+def _groups(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[dict, pa.Table]]:
+    """The labels and rows of each group in sorted batches, one group at a time."""
+    pieces = (piece for batch in batches for piece in _pieces(batch, by))
+    for labels, run in groupby(pieces, lambda piece: {name: piece[name][0].as_py() for name in by}):
+        yield labels, pa.Table.from_batches(run)
+
+
+def _pieces(batch: pa.RecordBatch, by: Sequence[str]) -> list[pa.RecordBatch]:
+    """Cut a sorted batch wherever one of the columns `by` changes."""
+    codes = [batch[name].dictionary_encode("encode").indices.to_numpy() for name in by]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    return [batch[start:stop] for start, stop in pairwise([*starts, batch.num_rows])]
 
 
 def on_pandas(reducer: Callable[[pd.DataFrame], Mapping[str, Any]]) -> Reducer:
@@ -36,13 +63,10 @@ def on_pandas(reducer: Callable[[pd.DataFrame], Mapping[str, Any]]) -> Reducer:
     return lambda group: reducer(group.to_pandas())
 
 
-WEIGHTED_MEDIAN_SCHEMA = "cnt bigint, weighted_median decimal(18,8)"
-
-
 def weighted_median_price(trades: pa.Table) -> dict[str, Any]:
     """A reducer: the lowest price at or below which at least half of the quantity traded."""
-    levels = trades.group_by("price", use_threads=False).aggregate([("qty", "sum")]).sort_by("price")
-    held = list(accumulate(levels["qty_sum"].to_pylist()))
-    middle = next(level for level, qty in enumerate(held) if 2 * qty >= held[-1])
-    median = levels["price"][middle].as_py() if held[-1] else None
-    return {"cnt": trades.num_rows, "weighted_median": median}
+    by_price = pc.sort_indices(trades["price"]).to_numpy()
+    units = pc.multiply(trades["qty"], _UNITS).cast(pa.int64()).to_numpy()
+    held = list(accumulate(units[by_price].tolist()))
+    middle = by_price[bisect_left(held, (held[-1] + 1) // 2)]
+    return {"cnt": trades.num_rows, "weighted_median": trades["price"][middle].as_py() if held[-1] else None}

@@ -24,9 +24,11 @@ def complete_series(
     first, last = own, F.coalesce(F.col("_next") - 1, own)
     if series.spans:
         # One long gap would be one huge array in one task, so cut it up and spread the pieces.
+        # Their tasks are numbered explicitly, or Spark would merge them for their small input.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         span = series.spans[0]
         pieces = rows.withColumn("_first", F.explode(F.sequence(first, last, F.lit(span))))
-        rows = pieces.repartition(*series.keys, "_first")
+        rows = pieces.repartition(tasks, *series.keys, "_first")
         first, last = F.col("_first"), F.least(F.col("_first") + (span - 1), last)
 
     is_real = F.col("_step") == own

@@ -1,4 +1,4 @@
-"""Interest in coins, from distinct searches that found one."""
+"""Interest in coins, from the searches that found one."""
 
 from datetime import datetime, timedelta
 
@@ -61,8 +61,7 @@ def distinct_coins_searched(searches: DataFrame) -> DataFrame:
     Searches are sketched once per hour. Only the sketches are copied into the longer windows.
     """
     hours = (
-        searches.where(F.col("asset_id").isNotNull())
-        .withColumn("hour", interval_start("ts", HOUR))
+        searches.withColumn("hour", interval_start("ts", HOUR))
         .groupBy("hour")
         # Ids are hashed because a sketch of texts ignores the empty one.
         .agg(F.hll_sketch_agg(F.xxhash64("asset_id"), _SKETCH_BITS).alias("sketch"))

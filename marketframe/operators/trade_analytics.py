@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.finance import amount_ratio, realized_volatility
@@ -13,10 +13,12 @@ from marketframe.operators.asof import asof_join
 from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule, bar_series, bars_by_time
 from marketframe.operators.returns import with_log_returns
 from marketframe.operators.revisions import latest_per_key
-from marketframe.operators.series import SYMBOL_TRADES, Series, accumulate
+from marketframe.operators.series import SYMBOL_TRADES, Series, Total, accumulate
 
 # Blocks of 262,144 milliseconds, about four minutes; a year has 120,000 of them.
 _SYMBOL_TIMES = Series(("symbol",), "ts", spans=(2**18,))
+# Blocks of 16 million possible prices, which is a range of 0.17.
+_PRICE_SPANS = (2**24,)
 
 # A sketch of this size misses a quantile's rank by less than 0.04% of the rows, 99 times in 100.
 _SKETCH_SIZE = 8192
@@ -91,18 +93,19 @@ def trade_value_quantiles(trades: DataFrame, quantiles: Mapping[str, float]) ->
 def weighted_median_prices(trades: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, `cnt` and the lowest price at or below which half of the quantity traded.
 
-    Unlike a Python reducer, this never gathers a group's trades. They shrink to one row per price
-    before the shuffle, and an exchange's tick size leaves few prices however many trades there are.
+    Unlike a Python reducer, this never gathers a group. Trades shrink to one row per price, and
+    their quantities are summed upward in blocks of price.
     """
-    levels = trades.groupBy(*by, "price").agg(F.count("*").alias("cnt"), F.sum("qty").alias("qty"))
-    group = Window.partitionBy(*by)
-    total = F.sum("qty").over(group).cast(AMOUNT_TOTAL)
-    held = F.sum("qty").over(group.orderBy("price")).cast(AMOUNT_TOTAL)
-    return (
-        levels.withColumn("candidate", F.when((total > 0) & (2 * held >= total), F.col("price")))
-        .groupBy(*by)
-        .agg(F.sum("cnt").alias("cnt"), F.min("candidate").alias("weighted_median"))
+    levels = trades.groupBy(*by, "price").agg(F.sum("qty").alias("qty"))
+    totals = trades.groupBy(*by).agg(F.count("*").alias("cnt"), F.sum("qty").alias("total"))
+    held = accumulate(
+        levels.withColumn("units", amount_units("price")),
+        Series(tuple(by), "units", _PRICE_SPANS),
+        {"held": Total("qty", AMOUNT_TOTAL)},
+        per_key=totals,
     )
+    has_half = (F.col("total") > 0) & (2 * F.col("held") >= F.col("total"))
+    return held.groupBy(*by, "cnt").agg(F.min(F.when(has_half, F.col("price"))).alias("weighted_median"))
 
 
 def with_prevailing_quote(

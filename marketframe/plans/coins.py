@@ -28,7 +28,7 @@ from marketframe.operators.searches import (
 )
 from marketframe.plans import AS_OF
 from marketframe.sources.downloads import usable_rates
-from marketframe.sources.feeds import distinct_quotes, priced_quotes, successful_searches
+from marketframe.sources.feeds import distinct_quotes, distinct_searches, priced_quotes, successful_searches
 from marketframe.sources.landed import ASSETS, COIN_QUOTES, COIN_SEARCHES, EXCHANGES, FX_RATES
 
 
@@ -97,14 +97,14 @@ def trending_assets(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, n: int = TRENDING_COINS
 ) -> DataFrame:
     """The coins searched most in the last 24 hours, listed or not."""
-    top = trending(successful_searches(COIN_SEARCHES.read(spark, data_dir)), as_of, n)
+    top = trending(distinct_searches(COIN_SEARCHES.read(spark, data_dir)), as_of, n)
     named = top.join(ASSETS.read(spark, data_dir), "asset_id", "left")
     return named.select("rank", "asset_id", "symbol", "name", "searches")
 
 
 def search_interest_and_price(spark: SparkSession, data_dir: str, *, currency: str = "usd") -> DataFrame:
     """Every coin's hourly searches beside its hourly price and turnover, for hours with either."""
-    searches = searches_by_hour_start(successful_searches(COIN_SEARCHES.read(spark, data_dir)))
+    searches = searches_by_hour_start(distinct_searches(COIN_SEARCHES.read(spark, data_dir)))
     prices = hourly_prices(distinct_quotes(COIN_QUOTES.read(spark, data_dir)), currency)
     hours = searches.join(prices, ["asset_id", "hour_start"], "full")
     return hours.fillna(0, ["searches", "turnover"])
@@ -112,7 +112,7 @@ def search_interest_and_price(spark: SparkSession, data_dir: str, *, currency: s
 
 def approx_searched_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different coins were searched in each hour and in the day that ends with it."""
-    return distinct_coins_searched(COIN_SEARCHES.read(spark, data_dir))
+    return distinct_coins_searched(successful_searches(COIN_SEARCHES.read(spark, data_dir)))
 
 
 def _coins(

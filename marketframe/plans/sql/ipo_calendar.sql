@@ -20,5 +20,5 @@ SELECT cells[list_position(names, 'symbol')] AS symbol,
        cells[list_position(names, 'currency')] AS currency,
        cells[list_position(names, 'exchange')] AS exchange
 FROM labelled
-WHERE n > 1 AND symbol IS NOT NULL
+WHERE n > 1 AND trim(line, ' ') <> '' AND symbol IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, payload_id DESC, n DESC) = 1

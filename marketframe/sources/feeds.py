@@ -15,5 +15,10 @@ def distinct_quotes(raw: DataFrame) -> DataFrame:
 
 
 def successful_searches(raw: DataFrame) -> DataFrame:
-    """Every search that found a coin, once."""
-    return raw.where(F.col("asset_id").isNotNull()).distinct()
+    """The searches that found a coin. Copies stay."""
+    return raw.where(F.col("asset_id").isNotNull())
+
+
+def distinct_searches(raw: DataFrame) -> DataFrame:
+    """Every search that found a coin once, as counts need them."""
+    return successful_searches(raw).distinct()

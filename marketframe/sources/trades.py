@@ -23,13 +23,18 @@ def typed_columns() -> list[Column]:
     return [F.col("symbol"), F.col("trade_id"), from_epoch("time_ms").alias("ts"), *amounts]
 
 
+def readable_trades(raw: DataFrame) -> DataFrame:
+    """The readable trades with their UTC time `ts`, exact amounts and no flags. Copies stay."""
+    return raw.where(has_valid_amounts()).select(*typed_columns())
+
+
 def valid_trades(raw: DataFrame) -> DataFrame:
-    """Every readable trade once, with its UTC time `ts`, exact amounts and no flags."""
-    return raw.where(has_valid_amounts()).select(*typed_columns()).distinct()
+    """Every readable trade once."""
+    return readable_trades(raw).distinct()
 
 
-def invalid_trades(raw: DataFrame) -> DataFrame:
-    """Every other trade once, with its raw values and a `reason` that names each bad amount."""
+def unreadable_trades(raw: DataFrame) -> DataFrame:
+    """The other trades, with their raw values and a `reason` that names each bad amount."""
     faults = [
         F.when(F.col(name).isNull(), f"missing {name}").when(~are_amounts(name), f"unreadable {name}")
         for name in AMOUNT_COLUMNS
@@ -37,6 +42,5 @@ def invalid_trades(raw: DataFrame) -> DataFrame:
     return (
         raw.where(~F.coalesce(has_valid_amounts(), F.lit(False)))
         .select("symbol", "trade_id", "time_ms", *AMOUNT_COLUMNS)
-        .distinct()
         .withColumn("reason", F.concat_ws(", ", *faults))
     )

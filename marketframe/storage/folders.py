@@ -29,6 +29,14 @@ class Folder:
         entries = self._fs.listStatus(self._new_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._fs.getContentSummary(self._new_path(self / name)).getLength()
+
+    def set_time(self, name: str, epoch_seconds: int) -> None:
+        """Set a file's modification time."""
+        self._fs.setTimes(self._new_path(self / name), epoch_seconds * 1000, -1)
+
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry to a name that is not taken."""
         if self.exists(new_name):

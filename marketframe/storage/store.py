@@ -19,10 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketframe.functions.columns import ColumnOrName, as_column
+from marketframe.operators.joins import MAX_BROADCAST_ROWS
 from marketframe.operators.revisions import latest_per_key
 from marketframe.storage.folders import Folder
 
 _MANIFESTS = "_manifests"
+# Up to this many partitions, a file per task and partition costs less than a shuffle to avoid them.
+_FEW_PARTITIONS = 4
+# Up to this size, shuffling stored rows costs less than computing a batch twice to filter them.
+_SMALL_TABLE_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,13 +54,27 @@ class Table:
         return StructType.fromDDL(self.schema).fieldNames()
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The partitions that some rows can fall in, and how many rows there are at most."""
+
+    partitions: frozenset[str]
+    rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, partition: ColumnOrName) -> "Extent":
+        """Measure rows by their date or year. The calendar bounds what is collected."""
+        counts = dict(rows.groupBy(as_column(partition).cast("string")).count().collect())
+        return cls(frozenset(counts), sum(counts.values()))
+
+
 @dataclass
 class Manifest:
-    """The folders that make up each table, by partition value."""
+    """The folders that make up each table, by partition value, with their sizes in bytes."""
 
     settings: dict[str, str]
     layers: int = 0
-    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    folders: dict[str, dict[str, dict[str, int]]] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -65,29 +85,44 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of a table, or of the partitions with the given values."""
-        stored = self._manifest.folders.get(table.name, {})
-        wanted = stored if partitions is None else map(str, partitions)
-        paths = [self._root / folder for value in wanted for folder in stored.get(value, [])]
-        rows = self._scan(table, paths)
+        rows = self._scan(table, self._folders(table, partitions))
         if not table.append_only:
             rows = latest_per_key(rows, table.keys, ["layer"]).where(~F.col("deleted"))
         return rows.select(*table.columns)
 
     def read_for(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Only the partitions that `rows` fall in. The calendar bounds the values collected."""
-        if table.partition is None or table.name not in self._manifest.folders:
-            return self.read(table)
-        values = rows.select(F.col(table.partition).cast("string")).distinct().collect()
-        return self.read(table, [value for (value,) in values])
-
-    def newer_rows(self, table: Table, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
+        """Only the partitions that `rows` fall in."""
+        is_empty = table.name not in self._manifest.folders
+        return self.read(table, None if is_empty else Extent.of(rows, table.partition).partitions)
+
+    def read_matching(self, table: Table, rows: DataFrame, extent: Extent | None) -> DataFrame:
+        """At least the stored rows that share a key with `rows`, and as few others as is cheap.
+
+        A small batch filters the scan by its keys, so that a large table is never shuffled for it.
+        """
+        partitions = extent.partitions if extent else None
+        stored = self.read(table, partitions)
+        is_large = sum(self._folders(table, partitions).values()) > _SMALL_TABLE_BYTES
+        if is_large and extent and extent.rows <= MAX_BROADCAST_ROWS:
+            return stored.join(F.broadcast(rows.select(*table.keys)), list(table.keys), "left_semi")
+        return stored
+
+    def newer_rows(
+        self, table: Table, rows: DataFrame, recency: Sequence[str], extent: Extent | None = None
+    ) -> DataFrame:
         """Those of `rows` that have a new key or are more recent than the stored row."""
         stamp = F.struct(*recency)
-        stored = self.read_for(table, rows).select(*table.keys, stamp.alias("_stored"))
+        stored = self.read_matching(table, rows, extent).select(*table.keys, stamp.alias("_stored"))
         is_newer = F.col("_stored").isNull() | (stamp > F.col("_stored"))
         return rows.join(stored, list(table.keys), "left").where(is_newer).drop("_stored")
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+    def _folders(self, table: Table, partitions: Iterable[object] | None) -> dict[str, int]:
+        stored = self._manifest.folders.get(table.name, {})
+        wanted = stored if partitions is None else map(str, partitions)
+        return {folder: size for value in wanted for folder, size in stored.get(value, {}).items()}
+
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        paths = [self._root / folder for folder in folders]
         schema = f"{table.schema}, deleted boolean, layer int, attempt string"
         if not paths:
             # The limit lets Spark see that the table is empty and drop it from joins.
@@ -100,6 +135,7 @@ class Transaction(Snapshot):
     """Changes that become visible together. Reads show the state from before all of them.
 
     Each change returns the rows it wrote, read back, so later steps do not compute them again.
+    Its optional `extent` is that of the batch, and saves reading and shuffling.
     """
 
     def __init__(self, spark: SparkSession, root: Folder, manifest: Manifest, max_layers: int) -> None:
@@ -107,19 +143,25 @@ class Transaction(Snapshot):
         self.outcome = copy.deepcopy(manifest)
         self._max_layers = max_layers
 
-    def put(self, table: Table, rows: DataFrame) -> DataFrame:
+    def put(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """Write rows. Unless the table is append-only, they replace those with the same keys."""
-        return self._add_layer(table, rows.withColumn("deleted", F.lit(False)))
+        return self._add_layer(table, rows.withColumn("deleted", F.lit(False)), extent)
 
-    def put_new(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the rows whose keys are not stored yet."""
-        return self.put(table, rows.join(self.read_for(table, rows), list(table.keys), "left_anti"))
+    def put_new(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
+        """Write, once each, the rows whose keys are not stored yet. Rows of one key must be copies."""
+        keys = list(table.keys)
+        new = rows.dropDuplicates(keys).join(self.read_matching(table, rows, extent), keys, "left_anti")
+        return self.put(table, new, extent)
 
-    def put_newer(self, table: Table, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
+    def put_newer(
+        self, table: Table, rows: DataFrame, recency: Sequence[str], extent: Extent | None = None
+    ) -> DataFrame:
         """Insert rows with a new key, and update a stored row only from a more recent one."""
-        return self.put(table, self.newer_rows(table, rows, recency))
+        return self.put(table, self.newer_rows(table, rows, recency, extent), extent)
 
-    def replace(self, table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    def replace(
+        self, table: Table, old: DataFrame, new: DataFrame, extent: Extent | None = None
+    ) -> DataFrame:
         """Replace the stored rows `old` by `new`, writing only the differences."""
         keys = list(table.keys)
         values = F.struct(*(name for name in table.columns if name not in keys))
@@ -129,15 +171,12 @@ class Transaction(Snapshot):
             .where(~F.equal_null("_old", "_new"))
             .select(*keys, "_new.*", F.isnull("_new").alias("deleted"))
         )
-        return self._add_layer(table, changes)
+        return self._add_layer(table, changes, extent)
 
-    def _add_layer(self, table: Table, rows: DataFrame) -> DataFrame:
-        written = self._write(table, rows)
-        for value, folder in written.items():
-            self.outcome.folders.setdefault(table.name, {}).setdefault(value, []).append(folder)
+    def _add_layer(self, table: Table, rows: DataFrame, extent: Extent | None) -> DataFrame:
+        written = self._write(table, rows, extent)
         self._compact(table)
-        rows = self._scan(table, [self._root / folder for folder in written.values()])
-        return rows.where(~F.col("deleted")).select(*table.columns)
+        return self._scan(table, written).where(~F.col("deleted")).select(*table.columns)
 
     def _compact(self, table: Table) -> None:
         """Rewrite the partitions that have too many layers as one, to keep reading fast."""
@@ -145,22 +184,30 @@ class Transaction(Snapshot):
         crowded = [value for value, folders in stored.items() if len(folders) > self._max_layers]
         if crowded:
             rows = Snapshot(self._spark, self._root, self.outcome).read(table, crowded)
-            written = self._write(table, rows.withColumn("deleted", F.lit(False)))
-            stored.update({value: [written[value]] if value in written else [] for value in crowded})
+            for value in crowded:
+                del stored[value]
+            self._write(table, rows.withColumn("deleted", F.lit(False)))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write a layer and return its folders by partition value."""
+    def _write(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> list[str]:
+        """Write a layer, enter those of its folders that hold rows in the outcome, and return them."""
         self.outcome.layers += 1
         layer = f"{table.name}/layer={self.outcome.layers}/attempt={uuid.uuid4().hex}"
         layout = [table.partition] if table.partition else []
-        # Rebalancing splits a large partition over tasks and gathers a small one in a single file.
-        balanced = rows.select(*table.columns, "deleted").hint("rebalance", *layout)
-        balanced.write.partitionBy(*layout).parquet(self._root / layer)
-        if not layout:
-            return {} if self._scan(table, [self._root / layer]).isEmpty() else {"": layer}
-        prefix = f"{table.partition}="
-        names = [name for name in self._root.names(layer) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{layer}/{name}" for name in names}
+        rows = rows.select(*table.columns, "deleted")
+        if extent is None or len(extent.partitions) > _FEW_PARTITIONS:
+            # This splits a large partition over tasks and gathers a small one in a single file.
+            rows = rows.hint("rebalance", *layout)
+        rows.write.partitionBy(*layout).parquet(self._root / layer)
+
+        if layout:
+            parts = [name.partition("=") for name in self._root.names(layer)]
+            written = {value: f"{layer}/{column}={value}" for column, _, value in parts if value}
+        else:
+            written = {} if self._scan(table, [layer]).isEmpty() else {"": layer}
+        for value, folder in written.items():
+            partitions = self.outcome.folders.setdefault(table.name, {})
+            partitions.setdefault(value, {})[folder] = self._root.size(folder)
+        return list(written.values())
 
 
 class Store:

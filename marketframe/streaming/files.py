@@ -7,10 +7,13 @@ takes effect exactly once.
 """
 
 import math
+import time
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.incremental.job import IncrementalJob
+from marketframe.storage.folders import Folder
 from marketframe.storage.workspace import new_work_folder
 
 
@@ -40,9 +43,18 @@ def replay(job: IncrementalJob, data_dir: str, batches: int = 3) -> None:
     A table of enough files is streamed where it lies. A smaller one is first cut into files.
     """
     table = job.source.read(job.spark, data_dir)
-    landing = job.source.path(data_dir)
-    if len(table.inputFiles()) < max(batches, 2):
+    landing, n_files = job.source.path(data_dir), len(table.inputFiles())
+    if n_files < max(batches, 2):
         landing = new_work_folder(job.spark, "landing")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing)
-        table = job.spark.read.schema(table.schema).parquet(landing)
-    follow(job, landing, math.ceil(len(table.inputFiles()) / batches)).awaitTermination()
+        n_files = _cut_into_files(table, Folder(job.spark, landing), batches)
+    follow(job, landing, math.ceil(n_files / batches)).awaitTermination()
+
+
+def _cut_into_files(table: DataFrame, folder: Folder, at_least: int) -> int:
+    """Copy a table into files that a stream takes in the table's own order, and count them."""
+    rows_per_file = math.ceil(table.count() / at_least)
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    files = [name for name in folder.names() if name.endswith(".parquet")]
+    for landed_at, name in enumerate(files, start=int(time.time()) - len(files)):
+        folder.set_time(name, landed_at)
+    return len(files)

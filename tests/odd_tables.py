@@ -331,6 +331,7 @@ def _csv_responses():
         "symbol,name,ipo_date,price_low,price_high,currency,exchange\r\n"
         'AAA,"Alpha, ""Prime""",2024-03-13,0,12.5,USD,Main\r\n'
         "\r\n"
+        "  \r\n"
         ",Nameless,2024-04-04,1,2,USD,Main\r\n"
         "BBB, Padded ,TBD,,n/a\r\n"
         "CCC,First,2024-02-30,1,2,USD,Main\r\n"

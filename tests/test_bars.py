@@ -81,7 +81,8 @@ def test_empty_minutes_appear_only_on_request(trades):
 
 def test_longer_bars_equal_bars_built_directly(trades):
     rolled = bars_by_times(trades, {"1": MINUTE, "3": 3 * MINUTE})
-    assert_same_rows(rolled.where("bar_interval = '3'").drop("bar_interval"), bars_by_time(trades, 3 * MINUTE))
+    longer = rolled.where("bar_interval = '3'").drop("bar_interval")
+    assert_same_rows(longer, bars_by_time(trades, 3 * MINUTE))
 
 
 def test_calibrated_size_is_rounded_up_and_at_least_one(spark):
@@ -126,4 +127,5 @@ def test_resetting_bars_equal_a_walk_over_the_trades(spark, size, block_span):
         for trade_id in sorted(draw.sample(range(-100, 600), 450))
     ]
     bars = resetting_bars(typed_trades(spark, rows), size, block_span=block_span)
-    assert_same_rows(bars.select("symbol", "bar_id", "complete", "ts", "cnt"), walk_resetting_bars(rows, size))
+    expected = walk_resetting_bars(rows, size)
+    assert_same_rows(bars.select("symbol", "bar_id", "complete", "ts", "cnt"), expected)

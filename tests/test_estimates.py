@@ -40,7 +40,8 @@ def test_trade_value_quantiles_are_traded_values_of_the_right_rank(spark):
         " AS decimal(18,8)) AS quote_qty",
     )
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    assert_quantiles(rows_of(trade_value_quantiles(trades, shares)), grouped(rows_of(trades)), shares.values())
+    estimates = rows_of(trade_value_quantiles(trades, shares))
+    assert_quantiles(estimates, grouped(rows_of(trades)), shares.values())
 
 
 def test_return_quantiles_are_returns_of_the_right_rank(spark, medium_data, odd_data):

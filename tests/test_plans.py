@@ -88,7 +88,8 @@ def test_columns_and_filters_reach_the_scan(name, columns, filters, plans):
 @pytest.fixture(scope="module")
 def skewed_data(spark, tmp_path_factory):
     """One symbol holds every trade. A third of the rows are copies, and a third share one instant."""
-    folder = land(tmp_path_factory.mktemp("skewed"), {table: ODD_TABLES[table] for table in (ASSETS, COIN_QUOTES)})
+    market = {table: ODD_TABLES[table] for table in (ASSETS, COIN_QUOTES)}
+    folder = land(tmp_path_factory.mktemp("skewed"), market)
     spark.range(900_000, numPartitions=8).selectExpr("least(id, 600000) * 5 AS id").selectExpr(
         "'BTCUSD' AS symbol",
         "id AS trade_id",

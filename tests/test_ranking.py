@@ -31,7 +31,9 @@ def test_top_rows_per_key_for_short_and_long_lists(spark, n):
     assert rows_of(top.where("NOT key")) == [(9_000, False, 1)]
 
 
-@pytest.mark.parametrize(("recency", "expected"), [(["minor"], (9, 1, 7)), (["major", "minor"], (None, 2, 3))])
+@pytest.mark.parametrize(
+    ("recency", "expected"), [(["minor"], (9, 1, 7)), (["major", "minor"], (None, 2, 3))]
+)
 def test_the_latest_row_wins_whole_even_with_nulls(spark, recency, expected):
     rows = [("a", 9, 1, 7), ("a", 5, 2, 1), ("a", None, 2, 3), ("a", None, 2, 3)]
     df = frame(spark, rows, "key string, value int, major int, minor int")

@@ -13,12 +13,13 @@ from tests.support import assert_same_rows, rows_of, typed_trades
 
 
 def test_a_reducer_sees_each_whole_group_in_order(spark):
-    rows = [(symbol, n * 7 % 50, 0, 1, 1, 1) for n in range(50) for symbol in "AB"]
-    reducer = on_pandas(lambda group: {"ids": list(group["trade_id"])})
-    reduced = reduce_groups(
-        typed_trades(spark, rows).repartition(5), ["symbol"], "trade_id", reducer, "ids array<bigint>"
-    )
-    assert dict(rows_of(reduced)) == {"A": list(range(50)), "B": list(range(50))}
+    size = 70_000
+    shuffled = f"id * 11 % {size} AS step"
+    df = spark.range(size, numPartitions=5).selectExpr("nullif(id % 3, 0) AS key", shuffled)
+    reducer = on_pandas(lambda group: {"steps": list(group["step"])})
+    reduced = reduce_groups(df, ["key"], "step", reducer, "steps array<bigint>")
+    expected = {key or None: sorted(n * 11 % size for n in range(key, size, 3)) for key in range(3)}
+    assert dict(rows_of(reduced)) == expected
 
 
 @pytest.mark.parametrize(

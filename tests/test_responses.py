@@ -74,8 +74,10 @@ def test_a_bad_trade_record_does_not_take_its_neighbors_along(spark):
 
 
 def test_listings_follow_each_response_s_own_header(spark):
-    bodies = ["symbol,name,price_low\nOLD,Old,1\nNEW,First,1", 'ipo_date,name,symbol\r\n2024-05-01,"B, C",NEW']
-    listings = stock_listings(responses(spark, "ipo", bodies)).select("symbol", "name", "ipo_date", "price_low")
+    older = "symbol,name,price_low\nOLD,Old,1\nNEW,First,1"
+    newer = 'ipo_date,name,symbol\r\n2024-05-01,"B, C",NEW'
+    columns = ["symbol", "name", "ipo_date", "price_low"]
+    listings = stock_listings(responses(spark, "ipo", [older, newer])).select(*columns)
     assert_same_rows(listings, [("OLD", "Old", None, 1), ("NEW", "B, C", date(2024, 5, 1), None)])
 
 

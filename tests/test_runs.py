@@ -60,7 +60,7 @@ def test_acquire_writes_every_table_and_a_second_run_changes_nothing(command, od
 
 
 def test_query_takes_parameters_and_writes_its_result(command, odd_data, tmp_path):
-    settings = ["--set", "symbols=BRK.B,NONE", "--set", "end=2010-01-01", "--set", "start=2009-01-01"]
+    settings = ["--set", "symbols=BRK.B,NONE", "--set", "start=2009-01-01", "--where", "year(date) < 2010"]
     command("query", "price_history", odd_data, "--output", tmp_path / "out", *settings)
     written = pq.read_table(tmp_path / "out").to_pylist()
     assert {(row["symbol"], row["date"].year) for row in written} == {("BRK.B", 2009)}

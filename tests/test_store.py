@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.storage.store import Store, Table
+from marketframe.storage.store import Extent, Store, Table
 from marketframe.storage.workspace import shared_folder
 from tests.support import assert_same_rows, frame
 
@@ -66,6 +66,18 @@ def test_a_batch_reads_only_its_own_partitions(spark, tmp_path, rows):
     assert "year=2023" in path
 
 
+def test_a_small_batch_picks_its_own_rows_from_a_large_table(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("marketframe.storage.store._SMALL_TABLE_BYTES", 0)
+    store = Store(spark, tmp_path)
+    with store.transaction() as change:
+        change.put(FACTS, rows((1, "b", 2023), (2, "b", 2023), (3, "b", 2023)))
+    batch = rows((1, "a", 2023), (2, "c", 2023), (4, "a", 2023))
+    extent = Extent.of(batch, "year")
+    with store.transaction() as change:
+        assert_same_rows(change.read_matching(FACTS, batch, extent), [(1, "b", 2023), (2, "b", 2023)])
+        assert_same_rows(change.put_newer(FACTS, batch, ["value"], extent), [(2, "c", 2023), (4, "a", 2023)])
+
+
 def test_crowded_partitions_are_compacted_without_removing_files(spark, tmp_path, rows):
     store = Store(spark, tmp_path, max_layers=2)
     for number in range(5):
