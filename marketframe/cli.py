@@ -45,6 +45,7 @@ _PARSERS: dict[object, Callable[[str], object]] = {
     bool: {"true": True, "false": False}.__getitem__,
     Decimal | int: Decimal,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
     Sequence[str]: lambda text: text.split(","),

@@ -1,6 +1,7 @@
 """Small helpers for passing and testing columns."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ def among(value: ColumnOrName, allowed: Collection[str] | None) -> Column:
     return F.lit(True) if allowed is None else as_column(value).isin(list(allowed))
 
 
+def within(day: ColumnOrName, start: date | None, end: date | None) -> Column:
+    """Test for a date from `start` up to but excluding `end`; None leaves that side open."""
+    day = as_column(day)
+    return (day >= start if start else F.lit(True)) & (day < end if end else F.lit(True))
+
+
 def fully_matches(text: ColumnOrName, pattern: str) -> Column:
     """Match the whole text. Unlike `$`, this does not tolerate a trailing line break."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")

@@ -32,7 +32,7 @@ from marketframe.storage.workspace import cut_lineage
 TIME_BARS = Table(
     "bars",
     f"symbol string, bar_start timestamp_ntz, trade_date date, {PART_SCHEMA}",
-    keys=("symbol", "bar_start", "trade_date"),
+    keys=("symbol", "bar_start"),
     partition="trade_date",
 )
 # A bar lies in the partition of its last trade and knows the running total at both of its ends.
@@ -44,9 +44,7 @@ THRESHOLD_BARS = Table(
     partition="trade_date",
 )
 # Each symbol's highest trade id per day, which tells in which partitions an id range lies.
-PROGRESS = Table(
-    "progress", "symbol string, trade_date date, last_id bigint", keys=("symbol", "trade_date")
-)
+PROGRESS = Table("progress", "symbol string, trade_date date, last_id bigint", keys=("symbol", "trade_date"))
 
 
 class TimeBars(IncrementalJob):
@@ -66,10 +64,10 @@ class TimeBars(IncrementalJob):
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
         extent = trade_extent(batch)
         parts = time_parts(store_new_trades(change, batch, extent), self._length)
-        parts = parts.withColumns({"trade_date": F.to_date("bar_start"), "is_new": F.lit(True)})
-        stored = change.read_matching(TIME_BARS, parts, extent).withColumn("is_new", F.lit(False))
-        merged = merge_parts(stored.unionByName(parts), TIME_BARS.keys, F.max("is_new").alias("changed"))
-        change.put(TIME_BARS, merged.where("changed"), extent)
+        stored = change.read_matching(TIME_BARS, parts, extent)
+        both = stored.unionByName(parts.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        changed = merge_parts(both, TIME_BARS.keys, F.max("is_new").alias("is_new")).where("is_new")
+        change.put(TIME_BARS, changed.withColumn("trade_date", F.to_date("bar_start")), extent)
 
 
 class ThresholdBars(IncrementalJob):
@@ -96,13 +94,15 @@ class ThresholdBars(IncrementalJob):
         extent = trade_extent(batch)
         new_trades = store_new_trades(change, batch, extent)
         days = cut_lineage(_symbol_days(change.read(PROGRESS), new_trades))
-        if not (n_days := days.count()):
+        # At least one row per symbol with new trades, which bounds both lookups below.
+        n_days = days.where(F.col("may_change") | F.col("last_new_id").isNotNull()).count()
+        if not n_days:
             return
 
         bar_days = days.where("may_change").select(*PROGRESS.keys, "first_new_id")
         bars = change.read_for(THRESHOLD_BARS, bar_days)
         bars = lookup_join(bars, bar_days, PROGRESS.keys, F.col("bar_id"), n_days)
-        anchors = cut_lineage(self._anchors(days, bars))
+        anchors = cut_lineage(_anchors(days, bars))
 
         starts = anchors.select("symbol", *self._resume_points())
         replayed_days = days.join(starts, "symbol").where(F.col("last_id") >= F.col("from_id"))
@@ -111,25 +111,13 @@ class ThresholdBars(IncrementalJob):
         parts = self._number(trades.where(F.col("trade_id") >= F.col("from_id")))
 
         extended = anchors.select(F.inline(F.map_values("anchors"))).where(_is_intact())
-        rebuilt = merge_parts(
-            parts.unionByName(extended, allowMissingColumns=True),
-            ["symbol", "bar_type", "bar_id"],
-            F.min("total_before").alias("total_before"),
-            F.max("total_after").alias("total_after"),
-        ).withColumn("trade_date", F.to_date("ts"))
-        change.replace(THRESHOLD_BARS, bars.where(~_is_intact()).unionByName(extended), rebuilt, extent)
+        outdated = bars.where(~_is_intact()).unionByName(extended)
+        rebuilt = _merge_numbered(parts.unionByName(extended, allowMissingColumns=True))
+        change.replace(THRESHOLD_BARS, outdated, rebuilt, extent)
 
         advanced = days.where(F.col("last_id").isNull() | (F.col("last_new_id") > F.col("last_id")))
         change.put(PROGRESS, advanced.withColumn("last_id", F.col("last_new_id")), extent)
 
-    def _anchors(self, days: DataFrame, bars: DataFrame) -> DataFrame:
-        """One row per symbol with new trades: `first_new_id` and its `anchors` by type of bar."""
-        begun = bars.where(F.col("first_id") < F.col("first_new_id"))
-        by_type = F.map_from_entries(F.collect_list(F.struct("bar_type", F.struct(*bars.columns))))
-        anchors = latest_per_key(begun, ["symbol", "bar_type"], ["first_id"]).groupBy("symbol")
-        symbols = days.groupBy("symbol").agg(F.min("first_new_id").alias("first_new_id"))
-        return symbols.join(anchors.agg(by_type.alias("anchors")), "symbol", "left")
-
     def _resume_points(self) -> list[Column]:
         """For each rule, the trade to go on from and the running total before it; and the earliest."""
         columns, from_ids = [], [F.col("first_new_id")]
@@ -186,3 +174,23 @@ def _symbol_days(progress: DataFrame, new_trades: DataFrame) -> DataFrame:
         .withColumn("may_change", F.col("last_id") >= F.coalesce(last_intact, "last_id"))
         .where(F.col("first_new_id").isNotNull())
     )
+
+
+def _anchors(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per symbol with new trades: `first_new_id` and its `anchors` by type of bar."""
+    begun = bars.where(F.col("first_id") < F.col("first_new_id"))
+    by_type = F.map_from_entries(F.collect_list(F.struct("bar_type", F.struct(*bars.columns))))
+    anchors = latest_per_key(begun, ["symbol", "bar_type"], ["first_id"]).groupBy("symbol")
+    symbols = days.groupBy("symbol").agg(F.min("first_new_id").alias("first_new_id"))
+    return symbols.join(anchors.agg(by_type.alias("anchors")), "symbol", "left")
+
+
+def _merge_numbered(parts: DataFrame) -> DataFrame:
+    """Merge parts that know their bar and their running totals into rows of the bar table."""
+    bars = merge_parts(
+        parts,
+        ["symbol", "bar_type", "bar_id"],
+        F.min("total_before").alias("total_before"),
+        F.max("total_after").alias("total_after"),
+    )
+    return bars.withColumn("trade_date", F.to_date("ts"))

@@ -12,14 +12,12 @@ from marketframe.sources.landed import PRICES
 from marketframe.storage.store import Extent, Table, Transaction
 from marketframe.storage.workspace import cut_lineage
 
-STORED_PRICES = Table(
-    "prices", f"{PRICES.schema}, year int", keys=("symbol", "date", "year"), partition="year"
-)
+STORED_PRICES = Table("prices", f"{PRICES.schema}, year int", keys=("symbol", "date"), partition="year")
 RETURNS = Table(
     "returns",
     """symbol string, date date, adj_close double, simple_rtn double, log_rtn double,
     fetched_at timestamp_ntz, year int""",
-    keys=("symbol", "date", "year"),
+    keys=("symbol", "date"),
     partition="year",
 )
 # Which years of a stock are stored, and whether any of their prices is known.

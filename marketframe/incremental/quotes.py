@@ -43,7 +43,7 @@ class ConvertedQuotes(IncrementalJob):
             "quotes",
             f"""seq bigint, asset_id string, ts timestamp_ntz, price decimal(18,8),
             {base.lower()}_{quote.lower()} double, price_{quote.lower()} double, date date""",
-            keys=("seq", "date"),
+            keys=("seq",),
             partition="date",
             append_only=True,
         )

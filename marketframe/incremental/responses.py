@@ -14,13 +14,13 @@ DAILY_SERIES = Table(
     "daily_series",
     """symbol string, date date, open double, high double, low double, close double, volume double,
     payload_id bigint, fetched_at timestamp_ntz, year int""",
-    keys=("symbol", "date", "year"),
+    keys=("symbol", "date"),
     partition="year",
 )
 REJECTS = Table(
     "rejects",
     f"{PAYLOADS.schema}, reason string, message string, year int",
-    keys=("payload_id", "year"),
+    keys=("payload_id",),
     partition="year",
     append_only=True,
 )

@@ -17,7 +17,7 @@ from marketframe.storage.store import Extent, Table, Transaction
 SEARCHES = Table(
     "searches",
     f"{COIN_SEARCHES.schema}, date date",
-    keys=("search_id", "date"),
+    keys=("search_id",),
     partition="date",
     append_only=True,
 )
@@ -25,14 +25,14 @@ SEARCHES = Table(
 HOURLY_COUNTS = Table(
     "hourly_counts",
     "asset_id string, hour_end timestamp_ntz, searches bigint, date date",
-    keys=("asset_id", "hour_end", "date"),
+    keys=("asset_id", "hour_end"),
     partition="date",
     append_only=True,
 )
 RANKINGS = Table(
     "rankings",
     "window_end timestamp_ntz, rank int, asset_id string, searches bigint, date date",
-    keys=("window_end", "rank", "date"),
+    keys=("window_end", "rank"),
     partition="date",
 )
 

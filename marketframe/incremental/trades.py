@@ -13,7 +13,7 @@ STORED_TRADES = Table(
     "trades",
     """symbol string, trade_id bigint, trade_date date, ts timestamp_ntz, price decimal(18,8),
     qty decimal(18,8), quote_qty decimal(18,8)""",
-    keys=("symbol", "trade_id", "trade_date"),
+    keys=("symbol", "trade_id"),
     partition="trade_date",
     append_only=True,
 )
@@ -21,7 +21,7 @@ QUARANTINE = Table(
     "quarantine",
     """symbol string, trade_id bigint, trade_date date, time_ms bigint, price string, qty string,
     quote_qty string, reason string""",
-    keys=("symbol", "trade_id", "trade_date"),
+    keys=("symbol", "trade_id"),
     partition="trade_date",
     append_only=True,
 )

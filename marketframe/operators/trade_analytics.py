@@ -49,7 +49,8 @@ def compare_bar_types(
         .agg(F.nullifzero(F.max_by("price", "trade_id")).alias("close"), place.alias("place"))
     )
     series = Series(("symbol", "bar_type"), "place", SYMBOL_TRADES.spans)
-    spread = F.stddev_samp("log_rtn")
+    # Merging partial moments can leave a trace of spread where all returns are equal.
+    spread = F.stddev_samp("log_rtn") * (F.min("log_rtn") < F.max("log_rtn")).cast("int")
     return (
         with_log_returns(closes, "close", series)
         .groupBy(*series.keys)

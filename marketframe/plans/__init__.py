@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of landed tables and returns a DataFrame.
 
-They only wire sources to operators. Their other parameters are keywords with defaults.
+They only wire sources to operators. Their other parameters are keywords with defaults. Where a query
+takes `symbols`, `start` and `end`, they select its input, and `end` itself is excluded.
 """
 
 from datetime import datetime
@@ -8,3 +9,4 @@ from datetime import datetime
 # The moment that "current" and "the last 24 hours" refer to unless a caller names another. No query
 # reads the clock, so a rerun gives the same result.
 AS_OF = datetime(2024, 3, 1)
+AS_OF_DATE = AS_OF.date()

@@ -17,7 +17,7 @@ from marketframe.operators.companies import (
     value_companies,
     with_price_reaction,
 )
-from marketframe.plans import AS_OF
+from marketframe.plans import AS_OF_DATE
 from marketframe.sources.downloads import (
     current_events,
     current_fundamentals,
@@ -28,8 +28,6 @@ from marketframe.sources.downloads import (
 from marketframe.sources.json_responses import earnings_reports
 from marketframe.sources.landed import COMPANY_EVENTS, FUNDAMENTALS, PAYLOADS, PRICES, PROFILES
 
-_TODAY = AS_OF.date()
-
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of every company's latest profile, one per row."""
@@ -42,7 +40,7 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions_by_date(current_events(COMPANY_EVENTS.read(spark, data_dir)))
 
 
-def event_calendar(spark: SparkSession, data_dir: str, *, as_of: date = _TODAY) -> DataFrame:
+def event_calendar(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF_DATE) -> DataFrame:
     """Every company's next scheduled event of each kind."""
     return next_events(current_events(COMPANY_EVENTS.read(spark, data_dir)), as_of)
 

@@ -1,10 +1,12 @@
 """Exchange rates, and stock prices in another currency."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import within
 from marketframe.functions.finance import compound
 from marketframe.functions.prices import OHLC
 from marketframe.operators.currency import (
@@ -17,12 +19,10 @@ from marketframe.operators.currency import (
 )
 from marketframe.operators.returns import with_simple_returns
 from marketframe.operators.revisions import latest_per_key
-from marketframe.plans import AS_OF
+from marketframe.plans import AS_OF_DATE
 from marketframe.sources.downloads import current_prices, usable_prices, usable_rates
 from marketframe.sources.landed import FX_RATES, PRICES
 
-_TODAY = AS_OF.date()
-
 
 def fx_history(
     spark: SparkSession,
@@ -34,12 +34,12 @@ def fx_history(
     end: date = date(2010, 12, 31),
 ) -> DataFrame:
     """The daily rates of one currency pair from `start` up to but excluding `end`."""
-    is_wanted = is_pair(base, quote) & (F.col("date") >= start) & (F.col("date") < end)
+    is_wanted = is_pair(base, quote) & within("date", start, end)
     return usable_rates(FX_RATES.read(spark, data_dir)).where(is_wanted)
 
 
 def latest_fx_rates(
-    spark: SparkSession, data_dir: str, *, base: str = "USD", as_of: date = _TODAY
+    spark: SparkSession, data_dir: str, *, base: str = "USD", as_of: date = AS_OF_DATE
 ) -> DataFrame:
     """The last usable rate of `base` in every currency, however old, and how many there are."""
     rates = usable_rates(FX_RATES.read(spark, data_dir))
@@ -61,10 +61,16 @@ def chained_fx_rates(spark: SparkSession, data_dir: str, *, origin: str = "USD")
 
 
 def prices_in_eur(
-    spark: SparkSession, data_dir: str, *, lifetime_days: int = RATE_LIFETIME_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    lifetime_days: int = RATE_LIFETIME_DAYS,
 ) -> DataFrame:
     """Every stock's traded USD prices beside their value in EUR at the rate in force that day."""
-    prices = current_prices(PRICES.read(spark, data_dir)).select("symbol", "date", *OHLC)
+    prices = current_prices(PRICES.read(spark, data_dir), symbols, start, end).select("symbol", "date", *OHLC)
     rates = usable_rates(FX_RATES.read(spark, data_dir))
     return convert_currency(prices, rates, OHLC, "USD", "EUR", lifetime_days)
 

@@ -1,5 +1,8 @@
 """Consumer price indexes, and stock prices net of inflation."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +63,17 @@ def imputation_error_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def real_monthly_returns(
-    spark: SparkSession, data_dir: str, *, series_id: str = HEADLINE, pad: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    series_id: str = HEADLINE,
+    pad: bool = True,
 ) -> DataFrame:
     """Every stock's monthly returns before and after inflation."""
-    prices = current_prices(PRICES.read(spark, data_dir))
+    prices = current_prices(PRICES.read(spark, data_dir), symbols, start, end)
     return real_returns(prices, monthly_index(CPI.read(spark, data_dir)), series_id, pad)
 
 

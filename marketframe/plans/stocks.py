@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.columns import among
 from marketframe.functions.prices import PRICE_COLUMNS
 from marketframe.functions.times import PERIODS
 from marketframe.operators.adjustments import adjust_prices
@@ -39,8 +38,7 @@ def price_history(
 
     Without `adjusted`, the prices are as traded and `adj_close` is a column of its own.
     """
-    is_wanted = among("symbol", symbols) & (F.col("date") >= start) & (F.col("date") < end)
-    prices = current_prices(PRICES.read(spark, data_dir)).where(is_wanted).drop("fetched_at")
+    prices = current_prices(PRICES.read(spark, data_dir), symbols, start, end).drop("fetched_at")
     return adjust_prices(prices) if adjusted else prices
 
 
@@ -74,10 +72,17 @@ def fill_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fills(complete_weekdays(closes), STOCK_DAYS, "adj_close")
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_returns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Simple and log returns of every stock's adjusted close."""
-    closes = current_prices(PRICES.read(spark, data_dir)).select("symbol", "date", "adj_close")
-    return with_returns(closes)
+    prices = current_prices(PRICES.read(spark, data_dir), symbols, start, end)
+    return with_returns(prices.select("symbol", "date", "adj_close"))
 
 
 def growth_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +92,16 @@ def growth_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annualized_realized_volatility(
-    spark: SparkSession, data_dir: str, *, period: str = "month"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Every stock's realized volatility per month, annualized. Missing prices give no return."""
-    returns = with_log_returns(current_prices(PRICES.read(spark, data_dir)))
+    returns = with_log_returns(current_prices(PRICES.read(spark, data_dir), symbols, start, end))
     return volatility_per_period(returns, PERIODS[period])
 
 

@@ -1,6 +1,7 @@
 """Stream a landed table through an incremental job, and read what the job has stored at the end.
 
-To keep a job running on a live folder instead, see `marketframe.streaming.files.follow`.
+The job keeps its tables and its place in the stream in `folder`, by default a new one under
+`spark.checkpoint.dir`. To keep a job running on a live folder, see `marketframe.streaming.files.follow`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,40 +18,40 @@ from marketframe.storage.workspace import new_work_folder
 from marketframe.streaming.files import replay
 
 
-def stream_trades_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trades_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Polled trades typed and stored once each as they arrive, with the unreadable ones set apart."""
-    return _streamed(TradeLog(spark, new_work_folder(spark, "trades")), data_dir)
+    return _streamed(TradeLog(spark, folder or new_work_folder(spark, "trades")), data_dir)
 
 
-def stream_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_bars(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """One-minute bars kept current on a trade stream and corrected for late trades."""
-    return _streamed(TimeBars(spark, new_work_folder(spark, "time-bars")), data_dir)
+    return _streamed(TimeBars(spark, folder or new_work_folder(spark, "time-bars")), data_dir)
 
 
-def stream_threshold_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_threshold_bars(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Tick, volume and dollar bars kept current on a trade stream that arrives out of order."""
-    return _streamed(ThresholdBars(spark, new_work_folder(spark, "threshold-bars")), data_dir)
+    return _streamed(ThresholdBars(spark, folder or new_work_folder(spark, "threshold-bars")), data_dir)
 
 
-def stream_spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spot_prices(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The current price of every coin and currency, kept from the quote stream."""
-    return _streamed(SpotPrices(spark, new_work_folder(spark, "spot-prices")), data_dir)
+    return _streamed(SpotPrices(spark, folder or new_work_folder(spark, "spot-prices")), data_dir)
 
 
-def stream_quotes_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quotes_in_eur(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Streaming USD coin quotes converted to EUR with the stored daily exchange rates."""
     rates = usable_rates(FX_RATES.read(spark, data_dir))
-    return _streamed(ConvertedQuotes(spark, new_work_folder(spark, "eur-quotes"), rates), data_dir)
+    return _streamed(ConvertedQuotes(spark, folder or new_work_folder(spark, "eur-quotes"), rates), data_dir)
 
 
-def stream_trending_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_assets(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """For every hour, the seven coins searched most in the 24 hours before it."""
-    return _streamed(TrendingCoins(spark, new_work_folder(spark, "trending")), data_dir)
+    return _streamed(TrendingCoins(spark, folder or new_work_folder(spark, "trending")), data_dir)
 
 
-def stream_daily_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_series_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Daily stock responses merged into a price table as they land, with failures set apart."""
-    return _streamed(DailySeries(spark, new_work_folder(spark, "daily-series")), data_dir)
+    return _streamed(DailySeries(spark, folder or new_work_folder(spark, "daily-series")), data_dir)
 
 
 def _streamed(job: IncrementalJob, data_dir: str) -> DataFrame:

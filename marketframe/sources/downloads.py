@@ -4,17 +4,27 @@ The latest download of a fact wins whole. Unusable values are dropped only after
 withdrawn value never falls back to an older download.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import among, within
 from marketframe.functions.numbers import finite
 from marketframe.functions.prices import finite_prices
 from marketframe.operators.revisions import latest_per_key
 
 
-def current_prices(raw: DataFrame) -> DataFrame:
-    """One row per symbol and date. Missing and implausible prices stay."""
-    return latest_per_key(raw, ["symbol", "date"]).withColumns(finite_prices())
+def current_prices(
+    raw: DataFrame, symbols: Sequence[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """One row per symbol and date, optionally for some `symbols` and from `start` to before `end`.
+
+    Missing and implausible prices stay.
+    """
+    wanted = raw.where(among("symbol", symbols) & within("date", start, end))
+    return latest_per_key(wanted, ["symbol", "date"]).withColumns(finite_prices())
 
 
 def usable_prices(raw: DataFrame) -> DataFrame:

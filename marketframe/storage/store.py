@@ -38,8 +38,9 @@ class Table:
     Attributes:
         name: The name of its folder.
         schema: Its columns, as DDL.
-        keys: The columns that identify a row. They include `partition`.
-        partition: A date or year column by which the files are laid out and skipped.
+        keys: The columns that identify a row.
+        partition: A date or year column by which the files are laid out and skipped. It is the same
+            for all versions of a row.
         append_only: Rows never change, so reading needs no shuffle to find their latest state.
     """
 
@@ -83,12 +84,14 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Folder, manifest: Manifest) -> None:
         self._spark, self._root, self._manifest = spark, root, manifest
 
-    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows of a table, or of the partitions with the given values."""
-        rows = self._scan(table, self._folders(table, partitions))
-        if not table.append_only:
-            rows = latest_per_key(rows, table.keys, ["layer"]).where(~F.col("deleted"))
-        return rows.select(*table.columns)
+    def read(
+        self, table: Table, partitions: Iterable[object] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of a table, optionally only those in some `partitions` or with some `keys`."""
+        versions = self._scan(table, self._folders(table, partitions))
+        if keys is not None:
+            versions = versions.join(keys, list(table.keys), "left_semi")
+        return _live_rows(table, _latest(table, versions))
 
     def read_for(self, table: Table, rows: DataFrame) -> DataFrame:
         """Only the partitions that `rows` fall in."""
@@ -101,11 +104,10 @@ class Snapshot:
         A small batch filters the scan by its keys, so that a large table is never shuffled for it.
         """
         partitions = extent.partitions if extent else None
-        stored = self.read(table, partitions)
         is_large = sum(self._folders(table, partitions).values()) > _SMALL_TABLE_BYTES
         if is_large and extent and extent.rows <= MAX_BROADCAST_ROWS:
-            return stored.join(F.broadcast(rows.select(*table.keys)), list(table.keys), "left_semi")
-        return stored
+            return self.read(table, partitions, F.broadcast(rows.select(*table.keys)))
+        return self.read(table, partitions)
 
     def newer_rows(
         self, table: Table, rows: DataFrame, recency: Sequence[str], extent: Extent | None = None
@@ -176,17 +178,18 @@ class Transaction(Snapshot):
     def _add_layer(self, table: Table, rows: DataFrame, extent: Extent | None) -> DataFrame:
         written = self._write(table, rows, extent)
         self._compact(table)
-        return self._scan(table, written).where(~F.col("deleted")).select(*table.columns)
+        return _live_rows(table, self._scan(table, written))
 
     def _compact(self, table: Table) -> None:
-        """Rewrite the partitions that have too many layers as one, to keep reading fast."""
-        stored = self.outcome.folders.get(table.name, {})
-        crowded = [value for value, folders in stored.items() if len(folders) > self._max_layers]
-        if crowded:
-            rows = Snapshot(self._spark, self._root, self.outcome).read(table, crowded)
-            for value in crowded:
-                del stored[value]
-            self._write(table, rows.withColumn("deleted", F.lit(False)))
+        """Merge the recent layers of the partitions that have too many, to keep reading fast."""
+        merged = []
+        for folders in self.outcome.folders.get(table.name, {}).values():
+            if len(folders) > self._max_layers:
+                for folder in _worth_merging(folders):
+                    merged.append(folder)
+                    del folders[folder]
+        if merged:
+            self._write(table, _latest(table, self._scan(table, merged)))
 
     def _write(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> list[str]:
         """Write a layer, enter those of its folders that hold rows in the outcome, and return them."""
@@ -256,3 +259,22 @@ class Store:
         if (version := self.version) == 0:
             return Manifest(self._settings)
         return Manifest(**self._root.read_json(f"{_MANIFESTS}/{version}.json"))
+
+
+def _latest(table: Table, versions: DataFrame) -> DataFrame:
+    return versions if table.append_only else latest_per_key(versions, table.keys, ["layer"])
+
+
+def _live_rows(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("deleted")).select(*table.columns)
+
+
+def _worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """A partition's layers, without the oldest as long as each outweighs all that follow it.
+
+    That way a large table is not rewritten for the sake of a few small batches.
+    """
+    folders = list(sizes)
+    while len(folders) > 2 and sizes[folders[0]] > sum(sizes[folder] for folder in folders[1:]):
+        folders.pop(0)
+    return folders

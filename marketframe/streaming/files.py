@@ -8,13 +8,15 @@ takes effect exactly once.
 
 import math
 import time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.incremental.job import IncrementalJob
 from marketframe.storage.folders import Folder
-from marketframe.storage.workspace import new_work_folder
+
+_REPLAY_FILES = "replay"
 
 
 def follow(
@@ -38,23 +40,27 @@ def follow(
 
 
 def replay(job: IncrementalJob, data_dir: str, batches: int = 3) -> None:
-    """Backfill a new job by streaming its whole landed table in about `batches` batches.
+    """Backfill a job by streaming its whole landed table in about `batches` batches.
 
-    A table of enough files is streamed where it lies. A smaller one is first cut into files.
+    A table of enough files is streamed where it lies. One of too few is first cut into files in the
+    job's folder. After a stop, the same call goes on with the next batch.
     """
     table = job.source.read(job.spark, data_dir)
-    landing, n_files = job.source.path(data_dir), len(table.inputFiles())
-    if n_files < max(batches, 2):
-        landing = new_work_folder(job.spark, "landing")
-        n_files = _cut_into_files(table, Folder(job.spark, landing), batches)
-    follow(job, landing, math.ceil(n_files / batches)).awaitTermination()
-
-
-def _cut_into_files(table: DataFrame, folder: Folder, at_least: int) -> int:
-    """Copy a table into files that a stream takes in the table's own order, and count them."""
-    rows_per_file = math.ceil(table.count() / at_least)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    files = [name for name in folder.names() if name.endswith(".parquet")]
-    for landed_at, name in enumerate(files, start=int(time.time()) - len(files)):
-        folder.set_time(name, landed_at)
-    return len(files)
+    landing = job.source.path(data_dir)
+    if len(table.inputFiles()) < max(batches, 2):
+        folder = Folder(job.spark, job.folder)
+        landing = folder / _REPLAY_FILES
+        if not folder.exists(_REPLAY_FILES):
+            _cut_into_files(table, folder, batches)
+        table = job.spark.read.schema(table.schema).parquet(landing)
+    follow(job, landing, math.ceil(len(table.inputFiles()) / batches)).awaitTermination()
+
+
+def _cut_into_files(table: DataFrame, folder: Folder, at_least: int) -> None:
+    """Copy a table into files, dated so that a stream takes them in the table's own order."""
+    draft = f"_draft-{uuid.uuid4().hex}"
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / at_least)).parquet(folder / draft)
+    names = folder.names(draft)
+    for landed_at, name in enumerate(names, start=int(time.time()) - len(names)):
+        folder.set_time(f"{draft}/{name}", landed_at)
+    folder.rename(draft, _REPLAY_FILES)

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketframe.plans.catalog import reference_sql
+
 START = datetime(2024, 1, 1)
 
 
@@ -107,6 +109,11 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def stated_rows(name, data_dir):
+    """The result of one of the library's SQL files, as a pandas DataFrame."""
+    return run_sql(reference_sql(name), data_dir).to_pandas()
+
+
 def start_all(function, names):
     """Call a function for every name, several at a time, and return the futures by name.
 

@@ -3,14 +3,18 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import HOUR, from_epoch
 from marketframe.operators.searches import distinct_coins_searched
 from marketframe.operators.trade_analytics import trade_value_quantiles
-from marketframe.plans.catalog import reference_sql
+from marketframe.plans.coins import approx_searched_assets
 from marketframe.plans.stocks import approx_return_quantiles
-from tests.support import rows_of, run_sql, tuples
+from marketframe.plans.trades import approx_trade_size_quantiles
+from marketframe.sources.landed import COIN_SEARCHES
+from tests.odd_tables import ODD_TABLES
+from tests.support import rows_of, stated_rows
 
 
 def grouped(pairs):
@@ -44,26 +48,39 @@ def test_trade_value_quantiles_are_traded_values_of_the_right_rank(spark):
     assert_quantiles(estimates, grouped(rows_of(trades)), shares.values())
 
 
+def test_trade_size_quantiles_count_each_readable_trade_once(spark, odd_data):
+    values = grouped(stated_rows("valid_trades", odd_data)[["symbol", "quote_qty"]].values)
+    assert_quantiles(rows_of(approx_trade_size_quantiles(spark, odd_data)), values, [0.5, 0.9, 0.99])
+
+
 def test_return_quantiles_are_returns_of_the_right_rank(spark, medium_data, odd_data):
-    sql = f"SELECT last_day(date), log_rtn FROM ({reference_sql('usable_returns')}) WHERE log_rtn IS NOT NULL"
     for data_dir in (medium_data, odd_data):
-        months = grouped((month, round(rtn, 12)) for month, rtn in tuples(run_sql(sql, data_dir)))
+        returns = stated_rows("usable_returns", data_dir).dropna()
+        months = grouped((f"{day:%Y-%m}", round(rtn, 12)) for day, rtn in returns[["date", "log_rtn"]].values)
         rows = [
-            (month, count, *(round(rtn, 12) for rtn in estimates))
+            (f"{month:%Y-%m}", count, *(round(rtn, 12) for rtn in estimates))
             for month, count, *estimates in rows_of(approx_return_quantiles(spark, data_dir))
         ]
         assert_quantiles(rows, months, [0.01, 0.05, 0.5, 0.95, 0.99])
 
 
+def assert_coin_counts(rows, searches):
+    """The estimates for each hour with a search, and for the day up to it, are off by 5% at most."""
+    hours = grouped((ts.replace(minute=0, second=0, microsecond=0), coin) for ts, coin in searches)
+    assert {start for start, *_ in rows} == set(hours)
+    for start, in_hour, in_day in rows:
+        day = set().union(*(coins for other, coins in hours.items() if start - 23 * HOUR <= other <= start))
+        assert in_hour == pytest.approx(len(set(hours[start])), rel=0.05)
+        assert in_day == pytest.approx(len(day), rel=0.05)
+
+
+def test_searches_that_found_nothing_are_no_coin(spark, odd_data):
+    found = [(ts, coin) for _, coin, ts in ODD_TABLES[COIN_SEARCHES] if coin is not None]
+    assert_coin_counts(rows_of(approx_searched_assets(spark, odd_data)), found)
+
+
 def test_distinct_coin_counts_are_within_five_percent(spark):
     hour = F.element_at(F.lit([0, 0, 0, 1, 23, 24, 60]), (F.col("id") % 7 + 1).cast("int"))
     coin = F.when(hour == 60, F.lit("")).otherwise(F.pmod(F.xxhash64("id"), F.lit(80_000)).cast("string"))
     searches = spark.range(150_000).select(from_epoch(hour, HOUR).alias("ts"), coin.alias("asset_id"))
-    hours = {start: set(coins) for start, coins in grouped(rows_of(searches)).items()}
-
-    estimates = rows_of(distinct_coins_searched(searches))
-    assert {start for start, *_ in estimates} == set(hours)
-    for start, in_hour, in_day in estimates:
-        day = set().union(*(coins for other, coins in hours.items() if start - 23 * HOUR <= other <= start))
-        assert abs(in_hour - len(hours[start])) <= 0.05 * len(hours[start])
-        assert abs(in_day - len(day)) <= 0.05 * len(day)
+    assert_coin_counts(rows_of(distinct_coins_searched(searches)), rows_of(searches))

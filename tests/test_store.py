@@ -91,6 +91,19 @@ def test_crowded_partitions_are_compacted_without_removing_files(spark, tmp_path
     assert len(store.read(LOG).inputFiles()) == 1
 
 
+def test_compaction_leaves_a_large_layer_alone_and_keeps_deletions(spark, tmp_path, rows):
+    store = Store(spark, tmp_path, max_layers=2)
+    with store.transaction() as change:
+        many = spark.range(5_000).selectExpr("int(id)", "md5(string(id)) AS value", "2023 AS year")
+        [large] = change.put(FACTS, many).inputFiles()
+    for number in (1, 2):
+        with store.transaction() as change:
+            change.replace(FACTS, change.read(FACTS).where(F.col("id") == number), rows())
+    files = store.read(FACTS).inputFiles()
+    assert len(files) == 2 and large in files
+    assert_same_rows(store.read(FACTS).where("id < 4").select("id"), [(0,), (3,)])
+
+
 def test_a_second_writer_cannot_overwrite_the_first(spark, tmp_path, rows):
     with pytest.raises(FileExistsError), Store(spark, tmp_path).transaction() as slow:
         slow.put(FLAT, rows((1, "slow", 2023)))
