@@ -27,7 +27,7 @@ from marketframe.operators.revisions import latest_per_key
 from marketframe.operators.series import SYMBOL_TRADES, accumulate
 from marketframe.sources.landed import TRADES
 from marketframe.storage.store import Table, Transaction
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 TIME_BARS = Table(
     "bars",

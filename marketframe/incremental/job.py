@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.sources.landed import LandedTable
 from marketframe.storage.folders import Folder
 from marketframe.storage.store import Store, Transaction
-from marketframe.storage.workspace import new_work_folder
+from marketframe.workspace import new_work_folder
 
 
 class IncrementalJob(ABC):

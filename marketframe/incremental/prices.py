@@ -10,7 +10,7 @@ from marketframe.operators.series import STOCK_DAYS, Series
 from marketframe.sources.downloads import current_prices
 from marketframe.sources.landed import PRICES
 from marketframe.storage.store import Extent, Table, Transaction
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 STORED_PRICES = Table("prices", f"{PRICES.schema}, year int", keys=("symbol", "date"), partition="year")
 RETURNS = Table(

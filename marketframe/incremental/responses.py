@@ -8,7 +8,7 @@ from marketframe.sources.json_responses import daily_stock_bars, daily_stock_fai
 from marketframe.sources.landed import PAYLOADS
 from marketframe.sources.responses import RESPONSE_RECENCY
 from marketframe.storage.store import Extent, Table, Transaction
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 DAILY_SERIES = Table(
     "daily_series",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.finance import TRADING_DAYS_PER_YEAR, annualize, squared
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 Point = tuple[float, float]
 

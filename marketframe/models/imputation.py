@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.finance import log_return
 from marketframe.models.linear import fit_linear
 from marketframe.operators.series import STOCK_DAYS, with_next, with_position, with_previous
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 _FEATURES = ("market_bend", "next_open_gap")
 # A day's market move is shrunk as if this many more stocks had stood still, so that a few stocks
@@ -37,13 +37,13 @@ def hide_every(prices: DataFrame, step: int) -> DataFrame:
 def impute_hidden_prices(prices: DataFrame) -> DataFrame:
     """Estimate each `hidden` row's `adj_close` as `method_model`, beside plain `method_interpolate`.
 
-    Prices must be positive, and a hidden row needs visible rows on both sides. None of its values
-    reach the features or the fit.
+    Visible prices must be positive, and a hidden row is estimated only between two visible ones.
+    None of its values reach the features or the fit.
     """
     examples = _with_features(cut_lineage(_with_neighbors(prices)))
     training = examples.where(F.col("offset").isNotNull())
     offset = _clipped(fit_linear(training, _FEATURES, "offset").prediction())
-    return examples.where("hidden").select(
+    return examples.where(F.col("hidden") & F.col("midpoint").isNotNull()).select(
         "symbol",
         "date",
         "adj_close",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.finance import annualize, realized_volatility
 from marketframe.functions.times import MONTH
 from marketframe.models.linear import fit_linear
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 # Each feature is the mean of the months from this many months back up to the previous one.
 _HORIZONS = {

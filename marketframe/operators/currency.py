@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.series import PAIR_DAYS, with_next
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 # A rate bridges weekends and holidays, but one older than this is no longer trusted.
 RATE_LIFETIME_DAYS = 7

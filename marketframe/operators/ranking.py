@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import ColumnOrName
 from marketframe.operators.series import Series
-from marketframe.storage.workspace import cut_lineage
+from marketframe.workspace import cut_lineage
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:

@@ -11,7 +11,7 @@ from marketframe.models.imputation import hide_every, impute_hidden_prices
 from marketframe.models.volatility import forecast_volatility
 from marketframe.operators.bars import bars_by_time
 from marketframe.operators.returns import with_log_returns
-from marketframe.sources.downloads import usable_prices
+from marketframe.sources.downloads import current_prices, usable_prices
 from marketframe.sources.landed import PRICES, TRADES
 from marketframe.sources.trades import valid_trades
 
@@ -28,6 +28,13 @@ def learned_price_imputation(spark: SparkSession, data_dir: str, *, step: int =
     return impute_hidden_prices(hide_every(usable_prices(PRICES.read(spark, data_dir)), step))
 
 
+def estimated_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned estimate for every missing or implausible adjusted close between two usable ones."""
+    is_usable = F.coalesce(F.col("adj_close") > 0, F.lit(False))
+    prices = current_prices(PRICES.read(spark, data_dir)).withColumn("hidden", ~is_usable)
+    return impute_hidden_prices(prices)
+
+
 def risk_return_clusters(spark: SparkSession, data_dir: str, *, classes: int = 3) -> DataFrame:
     """Stocks sorted into classes by volatility and mean return; class 0 is the calmest."""
     stocks = risk_and_return(with_log_returns(usable_prices(PRICES.read(spark, data_dir))))

@@ -17,7 +17,7 @@ from marketframe.sources.responses import (
     reject_reasons,
     unanswered_requests,
 )
-from marketframe.storage.workspace import new_work_folder
+from marketframe.workspace import new_work_folder
 
 
 def stock_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

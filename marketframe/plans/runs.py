@@ -8,7 +8,7 @@ from marketframe.plans import currencies, inflation, responses, stocks, trades
 from marketframe.sources.landed import CPI, FX_RATES, PAYLOADS, PRICES, TRADES
 from marketframe.sources.responses import failed_responses, reject_reasons
 from marketframe.storage.results import write_result, write_results
-from marketframe.storage.workspace import new_work_folder
+from marketframe.workspace import new_work_folder
 
 PREPARATION = (
     stocks.daily_returns,

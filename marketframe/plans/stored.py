@@ -16,7 +16,7 @@ from marketframe.incremental.prices import PriceTable, ReturnsTable
 from marketframe.incremental.trades import TradeLog
 from marketframe.operators.bars import DOLLAR
 from marketframe.sources.landed import PRICES, TRADES
-from marketframe.storage.workspace import new_work_folder
+from marketframe.workspace import new_work_folder
 
 
 def trades_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from marketframe.incremental.searches import TrendingCoins
 from marketframe.incremental.trades import TradeLog
 from marketframe.sources.downloads import usable_rates
 from marketframe.sources.landed import FX_RATES
-from marketframe.storage.workspace import new_work_folder
 from marketframe.streaming.files import replay
+from marketframe.workspace import new_work_folder
 
 
 def stream_trades_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ rows, an unreadable field is null, and where requests overlap the newest record
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,6 @@ DAILY_DATASETS = ("stock_daily", "crypto_daily")
 INTRADAY_DATASETS = ("stock_intraday", "crypto_intraday")
 
 # Providers send numbers as text or as numbers, so every leaf is read as text and parsed later.
-_SERIES = "map<string,map<string,struct<open:string,high:string,low:string,close:string,volume:string>>>"
 _METADATA = "map<string,string>"
 _RATE = "struct<base:string,quote:string,rate:string,ts:string>"
 _EARNINGS = """array<struct<period_end:string,reported_date:string,reported_eps:string,
@@ -44,6 +44,30 @@ _TRENDING = "array<struct<item:struct<id:string,name:string,symbol:string,market
 _VALID_MILLIS = ((datetime.min - EPOCH) // MILLISECOND, (datetime.max - EPOCH) // MILLISECOND)
 
 
+@dataclass(frozen=True)
+class SeriesLayout:
+    """What a provider calls the parts of a series response.
+
+    Attributes:
+        series: The member that maps times to bars; `%s` stands for `daily` or the interval.
+        metadata: The member that describes the series.
+        fields: A bar's members for open, high, low, close and volume, in that order.
+    """
+
+    series: str = "Series (%s)"
+    metadata: str = "Meta"
+    fields: tuple[str, ...] = OHLCV
+
+    def entries(self, interval: Column) -> Column:
+        """The document's map from time to bar."""
+        bar = ",".join(f"`{name}`:string" for name in self.fields)
+        series = decoded(f"map<string,map<string,struct<{bar}>>>")
+        return F.try_element_at(series, F.format_string(self.series, interval))
+
+
+DEFAULT_LAYOUT = SeriesLayout()
+
+
 def _responses(payloads: DataFrame, datasets: Sequence[str], **request: Column) -> DataFrame:
     """The parsed responses of some datasets, with the request columns that they must have."""
     chosen = payloads.where(F.col("dataset").isin(*datasets))
@@ -52,42 +76,42 @@ def _responses(payloads: DataFrame, datasets: Sequence[str], **request: Column)
     return with_document(chosen)
 
 
-def _series_entries(interval: Column) -> Column:
-    """The document's map from time to bar for an interval such as `daily` or `5min`."""
-    return F.try_element_at(decoded(_SERIES), F.concat(F.lit("Series ("), interval, F.lit(")")))
-
-
-def _latest_bars(responses: DataFrame, keys: Sequence[str], interval: Column, time: Column) -> DataFrame:
-    """One bar per keys and `time`, which is parsed from the `key` of a series entry."""
-    entries = responses.select(*keys, *RESPONSE_RECENCY, F.explode(_series_entries(interval)))
-    fields = [parse_number(f"value.{name}").alias(name) for name in OHLCV]
-    bars = entries.select(*keys, time, *fields, *RESPONSE_RECENCY)
-    identity = bars.columns[: len(keys) + 1]
-    return latest_per_key(bars.dropna(subset=identity), identity, RESPONSE_RECENCY)
+def _latest_bars(
+    responses: DataFrame, keys: Sequence[str], interval: Column, time: str, layout: SeriesLayout
+) -> DataFrame:
+    """One bar per keys and `time`, which is `date` for a daily series and `ts` for a finer one."""
+    entries = responses.select(*keys, *RESPONSE_RECENCY, F.explode(layout.entries(interval)))
+    label = (parse_date if time == "date" else parse_time)("key").alias(time)
+    fields = [
+        parse_number(F.col("value")[member]).alias(name)
+        for member, name in zip(layout.fields, OHLCV, strict=True)
+    ]
+    bars = entries.select(*keys, label, *fields, *RESPONSE_RECENCY).dropna(subset=[time])
+    return latest_per_key(bars, [*keys, time], RESPONSE_RECENCY)
 
 
-def daily_stock_bars(payloads: DataFrame) -> DataFrame:
+def daily_stock_bars(payloads: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One bar per symbol and date, with `fetched_at` and `payload_id` of the response it is from."""
     responses = _responses(payloads, ["stock_daily"], symbol=param("symbol"))
-    return _latest_bars(responses, ["symbol"], F.lit("daily"), parse_date("key").alias("date"))
+    return _latest_bars(responses, ["symbol"], F.lit("daily"), "date", layout)
 
 
-def daily_stock_failures(payloads: DataFrame) -> DataFrame:
+def daily_stock_failures(payloads: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The daily stock responses that failed, or that are `incomplete` for lack of symbol or series."""
-    is_incomplete = param("symbol").isNull() | _series_entries(F.lit("daily")).isNull()
-    judged = with_failure(payloads.where(F.col("dataset") == "stock_daily"))
+    is_incomplete = param("symbol").isNull() | layout.entries(F.lit("daily")).isNull()
+    checked = with_failure(payloads.where(F.col("dataset") == "stock_daily"))
     reason = F.coalesce("reason", F.when(is_incomplete, "incomplete"))
-    return keep_known(judged.withColumn("reason", reason), "reason").drop("document")
+    return keep_known(checked.withColumn("reason", reason), "reason").drop("document")
 
 
-def daily_coin_bars(payloads: DataFrame) -> DataFrame:
+def daily_coin_bars(payloads: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One bar per symbol, market and date, with `fetched_at` and `payload_id` of its response."""
     request = {"symbol": param("symbol"), "market": param("market")}
     responses = _responses(payloads, ["crypto_daily"], **request)
-    return _latest_bars(responses, list(request), F.lit("daily"), parse_date("key").alias("date"))
+    return _latest_bars(responses, list(request), F.lit("daily"), "date", layout)
 
 
-def intraday_bars(payloads: DataFrame) -> DataFrame:
+def intraday_bars(payloads: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One bar per dataset, symbol, market, interval and time. Without a market, it is USD."""
     request = {
         "symbol": param("symbol"),
@@ -95,13 +119,12 @@ def intraday_bars(payloads: DataFrame) -> DataFrame:
         "bar_interval": param("interval"),
     }
     responses = _responses(payloads, INTRADAY_DATASETS, **request)
-    time = parse_time("key").alias("ts")
-    return _latest_bars(responses, ["dataset", *request], F.col("bar_interval"), time)
+    return _latest_bars(responses, ["dataset", *request], F.col("bar_interval"), "ts", layout)
 
 
-def series_fields(payloads: DataFrame) -> DataFrame:
+def series_fields(payloads: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One `field` and `value` per series response and member of its metadata."""
-    fields = F.explode(decoded(_METADATA, "$.Meta")).alias("field", "value")
+    fields = F.explode(decoded(_METADATA, f"$['{layout.metadata}']")).alias("field", "value")
     responses = _responses(payloads, DAILY_DATASETS + INTRADAY_DATASETS)
     return responses.select("payload_id", "dataset", fields)
 

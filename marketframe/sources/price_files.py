@@ -35,8 +35,8 @@ def load_price_files(
     is_good = F.col("raw_line").isNull()
     for name in ("symbol", "date", "fetched_at"):
         is_good &= F.col(name).isNotNull()
-    judged = lines.withColumn("status", F.when(is_good, "loaded").otherwise("quarantined"))
-    judged.write.partitionBy("status").parquet(output)
+    checked = lines.withColumn("status", F.when(is_good, "loaded").otherwise("quarantined"))
+    checked.write.partitionBy("status").parquet(output)
 
-    loaded = spark.read.schema(judged.schema).parquet(output).where(F.col("status") == "loaded")
+    loaded = spark.read.schema(checked.schema).parquet(output).where(F.col("status") == "loaded")
     return current_prices(loaded.drop("raw_line", "status"))

@@ -1,4 +1,4 @@
-"""Where results and working data are kept: any file system that Spark can write to.
+"""Where results and stored tables are kept: any file system that Spark can write to.
 
 Nothing in this package overwrites or removes a file.
 """

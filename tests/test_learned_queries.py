@@ -65,6 +65,17 @@ def test_every_twentieth_usable_price_gets_an_estimate(spark, odd_data, returns)
     assert estimates and all(0 < estimate < math.inf for *_, estimate in estimates)
 
 
+def test_only_lone_gaps_get_an_estimate(spark, odd_data):
+    expected = []
+    for symbol, rows in stated_rows("current_prices", odd_data).sort_values("date").groupby("symbol"):
+        before, after = rows["adj_close"].shift(1), rows["adj_close"].shift(-1)
+        is_lone = ~(rows["adj_close"] > 0) & (before > 0) & (after > 0)
+        expected += [(symbol, rows["date"][n], (before[n] + after[n]) / 2) for n in rows.index[is_lone]]
+    estimates = rows_of(learned.estimated_missing_prices(spark, odd_data).drop("adj_close"))
+    assert_same_rows([row[:-1] for row in estimates], expected)
+    assert estimates and all(0.8 < model / midpoint < 1.25 for *_, midpoint, model in estimates)
+
+
 def test_every_stock_with_enough_returns_gets_a_class(spark, odd_data, returns):
     expected = [
         (symbol, float(np.sqrt(252 * (moves**2).mean())), float(252 * moves.mean()))

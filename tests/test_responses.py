@@ -4,7 +4,13 @@ import json
 from datetime import date
 
 from marketframe.sources.csv_responses import stock_listings, wide_price_rows
-from marketframe.sources.json_responses import daily_stock_bars, daily_stock_failures, polled_trades
+from marketframe.sources.json_responses import (
+    SeriesLayout,
+    daily_stock_bars,
+    daily_stock_failures,
+    polled_trades,
+    series_fields,
+)
 from marketframe.sources.landed import PAYLOADS
 from marketframe.sources.responses import failed_responses, member_counts, unanswered_requests
 from tests.support import assert_same_rows, at, day, frame, rows_of
@@ -60,6 +66,14 @@ def test_a_body_of_several_megabytes_is_decoded_to_its_end(spark):
     assert rows_of(bars.selectExpr("count(*)", "max(close)")) == [(100_000, 100_000.5)]
 
 
+def test_another_provider_s_names_are_a_layout(spark):
+    layout = SeriesLayout("Bars", "About it", ("1. o", "2. h", "3. l", "4. c", "5. v"))
+    body = '{"About it": {"zone": "UTC"}, "Bars": {"2024-01-01": {"4. c": "7", "1. o": "6"}}}'
+    payloads = responses(spark, "stock_daily", [body])
+    assert rows_of(daily_stock_bars(payloads, layout).select("date", "open", "close")) == [(day(1), 6, 7)]
+    assert rows_of(series_fields(payloads, layout).select("field", "value")) == [("zone", "UTC")]
+
+
 def test_a_well_formed_response_without_a_series_is_incomplete(spark):
     failures = daily_stock_failures(responses(spark, "stock_daily", [series({1: "1"}), '{"Meta": {}}', ""]))
     assert_same_rows(failures.select("payload_id", "reason"), [(1, "incomplete"), (2, "empty")])

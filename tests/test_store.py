@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.storage.store import Extent, Store, Table
-from marketframe.storage.workspace import shared_folder
+from marketframe.workspace import shared_folder
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "id int, value string, year int"
