@@ -1,7 +1,9 @@
 """Run a caller's own Python reducer on every group of a table."""
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from decimal import Decimal
 from itertools import accumulate, groupby, islice, pairwise
 from typing import Any
 
@@ -15,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from marketframe.functions.numbers import UNITS_PER_AMOUNT
 
-Reducer = Callable[[pa.Table], Mapping[str, Any]]
+Batches = Iterator[pa.RecordBatch]
+Reducer = Callable[[Batches], Mapping[str, Any]]
 
 WEIGHTED_MEDIAN_SCHEMA = "cnt bigint, weighted_median decimal(18,8)"
 
@@ -23,32 +26,42 @@ _ROWS_PER_BATCH = 10_000
 _UNITS = pa.scalar(UNITS_PER_AMOUNT, pa.decimal128(9))
 
 
-def reduce_groups(
-    df: DataFrame, by: Sequence[str], order: str, reducer: Reducer, schema: str
-) -> DataFrame:
+def reduce_groups(df: DataFrame, by: Sequence[str], order: str, reducer: Reducer, schema: str) -> DataFrame:
     """One row per group: the columns `by`, then the fields of `schema` as `reducer` returns them.
 
-    The reducer gets a whole group as an Arrow table sorted by `order`, so a group has to fit in a
-    task. Group by a time interval short enough for that, and select only the columns it needs.
+    The reducer gets all rows of a group in `order`, one Arrow batch at a time. Spark does the
+    sorting and can spill, so a group need not fit in memory. It does pass through a single task;
+    use built-in aggregates where they can express the result.
     """
     output = StructType([*df.select(*by).schema, *StructType.fromDDL(schema)])
     arrow_output = to_arrow_schema(output)
 
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ({**labels, **reducer(group)} for labels, group in _groups(batches, by))
+    def reduce_partition(batches: Batches) -> Batches:
+        pieces = (piece for batch in batches for piece in _pieces(batch, by))
+        groups = groupby(pieces, lambda piece: {name: piece[name][0].as_py() for name in by})
+        rows = ({**labels, **reducer(group)} for labels, group in groups)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_output)
 
-    # A grouped map would open an Arrow stream per group, which costs more than most reducers.
-    in_order = df.repartition(*by).sortWithinPartitions(*by, order)
-    return in_order.mapInArrow(reduce_partition, output)
+    return df.repartition(*by).sortWithinPartitions(*by, order).mapInArrow(reduce_partition, output)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[dict, pa.Table]]:
-    """The labels and rows of each group in sorted batches, one group at a time."""
-    pieces = (piece for batch in batches for piece in _pieces(batch, by))
-    for labels, run in groupby(pieces, lambda piece: {name: piece[name][0].as_py() for name in by}):
-        yield labels, pa.Table.from_batches(run)
+def on_pandas(reducer: Callable[[pd.DataFrame], Mapping[str, Any]]) -> Reducer:
+    """Adapt a reducer that takes a whole group as a pandas DataFrame, for groups that fit in memory."""
+    return lambda batches: reducer(pa.Table.from_batches(batches).to_pandas())
+
+
+def weighted_median_price(trades: Batches) -> dict[str, Any]:
+    """A reducer: the lowest price at or below which at least half of the quantity traded."""
+    count, traded = 0, Counter()
+    for batch in trades:
+        count += batch.num_rows
+        for price, qty in zip(_units(batch["price"]), _units(batch["qty"]), strict=True):
+            traded[price] += qty
+    prices = sorted(traded)
+    held = list(accumulate(traded[price] for price in prices))
+    median = Decimal(prices[bisect_left(held, (held[-1] + 1) // 2)]) / UNITS_PER_AMOUNT
+    return {"cnt": count, "weighted_median": median if held[-1] else None}
 
 
 def _pieces(batch: pa.RecordBatch, by: Sequence[str]) -> list[pa.RecordBatch]:
@@ -58,15 +71,5 @@ def _pieces(batch: pa.RecordBatch, by: Sequence[str]) -> list[pa.RecordBatch]:
     return [batch[start:stop] for start, stop in pairwise([*starts, batch.num_rows])]
 
 
-def on_pandas(reducer: Callable[[pd.DataFrame], Mapping[str, Any]]) -> Reducer:
-    """Adapt a reducer that was written for pandas."""
-    return lambda group: reducer(group.to_pandas())
-
-
-def weighted_median_price(trades: pa.Table) -> dict[str, Any]:
-    """A reducer: the lowest price at or below which at least half of the quantity traded."""
-    by_price = pc.sort_indices(trades["price"]).to_numpy()
-    units = pc.multiply(trades["qty"], _UNITS).cast(pa.int64()).to_numpy()
-    held = list(accumulate(units[by_price].tolist()))
-    middle = by_price[bisect_left(held, (held[-1] + 1) // 2)]
-    return {"cnt": trades.num_rows, "weighted_median": trades["price"][middle].as_py() if held[-1] else None}
+def _units(amounts: pa.Array) -> list[int]:
+    return pc.multiply(amounts, _UNITS).cast(pa.int64()).to_numpy().tolist()

@@ -39,11 +39,15 @@ def resetting_bars(
 
     The trade that reaches `size` closes its bar, and no excess is carried over. `complete` is false
     only for a symbol's last bar, if that is still short.
+
+    `block_span` does not change the result. It should cover the ids of many bars, so that the
+    summaries stay much smaller than the trades.
     """
     limit = int(Decimal(str(size)) * UNITS_PER_AMOUNT)
     if not 0 < limit <= 10**AMOUNT.precision:
         raise ValueError(f"size must be a positive amount, got {size}")
 
+    # With the join's null filter stated here, both passes share one scan of the trades.
     blocks = trades.where(F.col("symbol").isNotNull()).withColumns(
         {
             "block": replace(SYMBOL_TRADES, spans=(block_span,)).block_of(trades),
@@ -81,6 +85,7 @@ def _summarize(block: pa.Table, limit: int) -> pa.Table:
     closes_again = next_close < len(running)
     last_close = np.where(closes_again, next_close, np.arange(len(running)))
     further = closes_again.astype(np.int64)
+    # Follow every chain of closes to its end, twice as far with each step.
     for _ in range(len(running).bit_length()):
         further, last_close = further + further[last_close], last_close[last_close]
 

@@ -94,8 +94,8 @@ def trade_value_quantiles(trades: DataFrame, quantiles: Mapping[str, float]) ->
 def weighted_median_prices(trades: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, `cnt` and the lowest price at or below which half of the quantity traded.
 
-    Unlike a Python reducer, this never gathers a group. Trades shrink to one row per price, and
-    their quantities are summed upward in blocks of price.
+    Unlike a Python reducer, this spreads a group over tasks. Trades shrink to one row per price,
+    and their quantities are summed upward in blocks of price.
     """
     levels = trades.groupBy(*by, "price").agg(F.sum("qty").alias("qty"))
     totals = trades.groupBy(*by).agg(F.count("*").alias("cnt"), F.sum("qty").alias("total"))

@@ -200,7 +200,8 @@ class Transaction(Snapshot):
         if extent is None or len(extent.partitions) > _FEW_PARTITIONS:
             # This splits a large partition over tasks and gathers a small one in a single file.
             rows = rows.hint("rebalance", *layout)
-        rows.write.partitionBy(*layout).parquet(self._root / layer)
+        # Sorted files let readers skip to a key by the Parquet statistics.
+        rows.sortWithinPartitions(*layout, *table.keys).write.partitionBy(*layout).parquet(self._root / layer)
 
         if layout:
             parts = [name.partition("=") for name in self._root.names(layer)]
@@ -255,6 +256,31 @@ class Store:
         if transaction.outcome.folders != before.folders:
             self._root.publish_json(successor, asdict(transaction.outcome))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that compaction replaced or a stop abandoned, for a retention job to remove.
+
+        A write that is under way is not among them. A reader that began earlier may still need some.
+        """
+        manifest = self._manifest()
+        used = {
+            folder
+            for partitions in manifest.folders.values()
+            for folders in partitions.values()
+            for folder in folders
+        }
+        return [
+            self._root / folder
+            for table in manifest.folders
+            for layer in self._root.names(table)
+            if int(layer.removeprefix("layer=")) <= manifest.layers
+            for folder in self._data_folders(f"{table}/{layer}")
+            if folder not in used
+        ]
+
+    def _data_folders(self, folder: str) -> list[str]:
+        below = [f"{folder}/{name}" for name in self._root.names(folder) if "=" in name]
+        return [leaf for inner in below for leaf in self._data_folders(inner)] or [folder]
+
     def _manifest(self) -> Manifest:
         if (version := self.version) == 0:
             return Manifest(self._settings)

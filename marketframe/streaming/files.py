@@ -31,6 +31,8 @@ def follow(
     return (
         job.spark.readStream.schema(job.source.schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        # By default, a file that is moved in with a date a week behind the others is ignored.
+        .option("maxFileAge", "36500d")
         .parquet(str(landing))
         .writeStream.foreachBatch(lambda batch, _: job.apply(batch))
         .option("checkpointLocation", f"{job.folder}/_stream")

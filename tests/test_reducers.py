@@ -22,6 +22,16 @@ def test_a_reducer_sees_each_whole_group_in_order(spark):
     assert dict(rows_of(reduced)) == expected
 
 
+def test_a_large_group_arrives_in_batches_and_may_be_left_unread(spark):
+    def first_batch(batches):
+        batch = next(batches)
+        return {"lowest": batch["id"][0].as_py(), "is_part": batch.num_rows < 50_000}
+
+    df = spark.range(100_000).selectExpr("id", "id % 2 AS key")
+    reduced = reduce_groups(df, ["key"], "id", first_batch, "lowest bigint, is_part boolean")
+    assert_same_rows(reduced, [(0, 0, True), (1, 1, True)])
+
+
 @pytest.mark.parametrize(
     "medians",
     [

@@ -1,6 +1,8 @@
 """Stored tables and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ def test_a_failure_leaves_every_table_as_it_was(spark, tmp_path, rows):
     assert_same_rows(reopened.read(LOG), [])
     with reopened.transaction() as change:
         change.put(FACTS, rows((2, "later", 2023)))
+        assert not reopened.unused_folders()
+    assert len(reopened.unused_folders()) == 1
     assert_same_rows(store.read(FACTS), [(1, "old", 2023), (2, "later", 2023)])
 
 
@@ -90,6 +94,10 @@ def test_crowded_partitions_are_compacted_without_removing_files(spark, tmp_path
     assert_same_rows(store.read(FACTS), [(4, "x", 2023)])
     assert len(store.read(LOG).inputFiles()) == 1
 
+    in_use = {Path(urlparse(uri).path) for table in (LOG, FACTS) for uri in store.read(table).inputFiles()}
+    unused = {file for folder in store.unused_folders() for file in Path(folder).glob("*.parquet")}
+    assert unused == set(tmp_path.rglob("*.parquet")) - in_use
+
 
 def test_compaction_leaves_a_large_layer_alone_and_keeps_deletions(spark, tmp_path, rows):
     store = Store(spark, tmp_path, max_layers=2)
