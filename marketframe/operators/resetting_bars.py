@@ -1,7 +1,7 @@
 """Bars that close at a threshold and then count from zero again.
 
 Where such a bar ends depends on where the one before it ended, so no running sum can find the
-boundaries. They are still found in parallel, in three passes over blocks of trade ids:
+boundaries. They are still found in parallel, in three passes over blocks of successive trades:
 
 1. Each block is summarized by what it does to a bar that enters it partly filled. Only the trades
    in its first bar's worth of value can close that bar, and most of them lead to the same outcome.
@@ -11,7 +11,6 @@ boundaries. They are still found in parallel, in three passes over blocks of tra
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import replace
 from decimal import Decimal
 
 import numpy as np
@@ -19,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.numbers import AMOUNT, UNITS_PER_AMOUNT, amount_units
+from marketframe.functions.numbers import AMOUNT, UNITS_PER_AMOUNT, amount_units, quotient
 from marketframe.operators.bars import DOLLAR, as_parts, finish_bars, merge_parts
-from marketframe.operators.series import SYMBOL_TRADES
+from marketframe.operators.series import SYMBOL_TRADES, with_position
 
+_TRADE = ["symbol", "trade_id", "ts", "price", "qty"]
 _BLOCK = ["symbol", "block"]
 _SUMMARY_SCHEMA = """symbol string, block bigint, total bigint, reached array<bigint>,
     closed array<bigint>, left array<bigint>"""
@@ -33,39 +33,37 @@ def resetting_bars(
     trades: DataFrame,
     size: int | Decimal = DOLLAR.size,
     amount: str = "quote_qty",
-    block_span: int = 2**16,
+    block_trades: int = 2**16,
 ) -> DataFrame:
     """Bars that each hold at least `size` of `amount`, numbered from 0 without gaps.
 
     The trade that reaches `size` closes its bar, and no excess is carried over. `complete` is false
     only for a symbol's last bar, if that is still short.
 
-    `block_span` does not change the result. It should cover the ids of many bars, so that the
+    `block_trades` does not change the result. A block should hold many bars, so that the
     summaries stay much smaller than the trades.
     """
     limit = int(Decimal(str(size)) * UNITS_PER_AMOUNT)
     if not 0 < limit <= 10**AMOUNT.precision:
         raise ValueError(f"size must be a positive amount, got {size}")
 
-    # With the join's null filter stated here, both passes share one scan of the trades.
-    blocks = trades.where(F.col("symbol").isNotNull()).withColumns(
-        {
-            "block": replace(SYMBOL_TRADES, spans=(block_span,)).block_of(trades),
-            "units": F.least(amount_units(amount), F.lit(limit)),
-        }
+    blocks = with_position(trades, SYMBOL_TRADES).select(
+        *_TRADE,
+        quotient("position", block_trades).alias("block"),
+        F.least(amount_units(amount), F.lit(limit)).alias("units"),
     )
+    # With the join's null filters stated up front, both passes read the same shuffle.
+    blocks = blocks.where(F.col("symbol").isNotNull() & F.col("block").isNotNull()).repartition(*_BLOCK)
     entries = (
-        blocks.select(*_BLOCK, "trade_id", "units")
-        .groupBy(*_BLOCK)
+        blocks.groupBy(*_BLOCK)
         .applyInArrow(lambda block: _summarize(block, limit), _SUMMARY_SCHEMA)
         .repartition("symbol")
         .sortWithinPartitions(*_BLOCK)
         .mapInArrow(lambda summaries: _chain(summaries, limit), _ENTRY_SCHEMA)
     )
     entered = blocks.join(entries, _BLOCK)
-    kept = ["symbol", "trade_id", "ts", "price", "qty"]
-    schema = f"{trades.select(*kept).schema.toDDL()}, bar_id bigint, closes boolean"
-    numbered = entered.groupBy(*_BLOCK).applyInArrow(lambda block: _number(block, limit, kept), schema)
+    schema = f"{trades.select(*_TRADE).schema.toDDL()}, bar_id bigint, closes boolean"
+    numbered = entered.groupBy(*_BLOCK).applyInArrow(lambda block: _number(block, limit), schema)
     bars = merge_parts(as_parts(numbered), ["symbol", "bar_id"], F.max("closes").alias("complete"))
     return finish_bars(bars, ["symbol", "bar_id", "complete", "ts"])
 
@@ -125,7 +123,7 @@ def _chain(summaries: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
         )
 
 
-def _number(block: pa.Table, limit: int, columns: list[str]) -> pa.Table:
+def _number(block: pa.Table, limit: int) -> pa.Table:
     """Give each trade of a block its `bar_id`, and mark the trades that close a bar."""
     block = block.sort_by("trade_id")
     running, next_close = _running_value(block, limit)
@@ -135,5 +133,5 @@ def _number(block: pa.Table, limit: int, columns: list[str]) -> pa.Table:
         closes[close] = True
         close = next_close[close]
     bar_ids = block["first_bar"][0].as_py() + np.cumsum(closes) - closes
-    numbered = block.select(columns).append_column("bar_id", pa.array(bar_ids))
+    numbered = block.select(_TRADE).append_column("bar_id", pa.array(bar_ids))
     return numbered.append_column("closes", pa.array(closes))

@@ -15,8 +15,8 @@ from marketframe.operators.returns import with_log_returns
 from marketframe.operators.revisions import latest_per_key
 from marketframe.operators.series import SYMBOL_TRADES, Series, Total, accumulate
 
-# Blocks of 262,144 milliseconds, about four minutes; a year has 120,000 of them.
-_SYMBOL_TIMES = Series(("symbol",), "ts", spans=(2**18,))
+# Blocks of two million milliseconds, about 35 minutes; a year has 15,000 of them.
+_SYMBOL_TIMES = Series(("symbol",), "ts", spans=(2**21,))
 # Blocks of 16 million possible prices, which is a range of 0.17.
 _PRICE_SPANS = (2**24,)
 

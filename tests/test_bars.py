@@ -111,9 +111,9 @@ def walk_resetting_bars(rows, size):
     return list(bars.values())
 
 
-@pytest.mark.parametrize(("size", "block_span"), [(100, 1), (100, 7), (100, 64), (9_000_000_000, 50)])
-def test_resetting_bars_equal_a_walk_over_the_trades(spark, size, block_span):
-    draw = random.Random(block_span)
+@pytest.mark.parametrize(("size", "block_trades"), [(100, 1), (100, 7), (100, 64), (9_000_000_000, 50)])
+def test_resetting_bars_equal_a_walk_over_the_trades(spark, size, block_trades):
+    draw = random.Random(block_trades)
     values = {
         "mixed": ["0", "0.00000001", "33.33333333", "66.66666667", "99.99999999", "100", "250"],
         "even": ["20"],
@@ -126,6 +126,6 @@ def test_resetting_bars_equal_a_walk_over_the_trades(spark, size, block_span):
         for symbol, choices in values.items()
         for trade_id in sorted(draw.sample(range(-100, 600), 450))
     ]
-    bars = resetting_bars(typed_trades(spark, rows), size, block_span=block_span)
+    bars = resetting_bars(typed_trades(spark, rows), size, block_trades=block_trades)
     expected = walk_resetting_bars(rows, size)
     assert_same_rows(bars.select("symbol", "bar_id", "complete", "ts", "cnt"), expected)
