@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The folder's full URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._new_path(self / name))
