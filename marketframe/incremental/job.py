@@ -45,11 +45,11 @@ class IncrementalJob(ABC):
 def split_by_date(rows: DataFrame, day: Column) -> list[DataFrame]:
     """Cut a table into one batch per value of a date, oldest first, to backfill a job.
 
-    The table is laid out by that date once, so each batch reads only its own files. Rows land
-    roughly in order of time, so this needs no shuffle.
+    The table is laid out by that date once, so each batch reads only its own few files.
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_work_folder(spark, "batches"))
-    rows.withColumn("batch", F.to_date(day)).write.partitionBy("batch").parquet(folder.path)
+    dated = rows.withColumn("batch", F.to_date(day)).hint("rebalance", "batch")
+    dated.write.partitionBy("batch").parquet(folder.path)
     names = [name for name in folder.names() if name.startswith("batch=")]
     return [spark.read.schema(rows.schema).parquet(folder / name) for name in names]

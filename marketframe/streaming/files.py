@@ -1,68 +1,71 @@
-"""Feed an incremental job from a folder of Parquet files.
+"""Feed an incremental job from Parquet files, where they land.
 
 No watermark is set, because a watermark drops late rows and these results must not lose any.
 What has been seen is kept in the job's own tables, by date, and not in executor memory. Spark
 delivers a batch again after a stop, and applying a batch twice changes nothing, so every row
-takes effect exactly once.
+takes effect exactly once. A file is known by its path, so it must not change once it has landed.
 """
 
 import math
-import time
-import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketframe.functions.numbers import quotient
 from marketframe.incremental.job import IncrementalJob
 from marketframe.storage.folders import Folder
 
-_REPLAY_FILES = "replay"
+BYTES_PER_BATCH = 32 * 2**30
 
 
 def follow(
-    job: IncrementalJob, landing: str, files_per_batch: int = 1000, every: str | None = None
+    job: IncrementalJob,
+    landing: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Start applying the files in `landing`, from where the job's last stream stopped.
 
+    A batch takes as many files as fit in `bytes_per_batch`, or `files_per_batch` if that is given.
+    A larger file is applied in several batches of successive rows.
+
     With an interval such as `"1 minute"` in `every`, the stream keeps looking for new files.
     Without one, it ends when it has caught up.
     """
+
+    def apply(files: DataFrame, _: int) -> None:
+        largest, last_row = files.agg(F.max("file_size"), F.max("row_index")).first()
+        slices = math.ceil((largest or 0) / bytes_per_batch)
+        for number in range(slices):
+            rows = files.where(quotient("row_index", last_row // slices + 1) == number)
+            job.apply(rows.drop("file_size", "row_index"))
+
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         job.spark.readStream.schema(job.source.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limit)
         # By default, a file that is moved in with a date a week behind the others is ignored.
         .option("maxFileAge", "36500d")
         .parquet(str(landing))
-        .writeStream.foreachBatch(lambda batch, _: job.apply(batch))
+        .select("*", "_metadata.file_size", "_metadata.row_index")
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{job.folder}/_stream")
         .trigger(**trigger)
         .start()
     )
 
 
-def replay(job: IncrementalJob, data_dir: str, batches: int = 3) -> None:
-    """Backfill a job by streaming its whole landed table in about `batches` batches.
+def replay(job: IncrementalJob, data_dir: str, min_batches: int = 3, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
+    """Bring a job up to date with its landed table, in batches of at most `bytes_per_batch`.
 
-    A table of enough files is streamed where it lies. One of too few is first cut into files in the
-    job's folder. After a stop, the same call goes on with the next batch.
+    A small table still makes `min_batches`, so that stored results appear early. After a stop, or
+    when more files have landed, the same call goes on where the last one ended.
     """
-    table = job.source.read(job.spark, data_dir)
-    landing = job.source.path(data_dir)
-    if len(table.inputFiles()) < max(batches, 2):
-        folder = Folder(job.spark, job.folder)
-        landing = folder / _REPLAY_FILES
-        if not folder.exists(_REPLAY_FILES):
-            _cut_into_files(table, folder, batches)
-        table = job.spark.read.schema(table.schema).parquet(landing)
-    follow(job, landing, math.ceil(len(table.inputFiles()) / batches)).awaitTermination()
-
-
-def _cut_into_files(table: DataFrame, folder: Folder, at_least: int) -> None:
-    """Copy a table into files, dated so that a stream takes them in the table's own order."""
-    draft = f"_draft-{uuid.uuid4().hex}"
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / at_least)).parquet(folder / draft)
-    names = folder.names(draft)
-    for landed_at, name in enumerate(names, start=int(time.time()) - len(names)):
-        folder.set_time(f"{draft}/{name}", landed_at)
-    folder.rename(draft, _REPLAY_FILES)
+    table = job.source.path(data_dir)
+    share = math.ceil(Folder(job.spark, table).size("") / min_batches)
+    # As a pattern, the path may name a single file as well as a folder.
+    pattern = f"{table[:-1]}[{table[-1]}]"
+    follow(job, pattern, bytes_per_batch=max(1, min(bytes_per_batch, share))).awaitTermination()
