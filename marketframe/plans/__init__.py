@@ -1,7 +1,8 @@
 """Ready-made queries. Each takes a session and the folder of landed tables and returns a DataFrame.
 
 They only wire sources to operators. Their other parameters are keywords with defaults. Where a query
-takes `symbols`, `start` and `end`, they select its input, and `end` itself is excluded.
+takes `symbols`, `asset_ids`, `start` or `end`, they select its input. None selects everything, an empty
+list nothing, and `end` itself is excluded.
 """
 
 from datetime import datetime

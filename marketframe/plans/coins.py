@@ -59,10 +59,15 @@ def spot_prices(
 
 
 def spot_stats(
-    spark: SparkSession, data_dir: str, *, currency: str = "usd", as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    asset_ids: Sequence[str] | None = None,
+    currency: str = "usd",
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Every quoted coin's price, capitalization, 24-hour volume and change, and update time."""
-    coins = _coins(spark, data_dir, currency, as_of, "left")
+    coins = _coins(spark, data_dir, currency, as_of, "left", asset_ids)
     return coins.select("asset_id", "price", "market_cap", "vol_24h", "change_24h", "last_updated_at")
 
 
@@ -116,7 +121,12 @@ def approx_searched_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coins(
-    spark: SparkSession, data_dir: str, currency: str, as_of: datetime, how: str = "inner"
+    spark: SparkSession,
+    data_dir: str,
+    currency: str,
+    as_of: datetime,
+    how: str = "inner",
+    asset_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    figures = day_figures(distinct_quotes(COIN_QUOTES.read(spark, data_dir)), currency, as_of)
-    return with_market_cap(figures, ASSETS.read(spark, data_dir), how)
+    figures = day_figures(distinct_quotes(COIN_QUOTES.read(spark, data_dir, asset_ids)), currency, as_of)
+    return with_market_cap(figures, ASSETS.read(spark, data_dir, asset_ids), how)

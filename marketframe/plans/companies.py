@@ -29,61 +29,76 @@ from marketframe.sources.json_responses import earnings_reports
 from marketframe.sources.landed import COMPANY_EVENTS, FUNDAMENTALS, PAYLOADS, PRICES, PROFILES
 
 
-def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_profiles(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """The attributes of every company's latest profile, one per row."""
-    profiles = current_profiles(PROFILES.read(spark, data_dir))
+    profiles = current_profiles(PROFILES.read(spark, data_dir, symbols))
     return profiles.select("symbol", F.explode("attributes").alias("attribute", "value"), "fetched_at")
 
 
-def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def corporate_actions(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Every company's past and scheduled dividends and splits, side by side by date."""
-    return actions_by_date(current_events(COMPANY_EVENTS.read(spark, data_dir)))
+    return actions_by_date(current_events(COMPANY_EVENTS.read(spark, data_dir, symbols)))
 
 
-def event_calendar(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF_DATE) -> DataFrame:
+def event_calendar(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, as_of: date = AS_OF_DATE
+) -> DataFrame:
     """Every company's next scheduled event of each kind."""
-    return next_events(current_events(COMPANY_EVENTS.read(spark, data_dir)), as_of)
+    return next_events(current_events(COMPANY_EVENTS.read(spark, data_dir, symbols)), as_of)
 
 
 def financial_statements(
     spark: SparkSession,
     data_dir: str,
     *,
+    symbols: Sequence[str] | None = None,
     items: Sequence[str] = INCOME_STATEMENT,
     frequencies: Sequence[str] = STATEMENT_FREQUENCIES,
 ) -> DataFrame:
     """Annual and quarterly income statements with a column per line and restatements applied."""
-    return statements(current_fundamentals(FUNDAMENTALS.read(spark, data_dir)), items, frequencies)
+    return statements(current_fundamentals(FUNDAMENTALS.read(spark, data_dir, symbols)), items, frequencies)
 
 
 def earnings_summary(
-    spark: SparkSession, data_dir: str, *, frequencies: Sequence[str] = STATEMENT_FREQUENCIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    frequencies: Sequence[str] = STATEMENT_FREQUENCIES,
 ) -> DataFrame:
     """Annual and quarterly revenue and earnings, for the periods that report either."""
     items = ["revenue", "net_income"]
-    lines = current_fundamentals(FUNDAMENTALS.read(spark, data_dir))
+    lines = current_fundamentals(FUNDAMENTALS.read(spark, data_dir, symbols))
     reported = lines.where(F.col("item").isin(items) & F.col("value").isNotNull())
     return statements(reported, items, frequencies).withColumnRenamed("net_income", "earnings")
 
 
-def company_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_valuation(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Every company's market capitalization and price-earnings ratio at its last close."""
     return value_companies(
-        current_prices(PRICES.read(spark, data_dir)),
-        current_profiles(PROFILES.read(spark, data_dir), attribute("shares_outstanding")),
-        current_fundamentals(FUNDAMENTALS.read(spark, data_dir)),
+        current_prices(PRICES.read(spark, data_dir, symbols)),
+        current_profiles(PROFILES.read(spark, data_dir, symbols), attribute("shares_outstanding")),
+        current_fundamentals(FUNDAMENTALS.read(spark, data_dir, symbols)),
     )
 
 
-def earnings_price_reaction(spark: SparkSession, data_dir: str, *, reach_days: int = 7) -> DataFrame:
+def earnings_price_reaction(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, reach_days: int = 7
+) -> DataFrame:
     """Each quarterly earnings surprise beside the stock's return across the announcement."""
     surprise = (F.col("reported_eps") - F.col("estimated_eps")).alias("surprise")
     reports = (
-        earnings_reports(PAYLOADS.read(spark, data_dir))
+        earnings_reports(PAYLOADS.read(spark, data_dir, symbols))
         .where(F.col("reported_date").isNotNull())
         .select("symbol", "period_end", "reported_date", surprise)
     )
-    return with_price_reaction(reports, usable_prices(PRICES.read(spark, data_dir)), reach_days)
+    return with_price_reaction(reports, usable_prices(PRICES.read(spark, data_dir, symbols)), reach_days)
 
 
 def sector_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,12 +67,13 @@ def prices_in_eur(
     symbols: Sequence[str] | None = None,
     start: date | None = None,
     end: date | None = None,
+    currency: str = "EUR",
     lifetime_days: int = RATE_LIFETIME_DAYS,
 ) -> DataFrame:
-    """Every stock's traded USD prices beside their value in EUR at the rate in force that day."""
+    """Every stock's traded USD prices beside their value in EUR, or another `currency`, at the day's rate."""
     prices = current_prices(PRICES.read(spark, data_dir), symbols, start, end).select("symbol", "date", *OHLC)
     rates = usable_rates(FX_RATES.read(spark, data_dir))
-    return convert_currency(prices, rates, OHLC, "USD", "EUR", lifetime_days)
+    return convert_currency(prices, rates, OHLC, "USD", currency.upper(), lifetime_days)
 
 
 def eur_return_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

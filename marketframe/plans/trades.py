@@ -1,5 +1,6 @@
 """Bars and other measures of exchange trades. Each readable trade counts once."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from decimal import Decimal
 
@@ -38,71 +39,105 @@ _BAR_INTERVALS = {"5min": 5 * MINUTE, "30min": 30 * MINUTE, "daily": DAY}
 _VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def time_bars(spark: SparkSession, data_dir: str, *, length: timedelta = MINUTE) -> DataFrame:
+def time_bars(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, length: timedelta = MINUTE
+) -> DataFrame:
     """One bar per symbol and minute with a trade."""
-    return bars_by_time(_trades(spark, data_dir), length)
+    return bars_by_time(_trades(spark, data_dir, symbols), length)
 
 
-def tick_bars(spark: SparkSession, data_dir: str, *, size: int = TICK.size) -> DataFrame:
+def tick_bars(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, size: int = TICK.size
+) -> DataFrame:
     """One bar for every 50 trades of a symbol."""
-    return bars_by_rule(_trades(spark, data_dir), TICK.sized(size))
+    return bars_by_rule(_trades(spark, data_dir, symbols), TICK.sized(size))
 
 
-def volume_bars(spark: SparkSession, data_dir: str, *, size: Decimal | int = VOLUME.size) -> DataFrame:
+def volume_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    size: Decimal | int = VOLUME.size,
+) -> DataFrame:
     """A new bar whenever a symbol's traded quantity passes a whole unit."""
-    return bars_by_rule(_trades(spark, data_dir), VOLUME.sized(size))
+    return bars_by_rule(_trades(spark, data_dir, symbols), VOLUME.sized(size))
 
 
-def dollar_bars(spark: SparkSession, data_dir: str, *, size: Decimal | int = DOLLAR.size) -> DataFrame:
+def dollar_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    size: Decimal | int = DOLLAR.size,
+) -> DataFrame:
     """A new bar whenever a symbol's traded value passes a multiple of 50,000."""
-    return bars_by_rule(_trades(spark, data_dir), DOLLAR.sized(size))
+    return bars_by_rule(_trades(spark, data_dir, symbols), DOLLAR.sized(size))
 
 
 def resetting_dollar_bars(
-    spark: SparkSession, data_dir: str, *, size: Decimal | int = DOLLAR.size
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    size: Decimal | int = DOLLAR.size,
 ) -> DataFrame:
     """Bars that each hold at least 50,000 in value, with the count starting anew after each."""
-    return resetting_bars(_trades(spark, data_dir), size)
+    return resetting_bars(_trades(spark, data_dir, symbols), size)
 
 
-def calibrated_dollar_bars(spark: SparkSession, data_dir: str, *, bars_per_day: int = 50) -> DataFrame:
+def calibrated_dollar_bars(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, bars_per_day: int = 50
+) -> DataFrame:
     """Dollar bars sized to each symbol's turnover, so that busy and quiet symbols are comparable."""
-    return calibrated_bars(_trades(spark, data_dir), bars_per_day)
+    return calibrated_bars(_trades(spark, data_dir, symbols), bars_per_day)
 
 
-def multi_interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_interval_bars(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """5-minute, 30-minute and daily bars that add up to the same totals."""
-    return bars_by_times(_trades(spark, data_dir), _BAR_INTERVALS)
+    return bars_by_times(_trades(spark, data_dir, symbols), _BAR_INTERVALS)
 
 
-def time_bars_complete(spark: SparkSession, data_dir: str, *, length: timedelta = MINUTE) -> DataFrame:
+def time_bars_complete(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, length: timedelta = MINUTE
+) -> DataFrame:
     """An unbroken minute series per symbol, with the last price carried through quiet minutes."""
-    bars = complete_time_bars(time_bars(spark, data_dir, length=length), length)
+    bars = complete_time_bars(time_bars(spark, data_dir, symbols=symbols, length=length), length)
     return bars.select("symbol", "bar_start", "close", "filled_close", "vol", "cnt")
 
 
-def bar_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_type_comparison(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Time, tick, volume and dollar bars compared by how close to normal their returns are."""
-    return compare_bar_types(_trades(spark, data_dir))
+    return compare_bar_types(_trades(spark, data_dir, symbols))
 
 
 def intraday_realized_volatility(
-    spark: SparkSession, data_dir: str, *, length: timedelta = _BAR_INTERVALS["5min"]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    length: timedelta = _BAR_INTERVALS["5min"],
 ) -> DataFrame:
     """Every symbol's daily realized volatility from five-minute returns."""
-    return volatility_per_day(_trades(spark, data_dir), length)
+    return volatility_per_day(_trades(spark, data_dir, symbols), length)
 
 
-def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trade_size_quantiles(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Typical and large trade values per symbol, as a guide to choosing bar sizes."""
-    return trade_value_quantiles(_trades(spark, data_dir), _VALUE_QUANTILES)
+    return trade_value_quantiles(_trades(spark, data_dir, symbols), _VALUE_QUANTILES)
 
 
 def trades_with_prevailing_quote(
-    spark: SparkSession, data_dir: str, *, tolerance: timedelta = HOUR
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, tolerance: timedelta = HOUR
 ) -> DataFrame:
     """Every trade beside the market quote in force, to see how far from the market it was made."""
-    trades = _trades(spark, data_dir).select("symbol", "trade_id", "ts", "price")
+    trades = _trades(spark, data_dir, symbols).select("symbol", "trade_id", "ts", "price")
     quotes = priced_quotes(COIN_QUOTES.read(spark, data_dir))
     return with_prevailing_quote(trades, quotes, ASSETS.read(spark, data_dir), tolerance)
 
@@ -111,19 +146,22 @@ def custom_group_reducer(
     spark: SparkSession,
     data_dir: str,
     *,
+    symbols: Sequence[str] | None = None,
     reducer: Reducer = weighted_median_price,
     schema: str = WEIGHTED_MEDIAN_SCHEMA,
 ) -> DataFrame:
     """A caller's reducer over each symbol's hours; by default, the quantity-weighted median price."""
-    hours = _trades(spark, data_dir).withColumn("hour_start", interval_start("ts", HOUR))
+    hours = _trades(spark, data_dir, symbols).withColumn("hour_start", interval_start("ts", HOUR))
     return reduce_groups(hours, ["symbol", "hour_start"], "trade_id", reducer, schema)
 
 
-def hourly_weighted_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_weighted_median(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Each symbol's hourly quantity-weighted median price, also for hours too large for a reducer."""
-    hours = _trades(spark, data_dir).withColumn("hour_start", interval_start("ts", HOUR))
+    hours = _trades(spark, data_dir, symbols).withColumn("hour_start", interval_start("ts", HOUR))
     return weighted_median_prices(hours, ["symbol", "hour_start"])
 
 
-def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_trades(TRADES.read(spark, data_dir))
+def _trades(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None) -> DataFrame:
+    return valid_trades(TRADES.read(spark, data_dir, symbols))

@@ -1,9 +1,12 @@
 """The tables as they land, with their declared schemas."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.functions.columns import among
+
 
 class SchemaError(ValueError):
     """A landed table lacks a declared column or holds it in another type."""
@@ -11,18 +14,23 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class LandedTable:
-    """A Parquet file or folder named `<name>.parquet` inside a data folder."""
+    """A Parquet file or folder named `<name>.parquet` inside a data folder.
+
+    `instrument` is the column that names a row's stock, coin or pair, if the table has one.
+    """
 
     name: str
     schema: str
+    instrument: str = "symbol"
 
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Scan the table. The declared schema spares Spark a job to infer one."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+    def read(self, spark: SparkSession, data_dir: str, instruments: Collection[str] | None = None) -> DataFrame:
+        """Scan the table, or only the rows of some `instruments`, with the declared schema."""
+        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return rows if instruments is None else rows.where(among(self.instrument, instruments))
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
         """Raise `SchemaError` on a mismatch; a scan would silently read a missing column as null."""
@@ -67,17 +75,19 @@ FUNDAMENTALS = LandedTable(
     fetched_at timestamp_ntz""",
 )
 ASSETS = LandedTable(
-    "assets", "asset_id string, symbol string, name string, sector string, supply bigint"
+    "assets", "asset_id string, symbol string, name string, sector string, supply bigint", "asset_id"
 )
 COIN_QUOTES = LandedTable(
     "coin_quotes",
     """seq bigint, asset_id string, currency string, ts timestamp_ntz, price decimal(18,8),
     quote_qty decimal(18,8)""",
+    "asset_id",
 )
-COIN_SEARCHES = LandedTable("coin_searches", "search_id bigint, asset_id string, ts timestamp_ntz")
+COIN_SEARCHES = LandedTable("coin_searches", "search_id bigint, asset_id string, ts timestamp_ntz", "asset_id")
 EXCHANGES = LandedTable("exchanges", "exchange_id bigint, name string, volume double")
 PAYLOADS = LandedTable(
     "payloads",
     """payload_id bigint, dataset string, params map<string,string>, fetched_at timestamp_ntz,
     body string""",
+    "params.symbol",
 )
