@@ -17,8 +17,12 @@ from marketframe.operators.series import SYMBOL_TRADES, over_neighbors
 _SMALLEST_MOVEMENT = 0.001
 _FEWEST_TO_COMPARE = 3
 
+# A run of up to this many bad prints is still a minority of its neighborhood.
+REACH = 4
+THRESHOLD = 15.0
 
-def with_tick_scores(trades: DataFrame, reach: int = 2, threshold: float = 15.0) -> DataFrame:
+
+def with_tick_scores(trades: DataFrame, reach: int = REACH, threshold: float = THRESHOLD) -> DataFrame:
     """Score every trade against its neighborhood: itself and the `reach` trades on each side.
 
     Adds `expected_price`, the neighborhood's median; `normal_move`, the median absolute deviation

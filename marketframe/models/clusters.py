@@ -4,11 +4,10 @@ Spark ML draws its first centers at random per partition, so its classes change
 of the data. These start from fixed positions and depend on the values alone.
 """
 
-import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketframe.functions.finance import TRADING_DAYS_PER_YEAR, annualize, squared
@@ -16,10 +15,6 @@ from marketframe.workspace import cut_lineage
 
 Point = tuple[float, float]
 
-# The search ends once no center moves by more than this many standard deviations.
-_TOLERANCE = 1e-4
-_MAX_STEPS = 200
-
 
 def risk_and_return(returns: DataFrame, min_returns: int = 21) -> DataFrame:
     """Annualized `volatility` and `mean_rtn` of every stock that has enough log returns."""
@@ -35,24 +30,25 @@ def risk_and_return(returns: DataFrame, min_returns: int = 21) -> DataFrame:
     )
 
 
-def with_cluster(df: DataFrame, x: str, y: str, k: int) -> DataFrame:
+def with_cluster(df: DataFrame, x: str, y: str, k: int, max_steps: int = 1000) -> DataFrame:
     """Add `cluster`, one of `k` classes of two standardized columns, numbered by rising `x`.
 
     Each step is one aggregate that returns `k` centers. A class that runs empty starts anew from
-    the worst-fitted point.
+    the worst-fitted point. The search ends when a step moves no point to another class, so every
+    point is nearest to its own class's mean. It is an error if that takes more than `max_steps`.
     """
     points = _standardized(cut_lineage(df), x, y)
     centers = [(NormalDist().inv_cdf((rank + 0.5) / k), 0.0) for rank in range(k)]
-    for _ in range(_MAX_STEPS):
-        means, outlier = _class_means(points, centers)
-        if len(means) < k and outlier:
-            centers = sorted([*means, outlier])
-            continue
-        has_settled = len(means) == len(centers) and max(map(math.dist, means, centers)) < _TOLERANCE
-        if has_settled or not means:
-            break
-        centers = means
-    return points.select(*df.columns, _nearest(centers)["cluster"].alias("cluster"))
+    members = []
+    for _ in range(max_steps):
+        classes = _classes(points, centers)
+        previous, members = members, sorted((row.cluster, row.members) for row in classes)
+        if members == previous:
+            return points.select(*df.columns, _nearest(centers)["cluster"].alias("cluster"))
+        outliers = [row.farthest for row in classes if row.can_split]
+        restart = [max(outliers).place] if outliers and len(classes) < k else []
+        centers = sorted([*(row.mean for row in classes), *restart])
+    raise RuntimeError(f"the classes have not settled after {max_steps} steps")
 
 
 def _standardized(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -79,18 +75,17 @@ def _nearest(centers: Sequence[Point]) -> Column:
     return F.array_min(F.transform(F.lit([list(center) for center in centers]), candidate))
 
 
-def _class_means(points: DataFrame, centers: Sequence[Point]) -> tuple[list[Point], Point | None]:
-    """The sorted means of the classes, and the farthest point of those that could be split."""
+def _classes(points: DataFrame, centers: Sequence[Point]) -> list[Row]:
+    """Each class's `mean`, a checksum of its `members`, its `farthest` point and whether it `can_split`."""
     place = F.struct("_x", "_y")
-    classes = (
+    return (
         points.withColumn("nearest", _nearest(centers))
         .groupBy("nearest.cluster")
         .agg(
             F.struct(F.avg("_x"), F.avg("_y")).alias("mean"),
+            F.struct(F.count("*"), F.sum(F.hash(place))).alias("members"),
             F.max(F.struct("nearest.distance", place.alias("place"))).alias("farthest"),
             (F.min(place) < F.max(place)).alias("can_split"),
         )
         .collect()
     )
-    outliers = [row.farthest for row in classes if row.can_split]
-    return sorted(row.mean for row in classes), max(outliers).place if outliers else None

@@ -1,16 +1,16 @@
-"""Estimate a missing daily price from the days around it and from the other stocks.
+"""Estimate missing daily prices from the days around them and from the other stocks.
 
-In logs, a close lies near the midpoint of its neighbors. A linear model learns how far off it is
-from two signs: how the rest of the market moved into and out of that day, and where the stock
-itself opened on the next one.
+In logs, a close lies near the line between the nearest known closes. A linear model learns how far
+off it is from two signs: how far the rest of the market was off its own line, and where the stock
+opened on its next known day.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.finance import log_return
 from marketframe.models.linear import fit_linear
-from marketframe.operators.series import STOCK_DAYS, with_next, with_position, with_previous
+from marketframe.operators.series import STOCK_DAYS, Series, with_next, with_position, with_previous
 from marketframe.workspace import cut_lineage
 
 _FEATURES = ("market_bend", "next_open_gap")
@@ -37,54 +37,72 @@ def hide_every(prices: DataFrame, step: int) -> DataFrame:
 def impute_hidden_prices(prices: DataFrame) -> DataFrame:
     """Estimate each `hidden` row's `adj_close` as `method_model`, beside plain `method_interpolate`.
 
-    Visible prices must be positive, and a hidden row is estimated only between two visible ones.
-    None of its values reach the features or the fit.
+    Visible prices must be positive. Every hidden row between two visible ones is estimated, in runs
+    of any length. None of its values reach the features or the fit.
     """
-    examples = _with_features(cut_lineage(_with_neighbors(prices)))
+    examples = cut_lineage(_with_features(_with_market(prices)))
     training = examples.where(F.col("offset").isNotNull())
     offset = _clipped(fit_linear(training, _FEATURES, "offset").prediction())
-    return examples.where(F.col("hidden") & F.col("midpoint").isNotNull()).select(
-        "symbol",
-        "date",
-        "adj_close",
-        ((F.col("before") + F.col("after")) / 2).alias("method_interpolate"),
-        (F.col("midpoint") * F.exp(offset)).alias("method_model"),
+    return examples.where("hidden").select(
+        "symbol", "date", "adj_close", "method_interpolate", (F.col("line") * F.exp(offset)).alias("method_model")
     )
 
 
-def _with_neighbors(prices: DataFrame) -> DataFrame:
-    """Set the visible values of the previous and the next row beside each row."""
+def _with_market(prices: DataFrame) -> DataFrame:
+    """Each row's position `at`, visible `price` and `open`, and the other stocks' log level `market`."""
     visible = F.when(~F.col("hidden"), F.col("adj_close"))
-    adjusted_open = F.try_divide(F.col("open") * visible, "close")
-    rows = with_previous(prices, STOCK_DAYS, {"before": visible})
-    ahead = {"after": visible, "next_open": adjusted_open, "next_date": "date"}
-    return with_next(rows, STOCK_DAYS, ahead).select(
-        "symbol", "date", "adj_close", "hidden", visible.alias("visible"), "before", *ahead
+    rows = with_previous(with_position(prices, STOCK_DAYS, "at"), STOCK_DAYS, {"previous": visible})
+    rows = cut_lineage(
+        rows.select(
+            "symbol",
+            "date",
+            "adj_close",
+            "hidden",
+            "at",
+            visible.alias("price"),
+            F.try_divide(F.col("open") * visible, "close").alias("open"),
+            _clipped(log_return(visible, "previous")).alias("move"),
+        )
     )
+    # A sum of decimals does not depend on the order of the tasks.
+    total = F.sum(F.col("move").cast("decimal(8,8)")).cast("double")
+    days = rows.groupBy("date").agg(total.alias("total"), F.count("move").alias("stocks"))
+    others = F.col("stocks") - F.col("move").isNotNull().cast("int")
+    others_move = F.zeroifnull((F.col("total") - F.zeroifnull("move")) / (others + _CALM_STOCKS))
+    # There is one row per day, which bounds the broadcast.
+    return rows.join(F.broadcast(days), "date").withColumn("market", F.sum(others_move).over(STOCK_DAYS.window()))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Add the features, the neighbors' geometric `midpoint` and a visible row's `offset` from it."""
-    move_in = _clipped(log_return("visible", "before"))
-    move_out = _clipped(log_return("after", "visible"))
-    # A sum of decimals does not depend on the order of the tasks.
-    total = F.sum(move_in.cast("decimal(8,8)")).cast("double")
-    market = rows.groupBy("date").agg(F.struct(total.alias("total"), F.count(move_in).alias("stocks")))
-
-    def others_move(day: str, own: Column) -> Column:
-        others = F.col(f"{day}.stocks") - own.isNotNull().cast("int")
-        return F.zeroifnull((F.col(f"{day}.total") - F.zeroifnull(own)) / (others + _CALM_STOCKS))
-
-    midpoint = F.sqrt("before") * F.sqrt("after")
-    features = {
-        "midpoint": midpoint,
-        "offset": _clipped(log_return("visible", midpoint)),
-        "market_bend": (others_move("today", move_in) - others_move("tomorrow", move_out)) / 2,
-        "next_open_gap": F.zeroifnull(_clipped(log_return("next_open", midpoint))),
-    }
-    # The market has one row per day, which bounds the broadcasts.
+    """The rows between two visible ones, with features, the `line` and a visible row's `offset` from it."""
+    known = F.when(~F.col("hidden"), F.struct("at", "price", "open", "market"))
+
+    def nearest_known(series: Series) -> Column:
+        return F.last(known, ignorenulls=True).over(series.window().rowsBetween(Window.unboundedPreceding, -1))
+
+    before, after = F.col("before"), F.col("after")
+    steps, span = F.col("at") - before["at"], after["at"] - before["at"]
+
+    def between(first: Column, last: Column, steps: Column = steps) -> Column:
+        return first * (1 - steps / span) + last * (steps / span)
+
+    def line(steps: Column) -> Column:
+        return F.exp(between(F.ln(before["price"]), F.ln(after["price"]), steps))
+
+    # The next open tells where the last unknown close was, and less about those before it.
+    last_gap = F.zeroifnull(_clipped(log_return(after["open"], line(span - 1))))
     return (
-        rows.join(F.broadcast(market.toDF("date", "today")), "date")
-        .join(F.broadcast(market.toDF("next_date", "tomorrow")), "next_date")
-        .withColumns(features)
+        rows.withColumns({"before": nearest_known(STOCK_DAYS), "after": nearest_known(STOCK_DAYS.reversed())})
+        .dropna(subset=["before", "after"])
+        .select(
+            "symbol",
+            "date",
+            "adj_close",
+            "hidden",
+            between(before["price"], after["price"]).alias("method_interpolate"),
+            line(steps).alias("line"),
+            _clipped(log_return("price", line(steps))).alias("offset"),
+            (F.col("market") - between(before["market"], after["market"])).alias("market_bend"),
+            (last_gap * steps / (span - 1)).alias("next_open_gap"),
+        )
     )

@@ -17,20 +17,20 @@ _COLLINEARITY = 1e-10
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each feature column, the features that never varied, and the training size."""
+    """A weight for each feature column, and the features that never varied."""
 
     weights: Mapping[str, float]
     constant_features: frozenset[str]
-    n_examples: int
 
     def prediction(self) -> Column:
         """The weighted sum of the features."""
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(0.0))
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+def fit_linear(examples: DataFrame, features: Sequence[str], target: str, ridge: float = 0) -> LinearModel:
     """Fit `target` on columns without nulls; include a column of ones for an intercept.
 
+    `ridge` pulls each weight toward 0 as that many typical examples with a target of 0 would.
     Only the sums of pairwise products leave the executors. Without examples, all weights are 0.
     """
     columns = [*features, target]
@@ -42,9 +42,9 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: str) -> Lin
     moments = np.zeros((len(columns), len(columns)))
     for (i, j), total in zip(pairs, sums, strict=True):
         moments[i, j] = moments[j, i] = total or 0.0
-    weights, *_ = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=_COLLINEARITY)
+    penalty = np.diag(moments.diagonal()[:-1]) * ridge / max(n_examples, 1)
+    weights, *_ = np.linalg.lstsq(moments[:-1, :-1] + penalty, moments[:-1, -1], rcond=_COLLINEARITY)
     return LinearModel(
         dict(zip(features, weights.round(_WEIGHT_DECIMALS).tolist(), strict=True)),
         frozenset(name for name, varied in zip(features, varies, strict=True) if not varied),
-        n_examples,
     )

@@ -2,7 +2,8 @@
 
 The model is a heterogeneous autoregression (Corsi, 2009), pooled over all stocks: a linear blend
 of a stock's volatility over the last month, the last quarter, the last year and its whole past.
-It is averaged with a plain line on the last month, which steadies it when there are few stocks.
+A ridge penalty shrinks it toward a plain line on the last month, the more so the fewer examples
+there are.
 """
 
 from datetime import date
@@ -22,7 +23,7 @@ _HORIZONS = {
     "year_rv": -12,
     "lifetime_rv": Window.unboundedPreceding,
 }
-_EXAMPLES_FOR_ALL_HORIZONS = 100
+_RIDGE_EXAMPLES = 10
 
 
 def volatility_examples(returns: DataFrame) -> DataFrame:
@@ -44,8 +45,7 @@ def volatility_examples(returns: DataFrame) -> DataFrame:
 def forecast_volatility(returns: DataFrame, test_from: date) -> DataFrame:
     """Train on the months that end before `test_from`, and give each later one a `forecast`.
 
-    With few training months only the line is used. If not even that can be drawn, the forecast is
-    the previous month's volatility.
+    If no line can be drawn through the training months, the forecast is the previous month's volatility.
     """
     examples = cut_lineage(volatility_examples(returns)).withColumn("intercept", F.lit(1.0))
     is_training = F.col("date") < test_from
@@ -53,11 +53,10 @@ def forecast_volatility(returns: DataFrame, test_from: date) -> DataFrame:
     line = fit_linear(training, ["intercept", "previous_rv"], "rv")
     if "previous_rv" in line.constant_features:
         forecast = F.col("previous_rv")
-    elif line.n_examples < _EXAMPLES_FOR_ALL_HORIZONS:
-        forecast = line.prediction()
     else:
-        blend = fit_linear(training, ["intercept", *_HORIZONS], "rv")
-        forecast = (blend.prediction() + line.prediction()) / 2
+        errors = training.withColumn("error", F.col("rv") - line.prediction())
+        correction = fit_linear(errors, ["intercept", *_HORIZONS], "error", _RIDGE_EXAMPLES)
+        forecast = line.prediction() + correction.prediction()
     forecast = F.greatest(forecast, F.lit(0.0))
     held_out = examples.where(~is_training)
     return held_out.select("symbol", "date", "rv", "previous_rv", forecast.alias("forecast"))

@@ -1,11 +1,12 @@
 """Queries that fit a model to the data."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.models.bad_ticks import with_tick_scores
+from marketframe.models.bad_ticks import REACH, THRESHOLD, with_tick_scores
 from marketframe.models.clusters import risk_and_return, with_cluster
 from marketframe.models.imputation import hide_every, impute_hidden_prices
 from marketframe.models.volatility import forecast_volatility
@@ -41,13 +42,27 @@ def risk_return_clusters(spark: SparkSession, data_dir: str, *, classes: int = 3
     return with_cluster(stocks, "volatility", "mean_rtn", classes)
 
 
-def bad_tick_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_tick_detection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    reach: int = REACH,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
     """Every trade with the price its neighbors suggest and whether it is too far off to be real."""
-    scored = with_tick_scores(valid_trades(TRADES.read(spark, data_dir)))
+    scored = with_tick_scores(valid_trades(TRADES.read(spark, data_dir, symbols)), reach, threshold)
     return scored.drop("qty", "quote_qty")
 
 
-def screened_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def screened_time_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    reach: int = REACH,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
     """One-minute bars without the bad ticks, so that a price spike cannot set a high or a low."""
-    scored = with_tick_scores(valid_trades(TRADES.read(spark, data_dir)))
+    scored = with_tick_scores(valid_trades(TRADES.read(spark, data_dir, symbols)), reach, threshold)
     return bars_by_time(scored.where(~F.col("is_bad")))

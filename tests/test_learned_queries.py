@@ -25,7 +25,7 @@ def screened_trades(odd_data):
         logs = [math.log(price) if price else None for price in trades["price"]]
         centers = {}
         for n in range(len(logs)):
-            around = [log for log in logs[max(n - 2, 0) : n + 3] if log is not None]
+            around = [log for log in logs[max(n - 4, 0) : n + 5] if log is not None]
             if len(around) >= 3:
                 middle = median_low(around)
                 centers[n] = middle, median_low(abs(log - middle) for log in around)
@@ -65,15 +65,16 @@ def test_every_twentieth_usable_price_gets_an_estimate(spark, odd_data, returns)
     assert estimates and all(0 < estimate < math.inf for *_, estimate in estimates)
 
 
-def test_only_lone_gaps_get_an_estimate(spark, odd_data):
-    expected = []
-    for symbol, rows in stated_rows("current_prices", odd_data).sort_values("date").groupby("symbol"):
-        before, after = rows["adj_close"].shift(1), rows["adj_close"].shift(-1)
-        is_lone = ~(rows["adj_close"] > 0) & (before > 0) & (after > 0)
-        expected += [(symbol, rows["date"][n], (before[n] + after[n]) / 2) for n in rows.index[is_lone]]
-    estimates = rows_of(learned.estimated_missing_prices(spark, odd_data).drop("adj_close"))
+@pytest.mark.parametrize("data", ["odd_data", "medium_data"])
+def test_every_gap_between_two_usable_prices_gets_an_estimate(request, spark, data):
+    data_dir, expected = request.getfixturevalue(data), []
+    for symbol, rows in stated_rows("current_prices", data_dir).sort_values("date").groupby("symbol"):
+        usable = rows["adj_close"].where(rows["adj_close"] > 0)
+        filled = usable.interpolate(limit_area="inside")[usable.isna()].dropna()
+        expected += [(symbol, rows["date"][n], price) for n, price in filled.items()]
+    estimates = rows_of(learned.estimated_missing_prices(spark, data_dir).drop("adj_close"))
     assert_same_rows([row[:-1] for row in estimates], expected)
-    assert estimates and all(0.8 < model / midpoint < 1.25 for *_, midpoint, model in estimates)
+    assert estimates and all(0.8 < model / line < 1.25 for *_, line, model in estimates)
 
 
 def test_every_stock_with_enough_returns_gets_a_class(spark, odd_data, returns):

@@ -14,6 +14,7 @@ from marketframe.models.imputation import hide_every, impute_hidden_prices
 from marketframe.models.linear import fit_linear
 from marketframe.models.volatility import forecast_volatility, volatility_examples
 from marketframe.operators.returns import with_log_returns
+from marketframe.operators.series import STOCK_DAYS, with_position
 from marketframe.plans.learned import risk_return_clusters, screened_time_bars
 from marketframe.sources.downloads import usable_prices
 from marketframe.sources.landed import PRICES, TRADES
@@ -48,6 +49,18 @@ def test_volatility_forecast_is_as_good_as_a_line_on_the_previous_month(prices):
     assert error <= (line(held_out["previous_rv"]) - held_out["rv"]).abs().mean()
 
 
+@pytest.mark.parametrize("size", [5, 30, 99, 101])
+def test_one_model_stays_close_to_the_line_on_few_training_months(prices, monkeypatch, size):
+    examples = volatility_examples(with_log_returns(prices))
+    training = examples.where(F.col("date") < TEST_FROM).orderBy(F.hash("symbol", "date")).limit(size)
+    thinned = training.union(examples.where(F.col("date") >= TEST_FROM))
+    monkeypatch.setattr("marketframe.models.volatility.volatility_examples", lambda _: thinned)
+    held_out, training = forecast_volatility(None, TEST_FROM).toPandas(), training.toPandas()
+    line = np.polynomial.Polynomial.fit(training["previous_rv"], training["rv"], 1)(held_out["previous_rv"])
+    assert not np.allclose(held_out["forecast"], line)
+    assert (held_out["forecast"] - held_out["rv"]).abs().mean() <= 1.05 * (line - held_out["rv"]).abs().mean()
+
+
 def test_volatility_forecast_ignores_its_own_and_later_months(prices):
     def september(returns):
         forecasts = forecast_volatility(returns, TEST_FROM)
@@ -74,6 +87,14 @@ def test_imputation_beats_interpolation_without_seeing_hidden_rows(prices):
     assert list(again["method_model"]) == list(estimates["method_model"])
 
 
+@pytest.mark.parametrize("run", [2, 5, 20])
+def test_imputation_beats_interpolation_in_runs_of_hidden_days(prices, run):
+    marked = with_position(prices, STOCK_DAYS).withColumn("hidden", F.col("position") % (5 * run) >= 4 * run)
+    estimates = impute_hidden_prices(marked).toPandas()
+    assert len(estimates) > 0.9 * marked.where("hidden").count()
+    assert log_error(estimates, "method_model") < log_error(estimates, "method_interpolate")
+
+
 def test_imputation_learns_from_other_stocks_alone(spark):
     draw = np.random.default_rng(4)
     market = np.cumsum(draw.normal(0, 0.02, 200))
@@ -121,6 +142,12 @@ def test_there_are_as_many_classes_as_distinct_points_allow(spark, points, class
     assert {cluster for *_, cluster in rows_of(clustered)} == classes
 
 
+def test_classes_that_have_not_settled_are_an_error(spark):
+    points = spark.range(200).selectExpr("pow(id, 4) AS x", "sin(id) AS y")
+    with pytest.raises(RuntimeError, match="not settled"):
+        with_cluster(points, "x", "y", 3, max_steps=2)
+
+
 def test_spikes_are_flagged_but_jumps_and_lively_symbols_are_not(spark):
     draw = random.Random(8)
     rows, spikes = [], {0: 10, 99: 0.8, 100: 1.25, 16_383: 1.1, 16_384: 1.1, 16_499: 0}
@@ -137,8 +164,12 @@ def test_spikes_are_flagged_but_jumps_and_lively_symbols_are_not(spark):
     assert {(symbol, n) for symbol, n, is_bad in verdicts if is_bad} == {("calm", n) for n in spikes}
 
 
-def test_a_spike_does_not_set_the_high_of_a_screened_bar(spark, tmp_path):
-    prices = ["100", "101", "100", "1000", "101", "102", "101"]
+@pytest.mark.parametrize(
+    ("spikes", "settings", "bar"),
+    [(1, {}, (102, 10)), (3, {}, (102, 10)), (3, {"reach": 2}, (1000, 13)), (1, {"threshold": 1e4}, (1000, 11))],
+)
+def test_a_run_of_spikes_does_not_set_the_high_of_a_screened_bar(spark, tmp_path, spikes, settings, bar):
+    prices = ["100", "101", "100", "101", "100", *["1000"] * spikes, "101", "102", "101", "100", "101"]
     raw = [("A", n, millis(at(n)), price, "1", price, None, None) for n, price in enumerate(prices)]
-    bars = screened_time_bars(spark, land(tmp_path, {TRADES: raw}))
-    assert rows_of(bars.select("high", "cnt")) == [(102, 6)]
+    bars = screened_time_bars(spark, land(tmp_path, {TRADES: raw}), **settings)
+    assert rows_of(bars.select("high", "cnt")) == [bar]
