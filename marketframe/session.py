@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +15,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    REPEATED_JSON_MEMBERS: "true",
     "spark.ui.enabled": "false",
 }
 

@@ -19,6 +19,7 @@ from marketframe.sources.responses import (
     RECORD_RECENCY,
     RESPONSE_RECENCY,
     decoded,
+    json_integer,
     json_text,
     keep_known,
     latest_records,
@@ -32,13 +33,14 @@ from marketframe.sources.trades import has_valid_amounts, typed_columns
 DAILY_DATASETS = ("stock_daily", "crypto_daily")
 INTRADAY_DATASETS = ("stock_intraday", "crypto_intraday")
 
-# Providers send numbers as text or as numbers, so every leaf is read as text and parsed later.
+# Providers send numbers as text or as numbers, so leaves are read as text and parsed later. Where
+# the kind of value matters, they are read as variants.
 _METADATA = "map<string,string>"
-_RATE = "struct<base:string,quote:string,rate:string,ts:string>"
+_RATE = "struct<base:variant,quote:variant,rate:string,ts:string>"
 _EARNINGS = """array<struct<period_end:string,reported_date:string,reported_eps:string,
     estimated_eps:string>>"""
 _CANDLES = "array<array<string>>"
-_TRADES = "array<struct<id:string,time:string,price:string,qty:string,quoteQty:string>>"
+_TRADES = "array<struct<id:variant,time:variant,price:variant,qty:variant,quoteQty:variant>>"
 _TRENDING = "array<struct<item:struct<id:string,name:string,symbol:string,market_cap_rank:string>>>"
 
 _VALID_MILLIS = ((datetime.min - EPOCH) // MILLISECOND, (datetime.max - EPOCH) // MILLISECOND)
@@ -132,7 +134,8 @@ def series_fields(payloads: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) ->
 def rate_quotes(payloads: DataFrame) -> DataFrame:
     """Each pair's rate with the latest quote time; a stale quote that was fetched later loses."""
     quotes = _responses(payloads, ["rate"]).select("payload_id", F.inline(F.array(decoded(_RATE))))
-    typed = quotes.withColumns({"rate": parse_number("rate"), "ts": parse_time("ts")}).dropna()
+    pair = {name: json_text(F.col(name)) for name in ("base", "quote")}
+    typed = quotes.withColumns({**pair, "rate": parse_number("rate"), "ts": parse_time("ts")}).dropna()
     return latest_per_key(typed, ["base", "quote"], ["ts", "payload_id"]).drop("payload_id")
 
 
@@ -187,22 +190,25 @@ def candles(payloads: DataFrame) -> DataFrame:
 
 
 def polled_trades(payloads: DataFrame) -> DataFrame:
-    """Every readable trade of the trade polls once, typed like the trades of the trade table."""
+    """Every readable trade of the trade polls once, typed like the trades of the trade table.
+
+    A record counts only if its id and time are JSON integers and its amounts are JSON strings.
+    """
     records = F.posexplode(decoded(_TRADES)).alias("position", "trade")
     raw = (
         _responses(payloads, ["trades"], symbol=param("symbol"))
         .select("symbol", *RESPONSE_RECENCY, records)
         .select(
             "symbol",
-            parse_integer("trade.id").alias("trade_id"),
-            _valid_millis(parse_integer("trade.time")).alias("time_ms"),
-            "trade.price",
-            "trade.qty",
-            F.col("trade.quoteQty").alias("quote_qty"),
+            json_integer(F.col("trade.id")).alias("trade_id"),
+            json_integer(F.col("trade.time")).alias("time_ms"),
+            json_text(F.col("trade.price")).alias("price"),
+            json_text(F.col("trade.qty")).alias("qty"),
+            json_text(F.col("trade.quoteQty")).alias("quote_qty"),
             *RECORD_RECENCY,
         )
     )
-    readable = raw.where(F.col("time_ms").isNotNull() & has_valid_amounts())
+    readable = raw.where(F.col("time_ms").between(*_VALID_MILLIS) & has_valid_amounts())
     return latest_records(readable.select(*typed_columns(), *RECORD_RECENCY), ["symbol", "trade_id"])
 
 

@@ -1,5 +1,6 @@
 """What all raw provider responses share: their recency, JSON parsing and failure reasons."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.columns import fully_matches
 from marketframe.operators.revisions import latest_per_key
+from marketframe.session import REPEATED_JSON_MEMBERS
 
 # Which of two responses is newer, and which of two records that they hold.
 RESPONSE_RECENCY = ("fetched_at", "payload_id")
@@ -15,7 +17,10 @@ RECORD_RECENCY = (*RESPONSE_RECENCY, "position")
 CSV_DATASETS = ("ipo", "wide_prices")
 
 _WHITE_SPACE = r"[ \t\r\n]*"
-_END_MARK = "marketframe: end of body"
+# Random, so that no body can imitate it.
+_END_MARK = uuid.uuid4().hex
+# Spark's variants hold 128 MiB, and can be several times the size of their text. This much always fits.
+_SAFE_BODY_BYTES = 16 * 2**20
 
 
 def param(name: str) -> Column:
@@ -36,18 +41,25 @@ def with_document(payloads: DataFrame) -> DataFrame:
     parser's habits are corrected here. It stops at the end of the first value, so the body is
     parsed as the first element of an array whose second must be reached. And it takes a repeated
     member name for an error unless the session allows it; with that setting the last one wins.
+    There is no such option for a single call, so a session that has not chosen gets it here.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_container = F.col("body").rlike(rf"\A{_WHITE_SPACE}[\[{{]")
-    enclosed = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
+    settings = payloads.sparkSession.conf
+    if settings.get(REPEATED_JSON_MEMBERS, None) is None:
+        settings.set(REPEATED_JSON_MEMBERS, "true")
     is_whole = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
     return (
-        payloads.withColumn("_parsed", F.when(is_container, F.try_parse_json(enclosed)))
+        payloads.withColumn("_parsed", F.try_parse_json(_enclosed_body()))
         .withColumn("document", F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant")))
         .drop("_parsed")
     )
 
 
+def _enclosed_body() -> Column:
+    """An array of the body and the end mark; null unless the body starts like an object or array."""
+    is_container = F.col("body").rlike(rf"\A{_WHITE_SPACE}[\[{{]")
+    return F.when(is_container, F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+
+
 def decoded(schema: str, path: str = "$") -> Column:
     """A part of the document in a declared schema. Whatever does not fit the schema is null."""
     return F.try_variant_get("document", path, schema)
@@ -63,13 +75,21 @@ def json_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def json_integer(value: Column) -> Column:
+    """A JSON number without fraction or exponent that fits a bigint; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+
 def with_failure(payloads: DataFrame) -> DataFrame:
     """Add the `document`, the `reason` why a response is useless, if it is, and a notice's `message`.
 
     The reason is the first that applies: `empty`, `notice` (the provider sent a message instead
-    of data), `no_data` (an empty object or a bare error) or `malformed`.
+    of data), `no_data` (an empty object or a bare error), `too_large` (well-formed JSON beyond what
+    Spark can decode; ask the provider for less at a time) or `malformed`.
     """
     body = F.col("body")
+    # This parser only skips over the body, so it has no limit.
+    ends_well = F.get_json_object(_enclosed_body(), "$[1]") == _END_MARK
     is_readable = F.when(F.col("dataset").isin(*CSV_DATASETS), body.rlike(r"\A[^\n,]*,")).otherwise(
         F.col("document").isNotNull()
     )
@@ -77,6 +97,7 @@ def with_failure(payloads: DataFrame) -> DataFrame:
         F.when(body.isNull() | fully_matches(body, _WHITE_SPACE), "empty")
         .when(F.col("message").isNotNull(), "notice")
         .when(F.size(F.array_remove(F.map_keys(members()), "error")) == 0, "no_data")
+        .when(~is_readable & (F.octet_length(body) > _SAFE_BODY_BYTES) & ends_well, "too_large")
         .when(~is_readable, "malformed")
     )
     message = json_text(decoded("variant", "$.Information"))

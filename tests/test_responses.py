@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from marketframe.sources.csv_responses import stock_listings, wide_price_rows
 from marketframe.sources.json_responses import (
     SeriesLayout,
@@ -31,6 +33,7 @@ def test_only_a_whole_well_formed_body_counts(spark):
         '{"a": 1}{"b": 2}': "malformed",
         '{"a": 1}, {"b": 2}': "malformed",
         '{"a": 1}]': "malformed",
+        '{"a": 1},"marketframe: end of body"] junk': "malformed",
         '{"a": 1,}': "malformed",
         "{'a': 1}": "malformed",
         '{"a": NaN}': "malformed",
@@ -87,6 +90,24 @@ def test_a_bad_trade_record_does_not_take_its_neighbors_along(spark):
     assert_same_rows(trades.select("trade_id"), [(1,), (9,)])
 
 
+def test_a_trade_record_counts_only_with_integer_keys_and_quoted_amounts(spark):
+    def record(trade_id, time="5", price='"1.5"'):
+        return f'{{"id": {trade_id}, "time": {time}, "price": {price}, "qty": "1", "quoteQty": "1"}}'
+
+    bad = [record('"2"'), record("3.0"), record(4, time="5.0"), record(5, time='"5"'), record("6e0")]
+    bad += [record(7, price=price) for price in ("1e2", "-0", "1.1234567800", "1.5", "true")]
+    trades = polled_trades(responses(spark, "trades", [f"[{', '.join([record(1), *bad, record(9)])}]"]))
+    assert_same_rows(trades.select("trade_id"), [(1,), (9,)])
+
+
+def test_a_body_beyond_the_decoder_s_limit_is_not_called_malformed(spark):
+    limit = spark._jvm.org.apache.spark.types.variant.VariantUtil.SIZE_LIMIT
+    elements = F.repeat(F.concat(F.lit('"'), F.repeat("dataset", 250), F.lit('",')), limit // 1000)
+    payloads = responses(spark, "rate", ["0]", "0"]).repartition(1)
+    failures = failed_responses(payloads.withColumn("body", F.concat(F.lit("["), elements, "body")))
+    assert_same_rows(failures.select("payload_id", "reason"), [(0, "too_large"), (1, "malformed")])
+
+
 def test_listings_follow_each_response_s_own_header(spark):
     older = "symbol,name,price_low\nOLD,Old,1\nNEW,First,1"
     newer = 'ipo_date,name,symbol\r\n2024-05-01,"B, C",NEW'
