@@ -96,7 +96,7 @@ def value_companies(prices: DataFrame, profiles: DataFrame, fundamentals: DataFr
             shares.alias("shares"),
             market_cap.alias("market_cap"),
             earnings,
-            F.when(earnings > 0, market_cap / earnings).alias("pe_ratio"),
+            F.when((market_cap > 0) & (earnings > 0), market_cap / earnings).alias("pe_ratio"),
         )
     )
 

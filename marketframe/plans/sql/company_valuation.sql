@@ -19,5 +19,5 @@ WITH closes AS (
     HAVING count(*) = 4 AND max(period_end) - min(period_end) <= 300
 )
 SELECT symbol, date, close, shares, close * shares AS market_cap, trailing_earnings,
-       CASE WHEN trailing_earnings > 0 THEN close * shares / trailing_earnings END AS pe_ratio
+       CASE WHEN shares > 0 AND trailing_earnings > 0 THEN close * shares / trailing_earnings END AS pe_ratio
 FROM closes LEFT JOIN share_counts USING (symbol) LEFT JOIN earnings USING (symbol)
