@@ -24,9 +24,9 @@ from marketframe.operators.bars import (
 )
 from marketframe.operators.joins import lookup_join
 from marketframe.operators.revisions import latest_per_key
-from marketframe.operators.series import SYMBOL_TRADES, accumulate
+from marketframe.operators.series import SYMBOL_TRADES, Series, accumulate
 from marketframe.sources.landed import TRADES
-from marketframe.storage.store import Table, Transaction
+from marketframe.storage.store import Extent, Table, Transaction
 from marketframe.workspace import cut_lineage
 
 TIME_BARS = Table(
@@ -34,6 +34,7 @@ TIME_BARS = Table(
     f"symbol string, bar_start timestamp_ntz, trade_date date, {PART_SCHEMA}",
     keys=("symbol", "bar_start"),
     partition="trade_date",
+    bucket_by="symbol",
 )
 # A bar lies in the partition of its last trade and knows the running total at both of its ends.
 THRESHOLD_BARS = Table(
@@ -42,9 +43,17 @@ THRESHOLD_BARS = Table(
     total_before decimal(28,8), total_after decimal(28,8)""",
     keys=("symbol", "bar_type", "bar_id", "trade_date"),
     partition="trade_date",
+    bucket_by="symbol",
 )
 # Each symbol's highest trade id per day, which tells in which partitions an id range lies.
-PROGRESS = Table("progress", "symbol string, trade_date date, last_id bigint", keys=("symbol", "trade_date"))
+PROGRESS = Table(
+    "progress", "symbol string, trade_date date, last_id bigint", ("symbol", "trade_date"), bucket_by="symbol"
+)
+# A copy of each symbol's last bar of every type, which is all that trades in order need.
+OPEN_BARS = Table("open_bars", THRESHOLD_BARS.schema, ("symbol", "bar_type"), bucket_by="symbol")
+
+# Up to this many rows are quicker in one task than through shuffles.
+_ONE_TASK_ROWS = 20_000
 
 
 class TimeBars(IncrementalJob):
@@ -75,8 +84,8 @@ class ThresholdBars(IncrementalJob):
 
     A new trade shifts every bar after it, but none before. So each symbol resumes from its
     *anchor*, the stored bar that holds the last trade before its first new one. For trades that
-    come in order the anchor is the unfinished bar, and no stored trade is read again. A late trade
-    replays the stored trades from its anchor on.
+    come in order the anchor is the open bar, and nothing else of the symbol's past is read. A late
+    trade replays its symbol's stored trades from its anchor on.
     """
 
     source = TRADES
@@ -84,7 +93,8 @@ class ThresholdBars(IncrementalJob):
     def __init__(
         self, spark: SparkSession, folder: str, rules: Sequence[BarRule] = (TICK, VOLUME, DOLLAR)
     ) -> None:
-        super().__init__(spark, folder, {rule.name: rule.size for rule in rules})
+        sizes = {rule.name: rule.size for rule in rules}
+        super().__init__(spark, folder, {**sizes, "resumes_from": OPEN_BARS.name})
         self._rules = rules
 
     def read(self) -> DataFrame:
@@ -93,28 +103,40 @@ class ThresholdBars(IncrementalJob):
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
         extent = trade_extent(batch)
         new_trades = store_new_trades(change, batch, extent)
-        days = cut_lineage(_symbol_days(change.read(PROGRESS), new_trades))
-        # At least one row per symbol with new trades, which bounds both lookups below.
-        n_days = days.where(F.col("may_change") | F.col("last_new_id").isNotNull()).count()
-        if not n_days:
+        if not new_trades.inputFiles():
             return
-
-        bar_days = days.where("may_change").select(*PROGRESS.keys, "first_new_id")
-        bars = change.read_for(THRESHOLD_BARS, bar_days)
-        bars = lookup_join(bars, bar_days, PROGRESS.keys, F.col("bar_id"), n_days)
-        anchors = cut_lineage(_anchors(days, bars))
-
-        starts = anchors.select("symbol", *self._resume_points())
-        replayed_days = days.join(starts, "symbol").where(F.col("last_id") >= F.col("from_id"))
-        trades = change.read_for(STORED_TRADES, replayed_days).union(new_trades)
-        trades = lookup_join(trades, starts, ["symbol"], SYMBOL_TRADES.block_of(trades), n_days)
-        parts = self._number(trades.where(F.col("trade_id") >= F.col("from_id")))
+        is_small = extent.rows <= _ONE_TASK_ROWS
+
+        def fitted(rows: DataFrame) -> DataFrame:
+            return rows.coalesce(1) if is_small else rows
+
+        new_trades = fitted(new_trades)
+        symbols = new_trades.groupBy("symbol").agg(F.min("trade_id").alias("first_new_id"))
+        open_bars = fitted(cut_lineage(change.read(OPEN_BARS, None, extent.buckets).join(symbols, "symbol")))
+        late = Extent.of(open_bars.where(~_is_intact()), None, "symbol")
+        if late.rows:
+            days = cut_lineage(_symbol_days(new_trades, change.read(PROGRESS, None, late.buckets)))
+            bars = open_bars.where(_is_intact()).unionByName(_bars_from_anchor_on(change, days))
+        else:
+            days, bars = _symbol_days(new_trades, change.read(PROGRESS, [])), open_bars
+        anchors = fitted(cut_lineage(_anchors(symbols, bars)))
+
+        starts, trades = anchors.select("symbol", *self._resume_points()), new_trades
+        if late.rows:
+            replayed_days = days.join(starts, "symbol").where(F.col("last_id") >= F.col("from_id"))
+            trades = change.read_for(STORED_TRADES, replayed_days).union(new_trades)
+        most_symbols = extent.rows if is_small else anchors.count()
+        trades = lookup_join(trades, starts, ["symbol"], SYMBOL_TRADES.block_of(trades), most_symbols)
+        series = replace(SYMBOL_TRADES, spans=()) if is_small and not late.rows else SYMBOL_TRADES
+        parts = self._number(trades.where(F.col("trade_id") >= F.col("from_id")), series)
 
         extended = anchors.select(F.inline(F.map_values("anchors"))).where(_is_intact())
         outdated = bars.where(~_is_intact()).unionByName(extended)
         rebuilt = _merge_numbered(parts.unionByName(extended, allowMissingColumns=True))
-        change.replace(THRESHOLD_BARS, outdated, rebuilt, extent)
+        written = change.replace(THRESHOLD_BARS, outdated, rebuilt, extent).withColumn("is_new", F.lit(True))
 
+        candidates = written.unionByName(open_bars, allowMissingColumns=True)
+        change.put(OPEN_BARS, latest_per_key(candidates, OPEN_BARS.keys, ["last_id", "is_new"]), extent)
         advanced = days.where(F.col("last_id").isNull() | (F.col("last_new_id") > F.col("last_id")))
         change.put(PROGRESS, advanced.withColumn("last_id", F.col("last_new_id")), extent)
 
@@ -130,7 +152,7 @@ class ThresholdBars(IncrementalJob):
             from_ids.append(from_id)
         return [*columns, F.least(*from_ids).alias("from_id")]
 
-    def _number(self, trades: DataFrame) -> DataFrame:
+    def _number(self, trades: DataFrame, series: Series) -> DataFrame:
         """One part per trade and rule that replays it, with its bar and its running totals."""
         totals, resumed, memberships = {}, {}, []
         for rule in self._rules:
@@ -145,7 +167,7 @@ class ThresholdBars(IncrementalJob):
                 total.alias("total_after"),
             )
             memberships.append(membership)
-        parts = as_parts(accumulate(trades, SYMBOL_TRADES, totals).withColumns(resumed))
+        parts = as_parts(accumulate(trades, series, totals).withColumns(resumed))
         return parts.select("*", F.inline(F.array(*memberships))).dropna(subset=["bar_type"])
 
 
@@ -154,14 +176,16 @@ def _is_intact() -> Column:
     return F.col("last_id") < F.col("first_new_id")
 
 
-def _symbol_days(progress: DataFrame, new_trades: DataFrame) -> DataFrame:
-    """All days of the symbols that have new trades.
+def _symbol_days(new_trades: DataFrame, progress: DataFrame) -> DataFrame:
+    """The days of the new trades, and the other days of their symbols in `progress`.
 
-    Each has its stored `last_id`, its `last_new_id` and the symbol's `first_new_id`. `may_change`
-    marks those on which an anchor or a later bar can end: the last intact day and all after it.
+    Each has its stored `last_id`, its `last_new_id` and the symbol's `first_new_id`. For a symbol
+    with a late trade, `may_change` marks the days on which an anchor or a later bar can end: the
+    last intact day and all after it.
     """
     symbol = Window.partitionBy("symbol")
     last_intact = F.max(F.when(_is_intact(), F.col("last_id"))).over(symbol)
+    is_late = F.max("last_id").over(symbol) > F.col("first_new_id")
     return (
         progress.unionByName(new_trades, allowMissingColumns=True)
         .groupBy(*PROGRESS.keys)
@@ -171,17 +195,23 @@ def _symbol_days(progress: DataFrame, new_trades: DataFrame) -> DataFrame:
             F.min("trade_id").alias("first_new_id"),
         )
         .withColumn("first_new_id", F.min("first_new_id").over(symbol))
-        .withColumn("may_change", F.col("last_id") >= F.coalesce(last_intact, "last_id"))
+        .withColumn("may_change", is_late & (F.col("last_id") >= F.coalesce(last_intact, "last_id")))
         .where(F.col("first_new_id").isNotNull())
     )
 
 
-def _anchors(days: DataFrame, bars: DataFrame) -> DataFrame:
+def _bars_from_anchor_on(change: Transaction, days: DataFrame) -> DataFrame:
+    """The stored bars of the days that may change, with their symbol's `first_new_id`."""
+    changing = days.where("may_change").select(*PROGRESS.keys, "first_new_id")
+    bars = change.read_for(THRESHOLD_BARS, changing)
+    return lookup_join(bars, changing, PROGRESS.keys, F.col("bar_id"), changing.count())
+
+
+def _anchors(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per symbol with new trades: `first_new_id` and its `anchors` by type of bar."""
     begun = bars.where(F.col("first_id") < F.col("first_new_id"))
     by_type = F.map_from_entries(F.collect_list(F.struct("bar_type", F.struct(*bars.columns))))
     anchors = latest_per_key(begun, ["symbol", "bar_type"], ["first_id"]).groupBy("symbol")
-    symbols = days.groupBy("symbol").agg(F.min("first_new_id").alias("first_new_id"))
     return symbols.join(anchors.agg(by_type.alias("anchors")), "symbol", "left")
 
 

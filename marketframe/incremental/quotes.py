@@ -14,6 +14,7 @@ SPOT_PRICES = Table(
     "spot_prices",
     "asset_id string, currency string, price decimal(18,8), ts timestamp_ntz, seq bigint",
     keys=("asset_id", "currency"),
+    bucket_by="asset_id",
 )
 
 
@@ -26,7 +27,9 @@ class SpotPrices(IncrementalJob):
         return self.store.read(SPOT_PRICES)
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
-        change.put_newer(SPOT_PRICES, latest_quotes(priced_quotes(batch)), QUOTE_RECENCY)
+        quotes = priced_quotes(batch)
+        extent = Extent.of(quotes, None, SPOT_PRICES.bucket_by)
+        change.put_newer(SPOT_PRICES, latest_quotes(quotes), QUOTE_RECENCY, extent)
 
 
 class ConvertedQuotes(IncrementalJob):

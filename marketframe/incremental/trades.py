@@ -16,6 +16,7 @@ STORED_TRADES = Table(
     keys=("symbol", "trade_id"),
     partition="trade_date",
     append_only=True,
+    bucket_by="symbol",
 )
 QUARANTINE = Table(
     "quarantine",
@@ -24,16 +25,17 @@ QUARANTINE = Table(
     keys=("symbol", "trade_id"),
     partition="trade_date",
     append_only=True,
+    bucket_by="symbol",
 )
 
 
 def trade_extent(batch: DataFrame) -> Extent:
-    """The days of a batch of raw trades.
+    """The days and symbols of a batch of raw trades.
 
     A repeat is a copy and so has the date of its original. However late it comes, only these days
     need to be searched for it.
     """
-    return Extent.of(batch, _trade_date())
+    return Extent.of(batch, _trade_date(), "symbol")
 
 
 def store_new_trades(change: Transaction, batch: DataFrame, extent: Extent) -> DataFrame:

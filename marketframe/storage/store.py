@@ -11,11 +11,11 @@ A store has one writer at a time and any number of readers.
 
 import copy
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ _MANIFESTS = "_manifests"
 _FEW_PARTITIONS = 4
 # Up to this size, shuffling stored rows costs less than computing a batch twice to filter them.
 _SMALL_TABLE_BYTES = 32 * 2**20
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,8 @@ class Table:
         partition: A date or year column by which the files are laid out and skipped. It is the same
             for all versions of a row.
         append_only: Rows never change, so reading needs no shuffle to find their latest state.
+        bucket_by: A key column by whose hash the files are sorted, so that a batch skips the rows
+            of the instruments that it does not touch.
     """
 
     name: str
@@ -49,6 +52,7 @@ class Table:
     keys: tuple[str, ...]
     partition: str | None = None
     append_only: bool = False
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -57,16 +61,19 @@ class Table:
 
 @dataclass(frozen=True)
 class Extent:
-    """The partitions that some rows can fall in, and how many rows there are at most."""
+    """The partitions that some rows can fall in, how many rows there are at most, and their buckets."""
 
     partitions: frozenset[str]
     rows: int
+    buckets: frozenset[int] | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, partition: ColumnOrName) -> "Extent":
-        """Measure rows by their date or year. The calendar bounds what is collected."""
-        counts = dict(rows.groupBy(as_column(partition).cast("string")).count().collect())
-        return cls(frozenset(counts), sum(counts.values()))
+    def of(cls, rows: DataFrame, partition: ColumnOrName | None, bucket_by: str | None = None) -> "Extent":
+        """Measure rows by their date or year. The calendar and the buckets bound what is collected."""
+        value = F.lit("") if partition is None else as_column(partition).cast("string")
+        found = rows.groupBy(value).agg(F.count("*"), F.collect_set(_bucket(bucket_by))).collect()
+        values, counts, buckets = zip(*found, strict=True) if found else ((), (), ())
+        return cls(frozenset(values), sum(counts), frozenset().union(*buckets) if bucket_by else None)
 
 
 @dataclass
@@ -85,29 +92,39 @@ class Snapshot:
         self._spark, self._root, self._manifest = spark, root, manifest
 
     def read(
-        self, table: Table, partitions: Iterable[object] | None = None, keys: DataFrame | None = None
+        self,
+        table: Table,
+        partitions: Iterable[object] | None = None,
+        buckets: Collection[int] | None = None,
+        keys: DataFrame | None = None,
     ) -> DataFrame:
-        """The current rows of a table, optionally only those in some `partitions` or with some `keys`."""
+        """The current rows of a table, optionally only those in some `partitions`, `buckets` or `keys`."""
         versions = self._scan(table, self._folders(table, partitions))
+        if table.bucket_by and buckets is not None:
+            listed = ", ".join(map(str, buckets)) or "NULL"
+            versions = versions.where(f"bucket IS NULL OR bucket IN ({listed})")
         if keys is not None:
             versions = versions.join(keys, list(table.keys), "left_semi")
         return _live_rows(table, _latest(table, versions))
 
     def read_for(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Only the partitions that `rows` fall in."""
-        is_empty = table.name not in self._manifest.folders
-        return self.read(table, None if is_empty else Extent.of(rows, table.partition).partitions)
+        """Only the partitions and buckets that `rows` fall in."""
+        if table.name not in self._manifest.folders:
+            return self.read(table)
+        extent = Extent.of(rows, table.partition, table.bucket_by)
+        return self.read(table, extent.partitions, extent.buckets)
 
     def read_matching(self, table: Table, rows: DataFrame, extent: Extent | None) -> DataFrame:
         """At least the stored rows that share a key with `rows`, and as few others as is cheap.
 
         A small batch filters the scan by its keys, so that a large table is never shuffled for it.
         """
-        partitions = extent.partitions if extent else None
-        is_large = sum(self._folders(table, partitions).values()) > _SMALL_TABLE_BYTES
-        if is_large and extent and extent.rows <= MAX_BROADCAST_ROWS:
-            return self.read(table, partitions, F.broadcast(rows.select(*table.keys)))
-        return self.read(table, partitions)
+        if extent is None:
+            return self.read(table)
+        is_large = sum(self._folders(table, extent.partitions).values()) > _SMALL_TABLE_BYTES
+        if is_large and extent.rows <= MAX_BROADCAST_ROWS:
+            return self.read(table, extent.partitions, extent.buckets, F.broadcast(rows.select(*table.keys)))
+        return self.read(table, extent.partitions, extent.buckets)
 
     def newer_rows(
         self, table: Table, rows: DataFrame, recency: Sequence[str], extent: Extent | None = None
@@ -125,7 +142,7 @@ class Snapshot:
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [self._root / folder for folder in folders]
-        schema = f"{table.schema}, deleted boolean, layer int, attempt string"
+        schema = f"{table.schema}, deleted boolean, bucket int, layer int, attempt string"
         if not paths:
             # The limit lets Spark see that the table is empty and drop it from joins.
             return self._spark.createDataFrame([], schema).limit(0)
@@ -196,12 +213,13 @@ class Transaction(Snapshot):
         self.outcome.layers += 1
         layer = f"{table.name}/layer={self.outcome.layers}/attempt={uuid.uuid4().hex}"
         layout = [table.partition] if table.partition else []
-        rows = rows.select(*table.columns, "deleted")
+        rows = rows.select(*table.columns, "deleted", _bucket(table.bucket_by).alias("bucket"))
         if extent is None or len(extent.partitions) > _FEW_PARTITIONS:
             # This splits a large partition over tasks and gathers a small one in a single file.
             rows = rows.hint("rebalance", *layout)
-        # Sorted files let readers skip to a key by the Parquet statistics.
-        rows.sortWithinPartitions(*layout, *table.keys).write.partitionBy(*layout).parquet(self._root / layer)
+        # Sorted files let readers skip to a bucket or key by the Parquet statistics.
+        rows = rows.sortWithinPartitions(*layout, "bucket", *table.keys)
+        rows.write.partitionBy(*layout).parquet(self._root / layer)
 
         if layout:
             parts = [name.partition("=") for name in self._root.names(layer)]
@@ -287,6 +305,10 @@ class Store:
         return Manifest(**self._root.read_json(f"{_MANIFESTS}/{version}.json"))
 
 
+def _bucket(column: str | None) -> Column:
+    return F.pmod(F.hash(column), F.lit(_BUCKETS)) if column else F.lit(None).cast("int")
+
+
 def _latest(table: Table, versions: DataFrame) -> DataFrame:
     return versions if table.append_only else latest_per_key(versions, table.keys, ["layer"])
 
