@@ -1,10 +1,9 @@
 """Run a caller's own Python reducer on every group of a table."""
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from decimal import Decimal
-from itertools import accumulate, groupby, islice, pairwise
+from itertools import groupby, islice, pairwise
 from typing import Any
 
 import numpy as np
@@ -23,6 +22,7 @@ Reducer = Callable[[Batches], Mapping[str, Any]]
 WEIGHTED_MEDIAN_SCHEMA = "cnt bigint, weighted_median decimal(18,8)"
 
 _ROWS_PER_BATCH = 10_000
+_HALF = 2**30
 _UNITS = pa.scalar(UNITS_PER_AMOUNT, pa.decimal128(9))
 
 
@@ -53,15 +53,30 @@ def on_pandas(reducer: Callable[[pd.DataFrame], Mapping[str, Any]]) -> Reducer:
 
 def weighted_median_price(trades: Batches) -> dict[str, Any]:
     """A reducer: the lowest price at or below which at least half of the quantity traded."""
-    count, traded = 0, Counter()
+    count, levels = 0, []
     for batch in trades:
         count += batch.num_rows
-        for price, qty in zip(_units(batch["price"]), _units(batch["qty"]), strict=True):
-            traded[price] += qty
-    prices = sorted(traded)
-    held = list(accumulate(traded[price] for price in prices))
-    median = Decimal(prices[bisect_left(held, (held[-1] + 1) // 2)]) / UNITS_PER_AMOUNT
-    return {"cnt": count, "weighted_median": median if held[-1] else None}
+        # Quantities are summed in two halves, which is exact where one 64-bit sum would overflow.
+        levels.append(np.column_stack([_units(batch["price"]), *np.divmod(_units(batch["qty"]), _HALF)]))
+        if sum(map(len, levels)) > 2 * len(levels[0]):
+            levels = [_summed_by_price(levels)]
+    merged = _summed_by_price(levels)
+    running = merged[:, 1:].cumsum(axis=0)
+
+    def held(halves: np.ndarray) -> int:
+        return int(halves[0]) * _HALF + int(halves[1])
+
+    total = held(running[-1])
+    median = Decimal(int(merged[bisect_left(running, (total + 1) // 2, key=held), 0])) / UNITS_PER_AMOUNT
+    return {"cnt": count, "weighted_median": median if total else None}
+
+
+def _summed_by_price(levels: Sequence[np.ndarray]) -> np.ndarray:
+    """One row per value of the first column, in its order, with the sums of the other columns."""
+    rows = np.concatenate(levels)
+    rows = rows[rows[:, 0].argsort()]
+    prices, starts = np.unique(rows[:, 0], return_index=True)
+    return np.column_stack([prices, np.add.reduceat(rows[:, 1:], starts)])
 
 
 def _pieces(batch: pa.RecordBatch, by: Sequence[str]) -> list[pa.RecordBatch]:
@@ -71,5 +86,5 @@ def _pieces(batch: pa.RecordBatch, by: Sequence[str]) -> list[pa.RecordBatch]:
     return [batch[start:stop] for start, stop in pairwise([*starts, batch.num_rows])]
 
 
-def _units(amounts: pa.Array) -> list[int]:
-    return pc.multiply(amounts, _UNITS).cast(pa.int64()).to_numpy().tolist()
+def _units(amounts: pa.Array) -> np.ndarray:
+    return pc.multiply(amounts, _UNITS).cast(pa.int64()).to_numpy()

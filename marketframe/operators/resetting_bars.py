@@ -5,13 +5,16 @@ boundaries. They are still found in parallel, in three passes over blocks of suc
 
 1. Each block is summarized by what it does to a bar that enters it partly filled. Only the trades
    in its first bar's worth of value can close that bar, and most of them lead to the same outcome.
-2. A streaming pass over the summaries finds how full the entering bar really is for each block.
+2. The summaries of successive blocks are composed, level by level, into summaries of the same kind.
+   Coming back down the levels tells how full the entering bar really is for each block.
 3. Each block numbers its own trades from there.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from functools import partial, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,50 @@ _BLOCK = ["symbol", "block"]
 _SUMMARY_SCHEMA = """symbol string, block bigint, total bigint, reached array<bigint>,
     closed array<bigint>, left array<bigint>"""
 _ENTRY_SCHEMA = "symbol string, block bigint, first_bar bigint, filled bigint"
+# How many summaries are composed at each level. The top has one for two billion trades.
+_FANOUTS = (4, 32, 256)
+_ENTRIES_PER_BATCH = 2**16
+
+
+class _Summary(NamedTuple):
+    """What a stretch of trades does to the bar that enters it.
+
+    If that bar lacks at most `reached[i]`, then `closed[i]` bars close and `left[i]` remains. If it
+    lacks more, it only grows by `total`. However long the stretch, there are no more entries than
+    its first bar has trades.
+    """
+
+    total: int
+    reached: np.ndarray
+    closed: np.ndarray
+    left: np.ndarray
+
+    def outcome(self, filled: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bars that close and the value that is left, for entering bars of these values."""
+        step = np.minimum(self.reached.searchsorted(limit - filled), len(self.reached) - 1)
+        closes = self.reached[step] >= limit - filled
+        return closes * self.closed[step], np.where(closes, self.left[step], filled + self.total)
+
+    def then(self, later: "_Summary", limit: int) -> "_Summary":
+        """The summary of this stretch followed by another."""
+        closed, left = later.outcome(self.left, limit)
+        first_closes = slice(later.reached.searchsorted(limit - self.total) + 1 if self.total < limit else 0)
+        return _Summary(
+            min(self.total + later.total, limit),
+            np.concatenate([self.reached, self.total + later.reached[first_closes]]),
+            np.concatenate([self.closed + closed, later.closed[first_closes]]),
+            np.concatenate([left, later.left[first_closes]]),
+        ).shortened()
+
+    def shortened(self) -> "_Summary":
+        """The same summary with one entry for each run of equal outcomes."""
+        is_last = np.append((np.diff(self.closed) != 0) | (np.diff(self.left) != 0), True)
+        return _Summary(self.total, *(column[is_last].astype(np.int64) for column in self[1:]))
+
+    def as_row(self, symbol: str, block: int) -> dict[str, object]:
+        """A row in which the entries are differences, because those compress well in a shuffle."""
+        entries = {name: np.diff(getattr(self, name), prepend=0) for name in self._fields[1:]}
+        return {"symbol": symbol, "block": block, "total": self.total, **entries}
 
 
 def resetting_bars(
@@ -40,8 +87,7 @@ def resetting_bars(
     The trade that reaches `size` closes its bar, and no excess is carried over. `complete` is false
     only for a symbol's last bar, if that is still short.
 
-    `block_trades` does not change the result. A block should hold many bars, so that the
-    summaries stay much smaller than the trades.
+    `block_trades` does not change the result.
     """
     limit = int(Decimal(str(size)) * UNITS_PER_AMOUNT)
     if not 0 < limit <= 10**AMOUNT.precision:
@@ -54,20 +100,28 @@ def resetting_bars(
     )
     # With the join's null filters stated up front, both passes read the same shuffle.
     blocks = blocks.where(F.col("symbol").isNotNull() & F.col("block").isNotNull()).repartition(*_BLOCK)
-    entries = (
-        blocks.groupBy(*_BLOCK)
-        .applyInArrow(lambda block: _summarize(block, limit), _SUMMARY_SCHEMA)
-        .repartition("symbol")
-        .sortWithinPartitions(*_BLOCK)
-        .mapInArrow(lambda summaries: _chain(summaries, limit), _ENTRY_SCHEMA)
-    )
-    entered = blocks.join(entries, _BLOCK)
+    summaries = blocks.groupBy(*_BLOCK).applyInArrow(lambda block: _summarize(block, limit), _SUMMARY_SCHEMA)
+    entered = blocks.join(_entering_bars(summaries, limit, _FANOUTS), _BLOCK)
     schema = f"{trades.select(*_TRADE).schema.toDDL()}, bar_id bigint, closes boolean"
     numbered = entered.groupBy(*_BLOCK).applyInArrow(lambda block: _number(block, limit), schema)
     bars = merge_parts(as_parts(numbered), ["symbol", "bar_id"], F.max("closes").alias("complete"))
     return finish_bars(bars, ["symbol", "bar_id", "complete", "ts"])
 
 
+def _entering_bars(summaries: DataFrame, limit: int, fanouts: Sequence[int]) -> DataFrame:
+    """For each summarized block, the number `first_bar` and the value `filled` of the bar that enters it."""
+    in_order = ["symbol", "group", "block"]
+    group = quotient("block", fanouts[0]) if fanouts else F.lit(0)
+    grouped = summaries.withColumn("group", group).repartition("symbol", "group")
+    if fanouts:
+        composed = grouped.sortWithinPartitions(*in_order).mapInArrow(partial(_compose, limit=limit), _SUMMARY_SCHEMA)
+        starts = _entering_bars(composed, limit, fanouts[1:]).withColumnRenamed("block", "group")
+        started = grouped.join(starts, ["symbol", "group"], "left")
+    else:
+        started = grouped.withColumns({"first_bar": F.lit(0), "filled": F.lit(0)})
+    return started.sortWithinPartitions(*in_order).mapInArrow(partial(_chain, limit=limit), _ENTRY_SCHEMA)
+
+
 def _running_value(block: pa.Table, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The running value of a sorted block and, for a bar closing at each trade, the next close."""
     units = block["units"].to_numpy()
@@ -78,7 +132,6 @@ def _running_value(block: pa.Table, limit: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _summarize(block: pa.Table, limit: int) -> pa.Table:
-    """If the entering bar lacks at most `reached[i]`, `closed[i]` bars close and `left[i]` remains."""
     running, next_close = _running_value(block.sort_by("trade_id"), limit)
     closes_again = next_close < len(running)
     last_close = np.where(closes_again, next_close, np.arange(len(running)))
@@ -89,33 +142,45 @@ def _summarize(block: pa.Table, limit: int) -> pa.Table:
 
     candidates = slice(np.searchsorted(running, limit) + 1)
     closed, left = 1 + further[candidates], running[-1] - running[last_close[candidates]]
-    ends_a_step = np.append((np.diff(closed) != 0) | (np.diff(left) != 0), True)
-    return pa.table(
-        {
-            **{name: block[name][:1] for name in _BLOCK},
-            "total": [min(int(running[-1]), limit)],
-            "reached": [running[candidates][ends_a_step].tolist()],
-            "closed": [closed[ends_a_step].tolist()],
-            "left": [left[ends_a_step].tolist()],
-        }
-    )
-
-
-def _chain(summaries: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The number and the value of the bar that enters each block, from sorted summaries."""
-    symbol, bar, filled = None, 0, 0
-    for batch in summaries:
+    summary = _Summary(min(int(running[-1]), limit), running[candidates], closed, left).shortened()
+    return pa.Table.from_pylist([summary.as_row(*(block[name][0].as_py() for name in _BLOCK))])
+
+
+def _read_summaries(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], _Summary]]:
+    """Each row's symbol and group, and its summary."""
+    labels = zip(*(batch[name].to_pylist() for name in ("symbol", "group", "total")), strict=True)
+    for row, (symbol, group, total) in enumerate(labels):
+        entries = (batch[name][row].values.to_numpy().cumsum() for name in _Summary._fields[1:])
+        yield (symbol, group), _Summary(total, *entries)
+
+
+def _compose(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """One summary for each group of sorted summaries."""
+    rows, entries = [], 0
+    summaries = (row for batch in batches for row in _read_summaries(batch))
+    for (symbol, group), members in groupby(summaries, lambda row: row[0]):
+        whole = reduce(partial(_Summary.then, limit=limit), (summary for _, summary in members))
+        rows.append(whole.as_row(symbol, group))
+        entries += len(whole.reached)
+        if entries >= _ENTRIES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, entries = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _chain(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Carry the bar that enters each group through its sorted summaries."""
+    current, bar, filled = None, 0, 0
+    for batch in batches:
         first_bars, fills = [], []
-        for summary in batch.to_pylist():
-            if summary["symbol"] != symbol:
-                symbol, bar, filled = summary["symbol"], 0, 0
+        for row, (group, summary) in enumerate(_read_summaries(batch)):
+            if group != current:
+                current, bar, filled = group, batch["first_bar"][row].as_py(), batch["filled"][row].as_py()
             first_bars.append(bar)
             fills.append(filled)
-            step = bisect_left(summary["reached"], limit - filled)
-            if step < len(summary["reached"]):
-                bar, filled = bar + summary["closed"][step], summary["left"][step]
-            else:
-                filled += summary["total"]
+            closed, filled = map(int, summary.outcome(filled, limit))
+            bar += closed
         yield (
             batch.select(_BLOCK)
             .append_column("first_bar", pa.array(first_bars, pa.int64()))
