@@ -22,7 +22,9 @@ def asof_join(
     """
     on = [*series.keys, series.order]
     row = F.struct(*(column for column in right.columns if column not in series.keys))
-    timeline = left.select(*on).distinct().join(right.select(*on, row.alias(name)), on, "full")
+    # With a plain `distinct`, Spark would plan `left` anew for these columns and scan it twice.
+    times = left.groupBy(*on).count().where(F.col("count") > 0).drop("count")
+    timeline = times.join(right.select(*on, row.alias(name)), on, "full")
     in_force = forward_fill(timeline, series, {name: name})
     if tolerance is not None:
         age = F.abs(F.col(series.order) - F.col(name)[series.order])

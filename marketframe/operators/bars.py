@@ -156,6 +156,36 @@ def bars_by_rule(trades: DataFrame, rule: BarRule) -> DataFrame:
     return summarize_bars(numbered, ["symbol", "bar_id"], closing_time=True)
 
 
+def with_bar_types(trades: DataFrame, length: timedelta, rules: Sequence[BarRule]) -> DataFrame:
+    """Each trade once for every `bar_type`, with its `bar_id`. All running totals share one pass.
+
+    The types are `time`, whose bars are numbered from the epoch, and those of `rules`.
+    """
+    bar_ids = {
+        "time": to_epoch(interval_start("ts", length), length),
+        **{rule.name: rule.bar_id(F.col(rule.name)) for rule in rules},
+    }
+    memberships = (F.struct(F.lit(name).alias("bar_type"), bar.alias("bar_id")) for name, bar in bar_ids.items())
+    totals = accumulate(trades, SYMBOL_TRADES, {rule.name: rule.total() for rule in rules})
+    return totals.select(*trades.columns, F.inline(F.array(*memberships)))
+
+
+def bars_of_all_types(
+    trades: DataFrame, length: timedelta = MINUTE, rules: Sequence[BarRule] = (TICK, VOLUME, DOLLAR)
+) -> DataFrame:
+    """Time bars and the bars of all `rules` in one table, from one pass over the trades."""
+    labels = ["symbol", "bar_type", "bar_id"]
+    return finish_bars(merge_parts(as_parts(with_bar_types(trades, length, rules)), labels), [*labels, "ts"])
+
+
+def bars_of_type(bars: DataFrame, bar_type: str, length: timedelta = MINUTE) -> DataFrame:
+    """One type out of `bars_of_all_types`, in the columns of `bars_by_time` or `bars_by_rule`."""
+    chosen = bars.where(F.col("bar_type") == bar_type).drop("bar_type")
+    if bar_type != "time":
+        return chosen
+    return chosen.withColumn("ts", from_epoch("bar_id", length)).drop("bar_id").withColumnRenamed("ts", "bar_start")
+
+
 def calibrated_bars(trades: DataFrame, bars_per_day: int = 50) -> DataFrame:
     """Dollar bars whose whole-number `bar_size` gives a symbol about `bars_per_day` per active day."""
     if bars_per_day <= 0:

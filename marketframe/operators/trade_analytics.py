@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.finance import amount_ratio, realized_volatility
 from marketframe.functions.numbers import AMOUNT, AMOUNT_TOTAL, UNITS_PER_AMOUNT, amount_units
-from marketframe.functions.times import HOUR, MINUTE, interval_start, to_epoch
+from marketframe.functions.times import HOUR, MINUTE
 from marketframe.operators.asof import asof_join
-from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule, bar_series, bars_by_time
+from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule, bar_series, bars_by_time, with_bar_types
 from marketframe.operators.returns import with_log_returns
 from marketframe.operators.revisions import latest_per_key
 from marketframe.operators.series import SYMBOL_TRADES, Series, Total, accumulate
@@ -31,20 +31,10 @@ def compare_bar_types(
 
     `kurtosis` is 3 for a normal distribution. All types share one pass over the trades.
     """
-
-    def membership(bar_type: str, bar_id: Column) -> Column:
-        return F.struct(F.lit(bar_type).alias("bar_type"), bar_id.alias("bar_id"))
-
-    memberships = F.array(
-        membership("time", to_epoch("bar_start", length)),
-        *(membership(rule.name, rule.bar_id(F.col(rule.name))) for rule in rules),
-    )
     # Large trades skip so many bar ids that every bar would be a block of its own.
     place = F.when(F.col("bar_type") == "time", F.col("bar_id")).otherwise(F.max("trade_id"))
     closes = (
-        accumulate(trades, SYMBOL_TRADES, {rule.name: rule.total() for rule in rules})
-        .withColumn("bar_start", interval_start("ts", length))
-        .select("symbol", "trade_id", "price", F.inline(memberships))
+        with_bar_types(trades, length, rules)
         .groupBy("symbol", "bar_type", "bar_id")
         .agg(F.nullifzero(F.max_by("price", "trade_id")).alias("close"), place.alias("place"))
     )
