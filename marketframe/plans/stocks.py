@@ -10,6 +10,7 @@ from marketframe.functions.prices import PRICE_COLUMNS
 from marketframe.functions.times import PERIODS
 from marketframe.operators.adjustments import adjust_prices
 from marketframe.operators.imputation import with_fills
+from marketframe.operators.peers import closest_peers
 from marketframe.operators.ranking import top_rows_per_key
 from marketframe.operators.resample import complete_weekdays, resample_ohlcv
 from marketframe.operators.returns import with_drawdown, with_log_returns, with_returns
@@ -128,3 +129,8 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int
         F.count("*").alias("n_returns"),
         *(estimates[at].alias(name) for at, name in enumerate(_RETURN_QUANTILES)),
     )
+
+
+def correlated_peers(spark: SparkSession, data_dir: str, *, n: int = 5, min_days: int = 60) -> DataFrame:
+    """For every stock, the five stocks whose daily returns move most closely with its own."""
+    return closest_peers(with_log_returns(usable_prices(PRICES.read(spark, data_dir))), n, min_days)

@@ -63,7 +63,12 @@ def _prices():
     ]
     never_priced = [("VOID", day, *[None] * 6, DOWNLOAD_TIMES[0]) for day in _days(date(2023, 8, 1), 70, 0.1)]
     halves = [("HALF", date(2023, 8, 1), 0.0625, 2.0635, -0.0005, 1.0015, 7.5, 1, DOWNLOAD_TIMES[3])]
-    return _as_landed(rows + never_priced + halves)
+    twins = [
+        (symbol, day, *[100.0 + day.toordinal() ** 2 % 7] * 5, 500, DOWNLOAD_TIMES[0])
+        for symbol in ("TWIN", "twin")
+        for day in histories["ACME"]
+    ]
+    return _as_landed(rows + never_priced + halves) + twins
 
 
 def _cpi():

@@ -1,52 +1,22 @@
 """The physical plans keep the properties that matter on large data."""
 
+import inspect
 import re
-from itertools import pairwise
 
 import pytest
 
+from marketframe.operators.bars import bars_of_all_types
+from marketframe.operators.resetting_bars import resetting_bars
 from marketframe.plans import coins, companies, currencies, inflation, quality, responses, stocks, trades
 from marketframe.plans.catalog import QUERIES
 from marketframe.sources.landed import ASSETS, COIN_QUOTES, TRADES
+from marketframe.sources.trades import AMOUNT_COLUMNS, valid_trades
 from tests.odd_tables import ODD_TABLES
-from tests.support import land, start_all
+from tests.support import bytes_per_task, executed, land, nodes, planned, start_all
 
 BATCH_TOPICS = (coins, companies, currencies, inflation, quality, responses, stocks, trades)
 BATCH = [name for name, query in QUERIES.items() if query.__module__ in {t.__name__ for t in BATCH_TOPICS}]
-NEED_PYTHON = {"custom_group_reducer", "resetting_dollar_bars"}
-
-
-def nodes(plan):
-    """The operators of an executed plan. A shuffle that is read twice appears once."""
-    yield plan
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        yield from nodes(plan.executedPlan())
-    elif plan.nodeName().endswith("QueryStage"):
-        yield from nodes(plan.plan())
-    for index in range(plan.children().size()):
-        yield from nodes(plan.children().apply(index))
-
-
-def planned(df):
-    return df._jdf.queryExecution().executedPlan()
-
-
-def executed(df):
-    df._jdf.queryExecution().toRdd().count()
-    return list(nodes(planned(df)))
-
-
-def bytes_per_task(steps):
-    """For every shuffle that is read, what each task gets once skewed partitions are split."""
-    for reader, node in pairwise(steps):
-        if node.nodeName() != "ShuffleQueryStage":
-            continue
-        if reader.nodeName() == "AQEShuffleRead":
-            parts = reader.partitionSpecs()
-            sizes = [parts.apply(index).dataSize() for index in range(parts.size())]
-            yield [size if isinstance(size, int) else size.get() for size in sizes]
-        else:
-            yield list(node.mapStats().get().bytesByPartitionId())
+NEED_PYTHON = {"correlated_peers", "custom_group_reducer", "resetting_dollar_bars"}
 
 
 @pytest.fixture(scope="module")
@@ -101,19 +71,54 @@ def skewed_data(spark, tmp_path_factory):
     return folder
 
 
+def scans_of_trades(steps):
+    return sum(node.nodeName().startswith("Scan") and "trade_id" in node.toString() for node in steps)
+
+
 @pytest.mark.parametrize(
-    ("name", "scans"),
+    "name",
     [
-        ("volume_bars", 1),
-        ("resetting_dollar_bars", 1),
-        ("calibrated_dollar_bars", 1),
-        ("trade_id_gaps", 1),
-        ("bad_tick_detection", 1),
-        ("trades_with_prevailing_quote", 4),
+        "volume_bars",
+        "resetting_dollar_bars",
+        "calibrated_dollar_bars",
+        "trade_id_gaps",
+        "bad_tick_detection",
+        "trades_with_prevailing_quote",
     ],
 )
-def test_one_huge_symbol_is_spread_over_tasks(spark, skewed_data, many_partitions, name, scans):
+def test_one_huge_symbol_is_scanned_once_and_spread_over_tasks(spark, skewed_data, many_partitions, name):
     steps = executed(QUERIES[name](spark, skewed_data))
     large = [sizes for sizes in bytes_per_task(steps) if sum(sizes) > 1_000_000]
     assert large and all(max(sizes) < 0.3 * sum(sizes) for sizes in large)
-    assert sum(node.nodeName().startswith("Scan") for node in steps) == scans
+    assert scans_of_trades(steps) == 1
+
+
+def test_bars_that_are_longer_than_a_block_do_not_meet_in_one_task(spark, many_partitions):
+    small_trades = spark.range(1_500_000, numPartitions=8).selectExpr(
+        "IF(id >= 0, 'A', 'B') AS symbol",
+        "id AS trade_id",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS ts",
+        *(f"CAST(0.25 + pmod(hash(id), 50) / 100 AS decimal(18,8)) AS {name}" for name in AMOUNT_COLUMNS),
+    )
+    shuffles = list(bytes_per_task(executed(resetting_bars(small_trades))))
+    assert max(map(max, shuffles)) < 0.3 * max(map(sum, shuffles))
+    assert all(max(sizes) < 0.7 * sum(sizes) for sizes in shuffles if sum(sizes) > 0.15 * max(map(sum, shuffles)))
+
+
+def test_all_types_of_bars_share_one_scan(spark, small_data):
+    assert scans_of_trades(executed(bars_of_all_types(valid_trades(TRADES.read(spark, small_data))))) == 1
+
+
+CHOICES = [
+    (name, parameter)
+    for name, query in QUERIES.items()
+    for parameter in ("symbols", "asset_ids")
+    if parameter in inspect.signature(query).parameters and name in BATCH
+]
+
+
+@pytest.mark.parametrize(("name", "parameter"), CHOICES)
+def test_chosen_instruments_reach_the_scan(spark, small_data, name, parameter):
+    plan = planned(QUERIES[name](spark, small_data, **{parameter: ["CHOSEN"]}))
+    scans = [node for node in nodes(plan) if node.nodeName().startswith("Scan")]
+    assert "CHOSEN" in scans[0].dataFilters().toString()
