@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -16,13 +17,15 @@ from marketframe.incremental.quotes import ConvertedQuotes, SpotPrices
 from marketframe.incremental.responses import DailySeries
 from marketframe.incremental.searches import TrendingCoins
 from marketframe.incremental.trades import TradeLog
-from marketframe.plans.catalog import QUERIES, Query
-from marketframe.plans.runs import acquisition_run, preparation_run
+from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule
+from marketframe.plans import runs
+from marketframe.plans.catalog import QUERIES
 from marketframe.session import build_session
 from marketframe.sources.downloads import usable_rates
+from marketframe.sources.json_responses import SeriesLayout
 from marketframe.sources.landed import FX_RATES
 from marketframe.sources.price_files import FILE_FORMATS, load_price_files
-from marketframe.streaming.files import follow
+from marketframe.streaming.files import BYTES_PER_BATCH, follow
 
 JOBS: dict[str, type[IncrementalJob]] = {
     "trades": TradeLog,
@@ -36,11 +39,31 @@ JOBS: dict[str, type[IncrementalJob]] = {
     "daily-series": DailySeries,
 }
 
-# How to read a query parameter from text, by its annotation.
+RUNS = {
+    "prepare": runs.preparation_run,
+    "acquire": runs.acquisition_run,
+    "poll-bars": runs.polled_trade_bars,
+    "consolidate": runs.consolidated_daily_prices,
+    "watchlist": runs.watchlist_run,
+}
+
+
+def _names(text: str) -> list[str]:
+    return text.split(",") if text else []
+
+
+def _bar_rules(text: str) -> list[BarRule]:
+    """Read types of bars with their sizes, such as `tick:100,dollar:25000`."""
+    kinds = {rule.name: rule for rule in (TICK, VOLUME, DOLLAR)}
+    return [kinds[kind].sized(Decimal(size)) for kind, size in (item.split(":") for item in text.split(","))]
+
+
+# How to read a parameter of a query or job from text, by its annotation.
 _PARSERS: dict[object, Callable[[str], object]] = {
     str: str,
     str | None: str,
     int: int,
+    int | None: lambda text: None if text == "all" else int(text),
     float: float,
     bool: {"true": True, "false": False}.__getitem__,
     Decimal | int: Decimal,
@@ -48,8 +71,10 @@ _PARSERS: dict[object, Callable[[str], object]] = {
     date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
-    Sequence[str]: lambda text: text.split(","),
-    Sequence[str] | None: lambda text: text.split(","),
+    Sequence[str]: _names,
+    Sequence[str] | None: _names,
+    Sequence[BarRule]: _bar_rules,
+    SeriesLayout: lambda text: SeriesLayout(**json.loads(text)),
 }
 
 
@@ -67,8 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
-def parse_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
-    """Turn `name=value` texts into typed keyword arguments of a query."""
+def parse_parameters(query: Callable[..., object], assignments: Sequence[str]) -> dict[str, object]:
+    """Turn `name=value` texts into typed keyword arguments of a query or job."""
     settable = _settable_parameters(query)
     parameters = {}
     for assignment in assignments:
@@ -77,16 +102,16 @@ def parse_parameters(query: Query, assignments: Sequence[str]) -> dict[str, obje
             raise UsageError(f"{query.__name__} has no parameter {name!r}; it has {sorted(settable)}")
         try:
             parameters[name] = _PARSERS[settable[name].annotation](text)
-        except (ArithmeticError, KeyError, ValueError) as error:
+        except (ArithmeticError, KeyError, TypeError, ValueError) as error:
             raise UsageError(f"{text!r} is not a valid value for {name}") from error
     return parameters
 
 
-def _settable_parameters(query: Query) -> dict[str, inspect.Parameter]:
+def _settable_parameters(query: Callable[..., object]) -> dict[str, inspect.Parameter]:
     return {
         name: parameter
         for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _PARSERS
+        if parameter.default is not parameter.empty and parameter.annotation in _PARSERS
     }
 
 
@@ -113,14 +138,9 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _prepare(args: argparse.Namespace) -> None:
-    """Write returns, volatility, imputations, EUR prices and bars; resumes after a stop."""
-    preparation_run(build_session(args.master), args.input, output=args.output).show(truncate=False)
-
-
-def _acquire(args: argparse.Namespace) -> None:
-    """Turn raw responses into typed tables and a rejects table; resumes after a stop."""
-    acquisition_run(build_session(args.master), args.input, output=args.output).show(truncate=False)
+def _run(args: argparse.Namespace) -> None:
+    parameters = parse_parameters(args.run, args.set) | {"output": args.output}
+    args.run(build_session(args.master), args.input, **parameters).show(truncate=False)
 
 
 def _load_prices(args: argparse.Namespace) -> None:
@@ -137,16 +157,17 @@ def _update(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Apply the Parquet files that are new in a folder to a stored table."""
     job = _open_job(build_session(args.master), args)
-    follow(job, args.input, args.files_per_batch, args.every).awaitTermination()
+    follow(job, args.input, args.files_per_batch, args.every, args.bytes_per_batch).awaitTermination()
 
 
 def _open_job(spark: SparkSession, args: argparse.Namespace) -> IncrementalJob:
     job = JOBS[args.job]
+    parameters = parse_parameters(job, args.set)
     if job is not ConvertedQuotes:
-        return job(spark, args.output)
+        return job(spark, args.output, **parameters)
     if not args.rates:
         raise UsageError(f"{args.job} needs --rates")
-    return job(spark, args.output, usable_rates(FX_RATES.read(spark, args.rates)))
+    return job(spark, args.output, usable_rates(FX_RATES.read(spark, args.rates)), **parameters)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -155,8 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=_summary(command), description=_summary(command))
-        subparser.set_defaults(command=command)
+        summary = _summary(RUNS.get(name, command))
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(command=command, run=RUNS.get(name))
+        if command not in (_list, _load_prices):
+            subparser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
         return subparser
 
     add("list", _list)
@@ -166,16 +190,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("input", help="folder of landed tables")
     query.add_argument("--output", help="new folder to write the result to")
     query.add_argument("--where", help="SQL condition on the result, such as \"symbol = 'ACME'\"")
-    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
 
-    for run in (add("prepare", _prepare), add("acquire", _acquire)):
+    for name in RUNS:
+        run = add(name, _run)
         run.add_argument("input", help="folder of landed tables")
         run.add_argument("output", help="folder that gets one subfolder per result")
 
     load = add("load-prices", _load_prices)
     load.add_argument("format", choices=FILE_FORMATS)
     load.add_argument("input", help="folder of price files")
-    load.add_argument("output", help="new folder for the loaded and the quarantined lines")
+    load.add_argument("output", help="folder for the loaded and the quarantined lines")
 
     update, stream = add("update", _update), add("stream", _stream)
     for incremental in (update, stream):
@@ -184,5 +208,6 @@ def _parser() -> argparse.ArgumentParser:
         incremental.add_argument("output", help="folder in which the job keeps its tables")
         incremental.add_argument("--rates", help="folder with fx_rates.parquet, for eur-quotes")
     stream.add_argument("--every", help='keep running and look for files this often, e.g. "1 minute"')
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
+    stream.add_argument("--files-per-batch", type=int, help="limit a batch by files instead of bytes")
     return parser

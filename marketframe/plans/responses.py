@@ -1,43 +1,75 @@
 """Typed tables from raw provider responses. A failed response never stops a query."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import among
 from marketframe.functions.times import DAY, time_literal
 from marketframe.operators.ranking import top_rows_per_key
 from marketframe.plans import AS_OF
 from marketframe.sources import csv_responses, json_responses
+from marketframe.sources.json_responses import DEFAULT_LAYOUT, SeriesLayout
 from marketframe.sources.landed import PAYLOADS
 from marketframe.sources.responses import (
     RESPONSE_RECENCY,
     failed_responses,
     member_counts,
+    param,
     reject_reasons,
     unanswered_requests,
 )
+from marketframe.storage.results import write_result
 from marketframe.workspace import new_work_folder
 
 
-def stock_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_daily_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """Daily stock bars, each from the newest response that holds its date."""
-    return json_responses.daily_stock_bars(PAYLOADS.read(spark, data_dir)).drop("payload_id")
+    bars = json_responses.daily_stock_bars(PAYLOADS.read(spark, data_dir, symbols), layout)
+    return bars.drop("payload_id")
 
 
-def crypto_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def crypto_daily_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """Daily bars per coin and market, each from the newest response that holds its date."""
-    return json_responses.daily_coin_bars(PAYLOADS.read(spark, data_dir)).drop("payload_id")
+    bars = json_responses.daily_coin_bars(PAYLOADS.read(spark, data_dir, symbols), layout)
+    return bars.drop("payload_id")
 
 
-def intraday_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def intraday_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """The intraday bars of stocks and coins in one table."""
-    return json_responses.intraday_bars(PAYLOADS.read(spark, data_dir)).drop(*RESPONSE_RECENCY)
+    bars = json_responses.intraday_bars(PAYLOADS.read(spark, data_dir, symbols), layout)
+    return bars.drop(*RESPONSE_RECENCY)
 
 
-def series_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_metadata(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """The metadata that came beside each downloaded series, one field per row."""
-    fields = json_responses.series_fields(PAYLOADS.read(spark, data_dir))
+    fields = json_responses.series_fields(PAYLOADS.read(spark, data_dir, symbols), layout)
     return fields.select("payload_id", "field", "dataset", "value")
 
 
@@ -51,9 +83,11 @@ def exchange_rate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_responses.rate_fields(PAYLOADS.read(spark, data_dir))
 
 
-def quarterly_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_earnings(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Reported and estimated earnings per share of every company and quarter."""
-    return json_responses.earnings_reports(PAYLOADS.read(spark, data_dir))
+    return json_responses.earnings_reports(PAYLOADS.read(spark, data_dir, symbols))
 
 
 def ipo_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,17 +96,25 @@ def ipo_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ohlc_candles(
-    spark: SparkSession, data_dir: str, *, days: int = 14, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    asset_ids: Sequence[str] | None = None,
+    days: int = 14,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """The candles of every coin over the last days."""
     is_recent = (F.col("ts") > time_literal(as_of - days * DAY)) & (F.col("ts") <= time_literal(as_of))
-    return json_responses.candles(PAYLOADS.read(spark, data_dir)).where(is_recent)
+    payloads = PAYLOADS.read(spark, data_dir).where(among(param("id"), asset_ids))
+    return json_responses.candles(payloads).where(is_recent)
 
 
-def recent_trades(spark: SparkSession, data_dir: str, *, n: int = 500) -> DataFrame:
-    """The last trades of every symbol from the raw trade polls."""
-    trades = json_responses.polled_trades(PAYLOADS.read(spark, data_dir))
-    return top_rows_per_key(trades, ["symbol"], [F.desc("trade_id")], n).drop("rank")
+def recent_trades(
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, n: int | None = 500
+) -> DataFrame:
+    """The last `n` trades of every symbol from the raw trade polls, or all of them if `n` is None."""
+    trades = json_responses.polled_trades(PAYLOADS.read(spark, data_dir, symbols))
+    return trades if n is None else top_rows_per_key(trades, ["symbol"], [F.desc("trade_id")], n).drop("rank")
 
 
 def trending_response_coins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +135,12 @@ def payload_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The responses without usable data, and why.
 
-    They are written with request and body to a new Parquet table in `folder`, so that the requests
-    can be looked into and sent again.
+    They are written with request and body to `<folder>/rejected_responses`, so that the requests
+    can be looked into and sent again. A rerun replaces that table.
     """
     folder = folder or new_work_folder(spark, "rejects")
     rejects = failed_responses(PAYLOADS.read(spark, data_dir))
-    rejects.write.parquet(folder)
-    return reject_reasons(spark.read.schema(rejects.schema).parquet(folder))
+    return reject_reasons(write_result(spark, lambda: rejects, folder, "rejected_responses", replace=True))
 
 
 def requests_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.sources.downloads import current_prices
 from marketframe.sources.landed import PRICES
+from marketframe.storage.results import write_result
 
 _FORMAT_OPTIONS = {
     # With Spark's default null marker, a quoted empty text would also be read as null.
@@ -19,9 +20,10 @@ def load_price_files(
 ) -> DataFrame:
     """Load a folder of price files and return the latest download of each symbol and date.
 
-    The files are parsed once, into the new Parquet folder `output`. Its partition `status=loaded`
-    takes the good lines. `status=quarantined` takes, with the text in `raw_line`, those that do
-    not fit the schema or lack a symbol, date or download time. `options` go to Spark's reader.
+    The files are parsed once, into the Parquet table `<output>/lines`, which a rerun replaces. Its
+    partition `status=loaded` takes the good lines. `status=quarantined` takes, with the text in
+    `raw_line`, those that do not fit the schema or lack a symbol, date or download time. `options`
+    go to Spark's reader.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, got {file_format!r}")
@@ -36,7 +38,5 @@ def load_price_files(
     for name in ("symbol", "date", "fetched_at"):
         is_good &= F.col(name).isNotNull()
     checked = lines.withColumn("status", F.when(is_good, "loaded").otherwise("quarantined"))
-    checked.write.partitionBy("status").parquet(output)
-
-    loaded = spark.read.schema(checked.schema).parquet(output).where(F.col("status") == "loaded")
-    return current_prices(loaded.drop("raw_line", "status"))
+    stored = write_result(spark, lambda: checked, output, "lines", replace=True, partition=["status"])
+    return current_prices(stored.where(F.col("status") == "loaded").drop("raw_line", "status"))

@@ -1,7 +1,7 @@
-"""Write the results of a batch run so that the run can be resumed."""
+"""Write the results of a batch run so that the run can be resumed or repeated."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -13,37 +13,67 @@ from marketframe.storage.folders import Folder
 
 Job = Callable[[], DataFrame]
 
+_INPUT_RECORD = "_input.json"
 
-def write_result(spark: SparkSession, job: Job, output: str, name: str) -> DataFrame:
-    """Write a job's result to `<output>/<name>` unless it is already whole there, and read it back.
 
-    It is written under a draft name and then renamed, so readers never see a part of it. A folder
-    that is in the way without a success marker is set aside, not removed.
+class ChangedInputError(ValueError):
+    """An output folder holds results of other input."""
+
+
+def write_result(
+    spark: SparkSession, job: Job, output: str, name: str, replace: bool = False, partition: Sequence[str] = ()
+) -> DataFrame:
+    """Write a job's result to `<output>/<name>`, and read it back.
+
+    A result that is already whole there is kept, unless `replace` is set. A new one is written
+    under a draft name and then renamed, so readers never see a part of it. A folder that is in the
+    way is not removed, but set aside under a name that Spark's readers skip.
     """
-    folder = Folder(spark, output)
-    if not folder.exists(f"{name}/_SUCCESS"):
-        attempt = uuid.uuid4().hex
+    folder, reader = Folder(spark, output), spark.read
+    is_finished = folder.exists(f"{name}/_SUCCESS")
+    if replace or not is_finished:
+        attempt, result = uuid.uuid4().hex, job()
         draft = f"_draft-{name}-{attempt}"
-        job().write.parquet(folder / draft)
+        result.write.partitionBy(*partition).parquet(folder / draft)
         if folder.exists(name):
-            folder.rename(name, f"_unfinished-{name}-{attempt}")
+            folder.rename(name, f"_{'replaced' if is_finished else 'unfinished'}-{name}-{attempt}")
         folder.rename(draft, name)
-    return spark.read.parquet(folder / name)
+        reader = reader.schema(result.schema)
+    return reader.parquet(folder / name)
 
 
-def write_results(
-    spark: SparkSession, jobs: Mapping[str, Job], output: str, parallel: int = 4
-) -> DataFrame:
-    """Write every job's result and return each `job` with the `row_count` that is stored.
+def write_all(
+    spark: SparkSession, jobs: Mapping[str, Job], output: str, replace: bool = False, parallel: int = 4
+) -> dict[str, DataFrame]:
+    """Write every job's result as `write_result` does, and return what is stored by name.
 
     `parallel` jobs run at a time, which keeps executors busy between stages. If one fails, the
     others still finish before the error is raised.
     """
+    with ThreadPoolExecutor(parallel) as pool:
+        runs = {
+            name: pool.submit(inheritable_thread_target(spark)(write_result), spark, job, output, name, replace)
+            for name, job in jobs.items()
+        }
+    return {name: run.result() for name, run in runs.items()}
 
-    def finish(name: str) -> DataFrame:
-        stored = write_result(spark, jobs[name], output, name)
-        return stored.agg(F.lit(name).alias("job"), F.count("*").alias("row_count"))
 
-    with ThreadPoolExecutor(parallel) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(finish), name) for name in jobs]
-    return reduce(DataFrame.union, (run.result() for run in runs))
+def write_results(spark: SparkSession, jobs: Mapping[str, Job], output: str) -> DataFrame:
+    """Write the results that are not finished yet, and return each `job` with its stored `row_count`."""
+    counts = (
+        stored.agg(F.lit(name).alias("job"), F.count("*").alias("row_count"))
+        for name, stored in write_all(spark, jobs, output).items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def require_same_input(spark: SparkSession, tables: Sequence[str], output: str) -> None:
+    """Refuse to resume a run if the names or sizes of the files in `tables` have changed since it began."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(tables))
+    identity = F.xxhash64(F.substring_index("path", "/", -1), "length")
+    found = files.agg(F.count("*").alias("files"), F.bit_xor(identity).alias("checksum")).first().asDict()
+    folder = Folder(spark, output)
+    if not folder.exists(_INPUT_RECORD):
+        folder.publish_json(_INPUT_RECORD, found)
+    elif folder.read_json(_INPUT_RECORD) != found:
+        raise ChangedInputError(f"{output} holds results of other input; give this run a new folder")

@@ -32,13 +32,14 @@ BROKEN = {
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_broken_lines_go_to_the_quarantine(spark, tmp_path, file_format):
+def test_broken_lines_go_to_the_quarantine_once_however_often_the_load_runs(spark, tmp_path, file_format):
     landing = tmp_path / "prices.txt"
     landing.write_text("\n".join(GOOD[file_format] + BROKEN[file_format]))
-    prices = load_price_files(spark, str(landing), file_format, str(tmp_path / "out"))
+    for _ in range(2):
+        prices = load_price_files(spark, str(landing), file_format, str(tmp_path / "out"))
 
     assert rows_of(prices) == [(' A,"1" ', day(1), None, None, None, 2.5, 100.0, None, at(2.000001))]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "status=quarantined"))
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "lines" / "status=quarantined"))
     assert_same_rows(quarantine.select("raw_line"), [(line,) for line in BROKEN[file_format]])
 
 

@@ -1,5 +1,6 @@
 """Resumable runs and the command line."""
 
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -7,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketframe import cli
-from marketframe.plans.catalog import QUERIES
+from marketframe.operators.bars import DOLLAR, TICK
+from marketframe.plans.catalog import QUERIES, reference_sql
 from marketframe.plans.runs import ACQUISITION, preparation_run
-from marketframe.sources.landed import COIN_QUOTES, TRADES, SchemaError
-from marketframe.storage.results import write_results
+from marketframe.sources.json_responses import SeriesLayout
+from marketframe.sources.landed import COIN_QUOTES, PAYLOADS, TRADES, SchemaError
+from marketframe.storage.results import ChangedInputError, write_results
 from tests.odd_tables import ODD_TABLES
-from tests.support import land, rows_of
+from tests.support import assert_same_rows, at, land, rows_of, run_sql, tuples
 
 
 def test_a_rerun_keeps_finished_results_and_redoes_the_others(spark, tmp_path):
@@ -59,6 +62,61 @@ def test_acquire_writes_every_table_and_a_second_run_changes_nothing(command, od
     assert {"params", "body", "reason"} < set(pq.read_table(tmp_path / "rejected_responses").column_names)
 
 
+def test_prepared_bars_equal_their_queries_and_a_resumed_run_needs_the_same_input(spark, tmp_path):
+    data_dir, output = land(tmp_path / "data", ODD_TABLES), tmp_path / "out"
+    counts = rows_of(preparation_run(spark, data_dir, output=str(output)))
+    (output / "tick_bars" / "_SUCCESS").unlink()
+    assert rows_of(preparation_run(spark, data_dir, output=str(output))) == counts
+    for name in ("time_bars", "tick_bars", "volume_bars", "dollar_bars"):
+        written, expected = spark.read.parquet(str(output / name)), run_sql(reference_sql(name), data_dir)
+        assert written.columns == expected.column_names
+        assert_same_rows(written, tuples(expected))
+    land(data_dir, {TRADES: ODD_TABLES[TRADES][:9]})
+    with pytest.raises(ChangedInputError):
+        preparation_run(spark, data_dir, output=str(output))
+
+
+def test_rejects_can_be_written_again(spark, odd_data, tmp_path):
+    first, second = (rows_of(QUERIES["payload_rejects"](spark, odd_data, folder=str(tmp_path))) for _ in "12")
+    assert_same_rows(first, second)
+
+
+def test_a_watchlist_keeps_exactly_its_members_and_nothing_of_an_earlier_run(spark, command, odd_data, tmp_path):
+    command("watchlist", odd_data, tmp_path)
+    choices = ["symbols=BRK.B,brk.b,BRK.B", "asset_ids=", "pairs=BTCUSD", "currency=GBP"]
+    command("watchlist", odd_data, tmp_path, *(f"--set={choice}" for choice in choices))
+    for name, member in {"price_history": "BRK.B", "event_calendar": "BRK.B", "recent_trades": "BTCUSD"}.items():
+        expected = [row for row in tuples(run_sql(reference_sql(name), odd_data)) if row[0] == member]
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
+    assert pq.read_table(tmp_path / "spot_stats").num_rows == 0
+    assert pq.read_table(tmp_path / "prices_in_eur").column_names[-1] == "close_gbp"
+
+
+def test_polls_become_bars_of_the_chosen_symbols_and_sizes(command, tmp_path):
+    trades = [{"id": n, "time": 4000 * n, "price": str(n), "qty": "0.5", "quoteQty": "10"} for n in (1, 2, 3)]
+    polls = [("A", trades[:2]), ("A", trades[1:]), ("B", trades)]
+    rows = [(n, "trades", {"symbol": symbol}, at(n), json.dumps(poll)) for n, (symbol, poll) in enumerate(polls)]
+    settings = ["symbols=A", "length=10s", "tick_size=2", "volume_size=0.75", "dollar_size=100"]
+    for chosen in ([], settings):
+        command("poll-bars", land(tmp_path, {PAYLOADS: rows}), tmp_path, *(f"--set={text}" for text in chosen))
+    bars = pq.read_table(tmp_path / "bars", columns=["bar_type", "bar_id", "open", "close"])
+    expected = [("time", 0, 1, 2), ("time", 1, 3, 3), ("tick", 0, 1, 2), ("tick", 1, 3, 3)]
+    expected += [("volume", 0, 1, 1), ("volume", 1, 2, 2), ("volume", 2, 3, 3), ("dollar", 0, 1, 3)]
+    assert_same_rows(tuples(bars), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "assignment", "expected"),
+    [
+        ("time-bars", "length=5min", timedelta(minutes=5)),
+        ("threshold-bars", "rules=tick:9,dollar:0.5", [TICK.sized(9), DOLLAR.sized(Decimal("0.5"))]),
+        ("eur-quotes", "quote=GBP", "GBP"),
+    ],
+)
+def test_stored_jobs_take_their_settings(job, assignment, expected):
+    assert list(cli.parse_parameters(cli.JOBS[job], [assignment]).values()) == [expected]
+
+
 def test_query_takes_parameters_and_writes_its_result(command, odd_data, tmp_path):
     settings = ["--set", "symbols=BRK.B,NONE", "--set", "start=2009-01-01", "--where", "year(date) < 2010"]
     command("query", "price_history", odd_data, "--output", tmp_path / "out", *settings)
@@ -85,6 +143,8 @@ def test_list_names_every_query(command):
         ("time_bars", "length=5min", timedelta(minutes=5)),
         ("price_history", "adjusted=false", False),
         ("event_calendar", "as_of=2024-05-01", date(2024, 5, 1)),
+        ("recent_trades", "n=all", None),
+        ("stock_daily_series", 'layout={"series": "Bars"}', SeriesLayout("Bars")),
     ],
 )
 def test_parameters_are_read_by_their_type(query, assignment, expected):
