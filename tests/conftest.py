@@ -12,7 +12,7 @@ from tests.support import land
 
 settings.register_profile(
     "spark",
-    max_examples=5,
+    max_examples=12,
     deadline=None,
     derandomize=True,
     database=None,
@@ -41,14 +41,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_data(scale):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(folder) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
