@@ -27,7 +27,8 @@ def text_statistics(text: Column) -> Column:
             "words": F.size(words),
             "characters_per_word": share(parts["characters"], F.size(words)),
             "words_per_line": share(F.size(words), F.size(lines)),
-            "distinct_word_share": share(F.size(F.array_distinct(words)), F.size(words)),
+            # In logarithms, because the plain share of distinct words falls as a good text gets longer.
+            "vocabulary": F.log1p(F.size(F.array_distinct(words))) / F.log1p(F.greatest(F.size(words), F.lit(1))),
             "distinct_line_share": share(F.size(F.array_distinct(lines)), F.size(lines)),
             "stop_word_share": share(F.size(stop_words), F.size(words)),
             "upper_case_share": share(count(r"\p{Lu}+"), parts["characters"]),

@@ -52,7 +52,8 @@ def test_held_out_labels_and_row_order_do_not_shape_the_model(spark, small_data,
 def test_statistics_of_a_worked_example(spark):
     docs = documents(spark, [(1, "The cat, the CAT.\n42 $$\n\n42 $$"), (2, None)])
     known, empty = column_of(docs.withColumn("s", text_statistics(F.col("text"))), "s", "doc_id")
-    assert_close(list(known.values()), [8, 30 / 8, 8 / 3, 5 / 8, 2 / 3, 2 / 8, 4 / 30, 4 / 30, 4 / 8, 1 / 8])
+    vocabulary = np.log(1 + 5) / np.log(1 + 8)
+    assert_close(list(known.values()), [8, 30 / 8, 8 / 3, vocabulary, 2 / 3, 2 / 8, 4 / 30, 4 / 30, 4 / 8, 1 / 8])
     assert set(empty.values()) == {0}
 
 
