@@ -113,7 +113,8 @@ def _usable(df: DataFrame, number: str) -> DataFrame:
 
 def _search_cell(queries: pa.Table, vectors: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     """Each query's `k` best vectors of one shard, as far as they reach its `floor`."""
-    found = [pa.table({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": _components(queries)[:0]})]
+    score_type = queries["embedding"].type.value_type
+    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type}).empty_table()]
     if len(queries) and len(vectors):
         width = max(1, *(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (queries, vectors)))
         shard = NormSortedShard(vectors["vec_id"].to_numpy(), _matrix(vectors, width))
@@ -127,12 +128,8 @@ def _search_cell(queries: pa.Table, vectors: pa.Table, k: int, exclude_own: bool
     return pa.concat_tables(found)
 
 
-def _components(table: pa.Table) -> np.ndarray:
-    return table["embedding"].combine_chunks().flatten().to_numpy()
-
-
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    components = _components(table)
+    components = table["embedding"].combine_chunks().flatten().to_numpy()
     matrix = np.zeros((len(table), width), components.dtype)
     matrix[np.arange(width) < pc.list_value_length(table["embedding"]).to_numpy()[:, None]] = components
     return matrix
@@ -147,7 +144,8 @@ class NormSortedShard:
         self._head = directions[: np.searchsorted(energy.cumsum(), _HEAD_ENERGY * energy.sum()) + 1].T
         norms, sketches = self._sketch(real)
         order = np.lexsort((ids, -norms))
-        self._ids, self._vectors, self._norms, self._sketches = ids[order], vectors[order], norms[order], sketches[order]
+        self._ids, self._vectors = ids[order], vectors[order]
+        self._norms, self._sketches = norms[order], sketches[order]
         self.scored = 0
 
     def search(

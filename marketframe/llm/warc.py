@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketframe.functions.numbers import quotient
 from marketframe.llm.frames import as_lookup, shuffle_partitions
@@ -30,7 +32,9 @@ MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "file string, shard long, records long, bytes long, sha256 string"
 _RECORD_SCHEMA = """file string, page_id long, url string, record_type string, record_id string,
     refers_to string, payload_digest string, payload binary"""
+# The window bits by which zlib writes a gzip member.
 _GZIP_MEMBER = 31
+_HEADER_BYTES = 500
 _BYTES_AT_ONCE = 2**23
 
 
@@ -113,7 +117,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = read_manifest(spark, folder)
     tasks = max(1, min(manifest.count(), shuffle_partitions(manifest)))
-    read = partial(_read_files, folder=Folder(spark, folder).qualified())
+    schema = to_arrow_schema(StructType.fromDDL(_RECORD_SCHEMA))
+    read = partial(_read_files, folder=Folder(spark, folder).qualified(), schema=schema)
     return manifest.select("file", "records").repartition(tasks).mapInArrow(read, _RECORD_SCHEMA)
 
 
@@ -131,14 +136,14 @@ def _revisit_notes(catalog: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.max(capture).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    revisits = catalog.join(as_lookup(originals), "content").where(capture != F.col("original"))
-    return revisits.drop("bytes", "copies")
+    lookup = as_lookup(originals, 1 + F.zeroifnull(F.length("original.url")) / 200)
+    return catalog.join(lookup, "content").where(capture != F.col("original")).drop("bytes", "copies")
 
 
 def _shard_bounds(catalog: DataFrame, shard_bytes: int, min_shards: int) -> np.ndarray:
     """The first place of each shard but the first, from exact running totals and not from a sample."""
     # Headers count too, so that a great many empty pages still fill several shards.
-    sizes = catalog.groupBy("place").agg(F.sum(F.col("bytes") + 500).alias("bytes"))
+    sizes = catalog.groupBy("place").agg(F.sum(F.col("bytes") + _HEADER_BYTES).alias("bytes"))
     ordered = cut_lineage(sizes.repartitionByRange("place").withColumn("part", F.spark_partition_id()))
     parts = sorted(ordered.groupBy("part").agg(F.sum("bytes")).collect())
     totals = np.array([total for _, total in parts], np.int64)
@@ -196,17 +201,12 @@ def _compressed_records(rows: Iterable[dict], date: str) -> Iterator[bytes]:
         yield zlib.compress(format_record(Capture(page_id, url), payload, date, original), wbits=_GZIP_MEMBER)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    text = pa.string()
-    schema = pa.schema(
-        {"file": text, "page_id": pa.int64(), "url": text, "record_type": text, "record_id": text}
-        | {"refers_to": text, "payload_digest": text, "payload": pa.binary()}
-    )
+def _read_files(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         for row in _read_file(folder, entry["file"], entry["records"]):
             rows.append(row)
-            size += len(row["payload"] or b"") + 500
+            size += len(row["payload"] or b"") + _HEADER_BYTES
             if size >= _BYTES_AT_ONCE:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0

@@ -47,7 +47,8 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     for (name, _), expected in zip(corpus_pipeline.STAGES, removed):
         kept = spark.read.parquet(f"{folder}/out/{name}")
         assert kept.dtypes == docs.dtypes
-        assert {row[0] for row in rows_of(docs.select("doc_id").subtract(kept.select("doc_id")))} - {500, 501} == expected
+        gone = docs.select("doc_id").subtract(kept.select("doc_id"))
+        assert {row[0] for row in rows_of(gone)} - {500, 501} == expected
         docs = kept
     assert docs.count() == docs.select("doc_id").distinct().count()
     text, n_chars = docs.where("doc_id = 201").select("text", "n_chars").first()

@@ -85,7 +85,8 @@ def test_odd_rows(spark, tmp_path):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert rows_of(write_archives(pages(spark, []), str(tmp_path))) == rows_of(read_archives(spark, str(tmp_path))) == []
+    assert rows_of(write_archives(pages(spark, []), str(tmp_path))) == []
+    assert rows_of(read_archives(spark, str(tmp_path))) == []
 
 
 def test_a_stopped_run_can_be_repeated_but_damage_is_noticed(spark, tmp_path, monkeypatch):
