@@ -21,7 +21,7 @@ from marketframe.llm.quality import keep_good_documents
 from marketframe.llm.queries import MIN_QUALITY_SCORE, learn_quality, read_table
 from marketframe.llm.simhash import drop_near_duplicates
 from marketframe.session import build_session
-from marketframe.storage.results import write_result
+from marketframe.storage.results import require_same_input, write_result
 from marketframe.workspace import new_work_folder
 
 
@@ -70,9 +70,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's `documents`, and return the mix.
 
     Each stage is written to `<output>/<stage>` as Parquet and read back for the next. A run that
-    stopped goes on after its last finished stage if it is given the same `output`.
+    stopped goes on after its last finished stage if it is given the same `output` and input.
     """
     output = output or new_work_folder(spark, "corpus")
+    require_same_input(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")], output)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_result(spark, partial(stage, spark, docs, sf_dir), output, name)
