@@ -5,10 +5,11 @@ headings and other short blocks undecided. In the second pass they take their la
 decided blocks (after Pomikálek, "Removing boilerplate and duplicate content from web corpora", 2011).
 
 Statistics cannot tell an article from a well-written advert or comment, so the markup has a say.
-Where it declares the article, the thresholds are milder inside, nothing outside is good, and the
-article's edges count as good neighbors.
+Where it shows the extent of the article, the thresholds are milder inside, nothing outside is good,
+and the article's edges count as good neighbors. A heading that announces comments ends the page.
 """
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,12 @@ from pyspark.sql import functions as F
 from marketframe.llm.html_blocks import HEADINGS, Block, BlockSplitter, Zone
 from marketframe.llm.stop_words import STOP_WORDS
 
+# What pages write above reader comments, in the languages of the stop words.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((reader |user )?comments|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -56,12 +63,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, joined by line breaks."""
+    blocks = _before_comments(blocks, rules)
     inside = _declared_article(blocks)
     labels = [_label(block, is_inside, rules) for block, is_inside in zip(blocks, inside, strict=True)]
     if any(inside):
-        first = inside.index(True)
-        if first and blocks[first - 1].tag == "h1" and blocks[first].tag != "h1":
-            inside[first - 1] = True
         labels = [label if is_inside else False for label, is_inside in zip(labels, inside, strict=True)]
 
     def inherited(number: int, before: int | None, after: int | None) -> bool:
@@ -80,14 +85,40 @@ def main_text(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> str:
     return "\n".join(blocks[number].text for number in kept)
 
 
+def _before_comments(blocks: Sequence[Block], rules: BlockRules) -> Sequence[Block]:
+    """The blocks up to the first heading of comments that follows some good text."""
+    has_begun = False
+    for number, block in enumerate(blocks):
+        if has_begun and block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            return blocks[:number]
+        has_begun = has_begun or _label(block, True, rules)
+    return blocks
+
+
 def _declared_article(blocks: Sequence[Block]) -> list[bool]:
-    """Which blocks the markup declares as the article, if they have the title or most of the prose."""
+    """Which blocks the markup shows to be the article; none if it does not tell.
+
+    That is a declared zone that has the title or most of the prose, with a title just above it. Or
+    else it is the title's own box, if that has most of the prose.
+    """
+    numbers = range(len(blocks))
     prose = [len(block.text) * (1 - block.link_density) for block in blocks]
+    titles = [number for number in numbers if blocks[number].tag == "h1"]
+
+    def has_most_prose(members: Collection[int]) -> bool:
+        return 2 * sum(prose[number] for number in members) > sum(prose)
+
     for zone in (Zone.ARTICLE, Zone.CONTENT):
-        inside = [block.zone >= zone for block in blocks]
-        has_title = any(block.tag == "h1" and block.zone >= zone for block in blocks)
-        if has_title or 2 * sum(size for size, is_inside in zip(prose, inside, strict=True) if is_inside) > sum(prose):
-            return inside
+        members = {number for number in numbers if blocks[number].zone >= zone}
+        if members.difference(titles) and (members.intersection(titles) or has_most_prose(members)):
+            first = min(members)
+            if first - 1 in titles and first not in titles:
+                members.add(first - 1)
+            return [number in members for number in numbers]
+    if len(titles) == 1:
+        last = max(number for number in numbers if blocks[number].container == blocks[titles[0]].container)
+        if has_most_prose(box := range(titles[0], last + 1)):
+            return [number in box for number in numbers]
     return [False] * len(blocks)
 
 

@@ -55,6 +55,21 @@ def test_a_declared_article_keeps_its_odd_blocks_and_shuts_out_the_rest():
     assert lines_of(page) == ["Title", KEYWORDS.strip(), "Yes."]
 
 
+def test_the_box_with_the_title_and_most_prose_is_the_article():
+    page = f"<div>{OTHER}</div><div><h1>Title</h1><p>{FIRST}<div>Caption</div><p>{SECOND}</div><div>Bye</div>"
+    assert lines_of(page) == ["Title", FIRST, "Caption", SECOND]
+    assert lines_of(f"{LINKS}<div><h1>Title</h1><p>Brief news.</div><div>Bye</div>") == ["Title", "Brief news."]
+
+
+def test_a_title_alone_does_not_make_a_declared_article():
+    assert lines_of(f"<h1 class=post-title>Title</h1><div><p>{FIRST}</div>") == ["Title", FIRST]
+
+
+@pytest.mark.parametrize("heading", ["Comments (2)", "2 Kommentare", "Leave a reply"])
+def test_a_heading_of_comments_ends_the_page(heading):
+    assert lines_of(f"<h3>{heading}</h3>{LINKS}<p>{FIRST}<h3>{heading}</h3><p>{OTHER}<p>{SECOND}") == [FIRST]
+
+
 def test_a_teaser_is_not_taken_for_the_article():
     assert lines_of(f"<article>Next week</article>{LINKS}<div><p>{FIRST}</div>") == [FIRST]
 
