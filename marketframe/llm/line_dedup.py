@@ -22,9 +22,10 @@ def remove_repeated_chunks(
     one. Texts are cut by `line_chunks`, so a single common line, such as a closing brace, is never
     removed on its own.
 
-    Null and empty texts, and texts of fewer than `min_lines` lines, stay as they are. A text that
-    loses all its chunks becomes empty. Null ids come last. Repeated rows are one document and get
-    the same result. Other columns pass through, but for an existing `count_column`.
+    Null and empty texts, and texts of fewer than `min_lines` lines, stay as they are. Very long ones
+    are cut to their end. A text that loses all its chunks becomes empty. Null ids come last, and a
+    hash of the text breaks ties between equal ids. Repeated rows are one document and get the same
+    result. Other columns pass through, but for an existing `count_column`. An empty table stays empty.
     """
     chunks_of_text = line_chunks(F.col("text"), min_lines, window)
     # The key has a step of its own. Beside the generator, it would hash the text again for each chunk.

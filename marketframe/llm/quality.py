@@ -88,5 +88,9 @@ def quality_score(text: Column, model: RuleEnsemble) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, model: RuleEnsemble, min_score: float) -> DataFrame:
-    """The rows of `docs` that score `min_score` or more, unchanged. Each row is judged on its own."""
+    """The rows of `docs` that score `min_score` or more, with all their columns unchanged.
+
+    Each row is judged by its text alone, so null ids and repeated rows need no care, and an empty
+    table stays empty.
+    """
     return docs.where(quality_score(F.col("text"), model) >= min_score)

@@ -52,9 +52,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
     lowest id that links reach. Copies are folded into one fingerprint before any search.
 
-    Null and empty texts have fingerprint 0, which links like any other. A row with a null id links
-    too, but names a component only if no member has an id. Repeated rows get the same result and
-    count towards the size. Other columns are ignored, and an empty table gives an empty result.
+    Texts of any length are read whole. Null and empty ones have fingerprint 0, which links like any
+    other. A row with a null id links too, but names a component only if no member has an id.
+    Repeated rows get the same result and count towards the size. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     return _with_leaders(docs, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), "component_size"
@@ -62,7 +63,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep exactly one row of each of `near_duplicate_groups`: that with the lowest id, unchanged."""
+    """Keep exactly one row of each of `near_duplicate_groups`: that with the lowest id.
+
+    Null ids come last, and a hash of the text breaks ties. All columns pass through unchanged.
+    """
     key, copy = free_name(docs, "_key"), free_name(docs, "_copy")
     members = _with_leaders(docs, shingle_words, max_distance)
     followers = members.where(F.col("key") != F.col("leader")).select(F.col("key").alias(key))

@@ -1,4 +1,4 @@
-"""The wildcard automaton against regular expressions, and the URL rules built on it."""
+"""The wildcard automaton against regular expressions, and the URL rules built on it. All URLs are made up."""
 
 import re
 
