@@ -102,43 +102,56 @@ class ThresholdBars(IncrementalJob):
 
     def _merge(self, change: Transaction, batch: DataFrame) -> None:
         extent = trade_extent(batch)
-        new_trades = store_new_trades(change, batch, extent)
+        new_trades = _fitted(store_new_trades(change, batch, extent), extent)
         if not new_trades.inputFiles():
             return
-        is_small = extent.rows <= _ONE_TASK_ROWS
-
-        def fitted(rows: DataFrame) -> DataFrame:
-            return rows.coalesce(1) if is_small else rows
-
-        new_trades = fitted(new_trades)
         symbols = new_trades.groupBy("symbol").agg(F.min("trade_id").alias("first_new_id"))
-        open_bars = fitted(cut_lineage(change.read(OPEN_BARS, None, extent.buckets).join(symbols, "symbol")))
+        open_bars = change.read(OPEN_BARS, None, extent.buckets).join(symbols, "symbol")
+        open_bars = _fitted(cut_lineage(open_bars), extent)
+
         late = Extent.of(open_bars.where(~_is_intact()), None, "symbol")
         if late.rows:
             days = cut_lineage(_symbol_days(new_trades, change.read(PROGRESS, None, late.buckets)))
             bars = open_bars.where(_is_intact()).unionByName(_bars_from_anchor_on(change, days))
+            written = self._rebuild(change, extent, new_trades, symbols, bars, stored_days=days)
         else:
-            days, bars = _symbol_days(new_trades, change.read(PROGRESS, [])), open_bars
-        anchors = fitted(cut_lineage(_anchors(symbols, bars)))
+            days = _symbol_days(new_trades, change.read(PROGRESS, []))
+            written = self._rebuild(change, extent, new_trades, symbols, open_bars)
 
-        starts, trades = anchors.select("symbol", *self._resume_points()), new_trades
-        if late.rows:
-            replayed_days = days.join(starts, "symbol").where(F.col("last_id") >= F.col("from_id"))
-            trades = change.read_for(STORED_TRADES, replayed_days).union(new_trades)
-        most_symbols = extent.rows if is_small else anchors.count()
+        candidates = written.withColumn("is_new", F.lit(True)).unionByName(open_bars, allowMissingColumns=True)
+        change.put(OPEN_BARS, latest_per_key(candidates, OPEN_BARS.keys, ["last_id", "is_new"]), extent)
+        advanced = days.where(F.col("last_id").isNull() | (F.col("last_new_id") > F.col("last_id")))
+        change.put(PROGRESS, advanced.withColumn("last_id", F.col("last_new_id")), extent)
+
+    def _rebuild(
+        self,
+        change: Transaction,
+        extent: Extent,
+        trades: DataFrame,
+        symbols: DataFrame,
+        bars: DataFrame,
+        stored_days: DataFrame | None = None,
+    ) -> DataFrame:
+        """Work new trades into the stored `bars` from each anchor on, and return the bars written.
+
+        Stored trades are replayed only if `stored_days` tells where to find them.
+        """
+        anchors = _fitted(cut_lineage(_anchors(symbols, bars)), extent)
+        starts = anchors.select("symbol", *self._resume_points())
+        if stored_days is not None:
+            replayed_days = stored_days.join(starts, "symbol").where(F.col("last_id") >= F.col("from_id"))
+            trades = change.read_for(STORED_TRADES, replayed_days).union(trades)
+        if stored_days is None and extent.rows <= _ONE_TASK_ROWS:
+            series, most_symbols = replace(SYMBOL_TRADES, spans=()), extent.rows
+        else:
+            series, most_symbols = SYMBOL_TRADES, anchors.count()
         trades = lookup_join(trades, starts, ["symbol"], SYMBOL_TRADES.block_of(trades), most_symbols)
-        series = replace(SYMBOL_TRADES, spans=()) if is_small and not late.rows else SYMBOL_TRADES
         parts = self._number(trades.where(F.col("trade_id") >= F.col("from_id")), series)
 
         extended = anchors.select(F.inline(F.map_values("anchors"))).where(_is_intact())
         outdated = bars.where(~_is_intact()).unionByName(extended)
         rebuilt = _merge_numbered(parts.unionByName(extended, allowMissingColumns=True))
-        written = change.replace(THRESHOLD_BARS, outdated, rebuilt, extent).withColumn("is_new", F.lit(True))
-
-        candidates = written.unionByName(open_bars, allowMissingColumns=True)
-        change.put(OPEN_BARS, latest_per_key(candidates, OPEN_BARS.keys, ["last_id", "is_new"]), extent)
-        advanced = days.where(F.col("last_id").isNull() | (F.col("last_new_id") > F.col("last_id")))
-        change.put(PROGRESS, advanced.withColumn("last_id", F.col("last_new_id")), extent)
+        return change.replace(THRESHOLD_BARS, outdated, rebuilt, extent)
 
     def _resume_points(self) -> list[Column]:
         """For each rule, the trade to go on from and the running total before it; and the earliest."""
@@ -171,6 +184,11 @@ class ThresholdBars(IncrementalJob):
         return parts.select("*", F.inline(F.array(*memberships))).dropna(subset=["bar_type"])
 
 
+def _fitted(rows: DataFrame, extent: Extent) -> DataFrame:
+    """Rows that a batch bounds, in one partition if the batch is small."""
+    return rows.coalesce(1) if extent.rows <= _ONE_TASK_ROWS else rows
+
+
 def _is_intact() -> Column:
     """Whether a stored bar or day ends before the symbol's first new trade."""
     return F.col("last_id") < F.col("first_new_id")

@@ -71,9 +71,8 @@ class Extent:
     def of(cls, rows: DataFrame, partition: ColumnOrName | None, bucket_by: str | None = None) -> "Extent":
         """Measure rows by their date or year. The calendar and the buckets bound what is collected."""
         value = F.lit("") if partition is None else as_column(partition).cast("string")
-        found = rows.groupBy(value).agg(F.count("*"), F.collect_set(_bucket(bucket_by))).collect()
-        values, counts, buckets = zip(*found, strict=True) if found else ((), (), ())
-        return cls(frozenset(values), sum(counts), frozenset().union(*buckets) if bucket_by else None)
+        values, count, buckets = rows.agg(F.collect_set(value), F.count("*"), F.collect_set(_bucket(bucket_by))).first()
+        return cls(frozenset(values), count, frozenset(buckets) if bucket_by else None)
 
 
 @dataclass
