@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegralType
 from marketframe.functions.numbers import quotient
 from marketframe.llm.arrays import runs
 from marketframe.llm.frames import broadcast_if_small
+from marketframe.operators.ranking import rank_all
 from marketframe.workspace import cut_lineage
 
 # Bounds are widened by this share of the product of the lengths, which is far above rounding errors.
@@ -47,7 +48,8 @@ def top_inner_products(
 
     Both tables have a `vec_id` and an `embedding`. With `exclude_own`, a query does not find the
     vector with its own id. Ties go to the lower `vec_id`. If both embeddings hold integers, scores
-    are exact longs, which stop at the ends of that type; otherwise they are doubles.
+    are exact longs, which stop at the ends of that type; otherwise they are doubles. A task holds
+    about `block_size` queries and at most `shard_size` vectors, so lower both for very long vectors.
 
     A row takes no part if its id or embedding is null, or holds a null or non-finite component.
     Shorter and empty embeddings are padded with zeros. Rows with the same id count once, with the
@@ -58,17 +60,17 @@ def top_inner_products(
     elements = (df.schema["embedding"].dataType.elementType for df in (queries, vectors))
     number = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
 
-    vectors = cut_lineage(
-        _usable(vectors, number)
-        .orderBy(F.desc("norm"), "vec_id")
-        .withColumn("shard", quotient(F.monotonically_increasing_id(), shard_size))
-    )
+    ranked = cut_lineage(rank_all(_usable(vectors, number), [F.desc("norm"), "vec_id"]))
+    n_vectors, cores = ranked.count(), ranked.sparkSession.sparkContext.defaultParallelism
+    # Every shard may return k rows per query, so shards stay large even if that leaves cores idle.
+    shard_size = min(shard_size, max(100 * k, math.ceil(n_vectors / cores)))
+    n_shards = math.ceil(n_vectors / shard_size)
+    vectors = ranked.withColumn("shard", quotient(F.col("rank") - 1, shard_size)).drop("rank")
     queries = cut_lineage(_usable(queries, number).withColumnRenamed("vec_id", "query_id"))
     n_blocks = max(1, math.ceil(queries.count() / block_size))
     queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
-    first_shard, n_shards = vectors.agg(F.min("shard"), F.count_distinct("shard")).first()
-    is_first = F.col("shard") == F.lit(first_shard)
+    is_first = F.col("shard") == 0
 
     def search(asking: DataFrame, offered: DataFrame) -> DataFrame:
         # Both sides stem from the same tables, and Spark needs new columns to tell them apart.
@@ -81,7 +83,7 @@ def top_inner_products(
 
     opening = cut_lineage(
         search(
-            queries.withColumns({"shard": F.lit(first_shard).cast("long"), "floor": F.lit(-math.inf)}),
+            queries.withColumns({"shard": F.lit(0).cast("long"), "floor": F.lit(-math.inf)}),
             vectors.where(is_first).select("*", every_block),
         )
     )
