@@ -22,7 +22,6 @@ from marketframe.llm.anchors import TextBlock, shared_pieces, word_offsets, word
 from marketframe.llm.arrays import mask_of, offsets_of, pack_bytes, ranges, runs, unpack_bytes
 from marketframe.llm.frames import shuffle_partitions
 from marketframe.llm.suffix_array import suffix_arrays
-from marketframe.workspace import cut_lineage
 
 _SUFFIX_ARRAY_BYTES = 2**13
 _BYTES_AT_ONCE = 2**20
@@ -56,13 +55,16 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, block_bytes: i
     block = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
     blocks = texts.withColumn("block", F.pmod(block, F.lit(n_blocks))).repartition("block")
 
-    judged = cut_lineage(
+    judged = (
         shared_pieces(blocks, length, buckets=n_blocks)
         .repartition("home", F.pmod(F.xxhash64("doc_id"), "salts"))
-        .sortWithinPartitions("home")
+        # A total order makes a retried task split its homes as the lost one did.
+        .sortWithinPartitions("home", "block", "start")
         .mapInArrow(partial(_judge_pieces, length=length), _RUN_SCHEMA)
+        .repartition("block")
     )
-    verdicts = judged.drop("doc_id", "text").unionByName(_first_of_all_parts(judged, length))
+    # Both branches read every row and column of that shuffle, so Spark computes it only once.
+    verdicts = judged.unionByName(_first_of_all_parts(judged, length), allowMissingColumns=True)
     together = blocks.groupBy("block").cogroup(verdicts.groupBy("block"))
     return together.applyInArrow(lambda rows, found: _cut_out(TextBlock(rows), found, length), _RESULT_SCHEMA)
 
@@ -113,13 +115,14 @@ def _judge(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def _first_of_all_parts(judged: DataFrame, length: int) -> DataFrame:
     """For each window of a split home, one place where it occurs under its lowest `doc_id`."""
-    offset = F.col("offset")
+    offset, last_offset = F.col("offset"), (F.col("windows") - 1).cast("int")
+    offsets = F.when(F.col("verdict") == _FIRST_IN_PART, F.sequence(F.lit(0), last_offset))
+    place = {"block": F.col("block"), "start": F.col("start") + offset}
     return (
-        judged.where(F.col("verdict") == _FIRST_IN_PART)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))))
+        judged.withColumn("offset", F.explode(offsets))
         .groupBy(F.substring("text", offset + 1, length))
-        .agg(F.min_by("block", "doc_id").alias("block"), F.min_by(F.col("start") + offset, "doc_id").alias("start"))
-        .select("block", "start", F.lit(1).alias("windows"), F.lit(_FIRST).cast("byte").alias("verdict"))
+        .agg(*(F.min_by(value, "doc_id").alias(name) for name, value in place.items()))
+        .select(*place, F.lit(1).alias("windows"), F.lit(_FIRST).cast("byte").alias("verdict"))
     )
 
 

@@ -13,7 +13,7 @@ from marketframe.llm import queries
 from marketframe.llm.substring_dedup import remove_repeated_substrings
 from marketframe.llm.suffix_array import suffix_arrays
 from tests.llm.support import documents, prose, table_rows, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed, rows_of
 
 
 @settings(max_examples=300)
@@ -55,6 +55,11 @@ def test_the_query_matches_a_table_of_all_windows(spark, medium_data):
     assert_same_rows(queries.substring_dedup(spark, medium_data), expected)
 
 
+def test_the_text_is_shuffled_once_and_its_suffixes_are_sorted_once(spark, small_data):
+    steps = [node.nodeName() for node in executed(queries.substring_dedup(spark, small_data))]
+    assert sum(name.startswith("Scan") for name in steps) == steps.count("MapInArrow") == 1
+
+
 def test_a_worked_example(spark):
     rows = [(1, "abcdefgh 12345678"), (2, "12345678abcdefgh!abcdefg"), (3, "678abcde"), (4, "abcd"), (5, "efgh")]
     expected = [
