@@ -190,7 +190,9 @@ def _fingerprint(words: Column, rule: MatchRule) -> Column:
 
         return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), append_bit)
 
-    return let(F.transform(_positions(words, rule), lambda i: F.xxhash64(*_shingle(words, i, rule))), majority)
+    hashes = F.transform(_positions(words, rule), lambda i: F.xxhash64(*_shingle(words, i, rule)))
+    # If this could be null, Spark would compute it a second time to filter nulls ahead of the join.
+    return F.coalesce(let(hashes, majority), F.lit(0))
 
 
 def _block_bits(rule: MatchRule) -> list[range]:
