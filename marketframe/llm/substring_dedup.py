@@ -23,7 +23,7 @@ from marketframe.llm.arrays import mask_of, offsets_of, pack_bytes, ranges, runs
 from marketframe.llm.frames import shuffle_partitions
 from marketframe.llm.suffix_array import suffix_arrays
 
-_SUFFIX_ARRAY_BYTES = 2**13
+_SUFFIX_ARRAY_BYTES = 2**16
 _BYTES_AT_ONCE = 2**20
 
 # What is known of a run of windows: they repeat, they come first in a part of their home, or in all of it.
