@@ -37,11 +37,8 @@ def remove_repeated_chunks(
 
     places = cut_lineage(chunks.drop("chunk"))
     repeated = as_lookup(places.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    first_places = (
-        chunks.join(repeated, "hash", "left_semi")
-        .groupBy("hash", "chunk")
-        .agg(F.min("place").alias("place"))
-    )
+    # Grouping by the hash as well would tie the aggregate to the join, whose hot keys could then not be split.
+    first_places = chunks.join(repeated, "hash", "left_semi").groupBy("chunk").agg(F.min("place").alias("place"))
     removed = (
         places.join(repeated, "hash", "left_semi")
         .join(first_places.select("place"), "place", "left_anti")
