@@ -30,8 +30,8 @@ _BLOCK = ["symbol", "block"]
 _SUMMARY_SCHEMA = """symbol string, block bigint, total bigint, reached array<bigint>,
     closed array<bigint>, left array<bigint>"""
 _ENTRY_SCHEMA = "symbol string, block bigint, first_bar bigint, filled bigint"
-# How many summaries are composed at each level. The top has one for two billion trades.
-_FANOUTS = (4, 32, 256)
+# How many summaries are composed at each level. The top has one for 67 million trades.
+_FANOUTS = (4, 256)
 _ENTRIES_PER_BATCH = 2**16
 
 
