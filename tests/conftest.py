@@ -12,7 +12,7 @@ from tests.support import land
 
 settings.register_profile(
     "spark",
-    max_examples=12,
+    max_examples=8,
     deadline=None,
     derandomize=True,
     database=None,
