@@ -6,6 +6,7 @@ Crawled pages are often broken, so this never fails and takes linear time on any
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
@@ -55,27 +56,46 @@ class Zone(IntEnum):
     ARTICLE = 2
 
 
+class _Furniture(IntEnum):
+    """How firmly the markup declares text not to be the article."""
+
+    NO = 0
+    LIKELY = 1
+    CERTAIN = 2
+
+
 @dataclass(frozen=True)
 class Block:
-    """A paragraph, heading, list item or cell. Blocks in the same box have the same `container`."""
+    """A paragraph, heading, list item or cell.
+
+    Blocks in the same box have the same `container`, and those in the same article element the same `article`.
+    """
 
     text: str
     link_density: float
     tag: str
     container: int
+    article: int
     zone: Zone
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_density)
+
 
 class _Element(NamedTuple):
     """An open element, with what it passes on to the text inside it."""
 
     tag: str = ""
+    position: int = 0
     block_tag: str = ""
     container: int = 0
+    article: int = 0
     zone: Zone = Zone.UNDECLARED
     in_link: bool = False
     in_header: bool = False
-    in_furniture: bool = False
+    furniture: _Furniture = _Furniture.NO
 
 
 class BlockSplitter:
@@ -85,7 +105,20 @@ class BlockSplitter:
         self._role_of = lru_cache(maxsize=4096)(_role_of)
 
     def split(self, page: str) -> list[Block]:
-        """The blocks in page order, without text that the markup declares hidden or not the article."""
+        """The blocks in page order, without text that the markup declares hidden or not the article.
+
+        Some sites wrap the whole article in a form, or in a box named like `content-sidebar-wrap`. So
+        likely furniture is read after all if it holds every title and most of the prose.
+        """
+        blocks = self._read(page, wrappers=())
+        if self._around_titles and all(block.tag != "h1" for block in blocks):
+            unwrapped = self._read(page, self._around_titles)
+            if sum(block.prose for block in unwrapped) > 2 * sum(block.prose for block in blocks):
+                return unwrapped
+        return blocks
+
+    def _read(self, page: str, wrappers: Collection[int]) -> list[Block]:
+        self._wrappers, self._around_titles = wrappers, set()
         self._blocks: list[Block] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[str] = []
@@ -107,7 +140,7 @@ class BlockSplitter:
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
         # Of a header within the article, only the title belongs to it.
-        if element.in_furniture or element.in_header and element.block_tag not in HEADINGS:
+        if element.furniture or element.in_header and element.block_tag not in HEADINGS:
             return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
@@ -119,7 +152,9 @@ class BlockSplitter:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             element = self._open[-1]
             density = self._linked / len(text)
-            self._blocks.append(Block(text, density, element.block_tag, element.container, element.zone))
+            self._blocks.append(
+                Block(text, density, element.block_tag, element.container, element.article, element.zone)
+            )
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _start(self, tag: str, attributes: str, position: int) -> None:
@@ -135,27 +170,34 @@ class BlockSplitter:
         if tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
 
-        outer, role = self._open[-1], self._role_of(tag, attributes)
+        outer, (role, furniture) = self._open[-1], self._role_of(tag, attributes)
         zone = {"article": Zone.ARTICLE, "content": Zone.CONTENT}.get(role, Zone.UNDECLARED)
-        is_furniture = (
-            role == "furniture"
-            or (role == "header" and outer.zone == Zone.UNDECLARED)
-            # By the HTML standard, an article within an article is a comment on it.
-            or zone == outer.zone == Zone.ARTICLE
-        )
+        # By the HTML standard, an article within an article is a comment on it.
+        if zone == outer.zone == Zone.ARTICLE or role == "header" and outer.zone == Zone.UNDECLARED:
+            furniture = _Furniture.CERTAIN
+        if tag == "h1" and max(outer.furniture, furniture) == _Furniture.LIKELY:
+            self._note_title()
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
                 tag,
+                position,
                 tag if tag in _BLOCKS or tag in _FURNITURE_TAGS else outer.block_tag,
                 position if tag in _CONTAINERS else outer.container,
+                position if role == "article" else outer.article,
                 max(zone, outer.zone) if tag in _BLOCKS else outer.zone,
                 outer.in_link or role == "link",
                 tag != "main" and (outer.in_header or role == "header"),
-                tag != "main" and (outer.in_furniture or is_furniture),
+                _Furniture.NO if tag == "main" or position in self._wrappers else max(outer.furniture, furniture),
             )
         )
 
+    def _note_title(self) -> None:
+        for element in reversed(self._open):
+            if not element.furniture or element.position in self._around_titles:
+                return
+            self._around_titles.add(element.position)
+
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
@@ -166,10 +208,10 @@ class BlockSplitter:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _role_of(tag: str, attributes: str) -> str | None:
-    """Whether an element declares itself furniture, a header, the article, content or a link."""
+def _role_of(tag: str, attributes: str) -> tuple[str | None, _Furniture]:
+    """Whether an element declares itself a header, the article, content or a link, and whether furniture."""
     if tag in ("html", "body"):
-        return None
+        return None, _Furniture.NO
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = {
@@ -177,11 +219,12 @@ def _role_of(tag: str, attributes: str) -> str | None:
     }
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag == "main":
-        return "content"
-    if tag in _FURNITURE_TAGS or is_hidden or words & _FURNITURE_WORDS:
-        return "furniture"
+        return "content", _Furniture.NO
+    if is_hidden or tag in _FURNITURE_TAGS and tag != "form":
+        return None, _Furniture.CERTAIN
+    furniture = _Furniture.LIKELY if tag == "form" or words & _FURNITURE_WORDS else _Furniture.NO
     if tag == "header" or words & _HEADER_WORDS:
-        return "header"
+        return "header", furniture
     if tag == "a" and "href" in values:
-        return "link"
-    return "article" if tag == "article" else "content" if words & _CONTENT_WORDS else None
+        return "link", furniture
+    return "article" if tag == "article" else "content" if words & _CONTENT_WORDS else None, furniture

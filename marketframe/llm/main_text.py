@@ -99,15 +99,19 @@ def _declared_article(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks the markup shows to be the article; none if it does not tell.
 
     That is a declared zone that has the title or most of the prose, with a title just above it. Or
-    else it is the title's own box, if that has most of the prose.
+    else it is the title's own box, if that has most of the prose. Beside an article element with a
+    title and a body, those without a title are comments or teasers.
     """
     numbers = range(len(blocks))
-    prose = [len(block.text) * (1 - block.link_density) for block in blocks]
+    prose = [block.prose for block in blocks]
     titles = [number for number in numbers if blocks[number].tag == "h1"]
 
     def has_most_prose(members: Collection[int]) -> bool:
         return 2 * sum(prose[number] for number in members) > sum(prose)
 
+    titled = {blocks[number].article for number in titles if blocks[number].zone == Zone.ARTICLE}
+    if any(block.article in titled and block.tag != "h1" for block in blocks):
+        return [block.article in titled for block in blocks]
     for zone in (Zone.ARTICLE, Zone.CONTENT):
         members = {number for number in numbers if blocks[number].zone >= zone}
         if members.difference(titles) and (members.intersection(titles) or has_most_prose(members)):

@@ -74,13 +74,42 @@ def test_a_teaser_is_not_taken_for_the_article():
     assert lines_of(f"<article>Next week</article>{LINKS}<div><p>{FIRST}</div>") == [FIRST]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id=page><div>{}</div></form>",
+        "<div class=ad-free><div class=content-sidebar-wrap><article>{}</article></div></div>",
+        "<article class='post comments-open'>{}</article>",
+    ],
+)
+def test_a_wrapper_of_the_whole_article_is_not_furniture(wrapper):
+    inner = f"<h1>Title</h1><p>{FIRST}<div class=ad>{OTHER}</div><p>{SECOND}<div class=sidebar>{OTHER}</div>"
+    page = f"<header><h1>Site</h1></header>{wrapper.format(inner)}<div>Bye</div>"
+    assert lines_of(page) == ["Title", FIRST, SECOND]
+
+
+def test_a_title_does_not_turn_real_furniture_into_a_wrapper():
+    long = f"<h1>Offer</h1><p>{OTHER}<p>{OTHER}<p>{OTHER}"
+    assert lines_of(f"<div class=popup>{long}</div><div><h1>Title</h1><p>{FIRST}</div>") == ["Title", FIRST]
+    assert lines_of(f"<aside>{long}</aside><div class=popup hidden>{long}</div><div><p>{FIRST}</div>") == [FIRST]
+    assert lines_of(f"<div class=popup><h1>Offer</h1><p>{OTHER}</div><p>{FIRST}<p>{SECOND}") == [FIRST, SECOND]
+
+
+def test_articles_beside_the_one_with_the_title_are_comments_or_teasers():
+    others = f"<section><article><p>{OTHER}</article><article><h2>Next</h2><p>{OTHER}</article></section>"
+    assert lines_of(f"{others}<article><h1>Title</h1><p>{FIRST}</article>{others}") == ["Title", FIRST]
+    assert lines_of(f"<article><p>{FIRST}</article><article><p>{SECOND}</article>") == [FIRST, SECOND]
+
+
 def test_references_white_space_and_broken_markup():
     page = """<title>No</title><script>var end = "</p>";</script><h1>A &amp;amp; B</h1><ARTICLE>
         <p title="a > b"><b>un<i>broken</i> &lt;p&gt; 1 < 2\n\t&#x41;&eacute;<br>same<br> <br>next<p>last <a href=x"""
     assert lines_of(page) == ["A &amp; B", "unbroken <p> 1 < 2 Aé same", "next", "last"]
 
 
-@pytest.mark.parametrize("part", ["<a ", "<div>", "<!--", "<![x", "<script ", "<p a='", "</p>", "&#1111", "<b><p></b>"])
+@pytest.mark.parametrize(
+    "part", ["<a ", "<div>", "<!--", "<![x", "<script ", "<p a='", "</p>", "&#1111", "<b><p></b>", "<form><h1>a"]
+)
 def test_hostile_pages_take_linear_time(part):
     began = time.process_time()
     lines_of("&#" + "1" * 5000 + part * 50_000)
