@@ -37,7 +37,8 @@ ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
            unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
-           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id,
+           row_number() OVER (PARTITION BY coalesce(html, '') ORDER BY page_id DESC) > 1 AS is_revisit
     FROM pages
 )
 SELECT page_id, payload_bytes,
@@ -45,7 +46,7 @@ SELECT page_id, payload_bytes,
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, 5 * i + 1, 5))::INTEGER + 1]
            FOR i IN range(32)
        ], '') AS payload_digest,
-       CASE WHEN page_id = response_id THEN 'response' ELSE 'revisit' END AS record_type,
-       nullif(response_id, page_id) AS refers_to
+       CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN is_revisit THEN response_id END AS refers_to
 FROM payloads
 """

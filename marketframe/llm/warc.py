@@ -9,10 +9,10 @@ import hashlib
 import math
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +62,10 @@ def write_archives(
     with a finished archive is an error.
 
     Null html is an empty payload, and a null or empty URL is written as `about:blank`. A record
-    larger than `file_bytes` gets a file of its own. Pages without an id are placed by a hash, and
-    rank lowest among equal payloads. Repeated rows are written once. Other columns are ignored. An
-    empty table gives an empty manifest.
+    larger than `file_bytes` gets a file of its own. Pages without an id come last, and rank lowest
+    among equal payloads. A hash orders the pages that share an id, so they can fill several ranges.
+    Each repeat of a row gets its own record, like any other page with that payload. Other columns
+    are ignored. An empty table gives an empty manifest.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
@@ -73,19 +74,17 @@ def write_archives(
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     page_id = F.col("page_id").cast("long")
-    records = pages.select(
-        F.coalesce(page_id, F.xxhash64("url", payload)).alias("place"), page_id, "url", payload.alias("payload")
-    )
+    records = pages.select(_place(page_id, payload).alias("place"), page_id, "url", payload.alias("payload"))
     catalog = cut_lineage(
-        records.select(
+        records.groupBy(
             "place", "page_id", "url", _content_hash().alias("content"), F.length("payload").alias("bytes")
-        ).distinct()
+        ).agg(F.count("*").alias("rows"))
     )
     bounds = _shard_bounds(catalog, shard_bytes, min_shards)
 
     @F.arrow_udf("int")
     def shard_of(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, places.to_numpy(), "right"), pa.int32())
+        return pa.array(np.searchsorted(bounds, places.to_numpy(zero_copy_only=False), "right"), pa.int32())
 
     # A note on a revisit sorts just ahead of its page, so the payloads need no shuffle for a join.
     rows = (
@@ -96,7 +95,8 @@ def write_archives(
         .sortWithinPartitions("place", "page_id", "url", "content", F.col("original").isNull())
     )
     date = captured_at.replace(tzinfo=captured_at.tzinfo or UTC).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_shard, folder=target.qualified(), date=date, file_bytes=file_bytes)
+    compress = partial(_compressed_records, date=date, min_revisit_bytes=min_revisit_bytes)
+    write = partial(_write_shard, folder=target.qualified(), compress=compress, file_bytes=file_bytes)
     draft = f"_draft-{MANIFEST}-{uuid.uuid4().hex}"
     rows.mapInArrow(write, _MANIFEST_SCHEMA).hint("rebalance").write.json(target / draft)
     target.rename(draft, MANIFEST)
@@ -122,6 +122,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.select("file", "records").repartition(tasks).mapInArrow(read, _RECORD_SCHEMA)
 
 
+def _place(page_id: Column, payload: Column) -> Column:
+    """A text that sorts like the id, nulls last, and then by a hash of the page."""
+    digits = F.lpad(F.hex(page_id.bitwiseXOR(-(2**63))), 16, "0")
+    return F.concat(F.coalesce(digits, F.lit("none")), F.hex(F.xxhash64("url", payload)))
+
+
 def _content_hash() -> Column:
     """Tells payloads apart. Their SHA-1 would not do, because its collisions can be forged."""
     return F.unhex(F.sha2("payload", 256))
@@ -137,13 +143,13 @@ def _revisit_notes(catalog: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     lookup = as_lookup(originals, 1 + F.zeroifnull(F.length("original.url")) / 200)
-    return catalog.join(lookup, "content").where(capture != F.col("original")).drop("bytes", "copies")
+    return catalog.join(lookup, "content").where(capture != F.col("original")).drop("bytes", "rows", "copies")
 
 
 def _shard_bounds(catalog: DataFrame, shard_bytes: int, min_shards: int) -> np.ndarray:
     """The first place of each shard but the first, from exact running totals and not from a sample."""
     # Headers count too, so that a great many empty pages still fill several shards.
-    sizes = catalog.groupBy("place").agg(F.sum(F.col("bytes") + _HEADER_BYTES).alias("bytes"))
+    sizes = catalog.groupBy("place").agg(F.sum(F.col("rows") * (F.col("bytes") + _HEADER_BYTES)).alias("bytes"))
     ordered = cut_lineage(sizes.repartitionByRange("place").withColumn("part", F.spark_partition_id()))
     parts = sorted(ordered.groupBy("part").agg(F.sum("bytes")).collect())
     totals = np.array([total for _, total in parts], np.int64)
@@ -165,13 +171,16 @@ def _open_folder(folder: str) -> tuple[FileSystem, str]:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    compress: Callable[[Iterable[dict]], Iterator[bytes]],
+    file_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for shard, own_rows in groupby(rows, lambda row: row["shard"]):
         files, path = _open_folder(folder)
         files.create_dir(path)
-        members = _compressed_records(own_rows, date)
+        members = compress(own_rows)
         member, number = next(members, None), 0
         while member:
             draft = f"{path}/_draft-{uuid.uuid4().hex}"
@@ -193,12 +202,15 @@ def _write_shard(
             number += 1
 
 
-def _compressed_records(rows: Iterable[dict], date: str) -> Iterator[bytes]:
+def _compressed_records(rows: Iterable[dict], date: str, min_revisit_bytes: int) -> Iterator[bytes]:
     for (page_id, url, _), same_page in groupby(rows, lambda row: (row["page_id"], row["url"], row["content"])):
-        row = next(same_page)
-        original = row["original"] and Capture(**row["original"])
-        payload = (next(same_page) if original else row)["payload"]
-        yield zlib.compress(format_record(Capture(page_id, url), payload, date, original), wbits=_GZIP_MEMBER)
+        first = next(same_page)
+        original = first["original"] and Capture(**first["original"])
+        for copy, row in enumerate(same_page if original else chain([first], same_page)):
+            capture = Capture(page_id, url, copy)
+            yield zlib.compress(format_record(capture, row["payload"], date, original), wbits=_GZIP_MEMBER)
+            if not original and len(row["payload"]) >= min_revisit_bytes:
+                original = capture
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -16,10 +16,11 @@ _END_OF_HEADER = b"\r\n\r\n"
 
 
 class Capture(NamedTuple):
-    """Which page a record is of."""
+    """Which page a record is of. `copy` tells the records of a repeated row apart."""
 
     page_id: int | None
     url: str | None
+    copy: int = 0
 
     def target(self) -> str:
         """The URL with white space, control characters and all beyond ASCII percent-encoded."""

@@ -34,7 +34,7 @@ def archives(folder):
 
 
 def test_the_query_matches_its_sql(spark, small_data, tmp_path):
-    pages(spark, AWKWARD + PAGES[10:]).toPandas().to_parquet(tmp_path / "pages.parquet")
+    pages(spark, AWKWARD + PAGES[10:] + PAGES[140:]).toPandas().to_parquet(tmp_path / "pages.parquet")
     for data_dir in (small_data, str(tmp_path)):
         assert_same_rows(queries.archived_pages(spark, data_dir), tuples(run_sql(ARCHIVED_PAGES_SQL, data_dir)))
 
@@ -55,7 +55,7 @@ def test_files_are_sorted_rolled_listed_and_the_same_on_every_run(spark, tmp_pat
     settings = {"captured_at": datetime(2024, 1, 2), "file_bytes": 20_000, "min_shards": 3}
     manifest = rows_of(write_archives(pages(spark, PAGES), str(tmp_path / "a"), **settings).orderBy("file"))
     request.getfixturevalue("no_broadcasts")
-    write_archives(pages(spark, PAGES[::-1] + PAGES[:50]).repartition(5), str(tmp_path / "b é%20"), **settings)
+    write_archives(pages(spark, PAGES[::-1]).repartition(5), str(tmp_path / "b é%20"), **settings)
     files = archives(tmp_path / "a")
     assert files == archives(tmp_path / "b é%20")
 
@@ -81,7 +81,23 @@ def test_odd_rows(spark, tmp_path):
         (-5, "http://site.test/copy", "revisit", None),
         (None, "http://site.test/", "response", b"no id"),
     ]
-    assert_same_rows(read_archives(spark, str(tmp_path)).select("page_id", "url", "record_type", "payload"), expected)
+    repeats = [
+        (1, "about:blank", "response", b""),
+        (2, "about:blank", "response", b""),
+        *((page_id, url, "revisit", None) for page_id, url, _, _ in expected[3:6]),
+    ]
+    records = read_archives(spark, str(tmp_path))
+    assert_same_rows(records.select("page_id", "url", "record_type", "payload"), expected + repeats)
+    assert records.select("record_id").distinct().count() == len(rows)
+
+
+def test_pages_that_share_an_id_fill_several_shards_alike_on_every_run(spark, tmp_path):
+    rows = [(7, url, html) for _, url, html in PAGES + PAGES[:50]]
+    manifest = write_archives(pages(spark, rows), str(tmp_path / "a"), min_shards=5)
+    records = [count for (count,) in rows_of(manifest.select("records"))]
+    assert sum(records) == len(rows) and max(records) < len(rows) / 4
+    write_archives(pages(spark, rows[::-1]).repartition(3), str(tmp_path / "b"), min_shards=5)
+    assert archives(tmp_path / "a") == archives(tmp_path / "b")
 
 
 def test_an_empty_table(spark, tmp_path):
