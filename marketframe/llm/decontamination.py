@@ -31,14 +31,14 @@ class MatchRule:
         shingle_words: Words per shingle. An item with fewer words matches nothing.
         min_similarity: The least weighted Jaccard similarity. A shingle weighs as often as it occurs.
         radius: The most bits in which fingerprints may differ. At a similarity of 0.8 they differ
-            in 10 on average, and 14 covers 95% of such pairs; at 0.9 it covers 99.9%.
+            in 10 on average, and 19 covers 99.9% of such pairs. 14 covers 95%, with a quarter of the index.
         blocks: The number of blocks. Fewer make the index larger and its matches more selective.
         max_broadcast_rows: Tables derived from the benchmark are shuffled if they are larger.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int = 19
     blocks: int = 5
     max_broadcast_rows: int = 5_000_000
 

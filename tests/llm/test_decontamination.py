@@ -65,6 +65,18 @@ def test_edited_copies_match_as_in_a_search_of_every_window(spark, no_broadcasts
     assert_same_rows(marked.select("doc_id", F.inline("matches")), expected)
 
 
+def test_copies_at_the_very_threshold_are_found(spark):
+    items = [(n, prose(f"item {n}", 49)) for n in range(20)]
+    # One new word changes 5 of 45 shingles, which leaves a similarity of 40 / 50.
+    texts = [
+        " ".join([*words[:at], "edited", *words[at + 1 :]])
+        for words in (item.split() for _, item in items)
+        for at in range(4, 44)
+    ]
+    missed = drop_contaminated(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert missed.count() <= 0.005 * len(texts)
+
+
 def test_the_query_finds_every_verbatim_item_and_flags_nothing_unrelated(spark, medium_data):
     texts = dict(table_rows(medium_data, "documents", "doc_id", "text"))
     items = dict(table_rows(medium_data, "benchmark", "item_id", "text"))
