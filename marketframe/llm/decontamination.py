@@ -1,7 +1,7 @@
 """Find benchmark items inside training documents, with Spark's built-in functions alone.
 
-A window of a document matches an item if it has as many words, if their SimHash fingerprints are
-within a radius, and if their shingles are similar enough. The steps are:
+A window has as many words as an item, or is the whole document if that is shorter. It matches if
+their SimHash fingerprints are within a radius and their shingles are similar enough. The steps are:
 
 1. Windows of every item size are laid over the documents. Those with too few of the benchmark's
    shingles to reach the similarity are skipped unseen, which loses no match.
@@ -56,9 +56,10 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     bits and `first_word`, from 0. Of equally good windows the first is named, and of items with
     the same words the lowest id.
 
-    Null and empty texts, and texts shorter than an item, do not match it. With an empty benchmark
-    nothing matches. Null ids are judged like others. Repeated rows get the same result. Other
-    columns pass through, but for existing ones with the two names.
+    Texts of any length are searched to their end, and one shorter than an item is compared whole.
+    Null and empty texts match nothing, and nor does any text with an empty benchmark. Null ids are
+    judged like others. Repeated rows get the same result. Other columns pass through, but for
+    existing ones with the two names.
     """
 
     def columns(found: Column) -> dict[str, Column]:
@@ -78,7 +79,7 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, rule: MatchRule)
     items = cut_lineage(
         benchmark.groupBy(_words("text").alias("words"))
         .agg(F.min("item_id").alias("item_id"))
-        .withColumn("size", F.size("words") - rule.shingle_words + 1)
+        .withColumn("size", _n_shingles(F.col("words"), rule))
         .where(F.col("size") > 0)
         .withColumn("fingerprint", _fingerprint(F.col("words"), rule))
     )
@@ -111,7 +112,7 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, rule: MatchRule)
         # A pair may meet in several blocks. Only the first of them goes on.
         .where((F.col("distance") <= rule.radius) & (F.array_position(near, True) == F.col("block") + 1))
         .join(side(wording, n_characters), ["size", "item_print"])
-        .withColumn("similarity", _similarity(F.col("words"), F.col("item_words"), F.col("size"), rule))
+        .withColumn("similarity", _similarity(F.col("words"), F.col("item_words"), rule))
     )
     best = F.min_by(
         F.struct("item_id", "similarity", "distance", F.col("start").alias("first_word")),
@@ -129,19 +130,19 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, rule: MatchRule)
 def _windows(docs: DataFrame, known: DataFrame, rule: MatchRule) -> DataFrame:
     """The `words` of each window, by `key`, `start` and `size`, that holds enough `known` shingles."""
     texts = docs.select(document_key().alias("key"), "text")
-    size, hits = F.col("size"), F.col("hits")
-    # Two bags of n shingles with s in common have the similarity s / (2n - s).
-    needed = F.ceil(size * 2 * rule.min_similarity / (1 + rule.min_similarity) * (1 - 1e-12)).cast("int")
+    size, span, hits = F.col("size"), F.col("span"), F.col("hits")
+    # Bags of n and m shingles with s in common have the similarity s / (n + m - s).
+    needed = F.ceil((size + span) * rule.min_similarity / (1 + rule.min_similarity) * (1 - 1e-12)).cast("int")
 
     def starts_with_first_hit(i: Column) -> Column:
-        earliest = F.greatest(F.get(hits, i - 1) + 1, hits[i + needed - 1] - size + 1, F.lit(0))
+        earliest = F.greatest(F.get(hits, i - 1) + 1, hits[i + needed - 1] - span + 1, F.lit(0))
         return F.struct(size, earliest.alias("earliest"), hits[i].alias("latest"))
 
     stretches = F.transform(F.sequence(F.lit(0), F.size(hits) - needed), starts_with_first_hit)
     suspects = (
         _shingle_rows(texts.select("key", _words("text").alias("words")), rule)
         .join(known, "shingle")
-        .groupBy("key", "size")
+        .groupBy("key", "size", F.least(size, F.col("n_shingles")).alias("span"))
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
         .where(F.size(hits) >= needed)
         .select("key", F.explode(stretches).alias("stretch"))
@@ -149,7 +150,7 @@ def _windows(docs: DataFrame, known: DataFrame, rule: MatchRule) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_list("stretch").alias("stretches"))
     )
-    n_words = size + rule.shingle_words - 1
+    n_words = F.least(size + rule.shingle_words - 1, F.size("words"))
     return (
         texts.join(as_lookup(suspects, F.size("stretches")), "key")
         .select("key", "stretches", _words("text").alias("words"))
@@ -168,15 +169,20 @@ def _shingle(words: Column, position: Column, rule: MatchRule) -> list[Column]:
     return [words[position + i] for i in range(rule.shingle_words)]
 
 
+def _n_shingles(words: Column, rule: MatchRule) -> Column:
+    return F.size(words) - rule.shingle_words + 1
+
+
 def _positions(words: Column, rule: MatchRule) -> Column:
-    last = F.size(words) - rule.shingle_words
+    last = _n_shingles(words, rule) - 1
     return F.when(last >= 0, F.sequence(F.lit(0), last))
 
 
 def _shingle_rows(texts: DataFrame, rule: MatchRule) -> DataFrame:
-    """Replace `words` by one row for each `position`, with the hash of the `shingle` there."""
+    """Replace `words` by their `n_shingles` and one row for each `position`, with the hash of the `shingle` there."""
     words = F.col("words")
-    rows = texts.withColumn("position", F.explode(_positions(words, rule)))
+    rows = texts.withColumn("n_shingles", _n_shingles(words, rule))
+    rows = rows.withColumn("position", F.explode(_positions(words, rule)))
     return rows.withColumn("shingle", F.xxhash64(*_shingle(words, F.col("position"), rule))).drop("words")
 
 
@@ -218,8 +224,8 @@ def _longs(values: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
-def _similarity(words: Column, other_words: Column, size: Column, rule: MatchRule) -> Column:
-    """The weighted Jaccard similarity of two texts with `size` shingles each."""
+def _similarity(words: Column, other_words: Column, rule: MatchRule) -> Column:
+    """The weighted Jaccard similarity of the shingles of two texts."""
 
     def numbered(words: Column) -> Column:
         """The shingles, with the repeats of each told apart by a number, so that sets behave like bags."""
@@ -230,4 +236,4 @@ def _similarity(words: Column, other_words: Column, size: Column, rule: MatchRul
         )
 
     shared = F.size(F.array_intersect(numbered(words), numbered(other_words)))
-    return let(shared, lambda count: count / (2 * size - count))
+    return let(shared, lambda count: count / (_n_shingles(words, rule) + _n_shingles(other_words, rule) - count))

@@ -35,7 +35,7 @@ def search_every_window(docs, items, rule):
         shingles = shingles_of(text, rule.shingle_words)
         for item_id, item_text in items:
             item, matches = shingles_of(item_text, rule.shingle_words), []
-            for start in range(len(shingles) - len(item) + 1):
+            for start in range(max(1, len(shingles) - len(item) + 1)):
                 window = shingles[start : start + len(item)]
                 similarity = (Counter(window) & Counter(item)).total() / (Counter(window) | Counter(item)).total()
                 if similarity >= rule.min_similarity:
@@ -77,6 +77,15 @@ def test_copies_at_the_very_threshold_are_found(spark):
     assert missed.count() <= 0.005 * len(texts)
 
 
+def test_a_text_shorter_than_an_item_is_judged_whole(spark):
+    words = prose("item", 104).split()
+    texts = [words[:-1], words[20:], words[21:], words[:50] + words[51:], words[:4]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    marked = mark_contaminated(docs, benchmark(spark, [(1, " ".join(words))]))
+    found = marked.select("doc_id", F.inline("matches")).select("doc_id", "similarity", "first_word")
+    assert_same_rows(found, [(0, 99 / 100, 0), (1, 80 / 100, 0), (3, 95 / 104, 0)])
+
+
 def test_the_query_finds_every_verbatim_item_and_flags_nothing_unrelated(spark, medium_data):
     texts = dict(table_rows(medium_data, "documents", "doc_id", "text"))
     items = dict(table_rows(medium_data, "benchmark", "item_id", "text"))
