@@ -21,6 +21,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
+# Letters with at most a number after them, unlike those within a generated name such as `3ad4f21`.
+_NAME_PART = re.compile(r"(?<![A-Za-z0-9])([A-Za-z]++)[0-9]*+(?![A-Za-z])")
+_CAMEL_CASE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]")
 
 # Elements of HTML by their role in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -32,18 +35,29 @@ _BLOCKS = HEADINGS | _CONTAINERS | _PARAGRAPHS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg template video".split()
+    """aside audio button canvas dialog fieldset footer form iframe menu nav noscript object select svg template
+    video""".split()
 )
+# The id of these is often made from a heading, as in `market-share`.
+_ANCHOR_TAGS = frozenset("a section span".split())
 
 # Words that sites use in class, id and role for the parts around an article, and for the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr menu
+    modal nav navbar navigation newsletter notice outbrain pagination popup promo related replies reply respond
+    search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget""".split()
 )
 _HEADER_WORDS = frozenset("header masthead".split())
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+_PLACE_WORDS = frozenset(
+    """area articles bar block bottom box container left links list page panel posts reader right section site
+    thread top user wrap wrapper""".split()
+)
+_LAYOUT_WORDS = _FURNITURE_WORDS | _HEADER_WORDS | _CONTENT_WORDS | _PLACE_WORDS
+# Classes of text that only screen readers present.
+_UNSEEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden".split())
 # A class such as `has-sidebar` or `tag-cookies` describes a state or a topic, not the element.
 _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -56,6 +70,9 @@ class Zone(IntEnum):
     ARTICLE = 2
 
 
+_ZONE_OF_ROLE = {"article": Zone.ARTICLE, "content": Zone.CONTENT, "article header": Zone.CONTENT}
+
+
 class _Furniture(IntEnum):
     """How firmly the markup declares text not to be the article."""
 
@@ -171,7 +188,10 @@ class BlockSplitter:
             return
 
         outer, (role, furniture) = self._open[-1], self._role_of(tag, attributes)
-        zone = {"article": Zone.ARTICLE, "content": Zone.CONTENT}.get(role, Zone.UNDECLARED)
+        zone = _ZONE_OF_ROLE.get(role, Zone.UNDECLARED)
+        # In a listing, a class such as `comment` marks a piece of the code.
+        if furniture == _Furniture.LIKELY and tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            furniture = _Furniture.NO
         # By the HTML standard, an article within an article is a comment on it.
         if zone == outer.zone == Zone.ARTICLE or role == "header" and outer.zone == Zone.UNDECLARED:
             furniture = _Furniture.CERTAIN
@@ -187,7 +207,7 @@ class BlockSplitter:
                 position if role == "article" else outer.article,
                 max(zone, outer.zone) if tag in _BLOCKS else outer.zone,
                 outer.in_link or role == "link",
-                tag != "main" and (outer.in_header or role == "header"),
+                tag != "main" and (outer.in_header or role in ("header", "article header")),
                 _Furniture.NO if tag == "main" or position in self._wrappers else max(outer.furniture, furniture),
             )
         )
@@ -212,19 +232,37 @@ def _role_of(tag: str, attributes: str) -> tuple[str | None, _Furniture]:
     """Whether an element declares itself a header, the article, content or a link, and whether furniture."""
     if tag in ("html", "body"):
         return None, _Furniture.NO
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {
-        word for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES) for word in re.findall("[a-z]+", name)
-    }
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag == "main":
         return "content", _Furniture.NO
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    style = values.get("style", "").lower().replace(" ", "")
+    is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
     if is_hidden or tag in _FURNITURE_TAGS and tag != "form":
         return None, _Furniture.CERTAIN
-    furniture = _Furniture.LIKELY if tag == "form" or words & _FURNITURE_WORDS else _Furniture.NO
+
+    words = _words_of(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
+    id_words = _words_of(values.get("id", ""))
+    if tag not in HEADINGS and (tag not in _ANCHOR_TAGS or id_words <= _LAYOUT_WORDS):
+        words |= id_words
+    is_aid = values.get("aria-hidden") == "true" or not _UNSEEN_CLASSES.isdisjoint(values.get("class", "").split())
+    furniture = _Furniture.LIKELY if tag == "form" or is_aid or words & _FURNITURE_WORDS else _Furniture.NO
     if tag == "header" or words & _HEADER_WORDS:
-        return "header", furniture
+        return "article header" if words & _ARTICLE_WORDS else "header", furniture
     if tag == "a" and "href" in values:
         return "link", furniture
     return "article" if tag == "article" else "content" if words & _CONTENT_WORDS else None, furniture
+
+
+def _words_of(names: str) -> set[str]:
+    """The lower-case words in names such as `comment-list`, `commentList` and `sidebar2`."""
+    words = set()
+    for name in names.split():
+        if name.lower().startswith(_DESCRIPTIVE_PREFIXES):
+            continue
+        for part in _NAME_PART.findall(name):
+            humps = [hump.lower() for hump in _CAMEL_CASE_WORD.findall(part)]
+            if part.lower() in _LAYOUT_WORDS or min(map(len, humps)) == 1:
+                words.add(part.lower())
+            elif not "-".join(humps).startswith(_DESCRIPTIVE_PREFIXES):
+                words.update(humps)
+    return words

@@ -25,6 +25,7 @@ _COMMENTS_HEADING = re.compile(
     r"[\W\d]*((reader |user )?comments|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
 )
+_NON_LATIN_LETTERS = re.compile(r"[^\W\d\x00-\u024f]+")
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,9 @@ class BlockRules:
 
     A block with too many links is bad, and else a short one is undecided. A long one is good if it
     has enough stop words. If not it is bad, or within a declared article undecided.
+
+    The usual stop words are all in Latin script, so with `trust_other_scripts` a long block that is
+    mostly in another needs none. Turn that off if `stop_words` covers the scripts of the pages.
     """
 
     min_length: int = 150
@@ -41,6 +45,7 @@ class BlockRules:
     max_link_density_in_article: float = 0.6
     min_stop_word_density: float = 0.08
     stop_words: Collection[str] = STOP_WORDS
+    trust_other_scripts: bool = True
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -135,6 +140,8 @@ def _label(block: Block, in_article: bool, rules: BlockRules) -> bool | None:
     words = block.text.lower().split()
     if sum(map(rules.stop_words.__contains__, words)) >= rules.min_stop_word_density * len(words):
         return True
+    if rules.trust_other_scripts and 2 * sum(map(len, _NON_LATIN_LETTERS.findall(block.text))) > len(block.text):
+        return True
     return None if in_article else False
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import queries
 from marketframe.llm.html_blocks import BlockSplitter
-from marketframe.llm.main_text import extract_main_text, main_text
+from marketframe.llm.main_text import BlockRules, extract_main_text, main_text
 from tests.llm.support import assert_clashing_columns_survive, plan_of, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -36,7 +36,11 @@ def test_without_telling_markup_the_statistics_and_the_neighbors_decide():
     [
         *(f"<{tag}><p>{OTHER}</p></{tag}>" for tag in "nav header footer aside form noscript script style".split()),
         *(f"<div class='x {name}'><p>{OTHER}</div>" for name in "ad cookie-notice comment_list sidebar2".split()),
+        *(f"<div id={name}><p>{OTHER}</div>" for name in "adBanner CommentList SIDEBAR sideBar disqus_thread".split()),
         f"<section id=comments><article><p>{OTHER}</article></section>",
+        f"<section id=reader-comments><p>{OTHER}</section><div itemprop=comment>{OTHER}</div>",
+        f"<p aria-hidden=true>{OTHER}<p class=sr-only>{OTHER}<p STYLE='Visibility: hidden'>{OTHER}",
+        f"<fieldset><legend>Vote</legend>{OTHER}</fieldset><div role=search>{OTHER}</div>",
         f"<p hidden>{OTHER}<p style='display: none'>{OTHER}",
         f"<!-- <p>{OTHER} -->",
         LINKS,
@@ -49,6 +53,35 @@ def test_furniture_goes_wherever_it_stands(furniture, box):
     assert lines_of(page) == ["Title", FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<h2 id=social-media>Heading</h2><p>{}",
+        "<h2><span id=Social_life>Heading</span></h2><p>{}",
+        "<section id=market-share><h2>Heading</h2><p>{}</section>",
+        "<h2>Heading</h2><div class='element-3ad4f21 kAdXyz hasSidebar'>{}</div>",
+        "<h2>Heading</h2><pre><code><span class='token comment'>{}</span></code></pre>",
+    ],
+)
+def test_names_that_only_sound_like_furniture_cost_no_text(part):
+    page = f"<article><h1 id=chocolate-cookies>Title</h1><p>{FIRST}{part.format(SECOND)}</article>"
+    assert lines_of(page) == ["Title", FIRST, "Heading", SECOND]
+
+
+@pytest.mark.parametrize("header", ["<div class=post-header>{}</div>", "<header class=entryHeader>{}</header>"])
+def test_the_title_stays_if_its_header_stands_beside_the_content(header):
+    site = "<header class=main-header><h1>Site</h1></header>"
+    page = f"{site}{header.format('<h1>Title</h1><p>By someone')}<div itemprop=articleBody><p>{FIRST}</div><p>{OTHER}"
+    assert lines_of(page) == ["Title", FIRST]
+
+
+@pytest.mark.parametrize("sentence", ["这是一个没有空格的句子。", "Это довольно длинное предложение."])
+def test_prose_in_a_script_without_listed_stop_words_stays(sentence):
+    page = f"{LINKS}<div><h2>Title</h2><p>{sentence * 20}</div><div>{'12,5 € ' * 40}</div>"
+    assert lines_of(page) == ["Title", sentence * 20]
+    assert main_text(BlockSplitter().split(page), BlockRules(trust_other_scripts=False)) == ""
+
+
 def test_a_declared_article_keeps_its_odd_blocks_and_shuts_out_the_rest():
     page = f"""<p>{OTHER}<article class="post tag-cookies"><header><h1>Title</h1><p>By someone</header>
         <p>{KEYWORDS}<p>Yes.<h3>See also</h3>{LINKS}<article><p>{OTHER}</article></article><p>{OTHER}"""
@@ -116,6 +149,13 @@ def test_hostile_pages_take_linear_time(part):
     assert time.process_time() - began < 5
 
 
+@pytest.mark.parametrize("part", ["a", "A", "aB", "a1", "ab-"])
+def test_hostile_names_take_linear_time(part):
+    began = time.process_time()
+    assert lines_of(f"<p class={part * 200_000}>{FIRST}") == [FIRST]
+    assert time.process_time() - began < 5
+
+
 @settings(max_examples=200)
 @given(st.lists(st.sampled_from("< > </ p a li br article h1 nav ' = &# ; ! -- x".split() + [" ", FIRST])))
 def test_any_tag_soup_gives_trimmed_lines(parts):
