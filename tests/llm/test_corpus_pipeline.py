@@ -4,7 +4,9 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def article(seed, paragraphs=4):
@@ -13,7 +15,7 @@ def article(seed, paragraphs=4):
 
 def land_corpus(spark, folder, texts, labels, items):
     rows = [(doc_id, text, None, [None, "a", "a", "b"][(doc_id or 0) % 4], len(text or "")) for doc_id, text in texts]
-    docs = frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = frame(spark, rows, SCHEMA)
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -63,5 +65,34 @@ def test_a_finished_run_is_read_back_and_ends_in_a_mix(spark, folder, monkeypatc
     assert_clashing_columns_survive(mix)
 
 
+ODD_ROWS = {
+    "all null": (None, None, None, None, None),
+    "empty": (1001, "", "en", None, 0),
+    "no id": (None, article("first"), "en", None, 1),
+    "repeated": (1002, article("first"), None, None, None),
+    "repeated again": (1002, article("first"), None, None, None),
+    "same id": (1002, article("second"), "en", None, 1),
+    "long": (1003, LONG, "en", None, len(LONG)),
+    "leak without id": (None, ITEM, "en", None, None),
+}
+
+
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [
+        ("quality_classifier", []),
+        ("line_dedup", ["no id"]),
+        ("simhash_near_dedup", ["all null", "no id", "repeated again"]),
+        ("benchmark_decontamination", ["leak without id"]),
+        ("source_mixing", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, folder, name, gone):
+    docs = frame(spark, list(ODD_ROWS.values()), SCHEMA)
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), folder)
+    assert_same_rows(result.select(docs.columns), [row for case, row in ODD_ROWS.items() if case not in gone])
+    assert_clashing_columns_survive(result)
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, land_corpus(spark, tmp_path, [], [], [])).isEmpty()
