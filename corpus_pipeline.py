@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py DATA_DIR OUTPUT
 
 A stage takes the documents that the stage before it kept. All but the last return the columns they
-were given, and the last adds the training order. Nulls, repeated rows, extra columns and empty
-tables are handled as each stage's operator describes.
+were given, and the last adds the training order. Every stage reads texts of any length whole, lets
+extra columns pass through, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -26,12 +26,20 @@ from marketframe.workspace import new_work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the folder's labels, and drop the documents that the model rejects."""
+    """Learn quality from the folder's labels, and drop the documents that the model rejects.
+
+    Only the text counts, and a null one scores as empty, so repeated rows stay or go together. If no
+    document has a label, all stay.
+    """
     return keep_good_documents(docs, learn_quality(spark, docs, sf_dir), MIN_QUALITY_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines and recount `n_chars`. A document that loses all its text goes."""
+    """Remove repeated chunks of lines and recount `n_chars`. A document that loses all its text goes.
+
+    Null and empty texts stay. The lowest id keeps a chunk, with null ids last, and repeated rows
+    take nothing from each other.
+    """
     removed = free_name(docs, "_removed")
     is_cut = F.col(removed) > 0
     return (
@@ -43,17 +51,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Null and empty texts are one group. Null ids come last, and of repeated rows one stays at most.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Only the text counts. Null and empty ones stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, each weighted by the square root of its number of documents."""
+    """Interleave the sources, each weighted by the square root of its number of documents.
+
+    The mix is as long as its input, rounded up to a block, so small sources repeat and a dominant
+    one is not used up. Null is a source like any other, and repeated rows count as distinct.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 
