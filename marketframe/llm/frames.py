@@ -1,12 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators import joins
-from marketframe.workspace import cut_lineage
+from marketframe.workspace import cut_lineage, new_work_folder
 
 
 def document_key() -> Column:
@@ -27,6 +27,22 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def other_columns(df: DataFrame, names: Collection[str]) -> list[str]:
+    """The columns of `df` but for `names`, quoted so that any name can be selected."""
+    return [f"`{name.replace('`', '``')}`" for name in df.columns if name.lower() not in names]
+
+
+def as_table(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame now, and keep it as Parquet in the shared folder.
+
+    Unlike a checkpoint, a table starts Spark's size estimates afresh. In a loop of joins they would
+    otherwise be squared in every round, until multiplying them takes longer than the joins.
+    """
+    folder = new_work_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even if `body` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
