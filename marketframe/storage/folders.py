@@ -22,6 +22,10 @@ class Folder:
         """The folder's full URI, which means the same on every machine."""
         return self._fs.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The folder's full path as Spark writes it: with its scheme, but without escapes."""
+        return self._fs.makeQualified(self._new_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._new_path(self / name))
@@ -48,6 +52,12 @@ class Folder:
         if not self._fs.rename(self._new_path(self / name), self._new_path(self / new_name)):
             raise OSError(f"could not rename {self / name} to {new_name}")
 
+    def set_aside(self, name: str, new_name: str) -> None:
+        """Move an entry out of the folder, into `_<folder>-aside` next to it, where it is kept."""
+        aside = f"../_{self.absolute().rpartition('/')[2].replace('=', '-')}-aside"
+        self._fs.mkdirs(self._new_path(self / aside))
+        self.rename(name, f"{aside}/{new_name}")
+
     def read_json(self, name: str) -> Any:
         """Load a small JSON file."""
         stream = self._fs.open(self._new_path(self / name))

@@ -14,20 +14,32 @@ from marketframe.storage.folders import Folder
 Job = Callable[[], DataFrame]
 
 _INPUT_RECORD = "_input.json"
+_SETTINGS_RECORD = "_settings.json"
 
 
 class ChangedInputError(ValueError):
     """An output folder holds results of other input."""
 
 
+class RefusedResultError(ValueError):
+    """Rows were not published, because too many of them are faulty."""
+
+
 def write_result(
-    spark: SparkSession, job: Job, output: str, name: str, replace: bool = False, partition: Sequence[str] = ()
+    spark: SparkSession,
+    job: Job,
+    output: str,
+    name: str,
+    replace: bool = False,
+    partition: Sequence[str] = (),
+    check: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Write a job's result to `<output>/<name>`, and read it back.
 
     A result that is already whole there is kept, unless `replace` is set. A new one is written
-    under a draft name and then renamed, so readers never see a part of it. A folder that is in the
-    way is not removed, but set aside under a name that Spark's readers skip.
+    under a draft name and then renamed, so readers never see a part of it. In between, `check` may
+    refuse it. Nothing is removed: a replaced or refused result is kept next to `output`, and an
+    unfinished folder that is in the way gets a name that Spark's readers skip.
     """
     folder, reader = Folder(spark, output), spark.read
     is_finished = folder.exists(f"{name}/_SUCCESS")
@@ -35,8 +47,15 @@ def write_result(
         attempt, result = uuid.uuid4().hex, job()
         draft = f"_draft-{name}-{attempt}"
         result.write.partitionBy(*partition).parquet(folder / draft)
-        if folder.exists(name):
-            folder.rename(name, f"_{'replaced' if is_finished else 'unfinished'}-{name}-{attempt}")
+        try:
+            check()
+        except RefusedResultError:
+            folder.set_aside(draft, f"refused-{name}-{attempt}")
+            raise
+        if is_finished:
+            folder.set_aside(name, f"replaced-{name}-{attempt}")
+        elif folder.exists(name):
+            folder.rename(name, f"_unfinished-{name}-{attempt}")
         folder.rename(draft, name)
         reader = reader.schema(result.schema)
     return reader.parquet(folder / name)
@@ -68,12 +87,22 @@ def write_results(spark: SparkSession, jobs: Mapping[str, Job], output: str) ->
 
 
 def require_same_input(spark: SparkSession, tables: Sequence[str], output: str) -> None:
-    """Refuse to resume a run if the names or sizes of the files in `tables` have changed since it began."""
+    """Refuse to resume a run if the files in `tables` have changed in name, size or time since it began."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(tables))
-    identity = F.xxhash64(F.substring_index("path", "/", -1), "length")
+    identity = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
     found = files.agg(F.count("*").alias("files"), F.bit_xor(identity).alias("checksum")).first().asDict()
-    folder = Folder(spark, output)
-    if not folder.exists(_INPUT_RECORD):
-        folder.publish_json(_INPUT_RECORD, found)
-    elif folder.read_json(_INPUT_RECORD) != found:
+    if _first_recorded(Folder(spark, output), _INPUT_RECORD, found) != found:
         raise ChangedInputError(f"{output} holds results of other input; give this run a new folder")
+
+
+def require_same_settings(folder: Folder, settings: Mapping[str, object]) -> None:
+    """Refuse a folder that was first used with other settings, because old and new rows would not fit together."""
+    given = {name: str(value) for name, value in settings.items()}
+    if (stored := _first_recorded(folder, _SETTINGS_RECORD, given)) != given:
+        raise ValueError(f"{folder.path} was built with {stored}, not with {given}")
+
+
+def _first_recorded(folder: Folder, name: str, content: dict) -> dict:
+    if not folder.exists(name):
+        folder.publish_json(name, content)
+    return folder.read_json(name)

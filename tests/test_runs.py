@@ -90,6 +90,8 @@ def test_a_watchlist_keeps_exactly_its_members_and_nothing_of_an_earlier_run(spa
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
     assert pq.read_table(tmp_path / "spot_stats").num_rows == 0
     assert pq.read_table(tmp_path / "prices_in_eur").column_names[-1] == "close_gbp"
+    stored = {value for path in tmp_path.rglob("*.parquet") for value in pq.read_table(path)[0].to_pylist()}
+    assert stored == {"BRK.B", "BTCUSD"}
 
 
 def test_polls_become_bars_of_the_chosen_symbols_and_sizes(command, tmp_path):
