@@ -1,6 +1,7 @@
 """Cleaning and parsing of numbers. Unusable input becomes null and never raises."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,11 +34,21 @@ def are_amounts(*texts: ColumnOrName) -> Column:
     return fully_matches(F.concat(*spaced), f"{_AMOUNT_TEXT} " * len(texts))
 
 
+def is_signed_amount(text: ColumnOrName) -> Column:
+    """Whether a text is an amount, with or without a minus sign."""
+    return fully_matches(text, f"-?{_AMOUNT_TEXT}")
+
+
 def amount_units(amount: ColumnOrName) -> Column:
     """An amount as a whole number of its smallest unit, for exact integer arithmetic."""
     return (as_column(amount) * UNITS_PER_AMOUNT).cast("long")
 
 
+def from_units(units: ColumnOrName, dtype: DecimalType = AMOUNT) -> Column:
+    """The exact amount that `amount_units` counted, or a sum of such."""
+    return (as_column(units).cast(DecimalType(dtype.precision)) * F.lit(Decimal(1) / UNITS_PER_AMOUNT)).cast(dtype)
+
+
 def amount_total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT_TOTAL)

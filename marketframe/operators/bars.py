@@ -149,9 +149,9 @@ def complete_time_bars(bars: DataFrame, length: timedelta = MINUTE) -> DataFrame
     return complete.withColumn("bar_start", from_epoch("bar_start", length))
 
 
-def bars_by_rule(trades: DataFrame, rule: BarRule) -> DataFrame:
+def bars_by_rule(trades: DataFrame, rule: BarRule, series: Series = SYMBOL_TRADES) -> DataFrame:
     """Tick, volume or dollar bars. Trades are never split, and the last, unfinished bar stays."""
-    totals = accumulate(trades, SYMBOL_TRADES, {"_total": rule.total()})
+    totals = accumulate(trades, series, {"_total": rule.total()})
     numbered = totals.withColumn("bar_id", rule.bar_id(F.col("_total")))
     return summarize_bars(numbered, ["symbol", "bar_id"], closing_time=True)
 

@@ -29,12 +29,15 @@ class Series:
             milliseconds for a time); each further one counts blocks of the level before it.
             Without spans, one task handles a whole series.
         descending: Whether the series runs from its highest `order` to its lowest.
+        block: A column that already holds each row's finest block. If the table is bucketed by it and
+            the keys, the rows need no shuffle.
     """
 
     keys: tuple[str, ...]
     order: str
     spans: tuple[int, ...] = ()
     descending: bool = False
+    block: str | None = None
 
     def window(self, *block: str) -> WindowSpec:
         """The ordered window over a series, or over one block of it."""
@@ -47,6 +50,8 @@ class Series:
 
     def block_of(self, df: DataFrame) -> Column:
         """The number of the finest block that holds each row of `df`."""
+        if self.block:
+            return F.col(self.block)
         match df.schema[self.order].dataType:
             case DateType():
                 ordinal = F.unix_date(self.order)
@@ -106,7 +111,23 @@ class LastKnown:
         return F.coalesce(within, before)
 
 
-Accumulator = Total | LastKnown
+@dataclass(frozen=True)
+class Highest:
+    """The greatest `value` so far."""
+
+    value: ColumnOrName
+
+    def over(self, frame: WindowSpec) -> Column:
+        return F.max(self.value).over(frame)
+
+    def of_block(self, series: Series) -> Column:
+        return F.max(self.value)
+
+    def combine(self, before: Column, within: Column) -> Column:
+        return F.greatest(before, within)
+
+
+Accumulator = Total | LastKnown | Highest
 
 
 def accumulate(
@@ -145,7 +166,7 @@ def _accumulate(
     )
     earlier_blocks = _accumulate(
         summaries,
-        replace(series, order=block, spans=series.spans[1:]),
+        replace(series, order=block, spans=series.spans[1:], block=None),
         {carried[name]: replace(column, value=carried[name]) for name, column in columns.items()},
         frame_end=-1,
     )
@@ -181,7 +202,7 @@ def over_neighbors(
     rims = blocked.withColumns(to_edge).where(F.col(depth) <= 2 * reach).drop("_block")
     finest, *coarser = series.spans
     spans = (finest * coarser[0], *coarser[1:]) if coarser else ()
-    edges = over_neighbors(rims, replace(series, spans=spans), reach, columns)
+    edges = over_neighbors(rims, replace(series, spans=spans, block=None), reach, columns)
     return inner.drop("_block").unionByName(edges.where(F.col(depth) <= reach)).drop(depth)
 
 

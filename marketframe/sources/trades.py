@@ -10,6 +10,8 @@ from marketframe.functions.numbers import AMOUNT, are_amounts
 from marketframe.functions.times import from_epoch
 
 AMOUNT_COLUMNS = ("price", "qty", "quote_qty")
+TYPED_TRADE_SCHEMA = """symbol string, trade_id bigint, ts timestamp_ntz, price decimal(18,8), qty decimal(18,8),
+    quote_qty decimal(18,8)"""
 
 
 def has_valid_amounts() -> Column:

@@ -7,13 +7,15 @@ takes effect exactly once. A file is known by its path, so it must not change on
 """
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.functions.numbers import quotient
 from marketframe.incremental.job import IncrementalJob
+from marketframe.sources.landed import LandedTable
 from marketframe.storage.folders import Folder
 
 BYTES_PER_BATCH = 32 * 2**30
@@ -42,20 +44,25 @@ def follow(
             rows = files.where(quotient("row_index", last_row // slices + 1) == number)
             job.apply(rows.drop("file_size", "row_index"))
 
+    rows = file_stream(job.spark, job.source, landing, files_per_batch, bytes_per_batch)
+    return start_batches(rows.select("*", "_metadata.file_size", "_metadata.row_index"), apply, job.folder, every)
+
+
+def file_stream(
+    spark: SparkSession, table: LandedTable, landing: str, files_per_batch: int | None, bytes_per_batch: int
+) -> DataFrame:
+    """The rows of the files in `landing` as a stream, in batches that are limited by files or else by bytes."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+    # By default, a file that is moved in with a date a week behind the others is ignored.
+    return spark.readStream.schema(table.schema).options(**limit, maxFileAge="36500d").parquet(str(landing))
+
+
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: str | None
+) -> StreamingQuery:
+    """Start handing a stream's batches to `apply`, with its place and state kept in `folder`."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        job.spark.readStream.schema(job.source.schema)
-        .options(**limit)
-        # By default, a file that is moved in with a date a week behind the others is ignored.
-        .option("maxFileAge", "36500d")
-        .parquet(str(landing))
-        .select("*", "_metadata.file_size", "_metadata.row_index")
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{job.folder}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+    return stream.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=f"{folder}/_stream")
 
 
 def replay(job: IncrementalJob, data_dir: str, min_batches: int = 3, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
