@@ -31,7 +31,7 @@ def reduce_groups(df: DataFrame, by: Sequence[str], order: str, reducer: Reducer
 
     The reducer gets all rows of a group in `order`, one Arrow batch at a time. Spark does the
     sorting and can spill, so a group need not fit in memory. It does pass through a single task;
-    use built-in aggregates where they can express the result.
+    `mergeable.reduce_in_tree` spreads it, for reducers whose partial results can be merged.
     """
     output = StructType([*df.select(*by).schema, *StructType.fromDDL(schema)])
     arrow_output = to_arrow_schema(output)
@@ -56,11 +56,19 @@ def weighted_median_price(trades: Batches) -> dict[str, Any]:
     count, levels = 0, []
     for batch in trades:
         count += batch.num_rows
-        # Quantities are summed in two halves, which is exact where one 64-bit sum would overflow.
-        levels.append(np.column_stack([_units(batch["price"]), *np.divmod(_units(batch["qty"]), _HALF)]))
+        levels.append(price_levels(batch))
         if sum(map(len, levels)) > 2 * len(levels[0]):
-            levels = [_summed_by_price(levels)]
-    merged = _summed_by_price(levels)
+            levels = [summed_by_price(levels)]
+    return {"cnt": count, "weighted_median": median_of_levels(summed_by_price(levels))}
+
+
+def price_levels(trades: pa.RecordBatch) -> np.ndarray:
+    """Each trade's price and quantity in units. The quantity is in two halves, whose sums cannot overflow."""
+    return np.column_stack([_units(trades["price"]), *np.divmod(_units(trades["qty"]), _HALF)])
+
+
+def median_of_levels(merged: np.ndarray) -> Decimal | None:
+    """The weighted median of levels that are summed by price; None if nothing traded."""
     running = merged[:, 1:].cumsum(axis=0)
 
     def held(halves: np.ndarray) -> int:
@@ -68,10 +76,10 @@ def weighted_median_price(trades: Batches) -> dict[str, Any]:
 
     total = held(running[-1])
     median = Decimal(int(merged[bisect_left(running, (total + 1) // 2, key=held), 0])) / UNITS_PER_AMOUNT
-    return {"cnt": count, "weighted_median": median if total else None}
+    return median if total else None
 
 
-def _summed_by_price(levels: Sequence[np.ndarray]) -> np.ndarray:
+def summed_by_price(levels: Sequence[np.ndarray]) -> np.ndarray:
     """One row per value of the first column, in its order, with the sums of the other columns."""
     rows = np.concatenate(levels)
     rows = rows[rows[:, 0].argsort()]
