@@ -26,6 +26,7 @@ from marketframe.sources.responses import (
     members,
     param,
     with_document,
+    with_elements,
     with_failure,
 )
 from marketframe.sources.trades import has_valid_amounts, typed_columns
@@ -159,10 +160,9 @@ def rate_fields(payloads: DataFrame) -> DataFrame:
 
 def earnings_reports(payloads: DataFrame) -> DataFrame:
     """One row per company and quarter, with reported and estimated earnings per share."""
-    quarters = F.posexplode(decoded(_EARNINGS, "$.quarterlyEarnings")).alias("position", "quarter")
     reports = (
         _responses(payloads, ["earnings"], symbol=param("symbol"))
-        .select("symbol", *RESPONSE_RECENCY, quarters)
+        .transform(with_elements, ["symbol", *RESPONSE_RECENCY], decoded(_EARNINGS, "$.quarterlyEarnings"), "quarter")
         .select(
             "symbol",
             parse_date("quarter.period_end").alias("period_end"),
@@ -177,12 +177,11 @@ def earnings_reports(payloads: DataFrame) -> DataFrame:
 
 def candles(payloads: DataFrame) -> DataFrame:
     """One candle per coin, currency and time, from arrays of time, open, high, low and close."""
-    entries = F.posexplode(decoded(_CANDLES)).alias("position", "candle")
     prices = [parse_number(F.get("candle", at)).alias(name) for at, name in enumerate(OHLC, 1)]
     time = from_epoch(_valid_millis(parse_count(F.get("candle", 0)))).alias("ts")
     named = (
         _responses(payloads, ["candles"], asset_id=param("id"), currency=param("vs_currency"))
-        .select("asset_id", "currency", *RESPONSE_RECENCY, entries)
+        .transform(with_elements, ["asset_id", "currency", *RESPONSE_RECENCY], decoded(_CANDLES), "candle")
         .where(F.size("candle") == 1 + len(OHLC))
         .select("asset_id", "currency", time, *prices, *RECORD_RECENCY)
     )
@@ -194,10 +193,9 @@ def polled_trades(payloads: DataFrame) -> DataFrame:
 
     A record counts only if its id and time are JSON integers and its amounts are JSON strings.
     """
-    records = F.posexplode(decoded(_TRADES)).alias("position", "trade")
     raw = (
         _responses(payloads, ["trades"], symbol=param("symbol"))
-        .select("symbol", *RESPONSE_RECENCY, records)
+        .transform(with_elements, ["symbol", *RESPONSE_RECENCY], decoded(_TRADES), "trade")
         .select(
             "symbol",
             json_integer(F.col("trade.id")).alias("trade_id"),
@@ -214,14 +212,13 @@ def polled_trades(payloads: DataFrame) -> DataFrame:
 
 def trending_coins(payloads: DataFrame) -> DataFrame:
     """One row per trending response and listed coin, with its place from 1 and no image links."""
-    coins = F.posexplode(decoded(_TRENDING, "$.coins")).alias("index", "coin")
     return (
         _responses(payloads, ["trending"])
-        .select("payload_id", "fetched_at", coins)
+        .transform(with_elements, ["payload_id", "fetched_at"], decoded(_TRENDING, "$.coins"), "coin")
         .where(F.col("coin.item").isNotNull())
         .select(
             "payload_id",
-            (F.col("index") + 1).alias("position"),
+            (F.col("position") + 1).alias("position"),
             "fetched_at",
             F.col("coin.item.id").alias("asset_id"),
             "coin.item.name",

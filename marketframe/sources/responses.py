@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.columns import fully_matches
 from marketframe.operators.revisions import latest_per_key
 from marketframe.session import REPEATED_JSON_MEMBERS
+from marketframe.sources.large_bodies import PIECE_COLUMNS, in_pieces
 
 # Which of two responses is newer, and which of two records that they hold.
 RESPONSE_RECENCY = ("fetched_at", "payload_id")
@@ -19,8 +20,6 @@ CSV_DATASETS = ("ipo", "wide_prices")
 _WHITE_SPACE = r"[ \t\r\n]*"
 # Random, so that no body can imitate it.
 _END_MARK = uuid.uuid4().hex
-# Spark's variants hold 128 MiB, and can be several times the size of their text. This much always fits.
-_SAFE_BODY_BYTES = 16 * 2**20
 
 
 def param(name: str) -> Column:
@@ -37,6 +36,9 @@ def latest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_document(payloads: DataFrame) -> DataFrame:
     """Add `document`: the body as a variant if all of it is one JSON object or array, else null.
 
+    A very large body gives one row for each of its pieces, as `in_pieces` describes. To choose what
+    counts as large, pass the responses through that function first.
+
     Unlike `from_json`, a variant lets one ill-typed record fail without its neighbors. Two of the
     parser's habits are corrected here. It stops at the end of the first value, so the body is
     parsed as the first element of an array whose second must be reached. And it takes a repeated
@@ -46,6 +48,8 @@ def with_document(payloads: DataFrame) -> DataFrame:
     settings = payloads.sparkSession.conf
     if settings.get(REPEATED_JSON_MEMBERS, None) is None:
         settings.set(REPEATED_JSON_MEMBERS, "true")
+    if not set(PIECE_COLUMNS) <= set(payloads.columns):
+        payloads = in_pieces(payloads)
     is_whole = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
     return (
         payloads.withColumn("_parsed", F.try_parse_json(_enclosed_body()))
@@ -56,8 +60,8 @@ def with_document(payloads: DataFrame) -> DataFrame:
 
 def _enclosed_body() -> Column:
     """An array of the body and the end mark; null unless the body starts like an object or array."""
-    is_container = F.col("body").rlike(rf"\A{_WHITE_SPACE}[\[{{]")
-    return F.when(is_container, F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+    is_container = F.col("piece").rlike(rf"\A{_WHITE_SPACE}[\[{{]")
+    return F.when(is_container, F.concat(F.lit("["), "piece", F.lit(f',"{_END_MARK}"]')))
 
 
 def decoded(schema: str, path: str = "$") -> Column:
@@ -65,6 +69,12 @@ def decoded(schema: str, path: str = "$") -> Column:
     return F.try_variant_get("document", path, schema)
 
 
+def with_elements(responses: DataFrame, columns: Sequence[str], array: Column, name: str) -> DataFrame:
+    """`columns` for each element `name` of an array of the document, with its `position` in the whole body's."""
+    rows = responses.select(*columns, "first_position", F.posexplode(array).alias("position", name))
+    return rows.withColumn("position", F.col("position") + F.col("first_position")).drop("first_position")
+
+
 def members() -> Column:
     """The document's top-level members as a map of variants; null unless it is an object."""
     return decoded("map<string,variant>")
@@ -84,12 +94,9 @@ def with_failure(payloads: DataFrame) -> DataFrame:
     """Add the `document`, the `reason` why a response is useless, if it is, and a notice's `message`.
 
     The reason is the first that applies: `empty`, `notice` (the provider sent a message instead
-    of data), `no_data` (an empty object or a bare error), `too_large` (well-formed JSON beyond what
-    Spark can decode; ask the provider for less at a time) or `malformed`.
+    of data), `no_data` (an empty object or a bare error) or `malformed`.
     """
     body = F.col("body")
-    # This parser only skips over the body, so it has no limit.
-    ends_well = F.get_json_object(_enclosed_body(), "$[1]") == _END_MARK
     is_readable = F.when(F.col("dataset").isin(*CSV_DATASETS), body.rlike(r"\A[^\n,]*,")).otherwise(
         F.col("document").isNotNull()
     )
@@ -97,11 +104,11 @@ def with_failure(payloads: DataFrame) -> DataFrame:
         F.when(body.isNull() | fully_matches(body, _WHITE_SPACE), "empty")
         .when(F.col("message").isNotNull(), "notice")
         .when(F.size(F.array_remove(F.map_keys(members()), "error")) == 0, "no_data")
-        .when(~is_readable & (F.octet_length(body) > _SAFE_BODY_BYTES) & ends_well, "too_large")
         .when(~is_readable, "malformed")
     )
     message = json_text(decoded("variant", "$.Information"))
-    return with_document(payloads).withColumn("message", message).withColumn("reason", reason)
+    first_pieces = with_document(payloads).where(F.col("shared_levels") == 0).drop(*PIECE_COLUMNS)
+    return first_pieces.withColumn("message", message).withColumn("reason", reason)
 
 
 def keep_known(df: DataFrame, column: str) -> DataFrame:
@@ -147,6 +154,7 @@ def member_counts(payloads: DataFrame) -> DataFrame:
     names = F.explode(F.map_keys(members())).alias("json_key")
     return (
         with_document(payloads)
+        .where(F.col("shared_levels") < 2)
         .select("dataset", "fetched_at", names)
         .groupBy("dataset", "json_key")
         .agg(

@@ -100,12 +100,12 @@ def test_a_trade_record_counts_only_with_integer_keys_and_quoted_amounts(spark):
     assert_same_rows(trades.select("trade_id"), [(1,), (9,)])
 
 
-def test_a_body_beyond_the_decoder_s_limit_is_not_called_malformed(spark):
+def test_a_body_beyond_the_decoder_s_limit_is_rejected_only_if_it_is_malformed(spark):
     limit = spark._jvm.org.apache.spark.types.variant.VariantUtil.SIZE_LIMIT
     elements = F.repeat(F.concat(F.lit('"'), F.repeat("dataset", 250), F.lit('",')), limit // 1000)
     payloads = responses(spark, "rate", ["0]", "0"]).repartition(1)
     failures = failed_responses(payloads.withColumn("body", F.concat(F.lit("["), elements, "body")))
-    assert_same_rows(failures.select("payload_id", "reason"), [(0, "too_large"), (1, "malformed")])
+    assert_same_rows(failures.select("payload_id", "reason"), [(1, "malformed")])
 
 
 def test_listings_follow_each_response_s_own_header(spark):
