@@ -1,12 +1,14 @@
 """Find the stocks whose returns move most closely with each stock's own.
 
 Two stocks are compared on the dates that they share, so no fixed sketch of a history can stand in
-for it, and the search is exact. Stocks are dealt into blocks. A task takes two blocks, gets all
+for it, and the search is exact. Stocks are sorted into blocks by when they traded, and a stock is
+sent only to the blocks that it can share enough dates with. A task takes two blocks, gets all
 their correlations from a few matrix products, and passes on only each stock's best. Memory is
-bounded by the blocks and the calendar, but the arithmetic grows with the square of the stocks.
+bounded by the blocks and the calendar, but the arithmetic grows with the square of the stocks that
+trade at one time.
 """
 
-import math
+import json
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.ranking import top_rows_per_key
+from marketframe.functions.numbers import quotient
+from marketframe.operators.ranking import rank_all, top_rows_per_key
 from marketframe.workspace import cut_lineage
 
 _PAIR_SCHEMA = "symbol string, peer string, n_days bigint, correlation double"
@@ -30,23 +33,32 @@ def closest_peers(returns: DataFrame, n: int = 5, min_days: int = 60, block_size
     A peer shares at least `min_days` dates, on which neither stock's returns are constant. Ties go
     to the lower peer.
     """
+    tiles = in_tiles(returns, min_days, block_size).groupBy("low", "high")
+    best = tiles.applyInArrow(lambda tile: _best_of_tile(tile, n, min_days), _PAIR_SCHEMA)
+    ranked = top_rows_per_key(best, ["symbol"], [F.desc("correlation"), "peer"], n)
+    return ranked.select("symbol", "rank", "peer", "n_days", "correlation")
+
+
+def in_tiles(returns: DataFrame, min_days: int, block_size: int) -> DataFrame:
+    """Each stock's history once for every pair of blocks, `low` and `high`, in which it may find a peer."""
     histories = cut_lineage(
         returns.dropna(subset=["log_rtn"])
         .groupBy("symbol")
         .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "log_rtn")).alias("history"))
         .where(F.size("history") >= min_days)
         .select("symbol", "history.day", "history.log_rtn")
+        .withColumns({"first": F.array_min("day"), "last": F.array_max("day")})
     )
-    n_blocks = max(1, math.ceil(histories.count() / block_size))
-    tiles = (
-        histories.withColumn("block", F.pmod(F.hash("symbol"), F.lit(n_blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("low", "high")
+    blocked = rank_all(histories, ["last", "first", "symbol"]).withColumn("block", quotient(F.col("rank") - 1, block_size))
+    # One row per block: a million stocks make a thousand.
+    spans = sorted(blocked.groupBy("block").agg(F.min("first"), F.max("last")).collect())
+    shared_days = F.least("last", F.col("span")[2]) - F.greatest("first", F.col("span")[1]) + 1
+    return (
+        blocked.withColumn("span", F.explode(F.from_json(F.lit(json.dumps(spans)), "array<array<bigint>>")))
+        .where(shared_days >= min_days)
+        .withColumns({"low": F.least("block", F.col("span")[0]), "high": F.greatest("block", F.col("span")[0])})
+        .select("low", "high", "block", "symbol", "day", "log_rtn")
     )
-    best = tiles.applyInArrow(lambda tile: _best_of_tile(tile, n, min_days), _PAIR_SCHEMA)
-    ranked = top_rows_per_key(best, ["symbol"], [F.desc("correlation"), "peer"], n)
-    return ranked.select("symbol", "rank", "peer", "n_days", "correlation")
 
 
 def _best_of_tile(tile: pa.Table, n: int, min_days: int) -> pa.Table:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketframe.operators.peers import closest_peers
+from marketframe.operators.peers import closest_peers, in_tiles
 from tests.support import assert_same_rows, day, frame
 
 
@@ -30,3 +30,8 @@ def test_peers_equal_pandas_with_gaps_ties_and_constant_stretches(spark, block_s
     rows = [(symbol, day(n), value) for (n, symbol), value in returns.stack().items()]
     found = closest_peers(frame(spark, rows, "symbol string, date date, log_rtn double"), 3, 22, block_size)
     assert_same_rows(found, expected)
+
+
+def test_stocks_of_different_eras_never_meet(spark):
+    rows = [(f"{n}-{era}", day(28 * era + at), n * at % 7.0) for era in range(5) for n in range(4) for at in range(30)]
+    assert in_tiles(frame(spark, rows, "symbol string, date date, log_rtn double"), 22, block_size=4).count() == 20
