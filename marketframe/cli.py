@@ -18,14 +18,18 @@ from marketframe.incremental.responses import DailySeries
 from marketframe.incremental.searches import TrendingCoins
 from marketframe.incremental.trades import TradeLog
 from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule
-from marketframe.plans import runs
+from marketframe.plans import loads, runs
 from marketframe.plans.catalog import QUERIES
 from marketframe.session import build_session
 from marketframe.sources.downloads import usable_rates
 from marketframe.sources.json_responses import SeriesLayout
 from marketframe.sources.landed import FX_RATES
 from marketframe.sources.price_files import FILE_FORMATS, load_price_files
-from marketframe.streaming.files import BYTES_PER_BATCH, follow
+from marketframe.sources.response_files import ResponseFiles, load_report
+from marketframe.streaming.closed_bars import ClosedBars
+from marketframe.streaming.files import follow
+from marketframe.streaming.stateful import StatefulStream
+from marketframe.streaming.watermarked_bars import WatermarkedBars
 
 JOBS: dict[str, type[IncrementalJob]] = {
     "trades": TradeLog,
@@ -39,12 +43,18 @@ JOBS: dict[str, type[IncrementalJob]] = {
     "daily-series": DailySeries,
 }
 
+STATEFUL_JOBS: dict[str, type[StatefulStream]] = {"closed-bars": ClosedBars, "watermarked-bars": WatermarkedBars}
+
 RUNS = {
     "prepare": runs.preparation_run,
     "acquire": runs.acquisition_run,
     "poll-bars": runs.polled_trade_bars,
     "consolidate": runs.consolidated_daily_prices,
     "watchlist": runs.watchlist_run,
+    "load-trades": loads.strict_trades_load,
+    "fields": loads.response_fields_inventory,
+    "history": loads.company_attribute_history,
+    "panel": loads.monthly_stock_panel,
 }
 
 
@@ -148,6 +158,14 @@ def _load_prices(args: argparse.Namespace) -> None:
     load_price_files(build_session(args.master), args.input, args.format, args.output)
 
 
+def _load_responses(args: argparse.Namespace) -> None:
+    """Load responses that were saved as files into a payload table, with undecodable ones in a quarantine."""
+    files = ResponseFiles(build_session(args.master), args.output)
+    files.load(args.input)
+    statuses = load_report(files).select("status").union(files.pending(args.input).select("reason"))
+    statuses.groupBy("status").count().show()
+
+
 def _update(args: argparse.Namespace) -> None:
     """Apply one batch of Parquet files to a stored table."""
     job = _open_job(build_session(args.master), args)
@@ -157,11 +175,17 @@ def _update(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Apply the Parquet files that are new in a folder to a stored table."""
     job = _open_job(build_session(args.master), args)
-    follow(job, args.input, args.files_per_batch, args.every, args.bytes_per_batch).awaitTermination()
+    limits = {name: value for name in ("files_per_batch", "bytes_per_batch") if (value := getattr(args, name))}
+    if isinstance(job, IncrementalJob):
+        follow(job, args.input, every=args.every, **limits).awaitTermination()
+    elif args.every:
+        job.start(args.input, every=args.every, **limits).awaitTermination()
+    else:
+        job.catch_up(args.input, **limits)
 
 
-def _open_job(spark: SparkSession, args: argparse.Namespace) -> IncrementalJob:
-    job = JOBS[args.job]
+def _open_job(spark: SparkSession, args: argparse.Namespace) -> IncrementalJob | StatefulStream:
+    job = (JOBS | STATEFUL_JOBS)[args.job]
     parameters = parse_parameters(job, args.set)
     if job is not ConvertedQuotes:
         return job(spark, args.output, **parameters)
@@ -179,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = _summary(RUNS.get(name, command))
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command, run=RUNS.get(name))
-        if command not in (_list, _load_prices):
+        if command not in (_list, _load_prices, _load_responses):
             subparser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
         return subparser
 
@@ -201,13 +225,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("input", help="folder of price files")
     load.add_argument("output", help="folder for the loaded and the quarantined lines")
 
+    load = add("load-responses", _load_responses)
+    load.add_argument("input", help="folder with the saved responses and the log of their requests")
+    load.add_argument("output", help="folder for the payload table and the quarantine")
+
     update, stream = add("update", _update), add("stream", _stream)
-    for incremental in (update, stream):
-        incremental.add_argument("job", choices=JOBS)
+    for incremental, jobs in ((update, JOBS), (stream, JOBS | STATEFUL_JOBS)):
+        incremental.add_argument("job", choices=jobs)
         incremental.add_argument("input", help="Parquet files of the table that the job reads")
         incremental.add_argument("output", help="folder in which the job keeps its tables")
         incremental.add_argument("--rates", help="folder with fx_rates.parquet, for eur-quotes")
     stream.add_argument("--every", help='keep running and look for files this often, e.g. "1 minute"')
-    stream.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
+    stream.add_argument("--bytes-per-batch", type=int, help="the most bytes of files that a batch takes")
     stream.add_argument("--files-per-batch", type=int, help="limit a batch by files instead of bytes")
     return parser

@@ -13,6 +13,7 @@ from marketframe.plans import (
     currencies,
     inflation,
     learned,
+    loads,
     quality,
     responses,
     runs,
@@ -34,6 +35,7 @@ TOPICS = (
     responses,
     quality,
     learned,
+    loads,
     stored,
     streams,
     runs,

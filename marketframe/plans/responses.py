@@ -13,6 +13,8 @@ from marketframe.plans import AS_OF
 from marketframe.sources import csv_responses, json_responses
 from marketframe.sources.json_responses import DEFAULT_LAYOUT, SeriesLayout
 from marketframe.sources.landed import PAYLOADS
+from marketframe.sources.large_bodies import in_pieces
+from marketframe.sources.response_fields import inferred_records
 from marketframe.sources.responses import (
     RESPONSE_RECENCY,
     failed_responses,
@@ -37,6 +39,14 @@ def stock_daily_series(
     return bars.drop("payload_id")
 
 
+def daily_series_in_pieces(
+    spark: SparkSession, data_dir: str, *, max_body_bytes: int = 2**14, layout: SeriesLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Daily stock bars, with every long history cut into pieces that all tasks share in decoding."""
+    histories = PAYLOADS.read(spark, data_dir).where(F.col("dataset") == "stock_daily")
+    return json_responses.daily_stock_bars(in_pieces(histories, max_body_bytes), layout).drop("payload_id")
+
+
 def crypto_daily_series(
     spark: SparkSession,
     data_dir: str,
@@ -90,9 +100,16 @@ def quarterly_earnings(
     return json_responses.earnings_reports(PAYLOADS.read(spark, data_dir, symbols))
 
 
-def ipo_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def inferred_response_records(
+    spark: SparkSession, data_dir: str, *, dataset: str = "earnings", path: str = "$.quarterlyEarnings"
+) -> DataFrame:
+    """The records of a dataset's responses with every field that any of them has, typed as they are in JSON."""
+    return inferred_records(PAYLOADS.read(spark, data_dir), dataset, path)
+
+
+def ipo_calendar(spark: SparkSession, data_dir: str, *, multiline: bool = False) -> DataFrame:
     """The announced stock listings, each as it was last announced."""
-    return csv_responses.stock_listings(PAYLOADS.read(spark, data_dir))
+    return csv_responses.stock_listings(PAYLOADS.read(spark, data_dir), multiline)
 
 
 def ohlc_candles(

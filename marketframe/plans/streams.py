@@ -4,6 +4,8 @@ The job keeps its tables and its place in the stream in `folder`, by default a n
 `spark.checkpoint.dir`. To keep a job running on a live folder, see `marketframe.streaming.files.follow`.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.incremental.bars import ThresholdBars, TimeBars
@@ -12,9 +14,12 @@ from marketframe.incremental.quotes import ConvertedQuotes, SpotPrices
 from marketframe.incremental.responses import DailySeries
 from marketframe.incremental.searches import TrendingCoins
 from marketframe.incremental.trades import TradeLog
+from marketframe.operators.closed_bars import late_bars
 from marketframe.sources.downloads import usable_rates
 from marketframe.sources.landed import FX_RATES
+from marketframe.streaming.closed_bars import ClosedBars
 from marketframe.streaming.files import replay
+from marketframe.streaming.watermarked_bars import DELAY, WatermarkedBars
 from marketframe.workspace import new_work_folder
 
 
@@ -33,6 +38,22 @@ def stream_threshold_bars(spark: SparkSession, data_dir: str, *, folder: str | N
     return _streamed(ThresholdBars(spark, folder or new_work_folder(spark, "threshold-bars")), data_dir)
 
 
+def stream_closed_bars(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Time, tick, volume and dollar bars published once as they close, and each late trade as a bar of its own."""
+    job = ClosedBars(spark, folder or new_work_folder(spark, "closed-bars"))
+    job.backfill(data_dir)
+    return job.read().union(late_bars(job.late_trades()))
+
+
+def stream_watermarked_bars(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, delay: timedelta = DELAY
+) -> DataFrame:
+    """One-minute bars published once, when the whole market has moved on by ten minutes."""
+    job = WatermarkedBars(spark, folder or new_work_folder(spark, "watermarked-bars"), delay=delay)
+    job.backfill(data_dir)
+    return job.read()
+
+
 def stream_spot_prices(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The current price of every coin and currency, kept from the quote stream."""
     return _streamed(SpotPrices(spark, folder or new_work_folder(spark, "spot-prices")), data_dir)

@@ -11,12 +11,15 @@ from marketframe.operators.bars import (
     DOLLAR,
     TICK,
     VOLUME,
+    BarRule,
     bars_by_rule,
     bars_by_time,
     bars_by_times,
     calibrated_bars,
     complete_time_bars,
 )
+from marketframe.operators.closed_bars import GRACE, THRESHOLDS, ClosingRules, bars_as_closed
+from marketframe.operators.mergeable import MergeableReducer, PricePath, reduce_in_tree
 from marketframe.operators.reducers import (
     WEIGHTED_MEDIAN_SCHEMA,
     Reducer,
@@ -24,6 +27,7 @@ from marketframe.operators.reducers import (
     weighted_median_price,
 )
 from marketframe.operators.resetting_bars import resetting_bars
+from marketframe.operators.series import Series
 from marketframe.operators.trade_analytics import (
     compare_bar_types,
     trade_value_quantiles,
@@ -37,6 +41,8 @@ from marketframe.sources.trades import valid_trades
 
 _BAR_INTERVALS = {"5min": 5 * MINUTE, "30min": 30 * MINUTE, "daily": DAY}
 _VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A task summarizes 65,536 ids of a symbol at a time, or merges the summaries of 1,024 such blocks.
+_REDUCER_TREE = Series(("symbol",), "trade_id", spans=(2**16, 2**10))
 
 
 def time_bars(
@@ -93,6 +99,18 @@ def calibrated_dollar_bars(
     return calibrated_bars(_trades(spark, data_dir, symbols), bars_per_day)
 
 
+def closed_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    length: timedelta = MINUTE,
+    grace: timedelta = GRACE,
+    rules: Sequence[BarRule] = THRESHOLDS,
+) -> DataFrame:
+    """The bars and late trades that a stream without corrections would have published, for backtests."""
+    return bars_as_closed(_trades(spark, data_dir, None), ClosingRules(length, grace, tuple(rules)))
+
+
 def multi_interval_bars(
     spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
 ) -> DataFrame:
@@ -155,6 +173,17 @@ def custom_group_reducer(
     return reduce_groups(hours, ["symbol", "hour_start"], "trade_id", reducer, schema)
 
 
+def mergeable_group_reducer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    reducer: MergeableReducer = PricePath(),
+) -> DataFrame:
+    """A caller's mergeable reducer over all priced trades of each symbol; by default, volatility and drawdown."""
+    return reduce_in_tree(_trades(spark, data_dir, symbols).where("price > 0"), _REDUCER_TREE, reducer)
+
+
 def hourly_weighted_median(
     spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
 ) -> DataFrame:

@@ -16,7 +16,13 @@ from tests.support import bytes_per_task, executed, land, nodes, planned, start_
 
 BATCH_TOPICS = (coins, companies, currencies, inflation, quality, responses, stocks, trades)
 BATCH = [name for name, query in QUERIES.items() if query.__module__ in {t.__name__ for t in BATCH_TOPICS}]
-NEED_PYTHON = {"correlated_peers", "custom_group_reducer", "resetting_dollar_bars"}
+NEED_PYTHON = {
+    "correlated_peers",
+    "custom_group_reducer",
+    "daily_series_in_pieces",
+    "mergeable_group_reducer",
+    "resetting_dollar_bars",
+}
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +35,8 @@ def test_no_step_pairs_all_rows_or_leaves_the_jvm(name, plans):
     text = plans[name].result().toString()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", text)
     assert bool(re.search("Python|InArrow|InPandas", text)) == (name in NEED_PYTHON)
-    assert text.count("parseJson") <= 1
+    # Whole bodies and pieces are other rows, so each is still parsed once.
+    assert text.count("parseJson") <= 1 + (name == "daily_series_in_pieces")
 
 
 @pytest.mark.parametrize("name", BATCH)
