@@ -6,7 +6,6 @@ Crawled pages are often broken, so this never fails and takes linear time on any
 import html
 import re
 from collections import Counter
-from collections.abc import Collection
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
@@ -73,12 +72,13 @@ class Zone(IntEnum):
 _ZONE_OF_ROLE = {"article": Zone.ARTICLE, "content": Zone.CONTENT, "article header": Zone.CONTENT}
 
 
-class _Furniture(IntEnum):
+class Furniture(IntEnum):
     """How firmly the markup declares text not to be the article."""
 
     NO = 0
     LIKELY = 1
     CERTAIN = 2
+    UNSEEN = 3
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,7 @@ class Block:
     """A paragraph, heading, list item or cell.
 
     Blocks in the same box have the same `container`, and those in the same article element the same `article`.
+    For a block in `furniture`, `widget` has the tag and class of the innermost element that makes it so.
     """
 
     text: str
@@ -94,6 +95,9 @@ class Block:
     container: int
     article: int
     zone: Zone
+    in_header: bool
+    furniture: Furniture
+    widget: str
 
     @property
     def prose(self) -> float:
@@ -105,14 +109,14 @@ class _Element(NamedTuple):
     """An open element, with what it passes on to the text inside it."""
 
     tag: str = ""
-    position: int = 0
     block_tag: str = ""
     container: int = 0
     article: int = 0
     zone: Zone = Zone.UNDECLARED
     in_link: bool = False
     in_header: bool = False
-    furniture: _Furniture = _Furniture.NO
+    furniture: Furniture = Furniture.NO
+    widget: str = ""
 
 
 class BlockSplitter:
@@ -122,23 +126,11 @@ class BlockSplitter:
         self._role_of = lru_cache(maxsize=4096)(_role_of)
 
     def split(self, page: str) -> list[Block]:
-        """The blocks in page order, without text that the markup declares hidden or not the article.
-
-        Some sites wrap the whole article in a form, or in a box named like `content-sidebar-wrap`. So
-        likely furniture is read after all if it holds every title and most of the prose.
-        """
-        blocks = self._read(page, wrappers=())
-        if self._around_titles and all(block.tag != "h1" for block in blocks):
-            unwrapped = self._read(page, self._around_titles)
-            if sum(block.prose for block in unwrapped) > 2 * sum(block.prose for block in blocks):
-                return unwrapped
-        return blocks
-
-    def _read(self, page: str, wrappers: Collection[int]) -> list[Block]:
-        self._wrappers, self._around_titles = wrappers, set()
+        """All blocks that a reader sees, in page order."""
         self._blocks: list[Block] = []
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[str] = []
+        self._around_text = self._open[0]
         self._linked, self._after_break = 0, False
         at = 0
         for markup in _MARKUP.finditer(page):
@@ -156,22 +148,20 @@ class BlockSplitter:
 
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
-        # Of a header within the article, only the title belongs to it.
-        if element.furniture or element.in_header and element.block_tag not in HEADINGS:
+        if element.furniture == Furniture.UNSEEN:
             return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
         self._parts.append(text)
+        self._around_text = element
         self._linked += element.in_link and len(" ".join(text.split()))
         self._after_break &= text.isspace()
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            element = self._open[-1]
-            density = self._linked / len(text)
-            self._blocks.append(
-                Block(text, density, element.block_tag, element.container, element.article, element.zone)
-            )
+            element = self._around_text
+            place = element.block_tag, element.container, element.article, element.zone, element.in_header
+            self._blocks.append(Block(text, self._linked / len(text), *place, element.furniture, element.widget))
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _start(self, tag: str, attributes: str, position: int) -> None:
@@ -187,37 +177,34 @@ class BlockSplitter:
         if tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
 
-        outer, (role, furniture) = self._open[-1], self._role_of(tag, attributes)
+        outer, (role, furniture, name) = self._open[-1], self._role_of(tag, attributes)
         zone = _ZONE_OF_ROLE.get(role, Zone.UNDECLARED)
         # In a listing, a class such as `comment` marks a piece of the code.
-        if furniture == _Furniture.LIKELY and tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
-            furniture = _Furniture.NO
+        if furniture == Furniture.LIKELY and tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            furniture = Furniture.NO
         # By the HTML standard, an article within an article is a comment on it.
-        if zone == outer.zone == Zone.ARTICLE or role == "header" and outer.zone == Zone.UNDECLARED:
-            furniture = _Furniture.CERTAIN
-        if tag == "h1" and max(outer.furniture, furniture) == _Furniture.LIKELY:
-            self._note_title()
+        if zone == outer.zone == Zone.ARTICLE:
+            furniture = max(furniture, Furniture.LIKELY)
+        if role == "header" and outer.zone == Zone.UNDECLARED:
+            furniture = max(furniture, Furniture.CERTAIN)
+        # Furniture within a line, such as a button, makes no block that could be judged.
+        if furniture and tag not in _BLOCKS:
+            furniture = Furniture.UNSEEN
         self._open_tags[tag] += 1
         self._open.append(
             _Element(
                 tag,
-                position,
                 tag if tag in _BLOCKS or tag in _FURNITURE_TAGS else outer.block_tag,
                 position if tag in _CONTAINERS else outer.container,
                 position if role == "article" else outer.article,
                 max(zone, outer.zone) if tag in _BLOCKS else outer.zone,
                 outer.in_link or role == "link",
                 tag != "main" and (outer.in_header or role in ("header", "article header")),
-                _Furniture.NO if tag == "main" or position in self._wrappers else max(outer.furniture, furniture),
+                Furniture.NO if tag == "main" else max(outer.furniture, furniture),
+                name if furniture else outer.widget,
             )
         )
 
-    def _note_title(self) -> None:
-        for element in reversed(self._open):
-            if not element.furniture or element.position in self._around_titles:
-                return
-            self._around_titles.add(element.position)
-
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
@@ -228,29 +215,30 @@ class BlockSplitter:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _role_of(tag: str, attributes: str) -> tuple[str | None, _Furniture]:
-    """Whether an element declares itself a header, the article, content or a link, and whether furniture."""
+def _role_of(tag: str, attributes: str) -> tuple[str | None, Furniture, str]:
+    """Whether an element declares itself a header, the article, content or a link; whether furniture; its name."""
     if tag in ("html", "body"):
-        return None, _Furniture.NO
+        return None, Furniture.NO, tag
     if tag == "main":
-        return "content", _Furniture.NO
+        return "content", Furniture.NO, tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     style = values.get("style", "").lower().replace(" ", "")
     is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
     if is_hidden or tag in _FURNITURE_TAGS and tag != "form":
-        return None, _Furniture.CERTAIN
+        return None, Furniture.UNSEEN if is_hidden else Furniture.CERTAIN, tag
 
     words = _words_of(" ".join(values.get(name, "") for name in ("class", "role", "itemprop")))
     id_words = _words_of(values.get("id", ""))
     if tag not in HEADINGS and (tag not in _ANCHOR_TAGS or id_words <= _LAYOUT_WORDS):
         words |= id_words
     is_aid = values.get("aria-hidden") == "true" or not _UNSEEN_CLASSES.isdisjoint(values.get("class", "").split())
-    furniture = _Furniture.LIKELY if tag == "form" or is_aid or words & _FURNITURE_WORDS else _Furniture.NO
+    furniture = Furniture.LIKELY if tag == "form" or is_aid or words & _FURNITURE_WORDS else Furniture.NO
+    name = f"{tag} {values.get('class', values.get('id', ''))}"
     if tag == "header" or words & _HEADER_WORDS:
-        return "article header" if words & _ARTICLE_WORDS else "header", furniture
+        return "article header" if words & _ARTICLE_WORDS else "header", furniture, name
     if tag == "a" and "href" in values:
-        return "link", furniture
-    return "article" if tag == "article" else "content" if words & _CONTENT_WORDS else None, furniture
+        return "link", furniture, name
+    return "article" if tag == "article" else "content" if words & _CONTENT_WORDS else None, furniture, name
 
 
 def _words_of(names: str) -> set[str]:

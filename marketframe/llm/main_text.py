@@ -4,20 +4,24 @@ The first pass judges each block by its length, link density and stop-word densi
 headings and other short blocks undecided. In the second pass they take their label from the nearest
 decided blocks (after Pomikálek, "Removing boilerplate and duplicate content from web corpora", 2011).
 
-Statistics cannot tell an article from a well-written advert or comment, so the markup has a say.
-Where it shows the extent of the article, the thresholds are milder inside, nothing outside is good,
-and the article's edges count as good neighbors. A heading that announces comments ends the page.
+Statistics cannot tell an article from a well-written advert or comment, so a block's place in the
+markup is one more feature. Where the markup shows the extent of the article, the thresholds are milder
+inside, nothing outside is good, and the article's edges count as good neighbors. Blocks in furniture
+are bad, unless the statistics show that it is furniture in name only.
 """
 
 import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
+from itertools import compress, count, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.html_blocks import HEADINGS, Block, BlockSplitter, Zone
+from marketframe.llm.html_blocks import HEADINGS, Block, BlockSplitter, Furniture, Zone
 from marketframe.llm.stop_words import STOP_WORDS
 
 # What pages write above reader comments, in the languages of the stop words.
@@ -28,6 +32,15 @@ _COMMENTS_HEADING = re.compile(
 _NON_LATIN_LETTERS = re.compile(r"[^\W\d\x00-\u024f]+")
 
 
+class Place(Enum):
+    """Where the markup puts a block. On a page that does not show its article, only furniture is known."""
+
+    UNKNOWN = auto()
+    ARTICLE = auto()
+    OUTSIDE = auto()
+    FURNITURE = auto()
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass. Lengths are in characters, densities are shares.
@@ -35,6 +48,7 @@ class BlockRules:
     A block with too many links is bad, and else a short one is undecided. A long one is good if it
     has enough stop words. If not it is bad, or within a declared article undecided.
 
+    In a language whose stop words are not listed, words of up to three letters stand in for them.
     The usual stop words are all in Latin script, so with `trust_other_scripts` a long block that is
     mostly in another needs none. Turn that off if `stop_words` covers the scripts of the pages.
     """
@@ -44,6 +58,7 @@ class BlockRules:
     max_link_density: float = 0.3
     max_link_density_in_article: float = 0.6
     min_stop_word_density: float = 0.08
+    min_short_word_density: float = 0.12
     stop_words: Collection[str] = STOP_WORDS
     trust_other_scripts: bool = True
 
@@ -54,7 +69,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     Character references are decoded, and white space within a block becomes one space. The whole
     page is read, however long or broken. Null or empty html, and a page without an article, give an
     empty text. Each row is handled on its own, without a shuffle. Other columns pass through, but
-    for an existing `text`.
+    for an existing `text`. An empty table stays empty.
     """
 
     @F.arrow_udf("string")
@@ -68,36 +83,97 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, joined by line breaks."""
-    blocks = _before_comments(blocks, rules)
-    inside = _declared_article(blocks)
-    labels = [_label(block, is_inside, rules) for block, is_inside in zip(blocks, inside, strict=True)]
-    if any(inside):
-        labels = [label if is_inside else False for label, is_inside in zip(labels, inside, strict=True)]
+    places = places_of(blocks, rules)
+    labels = second_pass(blocks, places, first_pass(blocks, places, rules))
+    return "\n".join(block.text for block in compress(blocks, labels))
+
+
+def first_pass(blocks: Sequence[Block], places: Sequence[Place], rules: BlockRules) -> list[bool | None]:
+    """Good, bad or undecided, by each block's own statistics and the thresholds for its place."""
+    return [
+        place in (Place.UNKNOWN, Place.ARTICLE) and _label(block, place == Place.ARTICLE, rules)
+        for block, place in zip(blocks, places, strict=True)
+    ]
+
+
+def second_pass(blocks: Sequence[Block], places: Sequence[Place], labels: Sequence[bool | None]) -> list[bool]:
+    """Give the undecided blocks a label from their nearest decided neighbors, looking past furniture."""
 
     def inherited(number: int, before: int | None, after: int | None) -> bool:
         block = blocks[number]
-        if inside[number]:
-            good_before, good_after = (n is None or not inside[n] or labels[n] for n in (before, after))
-            heads_bad_block = block.tag in HEADINGS - {"h1"} and after == number + 1 and not good_after
-            return (good_before or good_after) and not heads_bad_block
+        heads_next = block.tag in HEADINGS and after is not None and after == following[number]
+        if places[number] == Place.ARTICLE:
+            good_before, good_after = (n is None or places[n] != Place.ARTICLE or labels[n] for n in (before, after))
+            return (good_before or good_after) and not (heads_next and block.tag != "h1" and not good_after)
         good = [n for n in (before, after) if n is not None and labels[n]]
-        heads_good_block = block.tag in HEADINGS and number + 1 in good
-        return len(good) == 2 or heads_good_block or any(blocks[n].container == block.container for n in good)
+        shares_box = any(blocks[n].container == block.container for n in good)
+        return len(good) == 2 or heads_next and after in good or shares_box
 
-    numbers = range(len(blocks))
+    numbers = [number for number, place in enumerate(places) if place != Place.FURNITURE]
+    following = dict(pairwise(numbers))
     before, after = _nearest_decided(labels, numbers), _nearest_decided(labels, numbers[::-1])
-    kept = (n for n in numbers if (inherited(n, before[n], after[n]) if labels[n] is None else labels[n]))
-    return "\n".join(blocks[number].text for number in kept)
-
-
-def _before_comments(blocks: Sequence[Block], rules: BlockRules) -> Sequence[Block]:
-    """The blocks up to the first heading of comments that follows some good text."""
-    has_begun = False
-    for number, block in enumerate(blocks):
-        if has_begun and block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
-            return blocks[:number]
-        has_begun = has_begun or _label(block, True, rules)
-    return blocks
+    return [inherited(n, before[n], after[n]) if label is None else label for n, label in enumerate(labels)]
+
+
+def places_of(blocks: Sequence[Block], rules: BlockRules) -> list[Place]:
+    """What the markup says of each block, as far as the page's statistics do not speak against it."""
+    is_prose = [bool(_label(block, True, rules)) for block in blocks]
+    trusted = _overruled_widget(blocks, is_prose)
+    # Of a header within the article, the title and a lead paragraph belong to it, but not a byline.
+    titled = {block.container for block in blocks if block.tag in HEADINGS}
+    numbers = [
+        number
+        for number, block in enumerate(blocks)
+        if not block.furniture or (block.furniture, block.widget) == (Furniture.LIKELY, trusted)
+        if not block.in_header or block.tag in HEADINGS or is_prose[number] and block.container in titled
+    ]
+    numbers = numbers[: _start_of_comments([blocks[n] for n in numbers], [is_prose[n] for n in numbers])]
+    inside = _declared_article([blocks[number] for number in numbers])
+    places, elsewhere = [Place.FURNITURE] * len(blocks), Place.OUTSIDE if any(inside) else Place.UNKNOWN
+    for number, is_inside in zip(numbers, inside, strict=True):
+        places[number] = Place.ARTICLE if is_inside else elsewhere
+    return places
+
+
+def _overruled_widget(blocks: Sequence[Block], is_prose: Sequence[bool]) -> str | None:
+    """The kind of box that is named like furniture, but has most of the prose of a page with no other article.
+
+    Sites wrap articles in forms, in boxes such as `content-sidebar-wrap`, and in the widgets of page builders.
+    """
+    held, has_heading, has_title, has_brief_article = Counter(), False, False, False
+    for block, is_good in zip(blocks, is_prose, strict=True):
+        if not block.furniture:
+            is_body = block.tag not in HEADINGS and not block.in_header
+            if is_body and is_good and (has_heading or block.zone == Zone.ARTICLE):
+                return None
+            has_heading |= block.tag in HEADINGS
+            has_title |= block.tag == "h1"
+            has_brief_article |= has_title and block.zone == Zone.ARTICLE
+    # A bare line of text in a box, such as an advert or a notice, is no article.
+    structured = {block.widget for block in blocks if block.tag in HEADINGS or block.tag == "p" or block.zone}
+    for block in compress(blocks, is_prose):
+        if not block.furniture:
+            held[None] += 2 * block.prose
+        elif block.furniture == Furniture.LIKELY and block.widget in structured:
+            held[block.widget] += block.prose * (block.zone == Zone.ARTICLE or not has_brief_article)
+    return max(+held, key=held.get, default=None)
+
+
+def _start_of_comments(blocks: Sequence[Block], is_prose: Sequence[bool]) -> int:
+    """Where the readers' comments begin: at a heading that announces them after some prose, or else at the end.
+
+    A bare "Comments" is a section like any other if it is in an article element or another section follows.
+    """
+    first_prose, last_section = next(compress(count(), is_prose), len(blocks)), Counter()
+    for number, block in enumerate(blocks[:-1]):
+        if block.tag in HEADINGS and is_prose[number + 1] and not _COMMENTS_HEADING.fullmatch(block.text):
+            last_section[block.tag] = number
+    for number, block in enumerate(blocks[first_prose:], first_prose):
+        if block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            goes_on = any(last_section[tag] > number for tag in HEADINGS if tag <= block.tag)
+            if not (block.text.isalpha() and (goes_on or block.zone == Zone.ARTICLE)):
+                return number
+    return len(blocks)
 
 
 def _declared_article(blocks: Sequence[Block]) -> list[bool]:
@@ -140,12 +216,15 @@ def _label(block: Block, in_article: bool, rules: BlockRules) -> bool | None:
     words = block.text.lower().split()
     if sum(map(rules.stop_words.__contains__, words)) >= rules.min_stop_word_density * len(words):
         return True
+    short = [word for word in words if len(word) <= 3 and word.isalpha()]
+    if len(set(short)) > 1 and len(short) >= rules.min_short_word_density * len(words):
+        return True
     if rules.trust_other_scripts and 2 * sum(map(len, _NON_LATIN_LETTERS.findall(block.text))) > len(block.text):
         return True
     return None if in_article else False
 
 
-def _nearest_decided(labels: Sequence[bool | None], numbers: range) -> dict[int, int | None]:
+def _nearest_decided(labels: Sequence[bool | None], numbers: Sequence[int]) -> dict[int, int | None]:
     """For each block, the last decided one that comes before it in the order of `numbers`."""
     nearest, last = {}, None
     for number in numbers:

@@ -3,6 +3,7 @@
 import html
 import re
 import time
+from itertools import compress
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import queries
 from marketframe.llm.html_blocks import BlockSplitter
-from marketframe.llm.main_text import BlockRules, extract_main_text, main_text
+from marketframe.llm.main_text import BlockRules, extract_main_text, first_pass, main_text, places_of, second_pass
+from marketframe.llm.stop_words import STOP_WORDS
 from tests.llm.support import assert_clashing_columns_survive, plan_of, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -103,6 +105,81 @@ def test_a_heading_of_comments_ends_the_page(heading):
     assert lines_of(f"<h3>{heading}</h3>{LINKS}<p>{FIRST}<h3>{heading}</h3><p>{OTHER}<p>{SECOND}") == [FIRST]
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_an_article_goes_on_after_a_section_called_comments(box):
+    page = f"<{box}><h1>Syntax</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>Loops</h2><p>{OTHER}</{box}>"
+    expected = ["Syntax", FIRST, "Comments", SECOND, "Loops", OTHER]
+    assert lines_of(page) == lines_of(f"{page}<h2>Comments</h2><p>{prose(4)}") == expected
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class=page><article><h1>Title</h1><p>{}<p>{}</article></article>",
+        "<div class=content-sidebar-wrap><article><h2>Title</h2><p>{}<p>{}</article></div>",
+        "<form><div><h2>Title</h2><p>{}<p>{}</div></form>",
+        "<article><h1>Title</h1>" + "<div class=elementor-widget-container><p>{}</div>" * 2 + "</article>",
+        "<div><h1>Site</h1></div><div class='widget Blog'><h3>Title</h3><p>{}<p>{}</div>",
+        "<article><header><h1>Title</h1><p>By someone<p>{}</header><p>{}</article>",
+    ],
+)
+def test_statistics_overrule_markup_that_would_lose_the_article(layout):
+    page = f"{LINKS}{layout.format(FIRST, SECOND)}<div class='widget HTML'><p>{OTHER}</div><div>Bye</div>"
+    assert lines_of(page) == ["Title", FIRST, SECOND]
+
+
+def test_a_long_advert_overrules_neither_a_brief_article_nor_a_missing_one():
+    assert lines_of(f"<div class=ad><p>{OTHER}</div><article><h1>Title</h1><p>Brief.</article>") == ["Title", "Brief."]
+    assert lines_of(f"<div class=ad>{OTHER}</div><article></article>") == []
+
+
+def test_prose_in_a_language_without_listed_stop_words_stays():
+    polish = "Wczoraj wieczorem poszliśmy do parku, gdzie dzieci bawiły się przy fontannie aż zapadł zmrok. " * 3
+    assert lines_of(f"{LINKS}<div><p>{polish}</div><div>{KEYWORDS}</div>") == [polish.strip()]
+
+
+def plain_two_passes(blocks):
+    def first(block):
+        words = block.text.lower().split()
+        short = [word for word in words if word.isalpha() and len(word) < 4]
+        if block.link_density > 0.3 or len(block.text) < 150:
+            return "bad" if block.link_density > 0.3 else "short"
+        has_stop_words = sum(word in STOP_WORDS for word in words) >= 0.08 * len(words)
+        return "good" if has_stop_words or len(set(short)) > 1 and len(short) >= 0.12 * len(words) else "bad"
+
+    labels = list(map(first, blocks))
+    decided = [n for n, label in enumerate(labels) if label != "short"]
+    for number, block in enumerate(blocks):
+        nearest = [n for n in decided if n < number][-1:] + [n for n in decided if n > number][:1]
+        good = [n for n in nearest if labels[n] == "good"]
+        is_near = any(blocks[n].container == block.container or (block.tag, n) == ("h2", number + 1) for n in good)
+        yield labels[number] == "good" or labels[number] == "short" and (len(good) == 2 or is_near)
+
+
+def test_without_any_hint_in_the_markup_both_passes_are_needed(medium_data):
+    characters = {name: [0, 0, 0] for name in ("both", "short are bad", "short are good", "no first pass")}
+    for (page,) in table_rows(medium_data, "pages", "html"):
+        truth = [block.article > 0 for block in BlockSplitter().split(page)]
+        bare = re.sub("<(/?)(nav|article|footer|div)[^>]*>", r"<\1div>", page).replace("h1>", "h2>")
+        blocks = BlockSplitter().split(bare)
+        places = places_of(blocks, BlockRules())
+        labels = first_pass(blocks, places, BlockRules())
+        outcomes = {
+            "both": second_pass(blocks, places, labels),
+            "short are bad": labels,
+            "short are good": [label is not False for label in labels],
+            "no first pass": [True] * len(blocks),
+        }
+        assert lines_of(bare) == [block.text for block in compress(blocks, plain_two_passes(blocks))]
+        for name, kept in outcomes.items():
+            for at, chosen in enumerate([map(all, zip(kept, truth)), kept, truth]):
+                characters[name][at] += sum(len(block.text) for block in compress(blocks, chosen))
+    right, kept, wanted = characters.pop("both")
+    # Some articles are junk without any stop word, which only the markup could save.
+    assert right / kept > 0.99 and right / wanted > 0.85
+    assert all(found - 2 * good > kept - 2 * right for good, found, _ in characters.values())
+
+
 def test_a_teaser_is_not_taken_for_the_article():
     assert lines_of(f"<article>Next week</article>{LINKS}<div><p>{FIRST}</div>") == [FIRST]
 
