@@ -8,11 +8,15 @@ their SimHash fingerprints are within a radius and their shingles are similar en
 2. Each remaining window gets a fingerprint, which is cut into blocks. If two fingerprints are within
    the radius, one of their blocks is within `radius // blocks`. The index lists every such variant
    of the items' blocks, so an equi-join finds all items within the radius.
-3. The weighted Jaccard similarity of the shingles themselves decides.
+3. The shingles themselves decide. Each shared shingle weighs as many words as it adds to the others,
+   so the similarity is the share of the item's words that they cover, in the item and in the window.
+   A changed word then costs that word, and not all five shingles that hold it.
 
 Words are runs of letters and digits in lower case, so case, punctuation and spacing do not matter.
+In scripts that are written without spaces, every letter is a word.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,29 +26,35 @@ from pyspark.sql import functions as F
 from marketframe.llm.frames import as_lookup, broadcast_if_small, document_key, free_name, let, with_findings
 from marketframe.workspace import cut_lineage
 
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{323af}"
+_WORD = rf"(?:[a-z]++|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]"
+
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a window counts as a copy of an item.
 
     Attributes:
-        shingle_words: Words per shingle. An item with fewer words matches nothing.
-        min_similarity: The least weighted Jaccard similarity. A shingle weighs as often as it occurs.
-        radius: The most bits in which fingerprints may differ. At a similarity of 0.8 they differ
-            in 10 on average, and 19 covers 99.9% of such pairs. 14 covers 95%, with a quarter of the index.
+        shingle_words: Words per shingle. An item with fewer is one shingle, so only verbatim copies match it.
+        min_similarity: The least share of an item's words that shared shingles must cover.
+        radius: The most bits in which fingerprints may differ. On average they differ in 7.5 if one word
+            in 15 is changed, in 13 if one in 5 is, and in about 30 if the texts are unrelated.
         blocks: The number of blocks. Fewer make the index larger and its matches more selective.
         max_broadcast_rows: Tables derived from the benchmark are shuffled if they are larger.
+        min_item_words: Raise this to ignore items, such as "Yes", that are too short to be evidence of a leak.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 19
+    radius: int = 14
     blocks: int = 5
     max_broadcast_rows: int = 5_000_000
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
-            raise ValueError("shingle_words must be positive, and min_similarity above 0 and at most 1")
+        if min(self.shingle_words, self.min_item_words) < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("numbers of words must be positive, and min_similarity above 0 and at most 1")
         if self.radius < 0 or not 2 <= self.blocks <= 64:
             raise ValueError("radius must not be negative, and blocks must be from 2 to 64")
 
@@ -79,12 +89,12 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, rule: MatchRule)
     items = cut_lineage(
         benchmark.groupBy(_words("text").alias("words"))
         .agg(F.min("item_id").alias("item_id"))
-        .withColumn("size", _n_shingles(F.col("words"), rule))
-        .where(F.col("size") > 0)
-        .withColumn("fingerprint", _fingerprint(F.col("words"), rule))
+        .withColumn("size", F.size("words"))
+        .where(F.col("size") >= rule.min_item_words)
+        .withColumns({"width": _width(rule), "item_print": _fingerprint(F.col("words"))})
     )
-    n_items, n_shingles, n_characters = items.agg(
-        F.count("*"), F.sum("size"), F.sum(F.length(F.array_join("words", " ")))
+    n_items, n_words, n_characters, widths = items.agg(
+        F.count("*"), F.sum("size"), F.sum(F.length(F.array_join("words", " "))), F.collect_set("width")
     ).first()
 
     def side(df: DataFrame, rows: int | None) -> DataFrame:
@@ -92,102 +102,120 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, rule: MatchRule)
 
     flips = _flips(rule)
     index = (
-        items.select("size", F.col("fingerprint").alias("item_print"))
+        items.select("size", "item_print")
         .distinct()
         .select("*", F.posexplode(_blocks(F.col("item_print"), rule)).alias("block", "value"))
         .select("*", F.explode(F.array(*map(_longs, flips))[F.col("block")]).alias("flip"))
         .select("size", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), "item_print")
     )
-    known = _shingle_rows(items, rule).select("shingle", "size").distinct()
-    wording = items.withColumnsRenamed({"words": "item_words", "fingerprint": "item_print"})
+    known = _shingle_rows(items, F.xxhash64, rule).select("shingle", "size").distinct()
 
     differences = F.col("fingerprint").bitwiseXOR(F.col("item_print"))
     near = F.transform(_blocks(differences, rule), lambda b: F.bit_count(b) <= rule.radius // rule.blocks)
-    verified = (
-        _windows(docs, side(known, n_shingles), rule)
-        .withColumn("fingerprint", _fingerprint(F.col("words"), rule))
+    candidates = (
+        _windows(docs, side(known, n_words), sorted(widths) or [rule.shingle_words], rule)
+        .withColumn("fingerprint", _fingerprint(F.col("words")))
         .select("*", F.posexplode(_blocks(F.col("fingerprint"), rule)).alias("block", "value"))
         .join(side(index, n_items * sum(map(len, flips))), ["size", "block", "value"])
         .withColumn("distance", F.bit_count(differences))
         # A pair may meet in several blocks. Only the first of them goes on.
         .where((F.col("distance") <= rule.radius) & (F.array_position(near, True) == F.col("block") + 1))
-        .join(side(wording, n_characters), ["size", "item_print"])
-        .withColumn("similarity", _similarity(F.col("words"), F.col("item_words"), rule))
+    )
+    wording = (
+        _shingle_rows(items, _spelled, rule)
+        .groupBy("size", "item_print", "item_id", "shingle")
+        .agg(F.collect_list("position").alias("in_item"))
     )
     best = F.min_by(
         F.struct("item_id", "similarity", "distance", F.col("start").alias("first_word")),
         F.struct(-F.col("similarity"), "start", "distance"),
     )
     return (
-        verified.groupBy("key", "item_id")
+        _similarities(candidates, side(wording, n_characters), rule)
+        .where(F.col("similarity") >= rule.min_similarity)
+        .groupBy("key", "item_id")
         .agg(best.alias("match"))
-        .where(F.col("match.similarity") >= rule.min_similarity)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("match")).alias("found"))
     )
 
 
-def _windows(docs: DataFrame, known: DataFrame, rule: MatchRule) -> DataFrame:
-    """The `words` of each window, by `key`, `start` and `size`, that holds enough `known` shingles."""
+def _windows(docs: DataFrame, known: DataFrame, widths: list[int], rule: MatchRule) -> DataFrame:
+    """The `words` of each window, by `key`, `start` and `size`, of which `known` shingles can cover enough."""
     texts = docs.select(document_key().alias("key"), "text")
-    size, span, hits = F.col("size"), F.col("span"), F.col("hits")
-    # Bags of n and m shingles with s in common have the similarity s / (n + m - s).
-    needed = F.ceil((size + span) * rule.min_similarity / (1 + rule.min_similarity) * (1 - 1e-12)).cast("int")
-
-    def starts_with_first_hit(i: Column) -> Column:
-        earliest = F.greatest(F.get(hits, i - 1) + 1, hits[i + needed - 1] - span + 1, F.lit(0))
-        return F.struct(size, earliest.alias("earliest"), hits[i].alias("latest"))
-
-    stretches = F.transform(F.sequence(F.lit(0), F.size(hits) - needed), starts_with_first_hit)
+    size, n_words, hits = F.col("size"), F.col("n_words"), F.col("hits")
+    span = F.least(size, n_words)
+    reach = span - _width(rule) + 1
+    needed = F.ceil(size * rule.min_similarity * (1 - 1e-12)).cast("int")
+
+    def starts_with_first_hit(hit: Column, i: Column) -> Column:
+        within_reach = F.filter(F.slice(hits, i + 1, reach), lambda later: later < hit + reach)
+        earliest = F.greatest(F.get(hits, i - 1) + 1, hit + needed - span, F.lit(0))
+        stretch = F.struct(size, earliest.alias("earliest"), F.least(hit, n_words - span).alias("latest"))
+        return F.when(_covered(within_reach, rule) >= needed, stretch)
+
+    worded = texts.select("key", _words("text").alias("words")).withColumn("n_words", F.size("words"))
     suspects = (
-        _shingle_rows(texts.select("key", _words("text").alias("words")), rule)
+        _shingle_rows(worded.withColumn("width", F.explode(F.lit(widths))), F.xxhash64, rule)
         .join(known, "shingle")
-        .groupBy("key", "size", F.least(size, F.col("n_shingles")).alias("span"))
+        .groupBy("key", "size", "n_words")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
-        .where(F.size(hits) >= needed)
-        .select("key", F.explode(stretches).alias("stretch"))
+        .select("key", F.explode(F.transform(hits, starts_with_first_hit)).alias("stretch"))
         .where(F.col("stretch.earliest") <= F.col("stretch.latest"))
         .groupBy("key")
         .agg(F.collect_list("stretch").alias("stretches"))
     )
-    n_words = F.least(size + rule.shingle_words - 1, F.size("words"))
     return (
         texts.join(as_lookup(suspects, F.size("stretches")), "key")
         .select("key", "stretches", _words("text").alias("words"))
         .select("key", "words", F.inline("stretches"))
         .withColumn("start", F.explode(F.sequence("earliest", "latest")))
-        .where(F.col("start") + n_words <= F.size("words"))
-        .select("key", "start", "size", F.slice("words", F.col("start") + 1, n_words).alias("words"))
+        .select("key", "start", "size", F.slice("words", F.col("start") + 1, size).alias("words"))
     )
 
 
-def _words(text: str) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+def _similarities(candidates: DataFrame, wording: DataFrame, rule: MatchRule) -> DataFrame:
+    """The exact `similarity` of each pair of a window and an item that have a shingle in common."""
+    in_window, in_item = F.collect_set("position"), F.flatten(F.collect_set("in_item"))
+    covered = F.least(*(_covered(F.sort_array(positions), rule) for positions in (in_window, in_item)))
+    return (
+        _shingle_rows(candidates.withColumn("width", _width(rule)), _spelled, rule)
+        .join(wording, ["size", "item_print", "shingle"])
+        .groupBy("key", "start", "size", "item_print", "item_id", "distance")
+        .agg((covered / F.col("size")).alias("similarity"))
+    )
 
 
-def _shingle(words: Column, position: Column, rule: MatchRule) -> list[Column]:
-    return [words[position + i] for i in range(rule.shingle_words)]
+def _covered(positions: Column, rule: MatchRule) -> Column:
+    """How many words the shingles at ascending positions cover. Each weighs the words that the next lacks."""
+    following = F.slice(positions, 2, F.size(positions))
+    weights = F.zip_with(positions, following, lambda at, next_at: F.least(next_at - at, _width(rule)))
+    return F.aggregate(weights, F.lit(0), lambda total, weight: total + weight)
 
 
-def _n_shingles(words: Column, rule: MatchRule) -> Column:
-    return F.size(words) - rule.shingle_words + 1
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
 
+def _width(rule: MatchRule) -> Column:
+    """The words per shingle for an item of `size` words."""
+    return F.least("size", F.lit(rule.shingle_words))
 
-def _positions(words: Column, rule: MatchRule) -> Column:
-    last = _n_shingles(words, rule) - 1
-    return F.when(last >= 0, F.sequence(F.lit(0), last))
 
+def _spelled(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
 
-def _shingle_rows(texts: DataFrame, rule: MatchRule) -> DataFrame:
-    """Replace `words` by their `n_shingles` and one row for each `position`, with the hash of the `shingle` there."""
-    words = F.col("words")
-    rows = texts.withColumn("n_shingles", _n_shingles(words, rule))
-    rows = rows.withColumn("position", F.explode(_positions(words, rule)))
-    return rows.withColumn("shingle", F.xxhash64(*_shingle(words, F.col("position"), rule))).drop("words")
 
+def _shingle_rows(texts: DataFrame, combine: Callable[..., Column], rule: MatchRule) -> DataFrame:
+    """Replace `words` by one row for each `position`, with the `width` words from there combined as `shingle`."""
+    words, width, position = F.col("words"), F.col("width"), F.col("position")
+    positions = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
+    shingle = combine(*(F.when(width > i, words[position + i]) for i in range(rule.shingle_words)))
+    return texts.withColumn("position", F.explode(positions)).withColumn("shingle", shingle).drop("words")
 
-def _fingerprint(words: Column, rule: MatchRule) -> Column:
-    """The bits that are set in over half of the shingles' hashes."""
+
+def _fingerprint(words: Column) -> Column:
+    """The bits that are set in over half of the words' hashes. An edited word thus changes a single vote."""
 
     def majority(hashes: Column) -> Column:
         def append_bit(higher: Column, bit: Column) -> Column:
@@ -196,9 +224,8 @@ def _fingerprint(words: Column, rule: MatchRule) -> Column:
 
         return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), append_bit)
 
-    hashes = F.transform(_positions(words, rule), lambda i: F.xxhash64(*_shingle(words, i, rule)))
     # If this could be null, Spark would compute it a second time to filter nulls ahead of the join.
-    return F.coalesce(let(hashes, majority), F.lit(0))
+    return F.coalesce(let(F.transform(words, lambda word: F.xxhash64(word)), majority), F.lit(0))
 
 
 def _block_bits(rule: MatchRule) -> list[range]:
@@ -222,18 +249,3 @@ def _flips(rule: MatchRule) -> list[list[int]]:
 
 def _longs(values: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
-
-
-def _similarity(words: Column, other_words: Column, rule: MatchRule) -> Column:
-    """The weighted Jaccard similarity of the shingles of two texts."""
-
-    def numbered(words: Column) -> Column:
-        """The shingles, with the repeats of each told apart by a number, so that sets behave like bags."""
-        shingles = F.transform(_positions(words, rule), lambda i: F.concat_ws(" ", *_shingle(words, i, rule)))
-        return let(
-            F.sort_array(shingles),
-            lambda all_: F.transform(all_, lambda one, i: F.concat_ws(" ", one, i - F.array_position(all_, one))),
-        )
-
-    shared = F.size(F.array_intersect(numbered(words), numbered(other_words)))
-    return let(shared, lambda count: count / (_n_shingles(words, rule) + _n_shingles(other_words, rule) - count))

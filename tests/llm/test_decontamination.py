@@ -2,8 +2,6 @@
 
 import random
 import re
-from collections import Counter
-from functools import reduce
 
 import numpy as np
 import pytest
@@ -20,24 +18,33 @@ def benchmark(spark, rows):
     return frame(spark, list(rows), "item_id long, text string")
 
 
-def shingles_of(text, width):
-    words = re.findall(r"[^\W_]+", text.lower())
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def shingles_of(words, width):
     return list(zip(*(words[skip:] for skip in range(width))))
 
 
-def fingerprint_bits(shingles):
-    hashes = [reduce(lambda seed, word: xxhash.xxh64_intdigest(word.encode(), seed), one, 42) for one in shingles]
+def covered(words, other_words, width):
+    others = set(shingles_of(other_words, width))
+    return len({at + i for at, one in enumerate(shingles_of(words, width)) if one in others for i in range(width)})
+
+
+def fingerprint_bits(words):
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
     return 2 * np.unpackbits(np.array(hashes, np.uint64).view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(hashes)
 
 
 def search_every_window(docs, items, rule):
     for doc_id, text in docs:
-        shingles = shingles_of(text, rule.shingle_words)
+        words = words_of(text)
         for item_id, item_text in items:
-            item, matches = shingles_of(item_text, rule.shingle_words), []
-            for start in range(max(1, len(shingles) - len(item) + 1)):
-                window = shingles[start : start + len(item)]
-                similarity = (Counter(window) & Counter(item)).total() / (Counter(window) | Counter(item)).total()
+            item, matches = words_of(item_text), []
+            width = min(rule.shingle_words, len(item))
+            for start in range(max(1, len(words) - len(item) + 1)):
+                window = words[start : start + len(item)]
+                similarity = min(covered(window, item, width), covered(item, window, width)) / len(item)
                 if similarity >= rule.min_similarity:
                     distance = int((fingerprint_bits(window) != fingerprint_bits(item)).sum())
                     matches += [(doc_id, item_id, similarity, distance, start)] * (distance <= rule.radius)
@@ -51,7 +58,7 @@ def search_every_window(docs, items, rule):
 def test_edited_copies_match_as_in_a_search_of_every_window(spark, no_broadcasts, rule):
     choose = random.Random(5)
     items = [(n, prose(f"item {n}", size)) for n, size in enumerate([5, 13, 13, 30, 49, 60, 90])]
-    items.append((7, "yes no maybe " * 9 + "never"))
+    items += [(7, "yes no maybe " * 9 + "never"), (8, "solitary"), (9, "just three words")]
     docs = []
     for doc_id in range(120):
         words = choose.choice(items)[1].split()
@@ -65,9 +72,8 @@ def test_edited_copies_match_as_in_a_search_of_every_window(spark, no_broadcasts
     assert_same_rows(marked.select("doc_id", F.inline("matches")), expected)
 
 
-def test_copies_at_the_very_threshold_are_found(spark):
+def test_long_items_are_found_wherever_a_word_is_changed(spark):
     items = [(n, prose(f"item {n}", 49)) for n in range(20)]
-    # One new word changes 5 of 45 shingles, which leaves a similarity of 40 / 50.
     texts = [
         " ".join([*words[:at], "edited", *words[at + 1 :]])
         for words in (item.split() for _, item in items)
@@ -83,7 +89,7 @@ def test_a_text_shorter_than_an_item_is_judged_whole(spark):
     docs = documents(spark, enumerate(map(" ".join, texts)))
     marked = mark_contaminated(docs, benchmark(spark, [(1, " ".join(words))]))
     found = marked.select("doc_id", F.inline("matches")).select("doc_id", "similarity", "first_word")
-    assert_same_rows(found, [(0, 99 / 100, 0), (1, 80 / 100, 0), (3, 95 / 104, 0)])
+    assert_same_rows(found, [(0, 103 / 104, 0), (1, 84 / 104, 0), (3, 103 / 104, 0)])
 
 
 def test_the_query_finds_every_verbatim_item_and_flags_nothing_unrelated(spark, medium_data):
@@ -95,19 +101,37 @@ def test_the_query_finds_every_verbatim_item_and_flags_nothing_unrelated(spark,
         assert contaminated == bool(item_ids) == (similarity >= 0.8)
         assert set(item_ids) >= {item_id for item_id, item in items.items() if item in texts[doc_id]}
         for item_id in item_ids:
-            own = set(shingles_of(items[item_id], 5))
-            assert len(own & set(shingles_of(texts[doc_id], 5))) >= 0.8 * len(own)
+            own = set(shingles_of(words_of(items[item_id]), 5))
+            assert len(own & set(shingles_of(words_of(texts[doc_id]), 5))) >= 0.8 * len(own)
+
+
+def test_the_benchmark_s_own_items_are_found_with_their_middle_word_changed(spark, medium_data):
+    items = table_rows(medium_data, "benchmark", "item_id", "text")
+    texts = [
+        " ".join([prose(n), *words[: len(words) // 2], "edited", *words[len(words) // 2 + 1 :], prose(-n)])
+        for n, words in enumerate(item.split() for _, item in items)
+    ]
+    assert drop_contaminated(documents(spark, enumerate(texts)), benchmark(spark, items)).count() <= 0.02 * len(items)
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # Made-up questions.
+    items = [(1, "Who wrote Hamlet originally?"), (2, "小明有三个苹果，吃了一个，还剩几个？"), (3, "Photosynthesis")]
+    texts = [items[0][1], "Ask who wrote Hamlet, originally.", "Who wrote Hamlet?", "请问小明有三个苹果，拿了一个，还剩几个呢"]
+    docs = documents(spark, enumerate([*texts, "On PHOTOSYNTHESIS.", "小明有三个朋友"]))
+    found = mark_contaminated(docs, benchmark(spark, items)).select("doc_id", F.explode("matches.item_id"))
+    assert_same_rows(found, [(0, 1), (1, 1), (3, 2), (4, 3)])
 
 
 def test_odd_rows(spark):
     item, other = prose("item", 20), prose("other", 20)
     items = benchmark(spark, [(2, item), (1, item.upper()), (3, None), (4, ""), (5, "too short"), (None, other)])
-    clean = [(1, None), (2, ""), (3, "too short"), (None, prose(1)), (6, prose(2))]
-    leaked = [(None, item), (5, item.replace(" ", ",\n")), (6, other), (6, other)]
+    clean = [(1, None), (2, ""), (3, "too"), (None, prose(1)), (6, prose(2))]
+    leaked = [(None, item), (5, item.replace(" ", ",\n")), (6, other), (6, other), (8, "too short")]
     long = (7, " ".join([prose("long", 200_000), item, item]))
     docs = with_clashing_columns(documents(spark, [*clean, *leaked, long]))
     found = mark_contaminated(docs, items).select("doc_id", F.inline("matches")).drop("similarity", "distance")
-    assert_same_rows(found, [(None, 1, 0), (5, 1, 0), (6, None, 0), (6, None, 0), (7, 1, 200_000)])
+    assert_same_rows(found, [(None, 1, 0), (5, 1, 0), (6, None, 0), (6, None, 0), (7, 1, 200_000), (8, 5, 0)])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)
