@@ -22,22 +22,43 @@ from marketframe.operators.series import Series, Total, accumulate
 
 MAX_SOURCES = 100_000
 # The schedule repeats after as many slots as the weights have parts, and one period is broadcast.
-MAX_PERIOD = 500_000
+MAX_PERIOD = 2_000_000
+_FEWEST_PARTS = 10_000
 _LOTTERY_BITS = 62
 _ADDED_COLUMNS = ("slot", "source_block", "release", "deadline", "epoch", "source_offset")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, parts: int = 10_000) -> dict[str | None, int]:
-    """Weights of about `parts` in all, in proportion to each source's documents to the power `exponent`.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, tolerance: float = 0.002) -> dict[str | None, int]:
+    """The `rounded_weights` in proportion to each source's documents to the power `exponent`.
 
-    1 keeps the natural shares and 0 makes them equal. Null is a source like any other, and every
-    source gets one part at least. More than `MAX_SOURCES` sources are an error.
+    1 keeps the natural shares and 0 makes them equal. Null is a source like any other. More than
+    `MAX_SOURCES` sources are an error.
     """
     counts = docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect()
     if len(counts) > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
-    total = math.fsum(count**exponent for _, count in counts)
-    return {source: max(1, round(parts * count**exponent / total)) for source, count in counts}
+    return rounded_weights({source: count**exponent for source, count in counts}, tolerance)
+
+
+def rounded_weights(targets: Mapping[str | None, float], tolerance: float = 0.002) -> dict[str | None, int]:
+    """Whole weights, of one part at least, that give at most `tolerance` of a mix to the wrong sources.
+
+    Finer parts are tried until they are exact enough. If that takes more than `MAX_PERIOD`, it is an error.
+    """
+    if not targets:
+        return {}
+    total, smallest = math.fsum(targets.values()), min(targets.values())
+    # Very many small sources are usually of one size, and fit best if that is a whole number of parts.
+    bases = (_FEWEST_PARTS, total / smallest)
+    for parts in sorted(base * 2**doublings for base in bases for doublings in range(MAX_PERIOD.bit_length())):
+        if parts < _FEWEST_PARTS:
+            continue
+        weights = {source: max(1, round(parts * target / total)) for source, target in targets.items()}
+        if (period := sum(weights.values())) > MAX_PERIOD:
+            break
+        if math.fsum(max(0, weights[source] / period - targets[source] / total) for source in targets) <= tolerance:
+            return weights
+    raise ValueError(f"{MAX_PERIOD} parts cannot keep these weights within {tolerance}; group the small sources first")
 
 
 def mix_sources(
@@ -53,7 +74,7 @@ def mix_sources(
     A source's documents are shuffled by `seed` and cut into blocks of `block_size` documents. Given
     a `size`, such as a token count, blocks hold that many units, and a document belongs to the
     block in which it starts. The mix has `slots` blocks, by default as many as the input fills. A
-    source that runs out starts again in a new `epoch`, and one with a surplus leaves it unused.
+    source that runs out starts again in the same order as a new `epoch`; a surplus is left unused.
 
     Added are the block's `slot`, its number `source_block`, its `release` and `deadline`, and the
     document's `epoch` and `source_offset`. They replace columns of the same names; all others pass

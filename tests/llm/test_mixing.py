@@ -1,5 +1,6 @@
 """Every prefix of a mix keeps the target weights."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketframe.llm import queries
-from marketframe.llm.mixing import mix_sources, one_period, tempered_weights
+from marketframe.llm.mixing import mix_sources, one_period, rounded_weights, tempered_weights
 from tests.llm.support import assert_clashing_columns_survive, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -53,6 +54,32 @@ def test_the_query_keeps_tempered_weights_in_every_prefix(spark, medium_data):
     assert largest_deviation([row[1] for row in rows[::8]], tempered_weights(docs)) < 1
 
 
+def test_the_mix_equals_a_plain_scheduler_row_by_row(spark):
+    sizes, weights = {"a": 40, "b": 7, "c": 101, "d": 3}, {"a": 7, "b": 5, "c": 11, "d": 5}
+    mix = mix_sources(corpus(spark, **sizes), weights, block_size=3, slots=90)
+    rows = rows_of(mix.select("slot", "source", "source_block", "release", "deadline", "epoch", "doc_id"))
+    shuffled = {source: [row[-1] for row in rows if row[1] == source][:size] for source, size in sizes.items()}
+    assert sorted(sum(shuffled.values(), [])) == list(range(sum(sizes.values())))
+
+    served, expected = Counter(), []
+    for slot in range(90):
+        pace = {source: Fraction(sum(weights.values()), weight) for source, weight in weights.items()}
+        heads = [(math.ceil((served[s] + 1) * pace[s]), s, math.floor(served[s] * pace[s])) for s in weights]
+        deadline, source, release = min(head for head in heads if head[2] <= slot)
+        for epoch, at in (divmod(3 * served[source] + n, sizes[source]) for n in range(3)):
+            expected.append((slot, source, served[source], release, deadline, epoch, shuffled[source][at]))
+        served[source] += 1
+    assert rows == expected
+
+
+def test_very_many_small_sources_do_not_take_the_share_of_a_large_one():
+    small = dict.fromkeys(map(str, range(50_000)), 1)
+    weights = rounded_weights({"large": 1_000_000, **small})
+    assert weights["large"] / sum(weights.values()) == pytest.approx(1_000_000 / 1_050_000, abs=0.002)
+    with pytest.raises(ValueError, match="group the small sources"):
+        rounded_weights({"large": 10**9, **small})
+
+
 def test_a_hot_source_gives_the_same_mix_under_any_partitioning(spark, many_partitions):
     docs, weights = corpus(spark, hot=9000, rare=30), {"hot": 299, "rare": 2}
     rows = rows_of(mix_sources(docs, weights, block_size=3).select("doc_id", "source", "epoch"))
@@ -74,7 +101,7 @@ def test_odd_rows(spark):
     assert_same_rows(mix.select("doc_id", "text", "source"), mixed)
     assert rows_of(mix.select("slot")) == [(n,) for n in range(5)]
     assert_clashing_columns_survive(mix)
-    assert tempered_weights(docs, exponent=1, parts=7) == {None: 2, "a": 3, "unweighted": 1, "zero": 1}
+    assert tempered_weights(docs, exponent=1) == {None: 2857, "a": 4286, "unweighted": 1429, "zero": 1429}
     assert rows_of(mix_sources(docs.limit(0), {"a": 1})) == rows_of(mix_sources(docs, {})) == []
 
 
