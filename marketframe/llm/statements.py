@@ -18,16 +18,16 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
 NEAREST_VECTORS_SQL = """
-WITH vectors AS (
-    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS v
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS v
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
-    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    SELECT q.n, q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.n <> c.n
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+SELECT query_id, (row_number() OVER (PARTITION BY n ORDER BY score DESC, vec_id))::INTEGER AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 20

@@ -46,14 +46,14 @@ def top_inner_products(
 ) -> DataFrame:
     """The `k` best vectors for each query, or all if fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    Both tables have a `vec_id` and an `embedding`. With `exclude_own`, a query does not find the
-    vector with its own id. Ties go to the lower `vec_id`. If both embeddings hold integers, scores
+    Both tables have a `vec_id` and an `embedding`. With `exclude_own`, a query does not find its own
+    row: one with its id and embedding. Ties go to the lower `vec_id`. If both embeddings hold integers, scores
     are exact longs, which stop at the ends of that type; otherwise they are doubles. A task holds
     about `block_size` queries and at most `shard_size` vectors, so lower both for very long vectors.
 
     A row takes no part if its id or embedding is null, or holds a null or non-finite component.
-    Shorter and empty embeddings are padded with zeros. Rows with the same id count once, with the
-    embedding that sorts first. Other columns are ignored. If either table is empty, so is the result.
+    Shorter and empty embeddings are padded with zeros. Rows that repeat an id or each other are queries
+    and candidates of their own. Other columns are ignored. If either table is empty, so is the result.
     """
     if min(k, block_size, shard_size) < 1:
         raise ValueError("k, block_size and shard_size must be positive")
@@ -65,10 +65,10 @@ def top_inner_products(
     # Every shard may return k rows per query, so shards stay large even if that leaves cores idle.
     shard_size = min(shard_size, max(100 * k, math.ceil(n_vectors / cores)))
     n_shards = math.ceil(n_vectors / shard_size)
-    vectors = ranked.withColumn("shard", quotient(F.col("rank") - 1, shard_size)).drop("rank")
-    queries = cut_lineage(_usable(queries, number).withColumnRenamed("vec_id", "query_id"))
+    vectors = ranked.withColumn("shard", quotient(F.col("rank") - 1, shard_size))
+    queries = cut_lineage(_identified(_usable(queries, number), ranked.where(F.lit(exclude_own))))
     n_blocks = max(1, math.ceil(queries.count() / block_size))
-    queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
+    queries = queries.withColumn("block", F.pmod(F.hash("query"), F.lit(n_blocks)))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
     is_first = F.col("shard") == 0
 
@@ -77,8 +77,8 @@ def top_inner_products(
         offered = offered.select(*(F.col(name).alias(name) for name in offered.columns))
         cells = asking.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
         return cells.applyInArrow(
-            lambda left, right: _search_cell(left, right, k, exclude_own),
-            f"query_id long, vec_id long, score {number}",
+            lambda left, right: _search_cell(left, right, k),
+            f"query long, query_id long, vec_id long, score {number}",
         )
 
     opening = cut_lineage(
@@ -87,16 +87,16 @@ def top_inner_products(
             vectors.where(is_first).select("*", every_block),
         )
     )
-    floors = opening.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("floor"))
+    floors = opening.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("floor"))
     shards = vectors.where(~is_first).groupBy("shard").agg(F.max("norm").alias("longest"))
     asking = (
-        queries.join(floors, "query_id", "left")
+        queries.join(floors, "query", "left")
         .fillna(-math.inf, "floor")
         .join(broadcast_if_small(shards.select("*", every_block), n_shards * n_blocks), "block")
         .where(F.col("norm") * F.col("longest") * (1 + _SLACK) >= F.col("floor"))
     )
     offered = vectors.join(asking.select("block", "shard").distinct(), "shard")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     found = opening.union(search(asking, offered))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -107,26 +107,38 @@ def _usable(df: DataFrame, number: str) -> DataFrame:
         df.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
         .withColumn("norm", F.sqrt(squares))
         .where(F.col("vec_id").isNotNull() & (F.col("norm") < math.inf))
-        .groupBy("vec_id")
-        .agg(F.min(F.struct("embedding", "norm")).alias("first"))
-        .select("vec_id", "first.*")
     )
 
 
-def _search_cell(queries: pa.Table, vectors: pa.Table, k: int, exclude_own: bool) -> pa.Table:
+def _identified(queries: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Give each query a number of its own, and the `own_rank` of a vector that equals it, or 0."""
+    row = ["vec_id", "checksum"]
+    own = ranked.groupBy("vec_id", F.xxhash64("embedding").alias("checksum")).agg(F.min("rank").alias("own_rank"))
+    return (
+        queries.withColumn("checksum", F.xxhash64("embedding"))
+        .join(own, row, "left")
+        .withColumns({"query": F.monotonically_increasing_id(), "query_id": F.col("vec_id")})
+        .fillna(0, "own_rank")
+        .drop(*row)
+    )
+
+
+def _search_cell(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     """Each query's `k` best vectors of one shard, as far as they reach its `floor`."""
     score_type = queries["embedding"].type.value_type
-    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type}).empty_table()]
+    schema = pa.schema(dict.fromkeys(["query", "query_id", "vec_id"], pa.int64()) | {"score": score_type})
+    found = [schema.empty_table()]
     if len(queries) and len(vectors):
         width = max(1, *(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (queries, vectors)))
-        shard = NormSortedShard(vectors["vec_id"].to_numpy(), _matrix(vectors, width))
+        # A vector goes by its place among the sorted ids, which breaks ties alike and is unique.
+        vectors = vectors.sort_by("vec_id")
+        shard = NormSortedShard(np.arange(len(vectors)), _matrix(vectors, width))
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             lot = queries.slice(start, _QUERIES_AT_ONCE)
-            ids = lot["query_id"].to_numpy()
-            rows, vec_ids, scores = shard.search(
-                _matrix(lot, width), lot["floor"].to_numpy(), k, ids if exclude_own else None
-            )
-            found.append(pa.table({"query_id": ids[rows], "vec_id": vec_ids, "score": scores}))
+            own = pc.index_in(lot["own_rank"], vectors["rank"].combine_chunks()).fill_null(-1).to_numpy()
+            rows, places, scores = shard.search(_matrix(lot, width), lot["floor"].to_numpy(), k, own)
+            asking = lot.select(["query", "query_id"]).take(rows)
+            found.append(pa.table([*asking.columns, vectors["vec_id"].take(places), scores], schema=schema))
     return pa.concat_tables(found)
 
 
@@ -138,7 +150,10 @@ def _matrix(table: pa.Table, width: int) -> np.ndarray:
 
 
 class NormSortedShard:
-    """Vectors by descending length, with the bounds that prune a search. `scored` counts full products."""
+    """Vectors by descending length, with the bounds that prune a search.
+
+    `scored` counts full products, and `multiplications` those in partial sums and full products together.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         real = vectors.astype(float)
@@ -148,7 +163,7 @@ class NormSortedShard:
         order = np.lexsort((ids, -norms))
         self._ids, self._vectors = ids[order], vectors[order]
         self._norms, self._sketches = norms[order], sketches[order]
-        self.scored = 0
+        self.scored = self.multiplications = 0
 
     def search(
         self, queries: np.ndarray, floors: np.ndarray, k: int, own_ids: np.ndarray | None = None
@@ -164,7 +179,9 @@ class NormSortedShard:
                 break
             # Floors rise fastest at first, so the lots start small.
             stop = start + min(max(start, k + 1), _VECTORS_AT_ONCE)
-            rows, columns = (sketches[active] @ self._sketches[start:stop].T >= floors[active, None]).nonzero()
+            bounds = sketches[active] @ self._sketches[start:stop].T
+            rows, columns = (bounds >= floors[active, None]).nonzero()
+            self.multiplications += bounds.size * sketches.shape[1] + len(rows) * queries.shape[1]
             rows, columns = active[rows], start + columns
             scores = self._score(queries, rows, columns, norms.max() * self._norms[start])
             wanted = scores >= floors[rows]

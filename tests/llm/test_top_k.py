@@ -55,16 +55,25 @@ def test_the_bounds_spare_most_products(spread_of_lengths):
     _, ids, _ = shard.search(matrix[:20], np.full(20, -math.inf), 10)
     assert ids.tolist() == [row[2] for row in score_every_pair(matrix, range(20), 10, exclude_own=False)]
     assert shard.scored < 0.05 * 20 * 20_000
+    assert shard.multiplications < (0.03 if spread_of_lengths else 0.33) * 20 * matrix.size
 
 
 def test_odd_rows(spark):
     rows = [(0, [2**40, 1]), (1, None), (2, [1, None]), (None, [9, 9]), (3, []), (4, [-1]), (4, [-1]), (4, [5])]
     rows += [(5, [2**22, 1, 7]), (6, [2**22, 0]), (7, [2**40, 0])]
     vectors = with_clashing_columns(embeddings(spark, rows))
-    expected = [(0, 1, 7, 2**63 - 1), (0, 2, 5, 2**62 + 1), (0, 3, 6, 2**62), (0, 4, 3, 0), (0, 5, 4, -(2**40))]
+    expected = [(0, 1, 7, 2**63 - 1), (0, 2, 5, 2**62 + 1), (0, 3, 6, 2**62), (0, 4, 4, 5 * 2**40), (0, 5, 3, 0)]
+    expected += [(0, 6, 4, -(2**40)), (0, 7, 4, -(2**40))]
     assert_same_rows(top_inner_products(vectors.where("vec_id < 3"), vectors), expected)
 
 
+def test_rows_that_share_an_id_search_and_are_found_on_their_own(spark):
+    vectors = embeddings(spark, [(0, [3]), (0, [3]), (0, [-2]), (1, [1]), (1, [64])])
+    of_three = [(0, 1, 1, 192), (0, 2, 0, 9), (0, 3, 1, 3)]
+    expected = [*of_three, *of_three, (0, 1, 1, -2), (0, 2, 0, -6), (0, 3, 0, -6)]
+    assert_same_rows(top_inner_products(vectors.where("vec_id = 0"), vectors, 3, shard_size=2), expected)
+
+
 def test_components_are_rounded_down_and_must_be_finite(spark, tmp_path):
     rows = [(0, [-0.001, 1.0]), (1, [1.0, 0.02]), (2, [math.nan, 1.0]), (20, [math.inf, 1.0]), (40, [None, 1.0])]
     embeddings(spark, rows, "float").write.parquet(str(tmp_path / "embeddings.parquet"))
