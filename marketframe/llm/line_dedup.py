@@ -66,6 +66,9 @@ def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
     `min_lines - 1` lines on either side. That depends on nearby lines only, so a passage is cut
     alike wherever it stands. Chunks average `2 * min_lines - 1` lines, and joining them by line
     breaks gives the text back.
+
+    Tied hashes never cut. A run of equal lines thus lies in one chunk, and goes only if all of that
+    chunk occurs earlier; shortening such runs is left to a quality filter.
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("min_lines must be at least 2, and window from 1 to 64")

@@ -55,7 +55,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     128 bytes per character, which suits lists of up to some ten thousand rules.
 
     A URL that is null or lacks `://` has an empty host and path. URLs of any length are judged, each
-    row on its own. Other columns pass through, but for existing ones with the four names.
+    row on its own. Other columns pass through, but for existing ones with the four names. An empty
+    table stays empty.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
     automaton = WildcardAutomaton([pattern for rule in ranked for pattern in rule.patterns()])

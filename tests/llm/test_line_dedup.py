@@ -58,6 +58,12 @@ def test_a_single_common_line_stays_even_between_blank_lines(spark):
     assert_same_rows(remove_repeated_chunks(documents(spark, rows)), [(*row, 0) for row in rows])
 
 
+def test_tied_hashes_leave_a_run_of_equal_lines_in_one_chunk(spark):
+    run = "\n".join(["buy now"] * 1000)
+    result = remove_repeated_chunks(documents(spark, [(1, run), (2, run), (3, run[8:])]))
+    assert_same_rows(result, [(1, run, 0), (2, "", 1), (3, run[8:], 0)])
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     real_hash = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda value: F.lit(0) if str(value) == "chunk" else real_hash(value))

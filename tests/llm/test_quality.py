@@ -1,5 +1,8 @@
 """The rule ensemble, and the quality classifier built on it."""
 
+import math
+import re
+import unicodedata
 import zlib
 
 import numpy as np
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from marketframe.llm import queries
 from marketframe.llm.quality import fit_quality_model, keep_good_documents, quality_score, text_statistics
 from marketframe.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic
+from marketframe.llm.stop_words import STOP_WORDS
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
@@ -109,3 +113,32 @@ def test_odd_rows(spark):
 def test_without_two_classes_the_score_is_the_smoothed_share_of_the_sample(spark, rows, marks, limit, expected):
     model = fit_quality_model(documents(spark, rows), labels(spark, marks), max_examples=limit)
     assert spark.range(1).select(quality_score(F.lit("any"), model)).first()[0] == pytest.approx(expected, abs=1e-3)
+
+
+def plain_statistics(text):
+    words, lines = re.findall(r"\S+", text.lower(), re.ASCII), [line for line in text.split("\n") if line]
+    kinds = [unicodedata.category(character) for character in re.sub(r"""[\s.,;:?'"()-]""", "", text, flags=re.ASCII)]
+    n_words, n_lines, n_characters = (max(1, len(items)) for items in (words, lines, text))
+    return {
+        "words": len(words),
+        "characters_per_word": len(text) / n_words,
+        "words_per_line": len(words) / n_lines,
+        "vocabulary": math.log1p(len(set(words))) / math.log1p(n_words),
+        "distinct_line_share": len(set(lines)) / n_lines,
+        "stop_word_share": sum(word in STOP_WORDS for word in words) / n_words,
+        "upper_case_share": kinds.count("Lu") / n_characters,
+        "digit_share": sum(kind[0] == "N" for kind in kinds) / n_characters,
+        "symbols_per_word": sum(kind[0] not in "LMN" for kind in kinds) / n_words,
+        "periods_per_word": text.count(".") / n_words,
+    }
+
+
+def test_the_query_s_scores_equal_the_rules_applied_to_plain_statistics(spark, medium_data):
+    model = queries.learn_quality(spark, queries.read_table(spark, medium_data, "documents"), medium_data)
+    expected = []
+    for _, text in sorted(table_rows(medium_data, "documents", "doc_id", "text")):
+        features = plain_statistics(text)
+        weights = (weight for rule, weight in model.weights.items() if all(test.holds(features) for test in rule))
+        expected.append(1 / (1 + math.exp(-sum(weights, model.intercept))))
+    assert len(set(expected)) > 2
+    assert_close(column_of(queries.quality_scores(spark, medium_data), "score", "doc_id"), expected)
