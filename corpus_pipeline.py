@@ -24,6 +24,8 @@ from marketframe.session import build_session
 from marketframe.storage.results import require_same_input, write_result
 from marketframe.workspace import new_work_folder
 
+MIN_SHARE_LEFT = 0.5
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's labels, and drop the documents that the model rejects.
@@ -35,18 +37,19 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines and recount `n_chars`. A document that loses all its text goes.
+    """Remove repeated chunks of lines and recount `n_chars`. A document that loses most of its text goes.
 
+    What is left of such a copy is a fragment, which the next stage could not match to its original.
     Null and empty texts stay. The lowest id keeps a chunk, with null ids last, and repeated rows
     take nothing from each other.
     """
-    removed = free_name(docs, "_removed")
+    removed, before = free_name(docs, "_removed"), free_name(docs, "_before")
     is_cut = F.col(removed) > 0
     return (
-        remove_repeated_chunks(docs, count_column=removed)
-        .where(~is_cut | (F.col("text") != ""))
+        remove_repeated_chunks(docs.withColumn(before, F.length("text")), count_column=removed)
+        .where(~is_cut | (F.length("text") >= MIN_SHARE_LEFT * F.col(before)))
         .withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")))
-        .drop(removed)
+        .drop(removed, before)
     )
 
 
