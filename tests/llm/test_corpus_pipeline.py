@@ -28,7 +28,7 @@ CLEAN = [*((n, article(n)) for n in range(60)), (60, article("shared", 20)), (61
 JUNK = [(n, prose(n).upper().replace(" ", "!! ")) for n in range(100, 130)]
 PLANTED = [
     (200, article(7)),
-    (201, f"{article(201)}\n{article('shared', 20)}"),
+    (201, f"{article(201, 24)}\n{article('shared', 20)}"),
     (300, f"{LONG} more"),
     (400, f"{article(400)} {ITEM} {prose(401)}"),
 ]
@@ -54,7 +54,17 @@ def test_each_stage_removes_its_own_cases(spark, folder):
         docs = kept
     assert docs.count() == docs.select("doc_id").distinct().count()
     text, n_chars = docs.where("doc_id = 201").select("text", "n_chars").first()
-    assert text.startswith(article(201)) and prose("shared-10") not in text and n_chars == len(text)
+    assert text.startswith(article(201, 24)) and prose("shared-10") not in text and n_chars == len(text)
+
+
+def test_few_fragments_of_near_copies_get_through_and_all_originals_do(spark):
+    originals = [article(n, 12) for n in range(100)]
+    copies = [f"{text[: 25 * n]}edited{text[25 * n :]}" for n, text in enumerate(originals)]
+    docs = frame(spark, [(n, text, None, None, None) for n, text in enumerate(originals + copies)], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, None)
+    assert_same_rows(docs.where("doc_id < 100").select("doc_id", "text"), list(enumerate(originals)))
+    assert docs.where("doc_id >= 100").count() <= 25
 
 
 def test_a_finished_run_is_read_back_and_ends_in_a_mix(spark, folder, monkeypatch):
