@@ -174,10 +174,9 @@ def test_without_any_hint_in_the_markup_both_passes_are_needed(medium_data):
         for name, kept in outcomes.items():
             for at, chosen in enumerate([map(all, zip(kept, truth)), kept, truth]):
                 characters[name][at] += sum(len(block.text) for block in compress(blocks, chosen))
-    right, kept, wanted = characters.pop("both")
     # Some articles are junk without any stop word, which only the markup could save.
-    assert right / kept > 0.99 and right / wanted > 0.85
-    assert all(found - 2 * good > kept - 2 * right for good, found, _ in characters.values())
+    good = [name for name, (right, kept, wanted) in characters.items() if right > max(0.99 * kept, 0.85 * wanted)]
+    assert good == ["both"]
 
 
 def test_a_teaser_is_not_taken_for_the_article():
