@@ -72,8 +72,10 @@ def plan_repairs(conversations: DataFrame, costs: EditCosts = EditCosts(), stret
         "conv_id", "place", F.struct("conv_id", "turn", "message").alias("key"), F.to_json(facts).alias("facts")
     )
     chosen = _choose(steps, lambda facts: row_moves(*facts.values(), costs), stretch)
+    # A join would cast the key to its stored type, and then shuffle the texts a second time.
+    key = F.col("key").cast(chosen.schema["key"].dataType).alias("key")
     return (
-        rows.groupBy("key")
+        rows.groupBy(key)
         .agg(F.min_by("row", "precedence").alias("row"), F.count("*").alias("copies"))
         .join(chosen, "key", "left")
         .withColumn("fault", fault)
@@ -89,7 +91,7 @@ def repaired_conversations(edits: DataFrame) -> DataFrame:
 
 def _own_fault(text: Column) -> Column:
     """The fault that a text has whatever the rest of its conversation says."""
-    last = F.substring(F.rtrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), -1, 1)
+    last = F.substring(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), -1, 1)
     return F.when(last == "", BLANK).when(~last.isin(".", "!", "?"), TRUNCATED)
 
 
