@@ -10,27 +10,23 @@ passage have the same home, so the passage travels in a few long pieces and not
 A collision of hashes only adds pieces.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from marketframe.llm.anchor_homes import COPIES_PER_SALT, PACKED_SCHEMA, STRETCH_BITS, Hop, find_homes, hops, salts_of
 from marketframe.llm.arrays import mask_of, pack_bytes, ranges, runs, unpack_bytes
 
 _SEED_BYTES = 7
 _STRETCH_BYTES = 512
 _MAX_PIECE_BYTES = 4096
-_COPIES_PER_SALT = 1024
+# So many pieces of one block for one home do not come from a few edited copies.
+_CROWD = 12
 _WINDOWS_AT_ONCE = 2**15
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
-# Anchors are shuffled as packed records, one row for each pair of a text block and a hash bucket.
-_SIGHTING = np.dtype([("hash", "<u4"), ("stretch", "<u2"), ("copies", "u1")])
-_HOME = np.dtype([("hash", "<u4"), ("home", "<i8")])
-_PACKED_SCHEMA = "block long, bucket long, records binary"
-_PIECE_SCHEMA = "home long, salts long, doc_id long, block long, start long, text binary"
+_PIECE_SCHEMA = "home long, salt long, is_split boolean, doc_id long, block long, start long, text binary"
 
 
 class TextBlock:
@@ -49,19 +45,21 @@ class TextBlock:
         return self.docs["doc_id"].fill_null(0).to_numpy()[self.rows_at(positions)]
 
 
-def shared_pieces(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
+def shared_pieces(blocks: DataFrame, length: int, n_blocks: int, fan_out_bits: int) -> DataFrame:
     """From documents with a `block` number, the pieces that hold every window which may repeat.
 
     A piece has its `text`, its `doc_id`, and its `block` and `start` there. Equal windows are in
-    pieces with the same `home`. `salts` says over how many tasks that home should be spread.
+    pieces with the same `home`. A large home is spread by `salt`, and each of its parts has a piece
+    that says it `is_split`.
     """
-    sightings = blocks.groupBy("block").applyInArrow(
-        lambda key, docs: _list_anchors(key[0], TextBlock(docs), length, buckets), _PACKED_SCHEMA
+    first, *further = hops(n_blocks, fan_out_bits)
+    reports = blocks.groupBy("block").applyInArrow(
+        lambda key, docs: _list_anchors(key[0].as_py(), TextBlock(docs), length, first), PACKED_SCHEMA
+    )
+    together = blocks.groupBy("block").cogroup(find_homes(reports, first, *further).groupBy("sender"))
+    return together.applyInArrow(
+        lambda key, docs, answers: _cut_pieces(key[0].as_py(), TextBlock(docs), answers, length, first), _PIECE_SCHEMA
     )
-    homes = sightings.groupBy("bucket").applyInArrow(_find_homes, _PACKED_SCHEMA)
-    cut = partial(_cut_pieces, length=length, buckets=buckets)
-    together = blocks.groupBy("block").cogroup(homes.groupBy("block"))
-    return together.applyInArrow(lambda key, docs, found: cut(key[0], TextBlock(docs), found), _PIECE_SCHEMA)
 
 
 def words_at_every_byte(data: np.ndarray) -> np.ndarray:
@@ -74,11 +72,8 @@ def word_offsets(length: int) -> list[int]:
     return [*range(0, length - 8, 8), length - 8]
 
 
-def _anchored_runs(block: TextBlock, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, number of windows and anchor of each run of windows with the same anchor.
-
-    An anchor is given by its bucket in the upper 32 bits and its hash in the lower.
-    """
+def _anchored_runs(block: TextBlock, length: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, number of windows and anchor, as a hash of so many `bits`, of each run of windows that share one."""
     choices = (length - _SEED_BYTES + 1) // 2
     takes_part = np.asarray(block.docs["doc_id"].is_valid(), bool) & (np.diff(block.offsets) >= length)
     stops = block.offsets[1:] - length + 1
@@ -101,7 +96,7 @@ def _anchored_runs(block: TextBlock, length: int, buckets: int) -> tuple[np.ndar
     for offset in word_offsets(length - choices + 1):
         hashes = (hashes ^ words[anchors + offset]) * _GOLDEN_RATIO
         hashes ^= hashes >> 32
-    return starts, sizes, ((hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+    return starts, sizes, (hashes >> 64 - bits).view(np.int64)
 
 
 def _lowest_seeds(words: np.ndarray, width: int) -> np.ndarray:
@@ -115,66 +110,51 @@ def _lowest_seeds(words: np.ndarray, width: int) -> np.ndarray:
     return keys & 0xFFFFFFFF
 
 
-def _list_anchors(number: pa.Scalar, block: TextBlock, length: int, buckets: int) -> pa.Table:
-    """One record for each distinct anchor of a block, however often it occurs there."""
-    starts, _, anchors = _anchored_runs(block, length, buckets)
+def _list_anchors(number: int, block: TextBlock, length: int, hop: Hop) -> pa.Table:
+    """One sighting for each distinct anchor of a block, however often it occurs there."""
+    starts, _, anchors = _anchored_runs(block, length, hop.anchor_bits)
     order = anchors.argsort()
     rows, starts, anchors = block.rows_at(starts)[order], starts[order], anchors[order]
     firsts, copies = runs(anchors)
     in_one_document = np.minimum.reduceat(rows, firsts) == np.maximum.reduceat(rows, firsts)
+    stretches = np.minimum.reduceat(starts, firsts) // _STRETCH_BYTES % 2**STRETCH_BITS
+    return hop.report(number, anchors[firsts], number << STRETCH_BITS | stretches, np.where(in_one_document, 1, copies))
 
-    records = np.empty(len(firsts), _SIGHTING)
-    records["hash"] = anchors[firsts]
-    records["stretch"] = np.minimum.reduceat(starts, firsts) // _STRETCH_BYTES
-    records["copies"] = np.where(in_one_document, 1, np.minimum(copies, 255))
-    return _pack(np.full(len(firsts), number.as_py()), anchors[firsts] >> 32, records)
-
-
-def _find_homes(sightings: pa.Table) -> pa.Table:
-    """Tell each block the homes of those of its anchors that occur in a second document."""
-    blocks, buckets, seen = _unpack(sightings, _SIGHTING)
-    order = seen["hash"].argsort()
-    blocks, seen = blocks[order], seen[order]
-    firsts, sizes = runs(seen["hash"])
-    copies = np.add.reduceat(seen["copies"].astype(np.int64), firsts)
-    # A home's last four bits hold its number of salts, as a power of 4.
-    salt_power = np.searchsorted(_COPIES_PER_SALT * 4 ** np.arange(15), copies)
-    homes = np.minimum.reduceat(blocks << 16 | seen["stretch"], firsts) << 4 | salt_power
-
-    shared = (copies > 1).repeat(sizes).nonzero()[0]
-    shared = shared[blocks[shared].argsort()]
-    records = np.empty(len(shared), _HOME)
-    records["hash"], records["home"] = seen["hash"][shared], homes.repeat(sizes)[shared]
-    return _pack(blocks[shared], buckets[shared], records)
-
-
-def _cut_pieces(number: pa.Scalar, block: TextBlock, found: pa.Table, length: int, buckets: int) -> pa.Table:
-    _, bucket_of, records = _unpack(found, _HOME)
-    starts, sizes, anchors = _anchored_runs(block, length, buckets)
-    places = pc.index_in(anchors, pa.array(bucket_of << 32 | records["hash"])).fill_null(-1).to_numpy()
-    starts, sizes, homes = starts[places >= 0], sizes[places >= 0], records["home"][places[places >= 0]]
+
+def _cut_pieces(number: int, block: TextBlock, answers: pa.Table, length: int, hop: Hop) -> pa.Table:
+    shared, homes = hop.read_answers(answers)
+    starts, sizes, anchors = _anchored_runs(block, length, hop.anchor_bits)
+    places = pc.index_in(anchors, pa.array(shared)).fill_null(-1).to_numpy()
+    starts, sizes, homes = starts[places >= 0], sizes[places >= 0], homes[places[places >= 0]]
 
     skipped_windows = starts + sizes - sizes.cumsum()
     firsts, _ = runs(homes, skipped_windows, starts // _MAX_PIECE_BYTES)
     starts, homes, lengths = starts[firsts], homes[firsts], np.add.reduceat(sizes, firsts) + length - 1
+    salts, is_split = _salts(number, starts, homes, 2**hop.block_bits)
     return pa.table(
         {
             "home": homes,
-            "salts": 4 ** (homes & 15),
+            "salt": salts,
+            "is_split": is_split,
             "doc_id": block.ids_at(starts),
-            "block": pa.repeat(number, len(starts)),
+            "block": np.full(len(starts), number),
             "start": starts,
             "text": pack_bytes(block.data[ranges(starts, lengths)], lengths),
         }
     )
 
 
-def _pack(blocks: np.ndarray, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
-    firsts, sizes = runs(blocks, buckets)
-    return pa.table({"block": blocks[firsts], "bucket": buckets[firsts], "records": pack_bytes(records, sizes)})
-
+def _salts(number: int, starts: np.ndarray, homes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """To which of its home's tasks each piece of a block goes, and whether that home has several.
 
-def _unpack(packed: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = unpack_bytes(packed["records"])
-    sizes = np.diff(offsets) // record.itemsize
-    return packed["block"].to_numpy().repeat(sizes), packed["bucket"].to_numpy().repeat(sizes), data.view(record)
+    A home says how common its anchors are. It can still get far more pieces, from many anchors or
+    from one repetitive text, so a block that has a lot for one home spreads them further. Its first
+    one goes the usual way, which tells a home that expected a single task that it is split.
+    """
+    _, firsts, which, counts = np.unique(homes, return_index=True, return_inverse=True, return_counts=True)
+    expected = salts_of(homes)
+    crowded = np.where(counts >= _CROWD, np.maximum(counts, counts * n_blocks // COPIES_PER_SALT), 1)[which]
+    spread = np.maximum(expected, crowded)
+    is_split, spread[firsts] = spread > 1, expected[firsts]
+    lots = ((number << 32 | starts).view(np.uint64) * _GOLDEN_RATIO >> 32).view(np.int64)
+    return lots % spread, is_split

@@ -32,7 +32,9 @@ _RUN_SCHEMA = "doc_id long, block long, start long, windows long, verdict byte,
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeated_substrings(docs: DataFrame, length: int = 50, block_bytes: int = 2**21) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, length: int = 50, block_bytes: int = 2**21, fan_out_bits: int = 12
+) -> DataFrame:
     """Remove every byte that lies in a string of `length` bytes which a lower `doc_id` also has.
 
     Returns one row per row of `docs`: `doc_id`, `n_bytes` of the UTF-8 text, the maximal removed
@@ -41,7 +43,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, block_bytes: i
     never cross documents, and a repeat within one document stays.
 
     Documents are handled in blocks of about `block_bytes`, so a task's memory follows that and the
-    longest text. The text is shuffled once, and three passes read that shuffle.
+    longest text. The text is shuffled once, and three passes read that shuffle. A block's anchors
+    leave it in at most `2**fan_out_bits` rows, and take further hops if there are more blocks than that.
 
     A null text counts as empty. Rows with the same id, repeated rows among them, take nothing from
     each other. A row with a null id is returned whole and takes nothing from others. Other columns
@@ -56,8 +59,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50, block_bytes: i
     blocks = texts.withColumn("block", F.pmod(block, F.lit(n_blocks))).repartition("block")
 
     judged = (
-        shared_pieces(blocks, length, buckets=n_blocks)
-        .repartition("home", F.pmod(F.xxhash64("doc_id"), "salts"))
+        shared_pieces(blocks, length, n_blocks, fan_out_bits)
+        .repartition("home", "salt")
         # A total order makes a retried task split its homes as the lost one did.
         .sortWithinPartitions("home", "block", "start")
         .mapInArrow(partial(_judge_pieces, length=length), _RUN_SCHEMA)
@@ -84,7 +87,7 @@ def _judge(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
     firsts, sizes = runs(homes)
     part = (offsets[:-1] - offsets[firsts].repeat(sizes)) // _SUFFIX_ARRAY_BYTES
-    is_split = (part[firsts + sizes - 1] > 0) | (pieces["salts"].to_numpy()[firsts] > 1)
+    is_split = (part[firsts + sizes - 1] > 0) | np.logical_or.reduceat(np.asarray(pieces["is_split"], bool), firsts)
     # The homes at either end may go on in the neighboring pieces.
     is_split[[0, -1]] = True
 

@@ -10,6 +10,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from marketframe.llm import queries
+from marketframe.llm.anchor_homes import hops
+from marketframe.llm.anchors import shared_pieces
 from marketframe.llm.substring_dedup import remove_repeated_substrings
 from marketframe.llm.suffix_array import suffix_arrays
 from tests.llm.support import documents, prose, table_rows, with_clashing_columns
@@ -86,6 +88,29 @@ def test_a_passage_in_thousands_of_documents_is_spread_and_still_exact(spark, ma
     assert_same_rows(found_rows(remove_repeated_substrings(documents(spark, rows))), list(plain_dedup(rows)))
 
 
+def test_anchors_that_take_several_hops_find_the_same_repeats(spark):
+    choose = random.Random(1)
+    rows = [(n, "".join(choose.choices("aé", k=choose.randint(0, 150)))) for n in range(300)]
+    result = remove_repeated_substrings(documents(spark, rows), 22, block_bytes=1500, fan_out_bits=2)
+    assert_same_rows(found_rows(result), list(plain_dedup(rows, 22)))
+
+
+@pytest.mark.parametrize("n_blocks", [1, 250, 15_000, 500_000, 50_000_000])
+def test_a_block_s_anchors_leave_in_a_bounded_number_of_rows_at_any_size(n_blocks):
+    hop = hops(n_blocks, 12)[0]
+    anchors = np.unique(np.random.default_rng(2).integers(2**hop.anchor_bits, size=120_000))
+    places = np.full(len(anchors), n_blocks - 1 << 16 | 7)
+    report = hop.report(n_blocks - 1, anchors, places, np.ones_like(anchors))
+    assert report.num_rows <= 1024
+    assert np.array_equal(hop.read_reports(report)[1:3], [anchors, places])
+
+
+def test_one_long_repetitive_text_is_spread_over_many_tasks(spark):
+    blocks = documents(spark, [(1, "ab" * 40), (2, "ba" * 200_000)]).selectExpr("doc_id", "binary(text)", "0L AS block")
+    pieces = shared_pieces(blocks, 50, n_blocks=1, fan_out_bits=12)
+    assert pieces.where("is_split").select("salt").distinct().count() > 40
+
+
 def test_odd_rows(spark):
     text, long = prose(1), prose("long", 60_000)
     rows = [(1, None), (2, ""), (None, text), (None, None), (5, text), (5, text), (5, text[9:]), (6, text), (6, text)]
