@@ -3,11 +3,15 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketframe.llm.frames import let
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -48,11 +52,14 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """A text in which no control string is left."""
-        return F.regexp_replace(text, self._control_starts(r"\\*+"), r"$0\\")
+        # Looking for a character is many times faster than matching a pattern, and most texts have none.
+        is_suspect = reduce(or_, map(text.contains, sorted({control[0] for control in self.controls})))
+        return F.when(is_suspect, F.regexp_replace(text, self._control_starts(r"\\*+"), r"$0\\")).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The text that `escape` was given."""
-        return F.regexp_replace(text, "(" + self._control_starts(r"\\++") + r")\\", "$1")
+        pattern = "(" + self._control_starts(r"\\++") + r")\\"
+        return let(text, lambda raw: F.when(raw.contains("\\"), F.regexp_replace(raw, pattern, "$1")).otherwise(raw))
 
     def before(self, role: Column) -> Column:
         """What stands before a text of that role."""
@@ -76,7 +83,8 @@ class ChatTemplate:
             known = (F.when(turn.startswith(pair[0]), read(F.lit(name), *pair)) for name, pair in self.marks.items())
             return F.coalesce(*known, read(between(turn, *self.other[:2]), *self.other[1:]))
 
-        pieces = F.split(transcript, f"(?={'|'.join(map(re.escape, self.openings))})")
+        initials = re.escape("".join(opening[0] for opening in self.openings))
+        pieces = F.split(transcript, f"(?=[{initials}])(?={'|'.join(map(re.escape, self.openings))})")
         return F.transform(F.filter(pieces, lambda _, number: number > 0), message)
 
     def _control_starts(self, backslashes: str) -> str:
