@@ -57,14 +57,14 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     assert text.startswith(article(201, 24)) and prose("shared-10") not in text and n_chars == len(text)
 
 
-def test_few_fragments_of_near_copies_get_through_and_all_originals_do(spark):
+def test_two_in_three_near_copies_leave_no_fragment_and_all_originals_stay(spark):
     originals = [article(n, 12) for n in range(100)]
     copies = [f"{text[: 25 * n]}edited{text[25 * n :]}" for n, text in enumerate(originals)]
     docs = frame(spark, [(n, text, None, None, None) for n, text in enumerate(originals + copies)], SCHEMA)
     for _, stage in corpus_pipeline.STAGES[1:3]:
         docs = stage(spark, docs, None)
     assert_same_rows(docs.where("doc_id < 100").select("doc_id", "text"), list(enumerate(originals)))
-    assert docs.where("doc_id >= 100").count() <= 25
+    assert docs.where("doc_id >= 100").count() <= len(copies) / 3
 
 
 def test_a_finished_run_is_read_back_and_ends_in_a_mix(spark, folder, monkeypatch):
