@@ -52,7 +52,8 @@ def bars_as_closed(trades: DataFrame, closing: ClosingRules = ClosingRules()) ->
     """The closed bars of all types, and each late trade as a bar of its own. No task gets a whole symbol."""
     so_far = accumulate(trades, SYMBOL_TRADES, {"latest_ms": Highest(to_epoch("ts"))})
     judged = cut_lineage(so_far.withColumn("is_late", F.col("latest_ms") >= closing.closing_ms("ts")))
-    bars = cut_lineage(bars_of_all_types(judged.where("NOT is_late").select(trades.columns), closing.length, closing.rules))
+    timely = judged.where("NOT is_late").select(trades.columns)
+    bars = cut_lineage(bars_of_all_types(timely, closing.length, closing.rules))
     ends = (
         bars.groupBy("symbol", "bar_type")
         .agg(F.max("bar_id").alias("last_bar"))

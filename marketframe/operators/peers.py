@@ -49,7 +49,8 @@ def in_tiles(returns: DataFrame, min_days: int, block_size: int) -> DataFrame:
         .select("symbol", "history.day", "history.log_rtn")
         .withColumns({"first": F.array_min("day"), "last": F.array_max("day")})
     )
-    blocked = rank_all(histories, ["last", "first", "symbol"]).withColumn("block", quotient(F.col("rank") - 1, block_size))
+    ranked = rank_all(histories, ["last", "first", "symbol"])
+    blocked = ranked.withColumn("block", quotient(F.col("rank") - 1, block_size))
     # One row per block: a million stocks make a thousand.
     spans = sorted(blocked.groupBy("block").agg(F.min("first"), F.max("last")).collect())
     shared_days = F.least("last", F.col("span")[2]) - F.greatest("first", F.col("span")[1]) + 1

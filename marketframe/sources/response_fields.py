@@ -90,7 +90,8 @@ def _described(rows: DataFrame) -> DataFrame:
         "value": F.when(is_plain, F.col("node").cast("string")).otherwise(F.col("value")),
         "node": F.when(~is_plain, F.col("node")),
     }
-    return rows.withColumn("is_plain", F.col("node").isNotNull() & ~is_container).withColumns(described).drop("is_plain")
+    judged = rows.withColumn("is_plain", F.col("node").isNotNull() & ~is_container)
+    return judged.withColumns(described).drop("is_plain")
 
 
 def _descend(rows: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def _descend(rows: DataFrame) -> DataFrame:
     }
     return (
         rows.withColumns({"members": _members(), "elements": _elements()})
-        .withColumns({"json_type": F.coalesce(container, "json_type"), "node": F.when(container.isNull(), F.col("node"))})
+        .withColumn("json_type", F.coalesce(container, "json_type"))
+        .withColumn("node", F.when(container.isNull(), F.col("node")))
         .select(*rows.columns, F.posexplode(family).alias("number", "child"))
         .withColumns({key: F.when(F.col("number") > 0, new).otherwise(F.col(key)) for key, new in of_child.items()})
         .select(rows.columns)

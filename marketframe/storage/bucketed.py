@@ -47,7 +47,8 @@ class BucketedTable:
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({layout.schema}) USING parquet
             PARTITIONED BY ({layout.partition})
-            CLUSTERED BY ({", ".join(layout.bucket_by)}) SORTED BY ({", ".join(layout.sort_by)}) INTO {buckets:d} BUCKETS
+            CLUSTERED BY ({", ".join(layout.bucket_by)})
+            SORTED BY ({", ".join(layout.sort_by)}) INTO {buckets:d} BUCKETS
             LOCATION '{location}'"""
         )
         spark.catalog.recoverPartitions(self.name)

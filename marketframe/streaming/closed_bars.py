@@ -84,8 +84,9 @@ class ClosedBars(StatefulStream):
             for outcomes in _advance(arrived, state, closing, patience):
                 kinds = np.repeat(list(outcomes), [len(bars) for bars in outcomes.values()])
                 if len(kinds):
-                    bars = np.concatenate(list(outcomes.values()))
-                    yield pd.DataFrame({"symbol": key[0], "kind": kinds} | {name: bars[name] for name in bars.dtype.names})
+                    rows = np.concatenate(list(outcomes.values()))
+                    columns = {name: rows[name] for name in rows.dtype.names}
+                    yield pd.DataFrame({"symbol": key[0], "kind": kinds, **columns})
 
         units = {name: amount_units(name) for name in AMOUNT_COLUMNS}
         trades = readable_trades(rows).withColumns({"time_ms": to_epoch("ts"), **units})

@@ -103,8 +103,8 @@ class WatermarkedBars(StatefulStream):
         """The trades that earlier batches stored for a range of intervals, from only the folders that can hold any."""
         first, last = (bisect_left(range(batch_id), end, key=self._watermark) for end in (first_end, last_end))
         counted = self._read("counted_trades", range(first, min(last + 1, batch_id)))
-        late = self._read("late_trades", range(first, batch_id))
-        return counted.where(F.col("end_ms").between(first_end, last_end)).drop("end_ms").union(late.select(_TRADE_KEYS))
+        late = self._read("late_trades", range(first, batch_id)).select(_TRADE_KEYS)
+        return counted.where(F.col("end_ms").between(first_end, last_end)).select(_TRADE_KEYS).union(late)
 
 
 def _watermark_record(batch_id: int) -> str:

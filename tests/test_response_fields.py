@@ -92,8 +92,8 @@ def test_every_value_is_listed_with_its_real_steps_however_deep_and_in_whatever_
     ]
     values = json_values(in_pieces(responses(spark, *map(json.dumps, documents), "[1", None, "7"), max_bytes=200))
     found = [
-        (payload_id, str(tuple(step["position"] if step["member"] is None else step["member"] for step in steps)), *rest)
-        for payload_id, steps, *rest in rows_of(values.select("payload_id", "steps", "json_type", "value"))
+        (number, str(tuple(step["position"] if step["member"] is None else step["member"] for step in steps)), *rest)
+        for number, steps, *rest in rows_of(values.select("payload_id", "steps", "json_type", "value"))
     ]
     assert_same_rows(found, [(n, *value) for n, document in enumerate(documents) for value in walked(document)])
 
