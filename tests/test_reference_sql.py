@@ -36,4 +36,4 @@ def test_query_matches_its_sql(name, results, data_dir, odd_data):
 @pytest.mark.parametrize("name", ESTIMATED)
 def test_estimate_has_no_repeated_rows(name, results):
     rows = tuples(results[name].result())
-    assert len(set(rows)) == len(rows)
+    assert len(set(map(repr, rows))) == len(rows)
