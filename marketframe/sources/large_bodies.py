@@ -48,7 +48,7 @@ def in_pieces(payloads: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame
     """
     is_large = F.coalesce(F.octet_length("body") > max_bytes, F.lit(False))
     whole = dict(zip(PIECE_COLUMNS, map(F.lit, Piece(F.col("body"))), strict=True))
-    if not payloads.where(is_large).count():
+    if payloads.where(is_large).isEmpty():
         return payloads.withColumns(whole)
 
     @F.udtf(returnType=PIECE_SCHEMA)
