@@ -30,6 +30,10 @@ class Folder:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._new_path(self / name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether an entry that exists is a file and not a folder."""
+        return self._fs.getFileStatus(self._new_path(self / name)).isFile()
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder, none if it does not exist."""
         if not self.exists(name):

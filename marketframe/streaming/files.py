@@ -17,6 +17,8 @@ from marketframe.functions.numbers import quotient
 from marketframe.incremental.job import IncrementalJob
 from marketframe.sources.landed import LandedTable
 from marketframe.storage.folders import Folder
+from marketframe.storage.results import require_same_input
+from marketframe.streaming.arrivals import land_sorted
 
 BYTES_PER_BATCH = 32 * 2**30
 
@@ -31,18 +33,24 @@ def follow(
     """Start applying the files in `landing`, from where the job's last stream stopped.
 
     A batch takes as many files as fit in `bytes_per_batch`, or `files_per_batch` if that is given.
-    A larger file is applied in several batches of successive rows.
+    A larger file is applied in slices of successive rows, and a stop repeats only the unfinished one.
 
     With an interval such as `"1 minute"` in `every`, the stream keeps looking for new files.
     Without one, it ends when it has caught up.
     """
+    applied = Folder(job.spark, f"{job.folder}/_stream/slices")
 
-    def apply(files: DataFrame, _: int) -> None:
+    def apply(files: DataFrame, batch_id: int) -> None:
         largest, last_row = files.agg(F.max("file_size"), F.max("row_index")).first()
         slices = math.ceil((largest or 0) / bytes_per_batch)
         for number in range(slices):
-            rows = files.where(quotient("row_index", last_row // slices + 1) == number)
-            job.apply(rows.drop("file_size", "row_index"))
+            if applied.exists(record := f"{batch_id}-{number}-of-{slices}.json"):
+                continue
+            n_rows = last_row // slices + 1
+            job.apply(files.where(quotient("row_index", n_rows) == number).drop("file_size", "row_index"))
+            # Spark records the last slice when it commits the batch.
+            if number < slices - 1:
+                applied.publish_json(record, {"next_row": (number + 1) * n_rows})
 
     rows = file_stream(job.spark, job.source, landing, files_per_batch, bytes_per_batch)
     return start_batches(rows.select("*", "_metadata.file_size", "_metadata.row_index"), apply, job.folder, every)
@@ -68,11 +76,18 @@ def start_batches(
 def replay(job: IncrementalJob, data_dir: str, min_batches: int = 3, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
     """Bring a job up to date with its landed table, in batches of at most `bytes_per_batch`.
 
-    A small table still makes `min_batches`, so that stored results appear early. After a stop, or
-    when more files have landed, the same call goes on where the last one ended.
+    A small table still makes `min_batches`, so that stored results appear early. A folder is read in
+    place. A stream cannot divide a table that is one file, so that is first cut into several in the
+    job's folder. After a stop, or when more files have landed, the same call goes on where the last one ended.
     """
-    table = job.source.path(data_dir)
-    share = math.ceil(Folder(job.spark, table).size("") / min_batches)
-    # As a pattern, the path may name a single file as well as a folder.
-    pattern = f"{table[:-1]}[{table[-1]}]"
-    follow(job, pattern, bytes_per_batch=max(1, min(bytes_per_batch, share))).awaitTermination()
+    table = Folder(job.spark, job.source.path(data_dir))
+    n_bytes = table.size("")
+    if table.is_file(""):
+        require_same_input(job.spark, [table.path], job.folder)
+        rows = job.source.read(job.spark, data_dir)
+        landing = land_sorted(rows, "_metadata.row_index", job.folder, n_bytes, min_batches, bytes_per_batch)
+        stream = follow(job, *landing)
+    else:
+        share = max(1, math.ceil(n_bytes / min_batches))
+        stream = follow(job, table.path, bytes_per_batch=min(bytes_per_batch, share))
+    stream.awaitTermination()
