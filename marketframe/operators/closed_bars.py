@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.functions.numbers import amount_total
 from marketframe.functions.times import MILLISECOND, MINUTE, to_epoch
-from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule, as_parts, bars_of_all_types, finish_bars
+from marketframe.operators.bars import DOLLAR, TICK, VOLUME, BarRule, as_parts, finish_bars, merge_parts, with_bar_types
 from marketframe.operators.joins import salted_join
 from marketframe.operators.series import SYMBOL_TRADES, Highest, accumulate
 from marketframe.workspace import cut_lineage
@@ -50,22 +51,36 @@ class ClosingRules:
 
 def bars_as_closed(trades: DataFrame, closing: ClosingRules = ClosingRules()) -> DataFrame:
     """The closed bars of all types, and each late trade as a bar of its own. No task gets a whole symbol."""
+    judged = with_lateness(trades, closing)
+    closed = parts_with_closure(judged, closing).where("is_closed")
+    return finish_bars(closed, BAR_LABELS).union(late_bars(judged.where("is_late")))
+
+
+def with_lateness(trades: DataFrame, closing: ClosingRules) -> DataFrame:
+    """Add `latest_ms`, the latest time of the symbol up to each trade, and whether the trade `is_late`."""
     so_far = accumulate(trades, SYMBOL_TRADES, {"latest_ms": Highest(to_epoch("ts"))})
-    judged = cut_lineage(so_far.withColumn("is_late", F.col("latest_ms") >= closing.closing_ms("ts")))
-    timely = judged.where("NOT is_late").select(trades.columns)
-    bars = cut_lineage(bars_of_all_types(timely, closing.length, closing.rules))
+    return cut_lineage(so_far.withColumn("is_late", F.col("latest_ms") >= closing.closing_ms("ts")))
+
+
+def parts_with_closure(judged: DataFrame, closing: ClosingRules) -> DataFrame:
+    """One part per bar of the timely trades of `with_lateness`, with its traded `value` and whether it `is_closed`."""
+    timely = judged.where("NOT is_late").drop("latest_ms", "is_late")
+    members = as_parts(with_bar_types(timely, closing.length, closing.rules))
+    value = amount_total("quote_qty").alias("value")
+    parts = cut_lineage(merge_parts(members, ["symbol", "bar_type", "bar_id"], value))
     ends = (
-        bars.groupBy("symbol", "bar_type")
+        parts.groupBy("symbol", "bar_type")
         .agg(F.max("bar_id").alias("last_bar"))
         .join(judged.groupBy("symbol").agg(F.max("latest_ms").alias("latest_ms")), "symbol")
     )
     is_closed = F.when(F.col("bar_type") == TIME, F.col("latest_ms") >= closing.closing_ms("ts")).otherwise(
         F.col("bar_id") < F.col("last_bar")
     )
-    closed = salted_join(bars, ends, ["symbol", "bar_type"], F.col("bar_id")).where(is_closed)
-    return closed.select(bars.columns).union(late_bars(judged.where("is_late")))
+    with_ends = salted_join(parts, ends, ["symbol", "bar_type"], F.col("bar_id"))
+    return with_ends.select(*parts.columns, is_closed.alias("is_closed"))
 
 
-def late_bars(trades: DataFrame) -> DataFrame:
-    """Each trade as a bar of the type `late` that holds it alone and has its id."""
-    return finish_bars(as_parts(trades).withColumns({"bar_type": F.lit(LATE), "bar_id": F.col("trade_id")}), BAR_LABELS)
+def late_bars(trades: DataFrame, bar_type: str = LATE) -> DataFrame:
+    """Each trade as a bar of `bar_type` that holds it alone and has its id."""
+    labels = {"bar_type": F.lit(bar_type), "bar_id": F.col("trade_id")}
+    return finish_bars(as_parts(trades).withColumns(labels), BAR_LABELS)

@@ -4,7 +4,7 @@ The job keeps its tables and its place in the stream in `folder`, by default a n
 `spark.checkpoint.dir`. To keep a job running on a live folder, see `marketframe.streaming.files.follow`.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,8 @@ from marketframe.streaming.files import replay
 from marketframe.streaming.watermarked_bars import DELAY, WatermarkedBars
 from marketframe.workspace import new_work_folder
 
+STREAM_FROM = datetime(2024, 2, 29, 12)
+
 
 def stream_trades_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Polled trades typed and stored once each as they arrive, with the unreadable ones set apart."""
@@ -45,6 +47,22 @@ def stream_closed_bars(spark: SparkSession, data_dir: str, *, folder: str | None
     return job.read().union(late_bars(job.late_trades()))
 
 
+def warm_started_bars(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, stream_from: datetime = STREAM_FROM
+) -> DataFrame:
+    """The rows of `stream_closed_bars`, from a batch job for the history and a stream that goes on from its state."""
+    job = ClosedBars(spark, folder or new_work_folder(spark, "warm-bars"))
+    job.warm_backfill(data_dir, stream_from)
+    return job.read().union(late_bars(job.late_trades()))
+
+
+def stream_open_bars(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """The time, tick, volume and dollar bars that are still forming, read from the state of the stream."""
+    job = ClosedBars(spark, folder or new_work_folder(spark, "open-bars"))
+    job.backfill(data_dir)
+    return job.open_bars()
+
+
 def stream_watermarked_bars(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, delay: timedelta = DELAY
 ) -> DataFrame:

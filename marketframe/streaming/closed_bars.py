@@ -2,10 +2,11 @@
 
 A symbol's state is its reorder buffer, running totals and open bars. Its size has a bound that does
 not depend on how much has been traded. Bars are a sequential fold, so one task takes a symbol's share
-of a batch; the batch's size bounds that. `operators.closed_bars` gives the same rows for a stored
-table and spreads a busy symbol over all tasks.
+of a batch; the batch's size bounds that. A long history need not be streamed: `start_from` publishes its
+bars by a batch job that spreads a busy symbol over all tasks, and hands the stream the state at its end.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
@@ -20,17 +21,28 @@ from marketframe.functions.numbers import AMOUNT_TOTAL, amount_units, from_units
 from marketframe.functions.prices import OHLC
 from marketframe.functions.times import MINUTE, from_epoch, to_epoch
 from marketframe.operators.bars import BarRule, finish_bars
-from marketframe.operators.closed_bars import BAR_LABELS, GRACE, THRESHOLDS, ClosingRules
+from marketframe.operators.closed_bars import (
+    BAR_LABELS,
+    GRACE,
+    THRESHOLDS,
+    ClosingRules,
+    parts_with_closure,
+    with_lateness,
+)
 from marketframe.sources.landed import TRADES
-from marketframe.sources.trades import AMOUNT_COLUMNS, TYPED_TRADE_SCHEMA, readable_trades
-from marketframe.streaming.open_bars import BAR_SCHEMA, OPEN_BARS_SCHEMA, TRADE_COLUMNS, OpenBars, single_trade_bars
-from marketframe.streaming.reordering import BUFFER_SCHEMA, Patience, ReorderBuffer
+from marketframe.sources.trades import AMOUNT_COLUMNS, TYPED_TRADE_SCHEMA, readable_trades, valid_trades
+from marketframe.storage.results import write_result
+from marketframe.streaming.open_bars import BAR_SCHEMA, TRADE_COLUMNS, OpenBars, single_trade_bars
+from marketframe.streaming.reordering import Patience, ReorderBuffer
 from marketframe.streaming.stateful import StatefulStream
+from marketframe.streaming.warm_start import STATE_SCHEMA, states_after
 
 # Why a trade is in no bar.
 INTERVAL_CLOSED, ID_PASSED, UNVERIFIED = "interval_closed", "id_passed", "unverified"
 
 _TRADES_PER_STEP = 2**16
+_SEEDS, _HISTORY = "_seeds", "history"
+_SYMBOL_STATE_SCHEMA = f"symbol string, {STATE_SCHEMA}"
 
 
 class ClosedBars(StatefulStream):
@@ -77,6 +89,75 @@ class ClosedBars(StatefulStream):
         """Arrivals from so far back that the state cannot tell whether they are repeats."""
         return self._read("unverified_trades")
 
+    def open_bars(self) -> DataFrame:
+        """The bars that are still forming, as the last committed batch left them. The stream may be running."""
+        by_type = self._states().select("symbol", F.explode("open_bars.bars").alias("kind", "bars"))
+        return _as_bars(by_type.select("symbol", "kind", F.inline("bars")))
+
+    def waiting_trades(self) -> DataFrame:
+        """The trades that wait for a missing id before them, and are therefore in no bar yet."""
+        trade = {name: F.col("trade")[at] for at, name in enumerate(TRADE_COLUMNS)}
+        waiting = self._states().select("symbol", F.explode("buffer.waiting").alias("trade"))
+        return waiting.select(
+            "symbol",
+            trade["trade_id"].alias("trade_id"),
+            from_epoch(trade["time_ms"]).alias("ts"),
+            *(from_units(trade[name]).alias(name) for name in AMOUNT_COLUMNS),
+        )
+
+    def take_landed(self, landing: str, files_per_batch: int | None = None) -> StreamingQuery:
+        """Like `catch_up`, but end without sitting out the `timeout`. Waiting trades stay for the next run."""
+        stream = self.start(landing, files_per_batch)
+        self._stop_when_quiet(stream, timedelta(0))
+        return stream
+
+    def start_from(self, history: DataFrame) -> None:
+        """Leave the tables and the state as if the typed, distinct trades of `history` had been streamed in order.
+
+        This must come before the first stream, whose trades may overlap the history. After a stop, call
+        it again with the same history.
+        """
+        self._publish_history(with_lateness(history, self.closing))
+
+    def warm_backfill(self, data_dir: str, stream_from: datetime, min_batches: int = 3) -> StreamingQuery:
+        """Like `backfill`, but a symbol's trades before its first at or after `stream_from` are taken as history."""
+        raw, n_bytes = self._landed(data_dir)
+        judged = with_lateness(valid_trades(raw), self.closing)
+        is_recent = from_epoch("latest_ms") >= F.lit(stream_from.isoformat()).cast("timestamp_ntz")
+        self._publish_history(judged.where(~is_recent))
+        share = judged.agg(F.avg(is_recent.cast("double"))).first()[0] or 0
+        recent = raw.join(judged.where(is_recent), ["symbol", "trade_id"], "left_semi")
+        return self._stream_sorted(recent, round(share * n_bytes), min_batches)
+
+    def _publish_history(self, judged: DataFrame) -> None:
+        if self.folder.exists("_stream") and not self.folder.exists(_SEEDS):
+            raise ValueError(f"the stream in {self.folder.path} has begun, so no history can go before it")
+        parts = parts_with_closure(judged, self.closing)
+        states = states_after(judged, parts, self.closing, self.patience.max_gaps)
+        bars = finish_bars(parts.where("is_closed"), BAR_LABELS)
+        late = judged.where("is_late").drop("latest_ms", "is_late").withColumn("reason", F.lit(INTERVAL_CLOSED))
+        # The state goes first, so that no stream can start without it and publish the same bars again.
+        write_result(self.spark, lambda: states, self.folder.path, _SEEDS)
+        write_result(self.spark, lambda: bars, self.folder / "bars", _HISTORY)
+        write_result(self.spark, lambda: late, self.folder / "late_trades", _HISTORY)
+
+    def _states(self) -> DataFrame:
+        if (stored := self._stored_state("applyInPandasWithState")) is not None:
+            return stored.select("key.symbol", "value.groupState.*")
+        if self.folder.exists(_SEEDS):
+            return self.spark.read.schema(_SYMBOL_STATE_SCHEMA).parquet(self.folder / _SEEDS)
+        return self._empty(_SYMBOL_STATE_SCHEMA)
+
+    def _with_seeds(self, trades: DataFrame) -> DataFrame:
+        """Add a row per symbol of the history, with its state as a `seed`. All of them are in the first batch."""
+        trades = trades.withColumn("seed", F.lit(None).cast("string"))
+        if not self.folder.exists(_SEEDS):
+            return trades
+        seeds = self.spark.readStream.schema(_SYMBOL_STATE_SCHEMA).parquet(self.folder / _SEEDS)
+        state = F.to_json(F.struct("buffer", "open_bars"), {"ignoreNullFields": "false"})
+        # A null would turn the whole column into floats in pandas.
+        return trades.union(seeds.select("symbol", *(F.lit(0) for _ in TRADE_COLUMNS), state))
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         closing, patience = self.closing, self.patience
 
@@ -90,18 +171,16 @@ class ClosedBars(StatefulStream):
 
         units = {name: amount_units(name) for name in AMOUNT_COLUMNS}
         trades = readable_trades(rows).withColumns({"time_ms": to_epoch("ts"), **units})
-        return trades.select("symbol", *TRADE_COLUMNS).groupBy("symbol").applyInPandasWithState(
+        return self._with_seeds(trades.select("symbol", *TRADE_COLUMNS)).groupBy("symbol").applyInPandasWithState(
             update,
             outputStructType=f"symbol string, kind string, {BAR_SCHEMA}",
-            stateStructType=f"buffer struct<{BUFFER_SCHEMA}>, open_bars struct<{OPEN_BARS_SCHEMA}>",
+            stateStructType=STATE_SCHEMA,
             outputMode="append",
             timeoutConf=GroupStateTimeout.ProcessingTimeTimeout if patience.timeout else GroupStateTimeout.NoTimeout,
         )
 
     def _publish(self, output: DataFrame, batch_id: int) -> None:
-        amounts = {name: from_units(name) for name in OHLC} | {"vol": from_units("vol", AMOUNT_TOTAL)}
         is_trade = F.col("kind").isin(INTERVAL_CLOSED, ID_PASSED, UNVERIFIED)
-        bars = output.where(~is_trade).withColumns({"bar_type": F.col("kind"), "ts": from_epoch("time_ms"), **amounts})
         trades = output.where(is_trade).select(
             "symbol",
             F.col("bar_id").alias("trade_id"),
@@ -109,32 +188,57 @@ class ClosedBars(StatefulStream):
             *(from_units(held).alias(name) for held, name in zip(("close", "vol", "value"), AMOUNT_COLUMNS)),
             F.col("kind").alias("reason"),
         )
-        self._append("bars", finish_bars(bars, BAR_LABELS), batch_id)
+        self._append("bars", _as_bars(output.where(~is_trade)), batch_id)
         self._append("late_trades", trades.where(F.col("reason") != UNVERIFIED), batch_id)
         self._append("unverified_trades", trades.where(F.col("reason") == UNVERIFIED).drop("reason"), batch_id)
 
     def _await_end(self, stream: StreamingQuery) -> None:
-        """With timers, Spark runs empty batches for ever. Stop after one that began when all were due."""
+        self._stop_when_quiet(stream, self.patience.timeout)
+
+    def _stop_when_quiet(self, stream: StreamingQuery, quiet: timedelta) -> None:
+        """With timers, Spark runs batches without files for ever. Stop once they have gone on for over `quiet`.
+
+        One such batch is not enough, because a restart may repeat it before it looks for new files.
+        """
         quiet_since = None
         while not stream.awaitTermination(1):
-            if self.patience.timeout and (progress := stream.lastProgress) and not progress.numInputRows:
+            progress = stream.lastProgress
+            if self.patience.timeout and progress and all(s.startOffset == s.endOffset for s in progress.sources):
                 began = datetime.fromisoformat(progress.timestamp)
                 quiet_since = quiet_since or began
-                if began > quiet_since + self.patience.timeout:
+                if began > quiet_since + quiet:
                     stream.stop()
             else:
                 quiet_since = None
 
 
+def _as_bars(rows: DataFrame) -> DataFrame:
+    """Present rows of `symbol`, `kind` and the fields of `BAR_SCHEMA`."""
+    amounts = {name: from_units(name) for name in OHLC} | {"vol": from_units("vol", AMOUNT_TOTAL)}
+    labels = {"bar_type": F.col("kind"), "ts": from_epoch("time_ms")}
+    return finish_bars(rows.withColumns(labels | amounts), BAR_LABELS)
+
+
+def _restore(state: GroupState, seeds: Sequence[str]) -> tuple[ReorderBuffer, OpenBars]:
+    """A symbol's state as the last batch or else the history left it. A new symbol starts empty."""
+    if seeds and not state.exists:
+        seed = json.loads(seeds[0])
+        return ReorderBuffer(**seed["buffer"]), OpenBars.from_json(**seed["open_bars"])
+    buffer_fields, bar_fields = state.get if state.exists else ((None, None, [], []), (None, {}, {}))
+    return ReorderBuffer(*buffer_fields), OpenBars(*bar_fields)
+
+
 def _advance(
     arrived: Iterator[pd.DataFrame], state: GroupState, closing: ClosingRules, patience: Patience
 ) -> Iterator[dict[str, np.ndarray]]:
     """Apply a symbol's new trades, or its timer, and give what is to be published by bar type or reason."""
-    buffer_fields, bar_fields = state.get if state.exists else ((None, None, [], []), (None, {}, {}))
-    buffer, open_bars = ReorderBuffer(*buffer_fields), OpenBars(*bar_fields)
+    seeds, batches = [], [np.empty((0, len(TRADE_COLUMNS)), np.int64)]
+    for batch in filter(len, arrived):
+        seeds += batch["seed"].dropna().tolist()
+        batches.append(batch.loc[batch["seed"].isna(), list(TRADE_COLUMNS)].to_numpy(np.int64))
+    buffer, open_bars = _restore(state, seeds)
     now_ms = state.getCurrentProcessingTimeMs()
-    batches = [batch[list(TRADE_COLUMNS)].to_numpy(np.int64) for batch in arrived if len(batch)]
-    arrivals = buffer.admit(np.concatenate([np.empty((0, len(TRADE_COLUMNS)), np.int64), *batches]), now_ms, patience)
+    arrivals = buffer.admit(np.concatenate(batches), now_ms, patience)
 
     yield {ID_PASSED: single_trade_bars(arrivals.stragglers), UNVERIFIED: single_trade_bars(arrivals.unverified)}
     for start in range(0, len(arrivals.released), _TRADES_PER_STEP):

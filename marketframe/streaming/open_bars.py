@@ -4,6 +4,7 @@ Trades are rows of an integer matrix with the `TRADE_COLUMNS`. Amounts are count
 unit, and their sums are Python integers, so that they stay exact beyond 64 bits.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -17,6 +18,8 @@ TRADE_COLUMNS = ("trade_id", "time_ms", "price", "qty", "quote_qty")
 BAR_SCHEMA = """bar_id bigint, time_ms bigint, open bigint, high bigint, low bigint, close bigint, notional double,
     cnt bigint, vol decimal(28,0), value decimal(28,0)"""
 OPEN_BARS_SCHEMA = f"latest_ms bigint, totals map<string, decimal(38,0)>, bars map<string, array<struct<{BAR_SCHEMA}>>>"
+# For the amount of each kind of rule, the field of a bar that sums it.
+WATCHED_SUMS = {None: "cnt", "qty": "vol", "quote_qty": "value"}
 
 _PRICES = ("open", "high", "low", "close")
 _SUMS = {"notional": float, "cnt": np.int64, "vol": object, "value": object}
@@ -45,6 +48,12 @@ class OpenBars:
     totals: dict[str, Decimal]
     bars: dict[str, list[tuple]]
 
+    @classmethod
+    def from_json(cls, latest_ms: int, totals: dict[str, int], bars: dict[str, list[dict]]) -> "OpenBars":
+        """The state whose fields were decoded from JSON, which has neither decimals nor tuples."""
+        open_bars = {bar_type: _storable(bar.values() for bar in some) for bar_type, some in bars.items()}
+        return cls(latest_ms, {bar_type: Decimal(total) for bar_type, total in totals.items()}, open_bars)
+
     def extend(self, trades: np.ndarray, closing: ClosingRules) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Take in one or more trades in order. Returns the bars that close, by type, and the late trades."""
         parts = single_trade_bars(trades)
@@ -65,7 +74,7 @@ class OpenBars:
 
     def _advance(self, rule: BarRule, parts: np.ndarray) -> np.ndarray:
         """Add trades to a rule's running total, and return the bar of each."""
-        steps = parts[{None: "cnt", "qty": "vol", "quote_qty": "value"}[rule.amount]].astype(object)
+        steps = parts[WATCHED_SUMS[rule.amount]].astype(object)
         totals = steps.cumsum() + int(self.totals.get(rule.name, 0))
         self.totals[rule.name] = Decimal(totals[-1])
         size, denominator = Decimal(str(rule.size)).as_integer_ratio()
@@ -84,5 +93,9 @@ class OpenBars:
         for name, operation in {"high": np.maximum, "low": np.minimum, **dict.fromkeys(_SUMS, np.add)}.items():
             bars[name] = operation.reduceat(parts[name], starts)
         closed, still_open = np.split(bars, [bars["bar_id"].searchsorted(first_open)])
-        self.bars[bar_type] = [(*bar, Decimal(vol), Decimal(value)) for *bar, vol, value in still_open.tolist()]
+        self.bars[bar_type] = _storable(still_open.tolist())
         return closed
+
+
+def _storable(bars: Iterable[Iterable]) -> list[tuple]:
+    return [(*bar, Decimal(vol), Decimal(value)) for *bar, vol, value in bars]

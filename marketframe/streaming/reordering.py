@@ -14,7 +14,7 @@ from marketframe.functions.times import MILLISECOND
 
 BUFFER_SCHEMA = "last_id bigint, horizon bigint, gaps array<array<bigint>>, waiting array<array<bigint>>"
 
-_LOWEST_ID = -(2**63)
+LOWEST_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ class ReorderBuffer:
         if not len(ahead):
             return ahead
         # Before a symbol's first trade, any number of others may be on their way.
-        previous = _LOWEST_ID - 1 if self.last_id is None else self.last_id
+        previous = LOWEST_ID - 1 if self.last_id is None else self.last_id
         ids = ahead[:, 0]
         after_gap = np.flatnonzero(np.append(int(ids[0]) != previous + 1, np.diff(ids) != 1))
         last_due = np.flatnonzero(ahead[:, -1] <= now_ms).max(initial=len(ids) - max_waiting - 1)

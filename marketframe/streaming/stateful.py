@@ -8,22 +8,22 @@ Spark runs a batch again after a stop, from the same input and state. A folder t
 published is then kept, so every row appears once and never changes.
 """
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.sources.landed import LandedTable
 from marketframe.storage.folders import Folder
 from marketframe.storage.results import require_same_input, require_same_settings, write_result
+from marketframe.streaming.arrivals import land_sorted
 from marketframe.streaming.files import file_stream, start_batches
 
 # Bounds what one key can bring to its task in one batch.
 BYTES_PER_BATCH = 256 * 2**20
-_BYTES_PER_FILE = 32 * 2**20
 
 
 class StatefulStream(ABC):
@@ -70,16 +70,7 @@ class StatefulStream(ABC):
 
         The sorted files stay in the job's folder, so after a stop the same call goes on with them.
         """
-        table = self.source.path(data_dir)
-        require_same_input(self.spark, [table], self.folder.path)
-        n_files = max(min_batches, math.ceil(Folder(self.spark, table).size("") / _BYTES_PER_FILE))
-        in_order = self.source.read(self.spark, data_dir).repartitionByRange(n_files, self.arrival_order)
-        write_result(self.spark, lambda: in_order, self.folder.path, "_arrivals")
-        landing = Folder(self.spark, self.folder / "_arrivals")
-        # A file stream goes by modification time, and the names go by range.
-        for number, name in enumerate(landing.names(), 1):
-            landing.set_time(name, number)
-        return self.catch_up(landing.path, min(n_files // min_batches, BYTES_PER_BATCH // _BYTES_PER_FILE))
+        return self._stream_sorted(*self._landed(data_dir), min_batches)
 
     @abstractmethod
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -89,6 +80,26 @@ class StatefulStream(ABC):
     def _publish(self, output: DataFrame, batch_id: int) -> None:
         """Append one batch of that plan's output to the tables."""
 
+    def _landed(self, data_dir: str) -> tuple[DataFrame, int]:
+        """The rows and bytes of the landed table, which must not change between the attempts of a backfill."""
+        table = self.source.path(data_dir)
+        require_same_input(self.spark, [table], self.folder.path)
+        return self.source.read(self.spark, data_dir), Folder(self.spark, table).size("")
+
+    def _stream_sorted(self, rows: DataFrame, n_bytes: int, min_batches: int) -> StreamingQuery:
+        landing = land_sorted(rows, self.arrival_order, self.folder.path, n_bytes, min_batches, BYTES_PER_BATCH)
+        return self.catch_up(*landing)
+
+    def _stored_state(self, operator: str) -> DataFrame | None:
+        """The `key` and `value` of an operator's state after the last committed batch; None before the first."""
+        commits = [int(name) for name in self.folder.names("_stream/commits") if name.isdigit()]
+        if not commits:
+            return None
+        operators = self.spark.read.format("state-metadata").load(self.folder / "_stream")
+        number = operators.where(F.col("operatorName") == operator).first().operatorId
+        reader = self.spark.read.format("statestore").options(operatorId=number, batchId=max(commits))
+        return reader.load(self.folder / "_stream")
+
     def _await_end(self, stream: StreamingQuery) -> None:
         stream.awaitTermination()
 
@@ -107,9 +118,12 @@ class StatefulStream(ABC):
         schema = self.tables[table]
         names = [table] if batch_ids is None else [f"{table}/{_batch_folder(number)}" for number in batch_ids]
         if not names or not self.folder.exists(table):
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self._empty(schema)
         return self.spark.read.schema(schema).parquet(*(self.folder / name for name in names), recursiveFileLookup=True)
 
+    def _empty(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
 
 def _batch_folder(batch_id: int) -> str:
     return f"batch-{batch_id:08d}"

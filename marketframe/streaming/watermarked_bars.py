@@ -10,12 +10,13 @@ windows, and those behind the watermark are stored as late unless they repeat a
 
 from bisect import bisect_left
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import MILLISECOND, MINUTE, from_epoch, to_epoch
-from marketframe.operators.bars import as_parts, finish_bars, merge_parts
+from marketframe.operators.bars import as_parts, bars_by_time, finish_bars, merge_parts
 from marketframe.operators.series import SYMBOL_TRADES
 from marketframe.sources.landed import TRADES
 from marketframe.sources.trades import AMOUNT_COLUMNS, TYPED_TRADE_SCHEMA, readable_trades
@@ -25,6 +26,7 @@ DELAY = 10 * MINUTE
 
 _BAR_KEYS = ["symbol", "bar_start"]
 _TRADE_KEYS = ["symbol", "trade_id"]
+_TRADE_COLUMNS = [*_TRADE_KEYS, "ts", *AMOUNT_COLUMNS]
 
 
 class WatermarkedBars(StatefulStream):
@@ -55,12 +57,31 @@ class WatermarkedBars(StatefulStream):
         """Once each, the trades that first came after their interval had closed."""
         return self._read("late_trades")
 
+    def open_trades(self) -> DataFrame:
+        """The trades of the bars still forming, as the last committed batch left them. The stream may be running."""
+        stored = self._stored_state("dedupe")
+        return self._empty(TYPED_TRADE_SCHEMA) if stored is None else stored.select("key.*").select(_TRADE_COLUMNS)
+
+    def ledger(self) -> DataFrame:
+        """Where every trade went: bars with the `status` closed or open, and those that the late trades would make.
+
+        Once the stream has stopped, their counts and volumes add up to those of all readable trades.
+        """
+        length = self.length_ms * MILLISECOND
+        by_status = {
+            "closed": self.read(),
+            "open": bars_by_time(self.open_trades(), length),
+            "late": bars_by_time(self.late_trades(), length),
+        }
+        return reduce(DataFrame.union, (bars.withColumn("status", F.lit(name)) for name, bars in by_status.items()))
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         trades = readable_trades(rows).withColumn("event_time", F.timestamp_millis(to_epoch("ts")))
         window = F.window("event_time", f"{self.length_ms} milliseconds")
         # With the window as their only event time, deduplication and aggregation agree on what is late.
         windowed = trades.withWatermark("event_time", f"{self.delay_ms} milliseconds").withColumn("window", window)
-        once = windowed.drop("event_time").dropDuplicates([*_TRADE_KEYS, "window"])
+        # Repeats are exact copies, and with all columns in its keys the state can show the open trades.
+        once = windowed.drop("event_time").dropDuplicates()
         parts = merge_parts(
             as_parts(once.withColumn("block", SYMBOL_TRADES.block_of(once))),
             ["window", "symbol", "block"],
@@ -83,7 +104,7 @@ class WatermarkedBars(StatefulStream):
         is_late = F.col("end_ms") <= self._watermark(batch_id - 1)
         late_end = F.when(is_late, F.col("end_ms"))
         latest_ms, first_end, last_end = arrivals.agg(F.max(to_epoch("ts")), F.min(late_end), F.max(late_end)).first()
-        late = arrivals.where(is_late).select(*_TRADE_KEYS, "ts", *AMOUNT_COLUMNS)
+        late = arrivals.where(is_late).select(_TRADE_COLUMNS)
         if first_end is not None:
             known = self._known_trades(first_end, last_end, batch_id).join(late, _TRADE_KEYS, "left_semi")
             late = late.distinct().join(known, _TRADE_KEYS, "left_anti")

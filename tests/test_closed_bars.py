@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketframe.operators.bars import DOLLAR, TICK, VOLUME, bars_by_time
+from marketframe.operators.bars import DOLLAR, TICK, VOLUME, bars_by_time, bars_of_all_types
 from marketframe.operators.closed_bars import ClosingRules, bars_as_closed, late_bars
 from marketframe.sources.landed import TRADES
 from marketframe.sources.trades import valid_trades
@@ -145,9 +145,48 @@ def watermarked(spark, folder):
     return job, job.catch_up(folder / "in", 1), early + just_in_time + timely[:1], late
 
 
+def scheduled(spark, folder):
+    """Two short runs with a long timeout. Gives the job, and the trades that waited between the runs."""
+    job = ClosedBars(spark, folder, rules=SMALL_BARS[:1], timeout=timedelta(days=1))
+    job.start_from(typed(spark, [trade("A", 1, 1)]))
+    deliver(folder / "in", [trade("A", n, n) for n in (2, 4, 5)])
+    job.take_landed(folder / "in")
+    waited = rows_of(job.waiting_trades())
+    deliver(folder / "in", [trade("A", n, n) for n in (3, 7)])
+    job.take_landed(folder / "in")
+    return job, waited
+
+
+def history_and_sequel():
+    """Trades with gaps, late ones and totals beyond 64 bits, cut in the middle of bars of every type."""
+    rows = [trade(symbol, n, 9 * n - 80 * (n % 9 == 0)) for n in range(1, 60) if n % 7 for symbol in "AB"]
+    rows += [trade("HUGE", n, 100 * n, LARGEST, LARGEST) for n in range(28, 44)]
+    rows += [trade("RETIRED", -(2**63), 0), trade("NEW", 50, 0), trade("NEW", 51, 500)]
+    return [row for row in rows if row[1] <= 41], [row for row in rows if row[1] > 41]
+
+
+def went_on(job, folder, *earlier):
+    """Stream the sequel with some repeats, a trade from a remembered gap and one from a forgotten gap."""
+    history, sequel = history_and_sequel()
+    repeats = [row for row in history if row[1] > 38]
+    deliver(folder / "in", *earlier, sequel + repeats + [trade("A", 35, 315), trade("A", 7, 63)])
+    job.catch_up(folder / "in", 1)
+    return job
+
+
+def cold_started(spark, folder):
+    return went_on(ClosedBars(spark, folder, rules=SMALL_BARS, max_gaps=2), folder, history_and_sequel()[0])
+
+
+def warm_started(spark, folder):
+    job = ClosedBars(spark, folder, rules=SMALL_BARS, max_gaps=2)
+    job.start_from(typed(spark, history_and_sequel()[0]))
+    return went_on(job, folder)
+
+
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
-    scenarios = (stopped_and_resumed, reordered, watermarked)
+    scenarios = (stopped_and_resumed, reordered, watermarked, scheduled, cold_started, warm_started)
     folders = {scenario: tmp_path_factory.mktemp(scenario.__name__) for scenario in scenarios}
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
@@ -188,3 +227,42 @@ def test_behind_a_watermark_every_trade_is_in_one_bar_or_late_once(spark, runs):
     assert_same_rows(job.read(), bars_by_time(typed(spark, counted)))
     assert_same_rows(job.late_trades(), typed(spark, late))
     assert [operator.numRowsTotal for operator in stream.lastProgress.stateOperators] == [1, 1]
+
+
+def test_the_ledger_of_a_watermarked_stream_holds_every_trade_once(runs):
+    job, _, counted, late = runs[watermarked][0].result()
+    totals = job.ledger().groupBy("status").sum("cnt")
+    assert_same_rows(totals, [("closed", len(counted)), ("late", len(late)), ("open", 1)])
+    assert_same_rows(job.open_trades(), typed(job.spark, [trade("A", 2**20 + 2, 9000)]))
+
+
+def test_closed_and_open_bars_together_are_the_batch_bars_of_the_timely_trades(spark, runs):
+    job, _, rows, _ = runs[stopped_and_resumed][0].result()
+    timely = typed(spark, rows).join(job.late_trades(), ["symbol", "trade_id"], "left_anti")
+    assert_same_rows(job.read().union(job.open_bars()), bars_of_all_types(timely, rules=SMALL_BARS))
+
+
+@pytest.mark.parametrize("table", ["read", "open_bars", "late_trades", "unverified_trades"])
+def test_a_stream_that_starts_from_a_history_equals_one_that_streamed_it(runs, table):
+    warm, cold = (rows_of(getattr(runs[scenario][0].result(), table)()) for scenario in (warm_started, cold_started))
+    assert cold
+    assert_same_rows(warm, cold)
+
+
+def test_trades_wait_from_one_run_to_the_next_for_a_missing_id(spark, runs):
+    job, waited = runs[scheduled][0].result()
+    assert_same_rows(waited, typed(spark, [trade("A", n, n) for n in (4, 5)]))
+    assert_same_rows(job.waiting_trades(), typed(spark, [trade("A", 7, 7)]))
+    assert rows_of(job.read().select("bar_id", "ts", "cnt")) == [(0, at(3), 3)]
+    assert job.late_trades().isEmpty()
+
+
+def test_a_history_cannot_go_before_a_stream_that_has_begun(spark, runs):
+    with pytest.raises(ValueError, match="has begun"):
+        runs[cold_started][0].result().start_from(typed(spark, []))
+
+
+def test_nothing_is_open_or_waiting_before_the_first_batch(spark, tmp_path):
+    job = ClosedBars(spark, tmp_path / "closed")
+    assert job.open_bars().isEmpty() and job.waiting_trades().isEmpty()
+    assert WatermarkedBars(spark, tmp_path / "watermarked").ledger().isEmpty()
