@@ -32,24 +32,26 @@ def format_chats(
     template: ChatTemplate = BRACKETS,
     trained_roles: Collection[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
+    message_id: str | None = None,
 ) -> DataFrame:
     """The transcripts of a log: `render_messages` of its `final_messages`, with one shuffle for both."""
-    return _render(_fold(_with_part(events, turns_per_part)), template, trained_roles)
+    return _render(_fold(_with_part(events, turns_per_part), message_id), template, trained_roles)
 
 
-def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART, message_id: str | None = None) -> DataFrame:
     """The `conv_id`, `turn`, `role` and `text` of every turn once all its events have taken effect.
 
     Events take effect by `seq`, nulls first, whatever order they were logged in. Ties go by the order of
     `KINDS` and then by text. An event that is logged several times counts once. The last role that is
     named holds, and a turn that lacks its `message` starts from an empty text. An edit that reaches
-    beyond the text is cut to it.
+    beyond the text is cut to it. If several messages share a turn, as the results of parallel tool
+    calls do, `message_id` names the column that tells them apart, and each gets a row of its own.
 
     A null text or role is empty. Events of a null or unknown kind do nothing. A null `conv_id` is one
     conversation and a null `turn` one turn. Texts of any length are kept whole, other columns are
     ignored, and an empty log gives no rows.
     """
-    return _fold(_with_part(events, turns_per_part)).drop("part")
+    return _fold(_with_part(events, turns_per_part), message_id).drop("part")
 
 
 def render_messages(
@@ -83,22 +85,23 @@ def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
     return rows.withColumn("part", F.greatest(quotient("turn", turns_per_part), F.lit(0)))
 
 
-def _fold(events: DataFrame) -> DataFrame:
+def _fold(events: DataFrame, message_id: str | None) -> DataFrame:
     event = F.struct(
         "seq",
         F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence"),
         F.coalesce("text", F.lit("")).alias("text"),
         *("kind", "role", "start", "length"),
     )
-    entry = F.struct("turn", "event")
-    previous = F.lag(entry).over(Window.partitionBy("conv_id", "part").orderBy("turn", "event"))
+    message = F.col(message_id) if message_id else F.lit(0)
+    entry = F.struct("turn", "message", "event")
+    previous = F.lag(entry).over(Window.partitionBy("conv_id", "part").orderBy("turn", "message", "event"))
     last_role = F.try_element_at(F.array_compact("events.role"), F.lit(-1))
     return (
         events.where(F.col("kind").isin(*KINDS))
-        .select("conv_id", "part", "turn", event.alias("event"))
+        .select("conv_id", "part", "turn", message.alias("message"), event.alias("event"))
         .withColumn("is_repeat", entry.eqNullSafe(previous))
         .where(~F.col("is_repeat"))
-        .groupBy("conv_id", "part", "turn")
+        .groupBy("conv_id", "part", "turn", "message")
         .agg(F.sort_array(F.collect_list("event")).alias("events"))
         .withColumn("role", F.coalesce(last_role, F.lit("")))
         # As a filter, this would fold every turn twice.

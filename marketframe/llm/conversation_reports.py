@@ -11,13 +11,14 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketframe.llm.chat_format import texts_under_loss
 from marketframe.llm.chat_template import BRACKETS, ChatTemplate
+from marketframe.llm.frames import as_lookup
 from marketframe.llm.prefix_trie import PrefixTrie
 from marketframe.llm.repair import BLANK, DELETE, DUPLICATE, INSERT, TRUNCATED
 
@@ -49,28 +50,42 @@ def repair_report(edits: DataFrame, conv_ids: DataFrame | None = None) -> DataFr
 def transcript_report(transcripts: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
     """Per conversation, the turns and the text under the loss mask, as read back from its transcripts.
 
-    `turns_sha256` covers each turn's role and text, each followed by a line break. Spark's checksum
-    takes one value, so a conversation must fit in one row here.
+    `turns_sha256` covers each turn's role and text, each followed by a line break. `formatted_chars` is
+    the length as one transcript, so no column depends on how a conversation was cut into parts.
+
+    All parts are read back where they lie, and a conversation of one part is hashed there too. Spark's
+    checksum takes one value, so for that last step alone the texts of a longer one must fit in one row.
     """
     turns = F.transform(
         template.parse(F.col("transcript")), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    part = F.struct("part", F.concat_ws("", "turns").alias("turns"), "loss")
+    key, is_long = F.struct("conv_id").alias("key"), F.col("is_long")
+    long_ones = transcripts.where(F.col("part") > 0).select(key, F.lit(True).alias("is_long")).distinct()
+
+    def share(text: Column) -> Column:
+        return F.when(is_long, text).otherwise(F.sha2(text, 256))
+
+    def checksum(shares: str) -> Column:
+        return F.when(is_long, F.sha2(F.concat_ws("", shares), 256)).otherwise(F.concat_ws("", shares))
+
+    part = F.struct("part", share(F.concat_ws("", "turns")).alias("turns"), share(F.col("loss")).alias("loss"))
     return (
-        transcripts.withColumns({"turns": turns, "loss": F.concat_ws("", texts_under_loss(template))})
-        .groupBy("conv_id")
+        transcripts.select("conv_id", "part", "transcript", "loss_spans", key)
+        .join(as_lookup(long_ones), "key", "left")
+        .withColumns({"turns": turns, "loss": F.concat_ws("", texts_under_loss(template))})
+        .groupBy("conv_id", "is_long")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length("loss")).alias("loss_chars"),
-            F.sum(F.length("transcript")).alias("formatted_chars"),
+            (len(template.begin) + F.sum(F.length("transcript") - len(template.begin))).alias("formatted_chars"),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(F.concat_ws("", "parts.turns"), 256).alias("turns_sha256"),
+            checksum("parts.turns").alias("turns_sha256"),
             "loss_chars",
-            F.sha2(F.concat_ws("", "parts.loss"), 256).alias("loss_sha256"),
+            checksum("parts.loss").alias("loss_sha256"),
             "formatted_chars",
         )
     )

@@ -120,6 +120,8 @@ def test_a_long_conversation_is_cut_into_parts_that_read_back_as_one(spark):
     turns = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
     report = transcript_report(parts).drop("formatted_chars")
     assert rows_of(report) == [(1, 50, plain.sha256(turns), len(loss), plain.sha256(loss))]
+    [(whole,)] = rows_of(render_messages(frame(spark, rows, plain.TURNS_SCHEMA)).select("transcript"))
+    assert rows_of(transcript_report(parts).select("formatted_chars")) == [(len(whole),)]
 
 
 def test_one_huge_conversation_is_spread_by_a_single_shuffle_without_python(spark, many_partitions):
@@ -133,6 +135,32 @@ def test_one_huge_conversation_is_spread_by_a_single_shuffle_without_python(spar
     assert not re.search("Python|InArrow|InPandas", plan_of(chats))
 
 
+def test_messages_that_share_a_turn_are_folded_apart(spark):
+    events = [
+        (1, 0, seq, kind, "tool", text, None, None, call)
+        for call, name in [(1, "b"), (2, "a"), (None, "a")]
+        for seq, kind, text in [(0, "message", name), (1, "delta", "!"), (1, "delta", "!")]
+    ]
+    given = frame(spark, events, f"{EVENTS_SCHEMA}, message long")
+    assert_same_rows(final_messages(given, message_id="message").select("text"), [("a!",), ("a!",), ("b!",)])
+    assert rows_of(final_messages(given).select("text")) == [("b!",)]
+
+
+def test_the_report_shuffles_the_texts_of_long_conversations_only(spark, many_partitions):
+    messages = spark.range(4000, numPartitions=4).selectExpr(
+        *("IF(id < 200, NULL, id div 100) AS conv_id", "IF(id < 200, id, id % 100) AS turn"),
+        *("'user' AS role", "sha2(string(id), 512) AS text"),
+    )
+    report = transcript_report(render_messages(messages, turns_per_part=100))
+    for_checksums, for_rendering = map(sum, bytes_per_task(executed(report)))
+    assert for_checksums < 0.15 * for_rendering
+    expected = [
+        (conv_id, plain.sha256("".join(f"{role}\n{text}\n" for role, text in turns)))
+        for conv_id, turns in plain.messages_of(rows_of(messages)).items()
+    ]
+    assert_same_rows(report.select("conv_id", "turns_sha256"), expected)
+
+
 def test_a_text_streamed_in_very_many_deltas_is_whole(spark):
     events = [(1, 0, seq, "delta", None, f"{seq} ") for seq in range(50_000)]
     assert rows_of(final_messages(log(spark, events[::-1]))) == [(1, 0, "", "".join(event[5] for event in events))]
