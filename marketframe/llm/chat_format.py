@@ -79,10 +79,15 @@ def texts_under_loss(template: ChatTemplate = BRACKETS) -> Column:
     return F.transform("loss_spans", lambda at: template.unescape(transcript.substr(at["start"] + 1, at["length"])))
 
 
-def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part that holds a row's `turn`. Rows that are partitioned by `conv_id` and this are not shuffled again."""
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
-    return rows.withColumn("part", F.greatest(quotient("turn", turns_per_part), F.lit(0)))
+    return F.greatest(quotient("turn", turns_per_part), F.lit(0))
+
+
+def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    return rows.withColumn("part", part_number(turns_per_part))
 
 
 def _fold(events: DataFrame, message_id: str | None) -> DataFrame:
