@@ -12,7 +12,7 @@ from bisect import bisect_left
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import MILLISECOND, MINUTE, from_epoch, to_epoch
@@ -33,7 +33,8 @@ class WatermarkedBars(StatefulStream):
     """Bars of `length` that close once any symbol has traded `delay` past their end.
 
     Every readable trade ends up exactly once in a published bar, an open bar or the late trades. A
-    trade dated far in the future closes all bars before it, so screen the feed for such times.
+    trade dated far in the future would close all bars before it and make every later trade late. With
+    `max_ahead`, one that is more than that ahead of the clock is set apart as premature instead.
     """
 
     source = TRADES
@@ -42,11 +43,19 @@ class WatermarkedBars(StatefulStream):
         "bars": """symbol string, bar_start timestamp_ntz, open decimal(18,8), high decimal(18,8), low decimal(18,8),
             close decimal(18,8), vwap double, vol decimal(28,8), cnt bigint""",
         "late_trades": TYPED_TRADE_SCHEMA,
+        "premature_trades": TYPED_TRADE_SCHEMA,
         "counted_trades": "symbol string, trade_id bigint, end_ms bigint",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, length: timedelta = MINUTE, delay: timedelta = DELAY) -> None:
-        self.length_ms, self.delay_ms = length // MILLISECOND, delay // MILLISECOND
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: timedelta = MINUTE,
+        delay: timedelta = DELAY,
+        max_ahead: timedelta | None = None,
+    ) -> None:
+        self.length_ms, self.delay_ms, self.max_ahead = length // MILLISECOND, delay // MILLISECOND, max_ahead
         super().__init__(spark, folder, {"length": length, "delay": delay})
 
     def read(self) -> DataFrame:
@@ -57,6 +66,10 @@ class WatermarkedBars(StatefulStream):
         """Once each, the trades that first came after their interval had closed."""
         return self._read("late_trades")
 
+    def premature_trades(self) -> DataFrame:
+        """The trades that came dated too far ahead. One that comes again in its time then counts as any other."""
+        return self._read("premature_trades").distinct()
+
     def open_trades(self) -> DataFrame:
         """The trades of the bars still forming, as the last committed batch left them. The stream may be running."""
         stored = self._stored_state("dedupe")
@@ -65,7 +78,8 @@ class WatermarkedBars(StatefulStream):
     def ledger(self) -> DataFrame:
         """Where every trade went: bars with the `status` closed or open, and those that the late trades would make.
 
-        Once the stream has stopped, their counts and volumes add up to those of all readable trades.
+        Once the stream has stopped, their counts and volumes add up to those of all readable trades but
+        the premature ones.
         """
         length = self.length_ms * MILLISECOND
         by_status = {
@@ -77,9 +91,11 @@ class WatermarkedBars(StatefulStream):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         trades = readable_trades(rows).withColumn("event_time", F.timestamp_millis(to_epoch("ts")))
+        trades = trades.withColumn("is_premature", self._is_premature())
+        plausible = trades.where("NOT is_premature").drop("is_premature")
         window = F.window("event_time", f"{self.length_ms} milliseconds")
         # With the window as their only event time, deduplication and aggregation agree on what is late.
-        windowed = trades.withWatermark("event_time", f"{self.delay_ms} milliseconds").withColumn("window", window)
+        windowed = plausible.withWatermark("event_time", f"{self.delay_ms} milliseconds").withColumn("window", window)
         # Repeats are exact copies, and with all columns in its keys the state can show the open trades.
         once = windowed.drop("event_time").dropDuplicates()
         parts = merge_parts(
@@ -93,8 +109,14 @@ class WatermarkedBars(StatefulStream):
         )
         return parts.unionByName(arrivals, allowMissingColumns=True)
 
+    def _is_premature(self) -> Column:
+        """In a stream the clock is the recorded start of the batch, so a repeated batch decides alike."""
+        return F.lit(False) if self.max_ahead is None else F.col("event_time") > F.current_timestamp() + self.max_ahead
+
     def _publish(self, output: DataFrame, batch_id: int) -> None:
-        parts, arrivals = output.where(F.col("trade_id").isNull()), output.where(F.col("trade_id").isNotNull())
+        parts, arrivals = output.where(F.col("trade_id").isNull()), output.where("NOT is_premature")
+        if self.max_ahead is not None:
+            self._append("premature_trades", output.where("is_premature").select(_TRADE_COLUMNS), batch_id)
         started = parts.withColumn("bar_start", from_epoch(F.col("end_ms") - self.length_ms))
         self._append("bars", finish_bars(merge_parts(started, _BAR_KEYS), _BAR_KEYS), batch_id)
         counted = parts.select("symbol", F.explode("trade_ids").alias("trade_id"), "end_ms")

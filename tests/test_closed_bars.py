@@ -145,6 +145,15 @@ def watermarked(spark, folder):
     return job, job.catch_up(folder / "in", 1), early + just_in_time + timely[:1], late
 
 
+def misdated(spark, folder):
+    """A trade that is dated a century ahead comes twice, among trades that would be late after it."""
+    sound, premature = [trade("A", n, 100 * n) for n in range(4)], [trade("B", 1, 100 * 365 * 86_400)]
+    deliver(folder / "in", sound[:1] + premature, sound[1:2] + premature, sound[2:])
+    job = WatermarkedBars(spark, folder, delay=timedelta(0), max_ahead=timedelta(hours=1))
+    job.catch_up(folder / "in", 1)
+    return job, sound, premature
+
+
 def scheduled(spark, folder):
     """Two short runs with a long timeout. Gives the job, and the trades that waited between the runs."""
     job = ClosedBars(spark, folder, rules=SMALL_BARS[:1], timeout=timedelta(days=1))
@@ -186,7 +195,7 @@ def warm_started(spark, folder):
 
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
-    scenarios = (stopped_and_resumed, reordered, watermarked, scheduled, cold_started, warm_started)
+    scenarios = (stopped_and_resumed, reordered, watermarked, misdated, scheduled, cold_started, warm_started)
     folders = {scenario: tmp_path_factory.mktemp(scenario.__name__) for scenario in scenarios}
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
@@ -236,6 +245,14 @@ def test_the_ledger_of_a_watermarked_stream_holds_every_trade_once(runs):
     assert_same_rows(job.open_trades(), typed(job.spark, [trade("A", 2**20 + 2, 9000)]))
 
 
+def test_a_trade_from_the_future_is_set_apart_and_moves_no_watermark(spark, runs):
+    job, sound, premature = runs[misdated][0].result()
+    assert_same_rows(job.premature_trades(), typed(spark, premature))
+    assert_same_rows(job.read(), bars_by_time(typed(spark, sound[:-1])))
+    assert_same_rows(job.open_trades(), typed(spark, sound[-1:]))
+    assert job.late_trades().isEmpty()
+
+
 def test_closed_and_open_bars_together_are_the_batch_bars_of_the_timely_trades(spark, runs):
     job, _, rows, _ = runs[stopped_and_resumed][0].result()
     timely = typed(spark, rows).join(job.late_trades(), ["symbol", "trade_id"], "left_anti")
