@@ -23,9 +23,10 @@ from marketframe.plans.catalog import QUERIES
 from marketframe.session import build_session
 from marketframe.sources.downloads import usable_rates
 from marketframe.sources.json_responses import SeriesLayout
-from marketframe.sources.landed import FX_RATES
+from marketframe.sources.landed import FX_RATES, TRADES
 from marketframe.sources.price_files import FILE_FORMATS, load_price_files
 from marketframe.sources.response_files import ResponseFiles, load_report
+from marketframe.sources.trades import valid_trades
 from marketframe.streaming.closed_bars import ClosedBars
 from marketframe.streaming.files import follow
 from marketframe.streaming.stateful import StatefulStream
@@ -62,6 +63,10 @@ def _names(text: str) -> list[str]:
     return text.split(",") if text else []
 
 
+def _duration(text: str) -> timedelta:
+    return pd.Timedelta(text).to_pytimedelta()
+
+
 def _bar_rules(text: str) -> list[BarRule]:
     """Read types of bars with their sizes, such as `tick:100,dollar:25000`."""
     kinds = {rule.name: rule for rule in (TICK, VOLUME, DOLLAR)}
@@ -80,7 +85,8 @@ _PARSERS: dict[object, Callable[[str], object]] = {
     date: date.fromisoformat,
     date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
+    timedelta: _duration,
+    timedelta | None: _duration,
     Sequence[str]: _names,
     Sequence[str] | None: _names,
     Sequence[BarRule]: _bar_rules,
@@ -174,7 +180,11 @@ def _update(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Apply the Parquet files that are new in a folder to a stored table."""
+    if args.history and STATEFUL_JOBS.get(args.job) is not ClosedBars:
+        raise UsageError(f"{args.job} takes no --history")
     job = _open_job(build_session(args.master), args)
+    if args.history:
+        job.start_from(valid_trades(TRADES.read(job.spark, args.history)))
     limits = {name: value for name in ("files_per_batch", "bytes_per_batch") if (value := getattr(args, name))}
     if isinstance(job, IncrementalJob):
         follow(job, args.input, every=args.every, **limits).awaitTermination()
@@ -236,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         incremental.add_argument("output", help="folder in which the job keeps its tables")
         incremental.add_argument("--rates", help="folder with fx_rates.parquet, for eur-quotes")
     stream.add_argument("--every", help='keep running and look for files this often, e.g. "1 minute"')
+    stream.add_argument("--history", help="folder with trades.parquet that closed-bars takes in first, as a batch job")
     stream.add_argument("--bytes-per-batch", type=int, help="the most bytes of files that a batch takes")
     stream.add_argument("--files-per-batch", type=int, help="limit a batch by files instead of bytes")
     return parser

@@ -115,9 +115,10 @@ class ClosedBars(StatefulStream):
         """Leave the tables and the state as if the typed, distinct trades of `history` had been streamed in order.
 
         This must come before the first stream, whose trades may overlap the history. After a stop, call
-        it again with the same history.
+        it again with the same history. Once a history is published whole, further calls do nothing.
         """
-        self._publish_history(with_lateness(history, self.closing))
+        if not self.folder.exists(f"late_trades/{_HISTORY}"):
+            self._publish_history(with_lateness(history, self.closing))
 
     def warm_backfill(self, data_dir: str, stream_from: datetime, min_batches: int = 3) -> StreamingQuery:
         """Like `backfill`, but a symbol's trades before its first at or after `stream_from` are taken as history."""

@@ -6,11 +6,13 @@ import re
 import pytest
 
 from marketframe.operators.bars import bars_of_all_types
+from marketframe.operators.closed_bars import ClosingRules, parts_with_closure, with_lateness
 from marketframe.operators.resetting_bars import resetting_bars
 from marketframe.plans import coins, companies, currencies, inflation, quality, responses, stocks, trades
 from marketframe.plans.catalog import QUERIES
 from marketframe.sources.landed import ASSETS, COIN_QUOTES, TRADES
 from marketframe.sources.trades import AMOUNT_COLUMNS, valid_trades
+from marketframe.streaming.warm_start import states_after
 from tests.odd_tables import ODD_TABLES
 from tests.support import bytes_per_task, executed, land, nodes, planned, start_all
 
@@ -112,6 +114,17 @@ def test_bars_that_are_longer_than_a_block_do_not_meet_in_one_task(spark, many_p
     assert all(max(sizes) < 0.7 * sum(sizes) for sizes in shuffles if sum(sizes) > 0.15 * max(map(sum, shuffles)))
 
 
+def test_the_state_after_one_huge_symbol_is_small_and_comes_from_many_tasks(spark, skewed_data, many_partitions):
+    closing = ClosingRules()
+    judged = with_lateness(valid_trades(TRADES.read(spark, skewed_data)), closing)
+    states = states_after(judged, parts_with_closure(judged, closing), closing, max_gaps=64)
+    large = [sizes for sizes in bytes_per_task(executed(states)) if sum(sizes) > 1_000_000]
+    assert large and all(max(sizes) < 0.3 * sum(sizes) for sizes in large)
+    [(_, buffer, open_bars)] = states.collect()
+    assert len(buffer.gaps) == 64 and open_bars.totals["tick"] == 600_001
+    assert sum(map(len, open_bars.bars.values())) <= 5
+
+
 def test_all_types_of_bars_share_one_scan(spark, small_data):
     assert scans_of_trades(executed(bars_of_all_types(valid_trades(TRADES.read(spark, small_data))))) == 1
 

@@ -133,6 +133,14 @@ def test_update_and_stream_feed_the_same_store(command, odd_data, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("store/_manifests/*.json")) == ["1.json", "2.json"]
 
 
+def test_a_stream_of_closed_bars_takes_its_history_as_a_batch(command, odd_data, tmp_path):
+    command("stream", "closed-bars", land(tmp_path / "landing", {}), tmp_path / "bars", "--history", odd_data)
+    expected = [row for row in tuples(run_sql(reference_sql("closed_bars"), odd_data)) if row[1] != "late"]
+    assert_same_rows(tuples(pq.read_table(tmp_path / "bars/bars/history")), expected)
+    with pytest.raises(SystemExit, match="2"):
+        command("stream", "time-bars", tmp_path / "landing", tmp_path / "other", "--history", odd_data)
+
+
 def test_list_names_every_query(command):
     listed = [line.partition("(")[0] for line in command("list").splitlines()[::2]]
     assert listed == list(QUERIES)
