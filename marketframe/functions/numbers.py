@@ -82,3 +82,8 @@ def quotient(value: ColumnOrName, divisor: Column | int) -> Column:
     `floor(value / divisor)` is not exact: wide decimals are rounded before the floor is taken.
     """
     return F.call_function("div", as_column(value), F.lit(divisor))
+
+
+def floor_quotient(value: ColumnOrName, divisor: int) -> Column:
+    """Exact division by a positive integer, rounded down, so that the range around zero is as wide as the others."""
+    return quotient(as_column(value) - F.pmod(value, F.lit(divisor)), divisor)

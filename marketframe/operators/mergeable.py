@@ -40,7 +40,10 @@ class MergeableReducer(ABC, Generic[State]):
 
     @abstractmethod
     def merge(self, earlier: State, later: State) -> State:
-        """Summarize two runs that follow each other. This must be associative, but need not commute."""
+        """Summarize two runs that follow each other. This must be associative, but need not commute.
+
+        Sliding windows use a state several times, so both must be left as they are.
+        """
 
     @abstractmethod
     def finish(self, state: State) -> Mapping[str, Any]:

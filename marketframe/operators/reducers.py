@@ -1,7 +1,7 @@
 """Run a caller's own Python reducer on every group of a table."""
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from decimal import Decimal
 from itertools import groupby, islice, pairwise
 from typing import Any
@@ -33,13 +33,20 @@ def reduce_groups(df: DataFrame, by: Sequence[str], order: str, reducer: Reducer
     sorting and can spill, so a group need not fit in memory. It does pass through a single task;
     `mergeable.reduce_in_tree` spreads it, for reducers whose partial results can be merged.
     """
+    return map_groups(df, by, order, lambda group: [reducer(group)], schema)
+
+
+def map_groups(
+    df: DataFrame, by: Sequence[str], order: str, rows_of: Callable[[Batches], Iterable[Mapping[str, Any]]], schema: str
+) -> DataFrame:
+    """Like `reduce_groups`, for a function that makes any number of rows of a group."""
     output = StructType([*df.select(*by).schema, *StructType.fromDDL(schema)])
     arrow_output = to_arrow_schema(output)
 
     def reduce_partition(batches: Batches) -> Batches:
         pieces = (piece for batch in batches for piece in _pieces(batch, by))
         groups = groupby(pieces, lambda piece: {name: piece[name][0].as_py() for name in by})
-        rows = ({**labels, **reducer(group)} for labels, group in groups)
+        rows = ({**labels, **row} for labels, group in groups for row in rows_of(group))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_output)
 

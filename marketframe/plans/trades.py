@@ -28,6 +28,7 @@ from marketframe.operators.reducers import (
 )
 from marketframe.operators.resetting_bars import resetting_bars
 from marketframe.operators.series import Series
+from marketframe.operators.sliding import reduce_in_windows
 from marketframe.operators.trade_analytics import (
     compare_bar_types,
     trade_value_quantiles,
@@ -43,6 +44,8 @@ _BAR_INTERVALS = {"5min": 5 * MINUTE, "30min": 30 * MINUTE, "daily": DAY}
 _VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A task summarizes 65,536 ids of a symbol at a time, or merges the summaries of 1,024 such blocks.
 _REDUCER_TREE = Series(("symbol",), "trade_id", spans=(2**16, 2**10))
+# One step of a sliding window has few enough blocks to be merged at once.
+_STEP_TREE = Series(("symbol",), "trade_id", spans=_REDUCER_TREE.spans[:1])
 
 
 def time_bars(
@@ -184,6 +187,20 @@ def mergeable_group_reducer(
     return reduce_in_tree(_trades(spark, data_dir, symbols).where("price > 0"), _REDUCER_TREE, reducer)
 
 
+def sliding_group_reducer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    reducer: MergeableReducer = PricePath(),
+    length: timedelta = DAY,
+    step: timedelta = HOUR,
+) -> DataFrame:
+    """A caller's mergeable reducer over sliding windows; by default, every hour's 24-hour volatility and drawdown."""
+    priced = _trades(spark, data_dir, symbols).where("price > 0")
+    return reduce_in_windows(priced, _STEP_TREE, reducer, "ts", length, step)
+
+
 def hourly_weighted_median(
     spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None
 ) -> DataFrame:
