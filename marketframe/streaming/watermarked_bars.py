@@ -6,17 +6,23 @@ part per block of trade ids, which spreads a busy symbol's interval over tasks.
 
 Spark discards what arrives behind its watermark. To lose nothing, the trades also flow past the
 windows, and those behind the watermark are stored as late unless they repeat a known trade.
+
+Longer bars add no state. When the watermark passes the end of one, it is merged from the stored parts of
+the next shorter length, so a daily bar does not keep a day of trades in the state store.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.numbers import floor_quotient
 from marketframe.functions.times import MILLISECOND, MINUTE, from_epoch, to_epoch
-from marketframe.operators.bars import as_parts, bars_by_time, finish_bars, merge_parts
+from marketframe.operators.bars import PART_SCHEMA, as_parts, bars_by_time, finish_bars, merge_parts
 from marketframe.operators.series import SYMBOL_TRADES
 from marketframe.sources.landed import TRADES
 from marketframe.sources.trades import AMOUNT_COLUMNS, TYPED_TRADE_SCHEMA, readable_trades
@@ -27,6 +33,7 @@ DELAY = 10 * MINUTE
 _BAR_KEYS = ["symbol", "bar_start"]
 _TRADE_KEYS = ["symbol", "trade_id"]
 _TRADE_COLUMNS = [*_TRADE_KEYS, "ts", *AMOUNT_COLUMNS]
+_PARTS_SCHEMA = f"symbol string, bar_start timestamp_ntz, {PART_SCHEMA}"
 
 
 class WatermarkedBars(StatefulStream):
@@ -35,6 +42,9 @@ class WatermarkedBars(StatefulStream):
     Every readable trade ends up exactly once in a published bar, an open bar or the late trades. A
     trade dated far in the future would close all bars before it and make every later trade late. With
     `max_ahead`, one that is more than that ahead of the clock is set apart as premature instead.
+
+    `rollups` are further lengths, each a multiple of the next shorter one. Their bars are published once
+    too, and hold exactly the trades of the shortest bars that they cover.
     """
 
     source = TRADES
@@ -42,6 +52,8 @@ class WatermarkedBars(StatefulStream):
     tables = {
         "bars": """symbol string, bar_start timestamp_ntz, open decimal(18,8), high decimal(18,8), low decimal(18,8),
             close decimal(18,8), vwap double, vol decimal(28,8), cnt bigint""",
+        "longer_bars": """symbol string, bar_start timestamp_ntz, bar_end timestamp_ntz, open decimal(18,8),
+            high decimal(18,8), low decimal(18,8), close decimal(18,8), vwap double, vol decimal(28,8), cnt bigint""",
         "late_trades": TYPED_TRADE_SCHEMA,
         "premature_trades": TYPED_TRADE_SCHEMA,
         "counted_trades": "symbol string, trade_id bigint, end_ms bigint",
@@ -54,14 +66,24 @@ class WatermarkedBars(StatefulStream):
         length: timedelta = MINUTE,
         delay: timedelta = DELAY,
         max_ahead: timedelta | None = None,
+        rollups: Sequence[timedelta] = (),
     ) -> None:
         self.length_ms, self.delay_ms, self.max_ahead = length // MILLISECOND, delay // MILLISECOND, max_ahead
-        super().__init__(spark, folder, {"length": length, "delay": delay})
+        self.rollups_ms = sorted(longer // MILLISECOND for longer in rollups)
+        if any(longer <= shorter or longer % shorter for shorter, longer in self._rollup_steps()):
+            raise ValueError("every bar length must be a larger multiple of the next shorter one")
+        self.tables = self.tables | {_parts_table(shorter): _PARTS_SCHEMA for shorter, _ in self._rollup_steps()}
+        longer = {"rollups_ms": self.rollups_ms} if rollups else {}
+        super().__init__(spark, folder, {"length": length, "delay": delay, **longer})
 
     def read(self) -> DataFrame:
         """The bars that have closed."""
         return self._read("bars")
 
+    def longer_bars(self) -> DataFrame:
+        """The bars of the `rollups` that have closed, each from `bar_start` to before `bar_end`."""
+        return self._read("longer_bars")
+
     def late_trades(self) -> DataFrame:
         """Once each, the trades that first came after their interval had closed."""
         return self._read("late_trades")
@@ -118,7 +140,10 @@ class WatermarkedBars(StatefulStream):
         if self.max_ahead is not None:
             self._append("premature_trades", output.where("is_premature").select(_TRADE_COLUMNS), batch_id)
         started = parts.withColumn("bar_start", from_epoch(F.col("end_ms") - self.length_ms))
-        self._append("bars", finish_bars(merge_parts(started, _BAR_KEYS), _BAR_KEYS), batch_id)
+        closed = merge_parts(started, _BAR_KEYS)
+        self._append("bars", finish_bars(closed, _BAR_KEYS), batch_id)
+        if self.rollups_ms:
+            self._append("longer_bars", self._roll_up(closed, batch_id), batch_id)
         counted = parts.select("symbol", F.explode("trade_ids").alias("trade_id"), "end_ms")
         self._append("counted_trades", counted, batch_id)
 
@@ -135,6 +160,24 @@ class WatermarkedBars(StatefulStream):
         if not self.folder.exists(record := _watermark_record(batch_id + 1)):
             self.folder.publish_json(record, max(self._watermark(batch_id), (latest_ms or 0) - self.delay_ms))
 
+    def _rollup_steps(self) -> list[tuple[int, int]]:
+        return list(pairwise([self.length_ms, *self.rollups_ms]))
+
+    def _roll_up(self, closed: DataFrame, batch_id: int) -> DataFrame:
+        """Given the parts that a batch closes, store them and return the longer bars that close with them."""
+        bars, start_ms = [], to_epoch("bar_start")
+        for shorter, longer in self._rollup_steps():
+            self._append(_parts_table(shorter), closed, batch_id)
+            start, end = (self._watermark(number) // longer * longer for number in (batch_id - 1, batch_id))
+            first_batch = bisect_right(range(batch_id), start, key=self._watermark) if start < end else batch_id + 1
+            stored = self._read(_parts_table(shorter), range(first_batch, batch_id + 1))
+            covered = stored.where((start_ms >= start) & (start_ms < end))
+            length = longer * MILLISECOND
+            own_start = from_epoch(floor_quotient(start_ms, longer), length)
+            closed = merge_parts(covered.withColumn("bar_start", own_start), _BAR_KEYS)
+            bars.append(finish_bars(closed.withColumn("bar_end", F.col("bar_start") + length), [*_BAR_KEYS, "bar_end"]))
+        return reduce(DataFrame.union, bars)
+
     def _watermark(self, batch_id: int) -> int:
         """The time in milliseconds up to which intervals have closed by the end of a batch.
 
@@ -150,5 +193,9 @@ class WatermarkedBars(StatefulStream):
         return counted.where(F.col("end_ms").between(first_end, last_end)).select(_TRADE_KEYS).union(late)
 
 
+def _parts_table(length_ms: int) -> str:
+    return f"parts_{length_ms}ms"
+
+
 def _watermark_record(batch_id: int) -> str:
     return f"_watermarks/{batch_id}.json"
