@@ -4,6 +4,7 @@ A symbol's state is its reorder buffer, running totals and open bars. Its size h
 not depend on how much has been traded. Bars are a sequential fold, so one task takes a symbol's share
 of a batch; the batch's size bounds that. A long history need not be streamed: `start_from` publishes its
 bars by a batch job that spreads a busy symbol over all tasks, and hands the stream the state at its end.
+In the same way, `take_over` moves the state of a stream that has outgrown its tasks to a new one.
 """
 
 import json
@@ -34,14 +35,14 @@ from marketframe.sources.trades import AMOUNT_COLUMNS, TYPED_TRADE_SCHEMA, reada
 from marketframe.storage.results import write_result
 from marketframe.streaming.open_bars import BAR_SCHEMA, TRADE_COLUMNS, OpenBars, single_trade_bars
 from marketframe.streaming.reordering import Patience, ReorderBuffer
-from marketframe.streaming.stateful import StatefulStream
+from marketframe.streaming.stateful import SEEDS, StatefulStream
 from marketframe.streaming.warm_start import STATE_SCHEMA, states_after
 
 # Why a trade is in no bar.
 INTERVAL_CLOSED, ID_PASSED, UNVERIFIED = "interval_closed", "id_passed", "unverified"
 
 _TRADES_PER_STEP = 2**16
-_SEEDS, _HISTORY = "_seeds", "history"
+_HISTORY = "history"
 _SYMBOL_STATE_SCHEMA = f"symbol string, {STATE_SCHEMA}"
 
 
@@ -120,6 +121,16 @@ class ClosedBars(StatefulStream):
         if not self.folder.exists(f"late_trades/{_HISTORY}"):
             self._publish_history(with_lateness(history, self.closing))
 
+    def take_over(self, previous: "ClosedBars") -> None:
+        """Go on from a stopped job with the same settings: from its totals, open bars, gaps and waiting trades.
+
+        Spark fixes the number of a stream's tasks and its kind of state store at the first start. This job
+        gets those of its own session. Its tables go on from the earlier ones, and `previous` can never start
+        again. Give it the files that `previous` has not taken; they may overlap. After a stop, call it again.
+        """
+        self._succeed(previous)
+        write_result(previous.spark, previous._states, self.folder.path, SEEDS)
+
     def warm_backfill(self, data_dir: str, stream_from: datetime, min_batches: int = 3) -> StreamingQuery:
         """Like `backfill`, but a symbol's trades before its first at or after `stream_from` are taken as history."""
         raw, n_bytes = self._landed(data_dir)
@@ -131,30 +142,32 @@ class ClosedBars(StatefulStream):
         return self._stream_sorted(recent, round(share * n_bytes), min_batches)
 
     def _publish_history(self, judged: DataFrame) -> None:
-        if self.folder.exists("_stream") and not self.folder.exists(_SEEDS):
+        if self._predecessors() or self.folder.exists("_stream") and not self.folder.exists(SEEDS):
             raise ValueError(f"the stream in {self.folder.path} has begun, so no history can go before it")
         parts = parts_with_closure(judged, self.closing)
         states = states_after(judged, parts, self.closing, self.patience.max_gaps)
         bars = finish_bars(parts.where("is_closed"), BAR_LABELS)
         late = judged.where("is_late").drop("latest_ms", "is_late").withColumn("reason", F.lit(INTERVAL_CLOSED))
         # The state goes first, so that no stream can start without it and publish the same bars again.
-        write_result(self.spark, lambda: states, self.folder.path, _SEEDS)
+        write_result(self.spark, lambda: states, self.folder.path, SEEDS)
         write_result(self.spark, lambda: bars, self.folder / "bars", _HISTORY)
         write_result(self.spark, lambda: late, self.folder / "late_trades", _HISTORY)
 
     def _states(self) -> DataFrame:
         if (stored := self._stored_state("applyInPandasWithState")) is not None:
             return stored.select("key.symbol", "value.groupState.*")
-        if self.folder.exists(_SEEDS):
-            return self.spark.read.schema(_SYMBOL_STATE_SCHEMA).parquet(self.folder / _SEEDS)
+        if self.folder.exists(SEEDS):
+            return self.spark.read.schema(_SYMBOL_STATE_SCHEMA).parquet(self.folder / SEEDS)
         return self._empty(_SYMBOL_STATE_SCHEMA)
 
     def _with_seeds(self, trades: DataFrame) -> DataFrame:
-        """Add a row per symbol of the history, with its state as a `seed`. All of them are in the first batch."""
+        """Add a row per symbol that starts with a state, which is its `seed`. All of them are in the first batch."""
         trades = trades.withColumn("seed", F.lit(None).cast("string"))
-        if not self.folder.exists(_SEEDS):
+        if not self.folder.exists(SEEDS):
+            if self._predecessors():
+                raise ValueError(f"the job in {self.folder.path} stopped while taking over; take over again")
             return trades
-        seeds = self.spark.readStream.schema(_SYMBOL_STATE_SCHEMA).parquet(self.folder / _SEEDS)
+        seeds = self.spark.readStream.schema(_SYMBOL_STATE_SCHEMA).parquet(self.folder / SEEDS)
         state = F.to_json(F.struct("buffer", "open_bars"), {"ignoreNullFields": "false"})
         # A null would turn the whole column into floats in pandas.
         return trades.union(seeds.select("symbol", *(F.lit(0) for _ in TRADE_COLUMNS), state))

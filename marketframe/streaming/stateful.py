@@ -6,13 +6,15 @@ Each micro-batch publishes one folder per table by a rename, so any Parquet read
 
 Spark runs a batch again after a stop, from the same input and state. A folder that the first attempt
 published is then kept, so every row appears once and never changes.
+
+A job that succeeds another leaves the earlier tables where they are, and reads them along with its own.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +27,10 @@ from marketframe.streaming.files import file_stream, start_batches
 # Bounds what one key can bring to its task in one batch.
 BYTES_PER_BATCH = 256 * 2**20
 
+# The table of states that a job starts from, if it does not start empty.
+SEEDS = "_seeds"
+_PREDECESSORS, _SUCCESSOR = "_predecessors.json", "_successor.json"
+
 
 class StatefulStream(ABC):
     """Turns the files of a landed table into append-only tables in `folder`.
@@ -40,7 +46,13 @@ class StatefulStream(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
         self.spark, self.folder = spark, Folder(spark, folder)
-        require_same_settings(self.folder, {"job": type(self).__name__, **settings})
+        self._settings = {"job": type(self).__name__, **settings}
+        require_same_settings(self.folder, self._settings)
+
+    @property
+    def is_retired(self) -> bool:
+        """Whether another job has taken over from this one, which can then only be read."""
+        return self.folder.exists(_SUCCESSOR)
 
     def start(
         self,
@@ -54,6 +66,7 @@ class StatefulStream(ABC):
         A batch takes as many files as fit in `bytes_per_batch`, or `files_per_batch` if that is given.
         With an interval such as `"1 minute"` in `every`, the stream keeps looking for new files.
         """
+        self._require_in_charge()
         rows = file_stream(self.spark, self.source, landing, files_per_batch, bytes_per_batch)
         return start_batches(self._transform(rows), self._commit, self.folder.path, every)
 
@@ -65,12 +78,14 @@ class StatefulStream(ABC):
         self._await_end(stream)
         return stream
 
-    def backfill(self, data_dir: str, min_batches: int = 3) -> StreamingQuery:
+    def backfill(self, data_dir: str, min_batches: int = 3, where: Column | None = None) -> StreamingQuery:
         """Stream a landed table, whose rows may lie in any order, as if it arrived in `arrival_order`.
 
-        The sorted files stay in the job's folder, so after a stop the same call goes on with them.
+        `where` picks the part of the table that falls to this job. The sorted files stay in the job's
+        folder, so after a stop the same call goes on with them.
         """
-        return self._stream_sorted(*self._landed(data_dir), min_batches)
+        rows, n_bytes = self._landed(data_dir)
+        return self._stream_sorted(rows if where is None else rows.where(where), n_bytes, min_batches)
 
     @abstractmethod
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -90,20 +105,53 @@ class StatefulStream(ABC):
         landing = land_sorted(rows, self.arrival_order, self.folder.path, n_bytes, min_batches, BYTES_PER_BATCH)
         return self.catch_up(*landing)
 
+    def _succeed(self, previous: "StatefulStream") -> None:
+        """Retire a stopped job whose tables agree with its state, and read them as part of this one's."""
+        require_same_settings(previous.folder, self._settings)
+        own, lineage = self.folder.absolute(), [*previous._predecessors(), previous.folder.absolute()]
+        has_begun = any(map(self.folder.exists, ("_stream", SEEDS, _PREDECESSORS)))
+        if own in lineage or has_begun and self._predecessors() != lineage:
+            raise ValueError(f"the job in {self.folder.path} has begun, so it cannot take over from another")
+        if previous.is_retired and previous.folder.read_json(_SUCCESSOR) == own:
+            return
+        previous._require_in_charge()
+        if previous._has_uncommitted_rows():
+            raise ValueError(f"the job in {previous.folder.path} stopped within a batch; let it finish that first")
+        if not has_begun:
+            self.folder.publish_json(_PREDECESSORS, lineage)
+        previous.folder.publish_json(_SUCCESSOR, own)
+
+    def _predecessors(self) -> list[str]:
+        return self.folder.read_json(_PREDECESSORS) if self.folder.exists(_PREDECESSORS) else []
+
+    def _require_in_charge(self) -> None:
+        if self.is_retired:
+            raise ValueError(f"the job in {self.folder.path} was taken over by {self.folder.read_json(_SUCCESSOR)}")
+
+    def _has_uncommitted_rows(self) -> bool:
+        """Whether a batch has published rows that the state does not account for."""
+        number = self._last_commit() + 1
+        begun = (table for table in self.tables if self.folder.exists(f"{table}/{_batch_folder(number)}"))
+        return not all(self._read(table, range(number, number + 1)).isEmpty() for table in begun)
+
+    def _last_commit(self) -> int:
+        """The number of the last committed batch; -1 before the first."""
+        return max((int(name) for name in self.folder.names("_stream/commits") if name.isdigit()), default=-1)
+
     def _stored_state(self, operator: str) -> DataFrame | None:
         """The `key` and `value` of an operator's state after the last committed batch; None before the first."""
-        commits = [int(name) for name in self.folder.names("_stream/commits") if name.isdigit()]
-        if not commits:
+        if (batch_id := self._last_commit()) < 0:
             return None
         operators = self.spark.read.format("state-metadata").load(self.folder / "_stream")
         number = operators.where(F.col("operatorName") == operator).first().operatorId
-        reader = self.spark.read.format("statestore").options(operatorId=number, batchId=max(commits))
+        reader = self.spark.read.format("statestore").options(operatorId=number, batchId=batch_id)
         return reader.load(self.folder / "_stream")
 
     def _await_end(self, stream: StreamingQuery) -> None:
         stream.awaitTermination()
 
     def _commit(self, output: DataFrame, batch_id: int) -> None:
+        self._require_in_charge()
         try:
             # The state is saved only if every partition is computed, also when all is published already.
             output.persist().count()
@@ -115,11 +163,14 @@ class StatefulStream(ABC):
         write_result(self.spark, lambda: rows, self.folder / table, _batch_folder(batch_id))
 
     def _read(self, table: str, batch_ids: range | None = None) -> DataFrame:
+        """A whole table, or what some of this job's own batches appended to it."""
         schema = self.tables[table]
+        folders = [self.folder, *(Folder(self.spark, path) for path in self._predecessors() if batch_ids is None)]
         names = [table] if batch_ids is None else [f"{table}/{_batch_folder(number)}" for number in batch_ids]
-        if not names or not self.folder.exists(table):
+        paths = [folder / name for folder in folders if folder.exists(table) for name in names]
+        if not paths:
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(*(self.folder / name for name in names), recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _empty(self, schema: str) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)

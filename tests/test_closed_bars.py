@@ -2,6 +2,7 @@
 
 import os
 import random
+from copy import copy
 from datetime import timedelta
 from decimal import Decimal
 
@@ -9,9 +10,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from marketframe.functions.times import MINUTE
 from marketframe.operators.bars import DOLLAR, TICK, VOLUME, bars_by_time, bars_of_all_types
 from marketframe.operators.closed_bars import ClosingRules, bars_as_closed, late_bars
+from marketframe.session import with_shuffle_partitions
 from marketframe.sources.landed import TRADES
 from marketframe.sources.trades import valid_trades
 from marketframe.streaming.closed_bars import ClosedBars
@@ -193,9 +197,53 @@ def warm_started(spark, folder):
     return went_on(job, folder)
 
 
+def taken_over(spark, folder):
+    """The history is streamed by one task and the sequel by three, after a job that never ran."""
+    first, idle, last = (
+        ClosedBars(with_shuffle_partitions(spark, tasks), folder / str(tasks), rules=SMALL_BARS, max_gaps=2)
+        for tasks in (1, 2, 3)
+    )
+    deliver(folder / "history", history_and_sequel()[0])
+    with pytest.raises(StreamingQueryException, match="lost power"):
+        stop_before(copy(first), "late_trades", 0).catch_up(folder / "history")
+    with pytest.raises(ValueError, match="stopped within a batch"):
+        idle.take_over(first)
+    first.catch_up(folder / "history")
+    idle.take_over(first)
+    last.take_over(idle)
+    went_on(last, folder)
+    last.take_over(idle)
+    return last
+
+
+def taken_over_while_waiting(spark, folder):
+    first, second = (ClosedBars(spark, folder / name, rules=SMALL_BARS[:1], timeout=timedelta(days=1)) for name in "12")
+    first.start_from(typed(spark, [trade("A", 1, 1)]))
+    deliver(folder / "old", [trade("A", n, n) for n in (2, 4, 5)] + [trade("B", 8, 8)])
+    first.take_landed(folder / "old")
+    second.take_over(first)
+    deliver(folder / "new", [trade("A", n, n) for n in (3, 4, 7)])
+    second.take_landed(folder / "new")
+    return second
+
+
+def rolled_up(spark, folder):
+    """Longer bars span several batches, and a batch closes several. One ends exactly at the last watermark."""
+    rows = [trade(symbol, n, 20 * n - 25 * (n % 4 == 2)) for n in range(73) if not 40 < n < 55 for symbol in "AB"]
+    deliver(folder / "in", rows[:16], rows[10:30], rows[30:90] + [trade("C", 1, 5)], rows[90:])
+    settings = {"delay": timedelta(0), "rollups": [6 * MINUTE, 2 * MINUTE]}
+    with pytest.raises(StreamingQueryException, match="lost power"):
+        stop_before(WatermarkedBars(spark, folder, **settings), "longer_bars", 3).catch_up(folder / "in", 1)
+    job = WatermarkedBars(spark, folder, **settings)
+    return job, job.catch_up(folder / "in", 1), rows[:-2]
+
+
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
-    scenarios = (stopped_and_resumed, reordered, watermarked, misdated, scheduled, cold_started, warm_started)
+    scenarios = (
+        *(rolled_up, taken_over, taken_over_while_waiting, stopped_and_resumed, reordered),
+        *(watermarked, misdated, scheduled, cold_started, warm_started),
+    )
     folders = {scenario: tmp_path_factory.mktemp(scenario.__name__) for scenario in scenarios}
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
@@ -266,6 +314,66 @@ def test_a_stream_that_starts_from_a_history_equals_one_that_streamed_it(runs, t
     assert_same_rows(warm, cold)
 
 
+@pytest.mark.parametrize("table", ["read", "open_bars", "late_trades", "unverified_trades"])
+def test_a_stream_that_takes_over_from_another_equals_one_that_ran_throughout(runs, table):
+    assert_same_rows(*(getattr(runs[scenario][0].result(), table)() for scenario in (taken_over, cold_started)))
+
+
+def test_a_stream_that_takes_over_has_its_own_number_of_tasks(spark, runs):
+    folder = runs[taken_over][1]
+    for tasks in (1, 3):
+        operators = spark.read.format("state-metadata").load(f"{folder}/{tasks}/_stream")
+        assert operators.first().numPartitions == tasks
+
+
+def test_waiting_trades_are_handed_over_too(spark, runs):
+    job = runs[taken_over_while_waiting][0].result()
+    assert_same_rows(job.waiting_trades(), typed(spark, [trade("A", 7, 7), trade("B", 8, 8)]))
+    assert rows_of(job.read().select("bar_id", "ts", "cnt")) == [(0, at(3), 3)]
+    assert rows_of(job.open_bars().where("bar_type = 'tick'").select("bar_id", "ts", "cnt")) == [(1, at(5), 2)]
+
+
+def test_no_two_jobs_can_go_on_from_one_state(spark, runs, tmp_path):
+    folder = runs[taken_over][1]
+    retired, rival = (ClosedBars(spark, path, rules=SMALL_BARS) for path in (folder / "1", tmp_path))
+    with pytest.raises(ValueError, match="was taken over"):
+        retired.catch_up(folder / "in")
+    with pytest.raises(ValueError, match="was taken over"):
+        rival.take_over(retired)
+
+
+def test_only_a_new_job_with_the_same_bars_can_take_over(spark, runs, tmp_path):
+    previous = runs[cold_started][0].result()
+    with pytest.raises(ValueError, match="was built with"):
+        ClosedBars(spark, tmp_path).take_over(previous)
+    with pytest.raises(ValueError, match="has begun"):
+        runs[warm_started][0].result().take_over(previous)
+    assert not previous.is_retired
+
+
+def test_a_job_that_stopped_while_taking_over_does_not_start_without_the_state(spark, tmp_path):
+    first, second = (ClosedBars(spark, tmp_path / name) for name in "12")
+    second._succeed(first)
+    deliver(tmp_path / "in")
+    with pytest.raises(ValueError, match="take over again"):
+        second.catch_up(tmp_path / "in")
+
+
+@pytest.mark.parametrize("length", [2 * MINUTE, 6 * MINUTE])
+def test_longer_bars_are_published_once_with_the_trades_of_their_minutes(spark, runs, length):
+    job, stream, counted = runs[rolled_up][0].result()
+    bars = job.longer_bars().where(F.col("bar_end") == F.col("bar_start") + length).drop("bar_end")
+    assert_same_rows(bars, bars_by_time(typed(spark, counted), length))
+    assert rows_of(job.late_trades().select("symbol")) == [("C",)]
+    assert [operator.numRowsTotal for operator in stream.lastProgress.stateOperators] == [2, 2]
+
+
+@pytest.mark.parametrize("minutes", [[1], [2, 5], [5, 5], [0.5]])
+def test_longer_bars_must_be_made_of_whole_shorter_ones(spark, tmp_path, minutes):
+    with pytest.raises(ValueError, match="multiple"):
+        WatermarkedBars(spark, tmp_path, rollups=[n * MINUTE for n in minutes])
+
+
 def test_trades_wait_from_one_run_to_the_next_for_a_missing_id(spark, runs):
     job, waited = runs[scheduled][0].result()
     assert_same_rows(waited, typed(spark, [trade("A", n, n) for n in (4, 5)]))
