@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.storage.folders import Folder
-from marketframe.storage.results import require_same_settings
+from marketframe.storage.results import require_same_input, require_same_settings
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class Layout:
 class BucketedTable:
     """An external table over `folder`, under the catalog name `name`.
 
-    One task reads each bucket, so choose `buckets` for the size that the table will grow to. It cannot
-    change later. A session without a lasting catalog finds all it needs in the folder.
+    One task reads each bucket, so choose `buckets` for the size that the table will grow to. Only
+    `compact_into` can change it. A session without a lasting catalog finds all it needs in the folder.
     """
 
     def __init__(self, spark: SparkSession, layout: Layout, folder: str, buckets: int) -> None:
@@ -63,6 +63,20 @@ class BucketedTable:
         arranged = rows.select(self.read().columns).repartition(self.buckets, *self.layout.bucket_by)
         arranged.write.insertInto(self.name)
 
+    def compact_into(self, target: "BucketedTable") -> None:
+        """Fill a new table of the same layout with every distinct row, in one file per partition and bucket.
+
+        Each append adds that many files and brings its repeats, so reading slows down over time. With
+        as many buckets in `target`, no row is shuffled. This table stays as it is for its readers. After a
+        stop, call it again; a `target` that was filled from other files is refused.
+        """
+        if target.layout != self.layout or target.name == self.name:
+            raise ValueError(f"{target.folder.path} must be another table of {self.layout.name}")
+        self.spark.catalog.refreshTable(self.name)
+        require_same_input(self.spark, [self.folder.path], target.folder.path, is_filled=target.is_filled)
+        if not target.is_filled:
+            target.append(self.read().distinct())
+
     def read(self) -> DataFrame:
         """All rows that were appended."""
         return self.spark.table(self.name)

@@ -86,12 +86,16 @@ def write_results(spark: SparkSession, jobs: Mapping[str, Job], output: str) ->
     return reduce(DataFrame.union, counts)
 
 
-def require_same_input(spark: SparkSession, tables: Sequence[str], output: str) -> None:
-    """Refuse to resume a run if the files in `tables` have changed in name, size or time since it began."""
+def require_same_input(spark: SparkSession, tables: Sequence[str], output: str, is_filled: bool = False) -> None:
+    """Refuse to resume a run if the files in `tables` have changed in name, size or time since it began.
+
+    An output that `is_filled` is also refused if it has no record of its input.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(tables))
     identity = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
     found = files.agg(F.count("*").alias("files"), F.bit_xor(identity).alias("checksum")).first().asDict()
-    if _first_recorded(Folder(spark, output), _INPUT_RECORD, found) != found:
+    folder = Folder(spark, output)
+    if is_filled and not folder.exists(_INPUT_RECORD) or _first_recorded(folder, _INPUT_RECORD, found) != found:
         raise ChangedInputError(f"{output} holds results of other input; give this run a new folder")
 
 

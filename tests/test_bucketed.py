@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from marketframe.operators.bars import DOLLAR, bars_by_rule
 from marketframe.plans.loads import bucketed_daily_returns
 from marketframe.plans.stocks import daily_returns
 from marketframe.sources.laid_out import BUCKETED_TRADES, BucketedTrades
+from marketframe.storage.results import ChangedInputError
 from tests.support import assert_same_rows, bytes_per_task, executed
 
 N_TRADES = 40_000
@@ -58,6 +60,27 @@ def test_another_session_finds_the_table_by_its_folder_but_not_with_other_bucket
         BucketedTrades(spark, table.folder.path, buckets=4)
 
 
+@pytest.mark.parametrize("buckets", [8, 3])
+def test_compaction_leaves_each_trade_once_in_one_file_per_day_and_bucket(spark, table, tmp_path, buckets):
+    compact = BucketedTrades(spark, tmp_path, buckets)
+    for _ in range(2):
+        table.compact_into(compact)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3 * buckets < len(list(Path(table.folder.path).rglob("*.parquet")))
+    assert_same_rows(compact.read().drop("trade_date"), table.current())
+    assert not [node for node in executed(compact.current()) if "Exchange" in node.nodeName()]
+
+
+def test_compaction_refuses_a_target_that_holds_other_rows(spark, table, tmp_path):
+    growing, compact = (BucketedTrades(spark, tmp_path / name, buckets=2) for name in ("growing", "compact"))
+    growing.append(table.read().where("trade_id < 100"))
+    with pytest.raises(ChangedInputError):
+        table.compact_into(growing)
+    growing.compact_into(compact)
+    growing.append(table.read().where("trade_id < 200"))
+    with pytest.raises(ChangedInputError):
+        growing.compact_into(compact)
+
+
 def test_returns_of_one_stock_and_year_read_one_bucket_and_shuffle_nothing(spark, odd_data, tmp_path):
     choice = {"symbols": ["BRK.B"], "start": date(2024, 1, 1), "end": date(2025, 1, 1)}
     returns = bucketed_daily_returns(spark, odd_data, output=str(tmp_path), **choice)
