@@ -27,6 +27,7 @@ from marketframe.sources.landed import FX_RATES, TRADES
 from marketframe.sources.price_files import FILE_FORMATS, load_price_files
 from marketframe.sources.response_files import ResponseFiles, load_report
 from marketframe.sources.trades import valid_trades
+from marketframe.storage.folders import Folder
 from marketframe.streaming.closed_bars import ClosedBars
 from marketframe.streaming.files import follow
 from marketframe.streaming.stateful import StatefulStream
@@ -89,6 +90,7 @@ _PARSERS: dict[object, Callable[[str], object]] = {
     timedelta | None: _duration,
     Sequence[str]: _names,
     Sequence[str] | None: _names,
+    Sequence[timedelta]: lambda text: list(map(_duration, _names(text))),
     Sequence[BarRule]: _bar_rules,
     SeriesLayout: lambda text: SeriesLayout(**json.loads(text)),
 }
@@ -180,9 +182,13 @@ def _update(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Apply the Parquet files that are new in a folder to a stored table."""
-    if args.history and STATEFUL_JOBS.get(args.job) is not ClosedBars:
-        raise UsageError(f"{args.job} takes no --history")
+    if (args.history or args.take_over) and STATEFUL_JOBS.get(args.job) is not ClosedBars:
+        raise UsageError(f"{args.job} takes no --history and no --take-over")
     job = _open_job(build_session(args.master), args)
+    if args.take_over:
+        if not Folder(job.spark, args.take_over).exists("_stream"):
+            raise UsageError(f"no stream has run in {args.take_over}")
+        job.take_over(ClosedBars(job.spark, args.take_over, **parse_parameters(ClosedBars, args.set)))
     if args.history:
         job.start_from(valid_trades(TRADES.read(job.spark, args.history)))
     limits = {name: value for name in ("files_per_batch", "bytes_per_batch") if (value := getattr(args, name))}
@@ -246,7 +252,9 @@ def _parser() -> argparse.ArgumentParser:
         incremental.add_argument("output", help="folder in which the job keeps its tables")
         incremental.add_argument("--rates", help="folder with fx_rates.parquet, for eur-quotes")
     stream.add_argument("--every", help='keep running and look for files this often, e.g. "1 minute"')
-    stream.add_argument("--history", help="folder with trades.parquet that closed-bars takes in first, as a batch job")
+    past = stream.add_mutually_exclusive_group()
+    past.add_argument("--history", help="folder with trades.parquet that closed-bars takes in first, as a batch job")
+    past.add_argument("--take-over", help="folder of a stopped closed-bars job whose state this one goes on from")
     stream.add_argument("--bytes-per-batch", type=int, help="the most bytes of files that a batch takes")
     stream.add_argument("--files-per-batch", type=int, help="limit a batch by files instead of bytes")
     return parser

@@ -4,10 +4,13 @@ The job keeps its tables and its place in the stream in `folder`, by default a n
 `spark.checkpoint.dir`. To keep a job running on a live folder, see `marketframe.streaming.files.follow`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketframe.functions.times import DAY, MINUTE
 from marketframe.incremental.bars import ThresholdBars, TimeBars
 from marketframe.incremental.job import IncrementalJob
 from marketframe.incremental.quotes import ConvertedQuotes, SpotPrices
@@ -15,14 +18,16 @@ from marketframe.incremental.responses import DailySeries
 from marketframe.incremental.searches import TrendingCoins
 from marketframe.incremental.trades import TradeLog
 from marketframe.operators.closed_bars import late_bars
+from marketframe.session import with_shuffle_partitions
 from marketframe.sources.downloads import usable_rates
-from marketframe.sources.landed import FX_RATES
+from marketframe.sources.landed import FX_RATES, TRADES
 from marketframe.streaming.closed_bars import ClosedBars
 from marketframe.streaming.files import replay
 from marketframe.streaming.watermarked_bars import DELAY, WatermarkedBars
 from marketframe.workspace import new_work_folder
 
 STREAM_FROM = datetime(2024, 2, 29, 12)
+ROLLUPS = (5 * MINUTE, 30 * MINUTE, DAY)
 
 
 def stream_trades_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
@@ -56,6 +61,20 @@ def warm_started_bars(
     return job.read().union(late_bars(job.late_trades()))
 
 
+def rescaled_closed_bars(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """The rows of `stream_closed_bars`, from a stream whose state moves to twice as many tasks on the way."""
+    folder = folder or new_work_folder(spark, "rescaled-bars")
+    mean_id = TRADES.read(spark, data_dir).agg(F.avg(F.col("trade_id").cast("decimal(19,0)"))).first()[0]
+    is_early = F.col("trade_id") <= int(mean_id or 0)
+    fewer_tasks = with_shuffle_partitions(spark, max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2))
+    first, second = ClosedBars(fewer_tasks, f"{folder}/first"), ClosedBars(spark, f"{folder}/second")
+    if not first.is_retired:
+        first.backfill(data_dir, min_batches=2, where=is_early)
+    second.take_over(first)
+    second.backfill(data_dir, min_batches=2, where=~is_early)
+    return second.read().union(late_bars(second.late_trades()))
+
+
 def stream_open_bars(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The time, tick, volume and dollar bars that are still forming, read from the state of the stream."""
     job = ClosedBars(spark, folder or new_work_folder(spark, "open-bars"))
@@ -72,6 +91,15 @@ def stream_watermarked_bars(
     return job.read()
 
 
+def stream_multi_interval_bars(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, rollups: Sequence[timedelta] = ROLLUPS
+) -> DataFrame:
+    """5-minute, 30-minute and daily bars published once each, from a stream that keeps only minutes in its state."""
+    job = WatermarkedBars(spark, folder or new_work_folder(spark, "longer-bars"), rollups=rollups)
+    job.backfill(data_dir)
+    return job.longer_bars()
+
+
 def stream_spot_prices(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The current price of every coin and currency, kept from the quote stream."""
     return _streamed(SpotPrices(spark, folder or new_work_folder(spark, "spot-prices")), data_dir)
