@@ -60,8 +60,7 @@ class BucketedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, as one sorted file per partition and bucket."""
-        arranged = rows.select(self.read().columns).repartition(self.buckets, *self.layout.bucket_by)
-        arranged.write.insertInto(self.name)
+        self._arranged(rows).write.insertInto(self.name)
 
     def compact_into(self, target: "BucketedTable") -> None:
         """Fill a new table of the same layout with every distinct row, in one file per partition and bucket.
@@ -80,3 +79,6 @@ class BucketedTable:
     def read(self) -> DataFrame:
         """All rows that were appended."""
         return self.spark.table(self.name)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.read().columns).repartition(self.buckets, *self.layout.bucket_by)

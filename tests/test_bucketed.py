@@ -70,6 +70,14 @@ def test_compaction_leaves_each_trade_once_in_one_file_per_day_and_bucket(spark,
     assert not [node for node in executed(compact.current()) if "Exchange" in node.nodeName()]
 
 
+@pytest.mark.parametrize(("buckets", "n_shuffles"), [(8, 0), (3, 1)])
+def test_compaction_shuffles_only_to_change_the_buckets(spark, table, tmp_path, buckets, n_shuffles):
+    compact, steps = BucketedTrades(spark, tmp_path, buckets), []
+    compact.append = lambda rows: steps.extend(executed(compact._arranged(rows)))
+    table.compact_into(compact)
+    assert steps and len(list(bytes_per_task(steps))) == n_shuffles
+
+
 def test_compaction_refuses_a_target_that_holds_other_rows(spark, table, tmp_path):
     growing, compact = (BucketedTrades(spark, tmp_path / name, buckets=2) for name in ("growing", "compact"))
     growing.append(table.read().where("trade_id < 100"))
