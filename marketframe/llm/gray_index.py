@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.arrays import runs
 from marketframe.llm.components import LINK_SCHEMA, links_to_roots, unite
+from marketframe.llm.frames import broadcast_if_small
 from marketframe.workspace import cut_lineage
 
 _LEAF_SCHEMA = "rotation int, part long, number long, ones long, zeros long, members array<long>"
@@ -99,7 +100,7 @@ def _leaves(fingerprints: DataFrame, max_distance: int, leaf_size: int) -> DataF
 
 def _close_leaves(leaves: DataFrame, max_distance: int) -> DataFrame:
     """Walk down from each rotation's root to the `left` and `right` leaves that may hold a close pair."""
-    last_part, last_number = leaves.agg(F.max("part"), F.max("number")).first()
+    last_part, last_number, n_leaves = leaves.agg(F.max("part"), F.max("number"), F.count("*")).first()
     number_bits = (last_number or 0).bit_length()
     levels = [leaves.withColumn("node", F.shiftleft("part", number_bits) + F.col("number"))]
     parent = F.shiftright("node", _UPPER_FANOUT_BITS)
@@ -115,7 +116,8 @@ def _close_leaves(leaves: DataFrame, max_distance: int) -> DataFrame:
     for level in reversed(levels):
         for side, child in (("left", "a"), ("right", "b")):
             node = F.struct("node", "ones", "zeros").alias(child)
-            pairs = pairs.join(level.select("rotation", parent.alias(side), node), ["rotation", side])
+            children = level.select("rotation", parent.alias(side), node)
+            pairs = pairs.join(broadcast_if_small(children, n_leaves), ["rotation", side])
         pairs = pairs.where((F.col("a.node") <= F.col("b.node")) & may_be_close).select(
             "rotation", F.col("a.node").alias("left"), F.col("b.node").alias("right")
         )
