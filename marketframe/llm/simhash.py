@@ -65,19 +65,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each of `near_duplicate_groups`: that with the lowest id.
 
-    Null ids come last, and a hash of the text breaks ties. All columns pass through unchanged.
+    Null ids come last, and a hash of the text breaks ties. All columns pass through unchanged. Texts are
+    shuffled only if too many documents go to broadcast their keys, or if a row that stays is repeated.
     """
     key, copy = free_name(docs, "_key"), free_name(docs, "_copy")
-    members = _with_leaders(docs, shingle_words, max_distance)
-    followers = members.where(F.col("key") != F.col("leader")).select(F.col("key").alias(key))
-    # Spark applies the limit on `copy` before the shuffle as well, and the join reuses that shuffle.
-    return (
-        docs.withColumn(key, document_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-        .where(F.col(copy) == 1)
-        .join(followers.hint("merge"), key, "left_anti")
-        .drop(key, copy)
+    members = cut_lineage(
+        _with_leaders(docs, shingle_words, max_distance)
+        .where(F.col("component_size") > 1)
+        .groupBy(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias("leads"))
+        .count()
     )
+    n_followers, n_repeated = members.selectExpr("count_if(NOT leads)", "count_if(leads AND count > 1)").first()
+    keyed = docs.withColumn(key, document_key())
+    if n_repeated:
+        # Spark applies the limit on `copy` before the shuffle as well, and a shuffled join reuses that shuffle.
+        numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
+        keyed = numbered.where(F.col(copy) == 1).drop(copy)
+    followers = broadcast_if_small(members.where("NOT leads").select(key), n_followers)
+    return keyed.join(followers, key, "left_anti").drop(key)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

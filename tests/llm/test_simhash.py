@@ -13,7 +13,7 @@ from marketframe.llm.components import connected_components
 from marketframe.llm.gray_index import gray_rank, link_close_fingerprints
 from marketframe.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, table_rows, with_clashing_columns
-from tests.support import assert_same_rows, column_of, frame, rows_of
+from tests.support import assert_same_rows, bytes_per_task, column_of, executed, frame, rows_of
 
 
 def plain_fingerprint(text):
@@ -57,8 +57,13 @@ def test_gray_rank_inverts_the_gray_code(spark):
     assert ranks.where(gray_rank(F.expr("rank ^ (rank >>> 1)")) != F.col("rank")).isEmpty()
 
 
-@pytest.mark.parametrize(("distance", "leaf_size"), [(0, 50), (1, 8192), (2, 7), (5, 33)])
-def test_the_index_loses_no_link(spark, distance, leaf_size):
+@pytest.mark.parametrize(
+    ("distance", "leaf_size", "is_large"),
+    [(0, 50, False), (1, 8192, False), (2, 7, False), (2, 7, True), (5, 33, False)],
+)
+def test_the_index_loses_no_link(spark, request, distance, leaf_size, is_large):
+    if is_large:
+        request.getfixturevalue("no_broadcasts")
     choose = random.Random(distance)
     codes = [0, 2**63, 2**64 - 1, *(choose.getrandbits(64) for _ in range(30))]
     for _ in range(900):
@@ -92,5 +97,14 @@ def test_odd_rows(spark, no_broadcasts):
     assert_clashing_columns_survive(kept)
 
 
+@pytest.mark.parametrize("plan", ["many_partitions", "no_broadcasts"])
+def test_texts_are_shuffled_only_to_drop_very_many_copies(spark, request, plan):
+    request.getfixturevalue(plan)
+    originals = [(n, prose(n)) for n in range(50)]
+    kept = drop_near_duplicates(documents(spark, [*originals, (None, prose(1)), *[(60, prose(2))] * 3]))
+    assert any(bytes_per_task(executed(kept))) == (plan == "no_broadcasts")
+    assert_same_rows(kept, originals)
+
+
 def test_an_empty_table(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
