@@ -33,7 +33,7 @@ def build_session(
 def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like `spark` on the same cluster, whose shuffles and new streams have another number of tasks."""
     sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}.items():
-        if sibling.conf.isModifiable(name):
-            sibling.conf.set(name, value)
+    wanted = {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(partitions)}
+    for name, value in wanted.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
     return sibling
