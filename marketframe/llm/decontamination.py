@@ -23,6 +23,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.bit_filter import may_join
 from marketframe.llm.frames import as_lookup, broadcast_if_small, document_key, free_name, let, with_findings
 from marketframe.workspace import cut_lineage
 
@@ -41,7 +42,8 @@ class MatchRule:
         radius: The most bits in which fingerprints may differ. On average they differ in 7.5 if one word
             in 15 is changed, in 13 if one in 5 is, and in about 30 if the texts are unrelated.
         blocks: The number of blocks. Fewer make the index larger and its matches more selective.
-        max_broadcast_rows: Tables derived from the benchmark are shuffled if they are larger.
+        max_broadcast_rows: Tables derived from the benchmark are shuffled if they are larger. Of the
+            documents' shingles, only those that pass a bit filter of the benchmark's are then shuffled too.
         min_item_words: Raise this to ignore items, such as "Yes", that are too short to be evidence of a leak.
     """
 
@@ -113,7 +115,7 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, rule: MatchRule)
     differences = F.col("fingerprint").bitwiseXOR(F.col("item_print"))
     near = F.transform(_blocks(differences, rule), lambda b: F.bit_count(b) <= rule.radius // rule.blocks)
     candidates = (
-        _windows(docs, side(known, n_words), sorted(widths) or [rule.shingle_words], rule)
+        _windows(docs, known, n_words or 0, sorted(widths) or [rule.shingle_words], rule)
         .withColumn("fingerprint", _fingerprint(F.col("words")))
         .select("*", F.posexplode(_blocks(F.col("fingerprint"), rule)).alias("block", "value"))
         .join(side(index, n_items * sum(map(len, flips))), ["size", "block", "value"])
@@ -140,7 +142,7 @@ def _matches_by_document(docs: DataFrame, benchmark: DataFrame, rule: MatchRule)
     )
 
 
-def _windows(docs: DataFrame, known: DataFrame, widths: list[int], rule: MatchRule) -> DataFrame:
+def _windows(docs: DataFrame, known: DataFrame, n_known: int, widths: list[int], rule: MatchRule) -> DataFrame:
     """The `words` of each window, by `key`, `start` and `size`, of which `known` shingles can cover enough."""
     texts = docs.select(document_key().alias("key"), "text")
     size, n_words, hits = F.col("size"), F.col("n_words"), F.col("hits")
@@ -155,9 +157,11 @@ def _windows(docs: DataFrame, known: DataFrame, widths: list[int], rule: MatchRu
         return F.when(_covered(within_reach, rule) >= needed, stretch)
 
     worded = texts.select("key", _words("text").alias("words")).withColumn("n_words", F.size("words"))
+    shingles = _shingle_rows(worded.withColumn("width", F.explode(F.lit(widths))), F.xxhash64, rule)
+    if n_known > rule.max_broadcast_rows:
+        shingles = may_join(shingles, known, "shingle", n_known)
     suspects = (
-        _shingle_rows(worded.withColumn("width", F.explode(F.lit(widths))), F.xxhash64, rule)
-        .join(known, "shingle")
+        shingles.join(broadcast_if_small(known, n_known, rule.max_broadcast_rows), "shingle")
         .groupBy("key", "size", "n_words")
         .agg(F.sort_array(F.collect_set("position")).alias("hits"))
         .select("key", F.explode(F.transform(hits, starts_with_first_hit)).alias("stretch"))
