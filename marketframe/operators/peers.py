@@ -2,18 +2,20 @@
 
 Two stocks are compared on the dates that they share, so no fixed sketch of a history can stand in
 for it, and the search is exact. Stocks are sorted into blocks by when they traded, and a stock is
-sent only to the blocks that it can share enough dates with. A task takes two blocks, gets all
-their correlations from a few matrix products, and passes on only each stock's best. Memory is
-bounded by the blocks and the calendar, but the arithmetic grows with the square of the stocks that
-trade at one time.
+sent only to the blocks that it can share enough dates with, and without the dates outside their
+span. A task takes two blocks, gets all their correlations from matrix products of a few stocks at a
+time, and passes on only each stock's best. A block is limited in stocks and in returns, which bounds
+a task's memory, but the arithmetic grows with the square of the stocks that trade at one time.
 """
 
 import json
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.numbers import quotient
@@ -25,6 +27,13 @@ _PAIR_SCHEMA = "symbol string, peer string, n_days bigint, correlation double"
 _DECIMALS = 10
 # Below this share of the sum of squares, a variance from sums has lost too many digits.
 _CANCELLATION = 1e-4
+# A block with more returns than this, about 12 MB, is split.
+_BLOCK_RETURNS = 2**20
+# So many stocks of each block are laid out by date at a time.
+_STRIP_STOCKS = 128
+
+# A stock's days and its returns on them.
+_History = tuple[np.ndarray, np.ndarray]
 
 
 def closest_peers(returns: DataFrame, n: int = 5, min_days: int = 60, block_size: int = 1024) -> DataFrame:
@@ -44,32 +53,37 @@ def in_tiles(returns: DataFrame, min_days: int, block_size: int) -> DataFrame:
     histories = cut_lineage(
         returns.dropna(subset=["log_rtn"])
         .groupBy("symbol")
-        .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "log_rtn")).alias("history"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "log_rtn"))).alias("history"))
         .where(F.size("history") >= min_days)
         .select("symbol", "history.day", "history.log_rtn")
-        .withColumns({"first": F.array_min("day"), "last": F.array_max("day")})
+        .withColumns({"first": F.array_min("day"), "last": F.array_max("day"), "n_returns": F.size("day")})
     )
     ranked = rank_all(histories, ["last", "first", "symbol"])
+    earlier_returns = F.sum("n_returns").over(Window.partitionBy("block").orderBy("rank")) - F.col("n_returns")
     blocked = ranked.withColumn("block", quotient(F.col("rank") - 1, block_size))
-    # One row per block: a million stocks make a thousand.
+    blocked = blocked.withColumn("block", F.col("block") * block_size + quotient(earlier_returns, _BLOCK_RETURNS))
+    # One row per block: a million stocks make a few thousand.
     spans = sorted(blocked.groupBy("block").agg(F.min("first"), F.max("last")).collect())
-    shared_days = F.least("last", F.col("span")[2]) - F.greatest("first", F.col("span")[1]) + 1
+    start, end = F.col("span")[1], F.col("span")[2]
+    shared_days = F.least("last", end) - F.greatest("first", start) + 1
+    n_before = F.when(F.col("first") < start, F.size(F.filter("day", lambda day: day < start))).otherwise(0)
+    n_after = F.when(F.col("last") > end, F.size(F.filter("day", lambda day: day > end))).otherwise(0)
+    in_span = F.col("n_before") + 1, F.col("n_returns") - F.col("n_before") - F.col("n_after")
     return (
         blocked.withColumn("span", F.explode(F.from_json(F.lit(json.dumps(spans)), "array<array<bigint>>")))
         .where(shared_days >= min_days)
         .withColumns({"low": F.least("block", F.col("span")[0]), "high": F.greatest("block", F.col("span")[0])})
-        .select("low", "high", "block", "symbol", "day", "log_rtn")
+        .withColumns({"n_before": n_before, "n_after": n_after})
+        .select("low", "high", "block", "symbol", *(F.slice(name, *in_span).alias(name) for name in ("day", "log_rtn")))
     )
 
 
 def _best_of_tile(tile: pa.Table, n: int, min_days: int) -> pa.Table:
     """Each stock's best peers in the other block, or in its own if the tile has only one."""
-    tile = tile.sort_by("symbol")
-    days, columns = np.unique(pc.list_flatten(tile["day"]).to_numpy(), return_inverse=True)
-    returns = np.full((len(tile), len(days)), np.nan)
-    returns[pc.list_parent_indices(tile["day"]).to_numpy(), columns] = pc.list_flatten(tile["log_rtn"]).to_numpy()
-    low, high = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
-    counts, correlations = _correlations(returns[low], returns[high], min_days)
+    by_symbol = pc.sort_indices(tile["symbol"]).to_numpy()
+    low, high = (by_symbol[pc.equal(tile["block"], tile[side]).to_numpy()[by_symbol]] for side in ("low", "high"))
+    histories = [(np.asarray(d.values), np.asarray(r.values)) for d, r in zip(tile["day"], tile["log_rtn"])]
+    counts, correlations = _in_strips([histories[at] for at in low], [histories[at] for at in high], min_days)
 
     def best(stocks: np.ndarray, peers: np.ndarray, counts: np.ndarray, correlations: np.ndarray) -> pa.Table:
         top = np.argsort(-correlations, axis=1, kind="stable")[:, :n]
@@ -90,6 +104,36 @@ def _best_of_tile(tile: pa.Table, n: int, min_days: int) -> pa.Table:
     return pa.concat_tables([best(low, high, counts, correlations), best(high, low, counts.T, correlations.T)])
 
 
+def _in_strips(left: list[_History], right: list[_History], min_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """`_correlations` of two lists of histories, strip by strip and on the days that both strips have."""
+    counts, correlations = np.zeros((len(left), len(right))), np.full((len(left), len(right)), np.nan)
+    for (rows, left_days), (columns, right_days) in product(_strips(left), _strips(right)):
+        if len(days := np.intersect1d(left_days, right_days, assume_unique=True)):
+            x, y, cells = _by_day(left, rows, days), _by_day(right, columns, days), np.ix_(rows, columns)
+            counts[cells], correlations[cells] = _correlations(x, y, min_days)
+    return counts, correlations
+
+
+def _strips(histories: list[_History]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of a few histories of similar length at a time, with all their days."""
+    by_length = np.argsort([len(days) for days, _ in histories], kind="stable")
+    for places in np.split(by_length, range(_STRIP_STOCKS, len(histories), _STRIP_STOCKS)):
+        if len(places):
+            yield places, np.unique(np.concatenate([histories[at][0] for at in places]))
+
+
+def _by_day(histories: list[_History], places: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """The returns of some histories on ascending `days`, a row for each. NaN means missing."""
+    # Any other day goes to a spare last column.
+    columns = np.full(days[-1] - days[0] + 3, len(days))
+    columns[days - days[0] + 1] = np.arange(len(days))
+    returns = np.full((len(places), len(days) + 1), np.nan)
+    for row, at in zip(returns, places):
+        own_days, own_returns = histories[at]
+        row[columns.take(own_days - days[0] + 1, mode="clip")] = own_returns
+    return returns[:, :-1]
+
+
 def _correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of common days and the correlation of all rows of two matrices. NaN means missing."""
     has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))

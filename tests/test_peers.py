@@ -1,9 +1,14 @@
 """The blocked search for correlated stocks equals a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from marketframe.operators import peers
 from marketframe.operators.peers import closest_peers, in_tiles
 from tests.support import assert_same_rows, day, frame
 
@@ -35,3 +40,32 @@ def test_peers_equal_pandas_with_gaps_ties_and_constant_stretches(spark, block_s
 def test_stocks_of_different_eras_never_meet(spark):
     rows = [(f"{n}-{era}", day(28 * era + at), n * at % 7.0) for era in range(5) for n in range(4) for at in range(30)]
     assert in_tiles(frame(spark, rows, "symbol string, date date, log_rtn double"), 22, block_size=4).count() == 20
+
+
+def test_long_histories_make_smaller_blocks_with_the_same_peers(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    rows = [(f"S{n}", day(at), draw.normal()) for n in range(12) for at in range(3 * n, 100 - n % 4 * 9)]
+    returns = frame(spark, rows, "symbol string, date date, log_rtn double")
+    expected = [tuple(row) for row in closest_peers(returns, 3, 22).collect()]
+    monkeypatch.setattr(peers, "_BLOCK_RETURNS", 100, raising=False)
+    tiles = in_tiles(returns, 22, block_size=1024).groupBy("low", "high").agg(F.sum(F.size("day")))
+    assert max(n_returns for *_, n_returns in tiles.collect()) <= 400
+    assert_same_rows(closest_peers(returns, 3, 22), expected)
+
+
+def test_a_task_never_lays_out_all_of_its_stocks_by_date():
+    draw = np.random.default_rng(4)
+    days = [np.arange(6000 - length, 6000, dtype=np.int32) for length in [6000, *draw.integers(70, 200, 599)]]
+    series = {f"S{n:03}": pd.Series(draw.normal(size=len(own)), own) for n, own in enumerate(days)}
+    columns = {"symbol": list(series), "day": days, "log_rtn": [each.to_numpy() for each in series.values()]}
+    tile = pa.table(columns | dict.fromkeys(["low", "high", "block"], [0] * len(days)))
+    tracemalloc.start()
+    try:
+        best = peers._best_of_tile(tile, 1, 60)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * 2**20
+    correlations = pd.DataFrame(series).tail(200).corr().mask(np.eye(len(days), dtype=bool))
+    assert best["peer"].to_pylist() == correlations.idxmax().tolist()
+    assert np.allclose(best["correlation"], correlations.max())
