@@ -33,11 +33,15 @@ def monthly_panel(
     Only `next_rtn`, the following month's return, looks ahead; it is there to be predicted. The sources
     meet in one aggregate instead of a join each, so none of them can lose or double a month.
     """
+    # The joint aggregate has to sort its wide rows, so the daily rates are reduced to months before it.
+    rates = converted.groupBy("symbol", F.last_day("date").alias("month")).agg(
+        last_known("usd_eur", "date").alias("usd_eur")
+    )
     sources = (
         months.select("symbol", "date", *_MONTH_COLUMNS, F.lit(True).alias("is_listed")),
         volatility.select("symbol", "date", "rv"),
         actions.select("symbol", "date", "dividend"),
-        converted.select("symbol", "date", "usd_eur"),
+        rates.withColumnRenamed("month", "date"),
         quarters,
     )
     so_far = STOCK_DAYS.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)

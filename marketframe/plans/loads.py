@@ -15,8 +15,9 @@ from marketframe.operators.bars import DOLLAR, bars_by_rule
 from marketframe.operators.panel import announced_quarters, monthly_panel
 from marketframe.operators.returns import with_returns
 from marketframe.plans import companies, currencies, inflation, responses, stocks
+from marketframe.session import with_small_tasks
 from marketframe.sources.laid_out import BUCKETED_TRADES, BucketedPrices, BucketedTrades
-from marketframe.sources.landed import PAYLOADS, PROFILES, TRADES
+from marketframe.sources.landed import PAYLOADS, PRICES, PROFILES, TRADES
 from marketframe.sources.response_fields import CONTAINERS, field_inventory, json_values
 from marketframe.sources.strict_trades import load_by_symbol_and_day, load_whole
 from marketframe.storage.results import require_same_input, write_result
@@ -71,7 +72,8 @@ def monthly_stock_panel(
         responses.quarterly_earnings,
         companies.financial_statements,
     )
-    *dated, earnings, statements = (query(spark, data_dir, symbols=symbols) for query in queries)
+    session = with_small_tasks(spark, PRICES.size(spark, data_dir))
+    *dated, earnings, statements = (query(session, data_dir, symbols=symbols) for query in queries)
     panel = partial(monthly_panel, *dated, announced_quarters(earnings, statements))
     return write_result(spark, panel, output or new_work_folder(spark, "panel"), "panel", replace=True)
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -10,16 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe import session
 from marketframe.functions.text import split_cells, split_records
 from marketframe.operators.attribute_history import attribute_versions, attributes_as_of
 from marketframe.operators.panel import announced_quarters, monthly_panel
+from marketframe.plans import loads
 from marketframe.plans.responses import ipo_calendar
-from marketframe.sources.landed import PAYLOADS, PROFILES, TRADES
+from marketframe.sources.landed import PAYLOADS, PRICES, PROFILES, TRADES
 from marketframe.sources.response_files import ResponseFiles, load_report
 from marketframe.sources.strict_trades import load_by_symbol_and_day, load_whole
 from marketframe.storage.gate import Tally, write_gated
 from marketframe.storage.results import RefusedResultError
-from tests.support import assert_same_rows, at, day, frame, millis, rows_of
+from tests.support import assert_same_rows, at, day, executed, frame, millis, rows_of
 
 DAY = 86_400
 
@@ -156,3 +159,28 @@ def test_the_panel_shows_a_quarter_only_once_it_is_announced(spark):
         (0.0, None, december, 5, 0.3),
         (0.0, None, december, 5, None),
     ]
+
+
+def test_the_panel_sorts_months_and_never_days(spark):
+    def table(columns, rows=()):
+        return frame(spark, list(rows), f"symbol string, date date, {columns}")
+
+    panel = monthly_panel(
+        table("close double, simple_rtn double, real_rtn double", [("S", date(2024, 1, 31), 1.0, 0.1, 0.1)]),
+        table("rv double"),
+        table("dividend double"),
+        table("usd_eur double", [("S", day(n), 0.9) for n in range(1, 367)]),
+        table("period_end date").select("symbol", "date", F.struct("period_end").alias("quarter")),
+    )
+    aggregates = [node for node in executed(panel) if node.nodeName().endswith("Aggregate")]
+    assert aggregates[-1].nodeName() == "HashAggregate"
+
+
+def test_the_panel_gets_more_tasks_for_more_prices_and_leaves_the_session_alone(spark, odd_data, tmp_path, monkeypatch):
+    task_bytes, before = os.path.getsize(PRICES.path(odd_data)) // 20, spark.conf.getAll
+    monkeypatch.setattr(session, "_SMALL_TASK_BYTES", task_bytes, raising=False)
+    monkeypatch.setattr(loads, "write_result", lambda spark, job, *place, replace: job())
+    settings = loads.monthly_stock_panel(spark, odd_data, output=str(tmp_path)).sparkSession.conf
+    assert int(settings.get("spark.sql.shuffle.partitions")) >= 20
+    assert settings.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(task_bytes)
+    assert spark.conf.getAll == before
