@@ -2,7 +2,7 @@
 
 A symbol's state is its reorder buffer, running totals and open bars. Its size has a bound that does
 not depend on how much has been traded. Bars are a sequential fold, so one task takes a symbol's share
-of a batch; the batch's size bounds that. A long history need not be streamed: `start_from` publishes its
+of a batch, a few megabytes at a time. A long history need not be streamed: `start_from` publishes its
 bars by a batch job that spreads a busy symbol over all tasks, and hands the stream the state at its end.
 In the same way, `take_over` moves the state of a stream that has outgrown its tasks to a new one.
 """
@@ -34,7 +34,7 @@ from marketframe.sources.landed import TRADES
 from marketframe.sources.trades import AMOUNT_COLUMNS, TYPED_TRADE_SCHEMA, readable_trades, valid_trades
 from marketframe.storage.results import write_result
 from marketframe.streaming.open_bars import BAR_SCHEMA, TRADE_COLUMNS, OpenBars, single_trade_bars
-from marketframe.streaming.reordering import Patience, ReorderBuffer
+from marketframe.streaming.reordering import Arrivals, Patience, ReorderBuffer, in_rising_pieces
 from marketframe.streaming.stateful import SEEDS, StatefulStream
 from marketframe.streaming.warm_start import STATE_SCHEMA, states_after
 
@@ -246,19 +246,27 @@ def _advance(
     arrived: Iterator[pd.DataFrame], state: GroupState, closing: ClosingRules, patience: Patience
 ) -> Iterator[dict[str, np.ndarray]]:
     """Apply a symbol's new trades, or its timer, and give what is to be published by bar type or reason."""
-    seeds, batches = [], [np.empty((0, len(TRADE_COLUMNS)), np.int64)]
-    for batch in filter(len, arrived):
-        seeds += batch["seed"].dropna().tolist()
-        batches.append(batch.loc[batch["seed"].isna(), list(TRADE_COLUMNS)].to_numpy(np.int64))
-    buffer, open_bars = _restore(state, seeds)
-    now_ms = state.getCurrentProcessingTimeMs()
-    arrivals = buffer.admit(np.concatenate(batches), now_ms, patience)
+    seeds, now_ms = [], state.getCurrentProcessingTimeMs()
 
-    yield {ID_PASSED: single_trade_bars(arrivals.stragglers), UNVERIFIED: single_trade_bars(arrivals.unverified)}
-    for start in range(0, len(arrivals.released), _TRADES_PER_STEP):
-        closed, late = open_bars.extend(arrivals.released[start : start + _TRADES_PER_STEP], closing)
-        yield closed | {INTERVAL_CLOSED: single_trade_bars(late)}
+    def without_seeds(batch: pd.DataFrame) -> np.ndarray:
+        seeds.extend(batch["seed"].dropna())
+        return batch.loc[batch["seed"].isna(), list(TRADE_COLUMNS)].to_numpy(np.int64)
+
+    with in_rising_pieces(map(without_seeds, filter(len, arrived))) as pieces:
+        buffer, open_bars = _restore(state, seeds)
+        for piece in pieces:
+            yield from _outcomes(buffer.admit(piece, now_ms, patience, has_more=True), open_bars, closing)
+    no_trades = np.empty((0, len(TRADE_COLUMNS)), np.int64)
+    yield from _outcomes(buffer.admit(no_trades, now_ms, patience), open_bars, closing)
 
     state.update((tuple(vars(buffer).values()), tuple(vars(open_bars).values())))
     if buffer.waiting:
         state.setTimeoutDuration(buffer.deadline - now_ms)
+
+
+def _outcomes(arrivals: Arrivals, open_bars: OpenBars, closing: ClosingRules) -> Iterator[dict[str, np.ndarray]]:
+    """The trades that are set apart, and the bars that the released ones close."""
+    yield {ID_PASSED: single_trade_bars(arrivals.stragglers), UNVERIFIED: single_trade_bars(arrivals.unverified)}
+    for start in range(0, len(arrivals.released), _TRADES_PER_STEP):
+        closed, late = open_bars.extend(arrivals.released[start : start + _TRADES_PER_STEP], closing)
+        yield closed | {INTERVAL_CLOSED: single_trade_bars(late)}

@@ -3,10 +3,13 @@
 Trades are rows of an integer matrix whose first column is the id.
 """
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
-from typing import NamedTuple
+from tempfile import SpooledTemporaryFile
+from typing import IO, NamedTuple
 
 import numpy as np
 
@@ -16,6 +19,9 @@ BUFFER_SCHEMA = "last_id bigint, horizon bigint, gaps array<array<bigint>>, wait
 
 LOWEST_ID = -(2**63)
 
+# So many bytes of a symbol's trades are sorted in memory at a time.
+_SORT_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Patience:
@@ -68,17 +74,25 @@ class ReorderBuffer:
         """The time in milliseconds at which the first waiting trade has waited long enough."""
         return min((trade[-1] for trade in self.waiting), default=None)
 
-    def admit(self, trades: np.ndarray, now_ms: int, patience: Patience) -> Arrivals:
-        """Take in trades in any order, and release all that need not or may not wait any longer."""
+    def admit(self, trades: np.ndarray, now_ms: int, patience: Patience, has_more: bool = False) -> Arrivals:
+        """Take in trades in any order, and release all that need not or may not wait any longer.
+
+        A batch may come in pieces of rising ids, with the same outcome. All but the last are marked by
+        `has_more` and must not be empty.
+        """
         stamped = np.column_stack([trades, np.full(len(trades), now_ms + patience.timeout // MILLISECOND)])
         known = np.concatenate([np.array(self.waiting, np.int64).reshape(-1, stamped.shape[1]), stamped])
         known = known[np.unique(known[:, 0], return_index=True)[1]]
+        known, postponed = _split_after(known, trades[:, 0].max()) if has_more else (known, known[:0])
         behind, ahead = _split_after(known, self.last_id)
         unverified, recent = _split_after(behind, self.horizon)
         stragglers = recent[self._fill_gaps(recent[:, 0])]
         released = self._release(ahead, now_ms, patience.max_waiting)
-        if forgotten := self.gaps[: -patience.max_gaps]:
-            self.horizon, self.gaps = forgotten[-1][1], self.gaps[-patience.max_gaps :]
+        self.waiting = np.concatenate([ahead[len(released) :], postponed]).tolist()
+        # The pieces to come can still fill as many gaps as were remembered before the batch.
+        max_gaps = 2 * patience.max_gaps if has_more else patience.max_gaps
+        if forgotten := self.gaps[:-max_gaps]:
+            self.horizon, self.gaps = forgotten[-1][1], self.gaps[-max_gaps:]
         return Arrivals(released[:, :-1], stragglers[:, :-1], unverified[:, :-1])
 
     def _fill_gaps(self, ids: np.ndarray) -> np.ndarray:
@@ -103,12 +117,57 @@ class ReorderBuffer:
         end = after_gap[after_gap > last_due].min(initial=len(ids))
         skipped = after_gap[after_gap < end]
         self.gaps += [[(int(ids[at - 1]) if at else previous) + 1, int(ids[at]) - 1] for at in skipped]
-        self.waiting = ahead[end:].tolist()
         if end:
             self.last_id = int(ids[end - 1])
         return ahead[:end]
 
 
+@contextmanager
+def in_rising_pieces(batches: Iterable[np.ndarray]) -> Iterator[Iterator[np.ndarray]]:
+    """Take in any number of trades, and give them back in small pieces, each with higher ids than the one before.
+
+    Spark cannot sort a stream. Trades beyond a few megabytes therefore wait in a temporary file of the task.
+    """
+    with SpooledTemporaryFile(_SORT_BYTES) as file:
+        runs, width = [], 0
+        for run in _sorted_runs(batches):
+            runs.append(range(file.tell(), file.tell() + run.nbytes, run[0].nbytes))
+            width = run.shape[1]
+            file.write(run.tobytes())
+        yield _merged([_read_run(file, run, width, _SORT_BYTES // len(runs)) for run in runs])
+
+
+def _sorted_runs(batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Successive batches joined up to about `_SORT_BYTES`, in order and without repeats."""
+    batches = filter(len, batches)
+    for first in batches:
+        held, n_bytes = [first], first.nbytes
+        while n_bytes < _SORT_BYTES and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_bytes += batch.nbytes
+        run = np.concatenate(held)
+        yield run[np.unique(run[:, 0], return_index=True)[1]]
+
+
+def _read_run(file: IO[bytes], offsets: range, width: int, n_bytes: int) -> Iterator[np.ndarray]:
+    """The trades at some successive `offsets` of a file, about `n_bytes` at a time."""
+    step = max(1, n_bytes // offsets.step) * offsets.step
+    for start in range(offsets.start, offsets.stop, step):
+        file.seek(start)
+        yield np.frombuffer(file.read(min(step, offsets.stop - start)), np.int64).reshape(-1, width)
+
+
+def _merged(runs: list[Iterator[np.ndarray]]) -> Iterator[np.ndarray]:
+    """Again and again, all trades up to the highest id that every run has been read to."""
+    heads = {run: next(run) for run in runs}
+    while heads:
+        last_id = min(head[-1, 0] for head in heads.values())
+        parts = {run: _split_after(head, last_id) for run, head in heads.items()}
+        yield np.concatenate([taken for taken, _ in parts.values()])
+        heads = {run: rest if len(rest) else next(run, rest) for run, (_, rest) in parts.items()}
+        heads = {run: head for run, head in heads.items() if len(head)}
+
+
 def _split_after(trades: np.ndarray, last_id: int | None) -> list[np.ndarray]:
     return np.split(trades, [0 if last_id is None else trades[:, 0].searchsorted(last_id, "right")])
 

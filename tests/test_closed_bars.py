@@ -2,11 +2,14 @@
 
 import os
 import random
+import tracemalloc
 from copy import copy
 from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,8 +21,9 @@ from marketframe.operators.closed_bars import ClosingRules, bars_as_closed, late
 from marketframe.session import with_shuffle_partitions
 from marketframe.sources.landed import TRADES
 from marketframe.sources.trades import valid_trades
-from marketframe.streaming.closed_bars import ClosedBars
-from marketframe.streaming.open_bars import OpenBars
+from marketframe.streaming import reordering
+from marketframe.streaming.closed_bars import ClosedBars, _advance
+from marketframe.streaming.open_bars import TRADE_COLUMNS, OpenBars
 from marketframe.streaming.reordering import Patience, ReorderBuffer
 from marketframe.streaming.watermarked_bars import WatermarkedBars
 from tests.support import arrow_table, assert_same_rows, at, frame, millis, rows_of, start_all
@@ -95,6 +99,39 @@ def test_in_any_order_no_trade_is_lost_or_doubled_and_the_buffer_stays_bounded(s
     assert not (seed % 2 and unverified)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_batch_in_rising_pieces_has_the_same_outcome_and_state_as_a_whole_one(seed, monkeypatch):
+    monkeypatch.setattr(reordering, "_SORT_BYTES", 200)
+    draw, patience = np.random.default_rng(seed), Patience(timedelta(milliseconds=seed % 4), 12, 1 + seed % 7)
+    whole, pieced = ReorderBuffer(None, None, [], []), ReorderBuffer(None, None, [], [])
+    for now in range(30):
+        ids = draw.integers(30 * now - 60, 30 * now + 30, draw.integers(0, 150))
+        trades = np.column_stack([ids, ids * 7])
+        with reordering.in_rising_pieces(np.array_split(trades, 20)) as pieces:
+            found = [pieced.admit(piece, now, patience, has_more=True) for piece in pieces]
+        found.append(pieced.admit(trades[:0], now, patience))
+        expected = whole.admit(trades, now, patience)
+        assert [np.concatenate(parts).tolist() for parts in zip(*found)] == [part.tolist() for part in expected]
+        assert pieced == whole
+
+
+def test_the_memory_for_a_busy_symbol_does_not_grow_with_its_share_of_a_batch():
+    def peak_bytes(n_trades):
+        ids = (np.arange(first, n_trades, 100) for first in range(100))
+        arrived = (pd.DataFrame({**dict.fromkeys(TRADE_COLUMNS, some), "seed": None}) for some in ids)
+        state = Mock(exists=False, getCurrentProcessingTimeMs=lambda: 0)
+        tracemalloc.start()
+        try:
+            outcomes = _advance(arrived, state, ClosingRules(rules=()), Patience())
+            counts = [count for each in outcomes if "time" in each for count in each["time"]["cnt"]]
+            assert counts == [60_000] * ((n_trades - 10_001) // 60_000)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(1_200_000) < 1.3 * peak_bytes(400_000)
+
+
 def test_a_minute_closes_exactly_at_the_end_of_its_grace_and_open_bars_do_not_pile_up():
     bars, closing = OpenBars(None, {}, {}), ClosingRules()
 
