@@ -22,7 +22,7 @@ from marketframe.operators.bars import (
     merge_parts,
     time_parts,
 )
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from marketframe.operators.revisions import latest_per_key
 from marketframe.operators.series import SYMBOL_TRADES, Series, accumulate
 from marketframe.sources.landed import TRADES
@@ -112,12 +112,21 @@ class ThresholdBars(IncrementalJob):
         late = Extent.of(open_bars.where(~_is_intact()), None, "symbol")
         if late.rows:
             days = cut_lineage(_symbol_days(new_trades, change.read(PROGRESS, None, late.buckets)))
-            bars = open_bars.where(_is_intact()).unionByName(_bars_from_anchor_on(change, days))
-            written = self._rebuild(change, extent, new_trades, symbols, bars, stored_days=days)
+            stored_anchors, shifted = _bars_from_anchor_on(change, days, len(self._rules))
+            bars = open_bars.where(_is_intact()).unionByName(stored_anchors)
+            extended, rebuilt = self._rebuild(change, extent, new_trades, symbols, bars, stored_days=days)
+            # Hardly a shifted bar stays as it was, so only their keys are compared with the new ones.
+            written = change.put(THRESHOLD_BARS, rebuilt, extent)
+            vanished = shifted.unionByName(extended).join(written, list(THRESHOLD_BARS.keys), "left_anti")
+            change.delete(THRESHOLD_BARS, vanished, extent)
         else:
             days = _symbol_days(new_trades, change.read(PROGRESS, []))
-            written = self._rebuild(change, extent, new_trades, symbols, open_bars)
+            extended, rebuilt = self._rebuild(change, extent, new_trades, symbols, open_bars)
+            written = change.replace(THRESHOLD_BARS, extended, rebuilt, extent)
 
+        if late.rows or extent.rows > _ONE_TASK_ROWS:
+            # Choosing by two columns takes a sort, so only each symbol's last bars get that far.
+            written = latest_per_key(written, OPEN_BARS.keys, ["last_id"])
         candidates = written.withColumn("is_new", F.lit(True)).unionByName(open_bars, allowMissingColumns=True)
         change.put(OPEN_BARS, latest_per_key(candidates, OPEN_BARS.keys, ["last_id", "is_new"]), extent)
         advanced = days.where(F.col("last_id").isNull() | (F.col("last_new_id") > F.col("last_id")))
@@ -131,8 +140,8 @@ class ThresholdBars(IncrementalJob):
         symbols: DataFrame,
         bars: DataFrame,
         stored_days: DataFrame | None = None,
-    ) -> DataFrame:
-        """Work new trades into the stored `bars` from each anchor on, and return the bars written.
+    ) -> tuple[DataFrame, DataFrame]:
+        """Go on from the anchors among `bars`. Returns those that are only extended, and all bars from the anchors on.
 
         Stored trades are replayed only if `stored_days` tells where to find them.
         """
@@ -149,9 +158,7 @@ class ThresholdBars(IncrementalJob):
         parts = self._number(trades.where(F.col("trade_id") >= F.col("from_id")), series)
 
         extended = anchors.select(F.inline(F.map_values("anchors"))).where(_is_intact())
-        outdated = bars.where(~_is_intact()).unionByName(extended)
-        rebuilt = _merge_numbered(parts.unionByName(extended, allowMissingColumns=True))
-        return change.replace(THRESHOLD_BARS, outdated, rebuilt, extent)
+        return extended, _merge_numbered(parts.unionByName(extended, allowMissingColumns=True))
 
     def _resume_points(self) -> list[Column]:
         """For each rule, the trade to go on from and the running total before it; and the earliest."""
@@ -218,18 +225,33 @@ def _symbol_days(new_trades: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
-def _bars_from_anchor_on(change: Transaction, days: DataFrame) -> DataFrame:
-    """The stored bars of the days that may change, with their symbol's `first_new_id`."""
+def _bars_from_anchor_on(change: Transaction, days: DataFrame, n_rules: int) -> tuple[DataFrame, DataFrame]:
+    """The stored anchors of the days that may change, and the bars that shift, with their symbol's `first_new_id`.
+
+    The anchors are found by ids and then fetched, so that the prices and totals of all other bars are not shuffled.
+    """
     changing = days.where("may_change").select(*PROGRESS.keys, "first_new_id")
-    bars = change.read_for(THRESHOLD_BARS, changing)
-    return lookup_join(bars, changing, PROGRESS.keys, F.col("bar_id"), changing.count())
+    extent = Extent.of(changing, THRESHOLD_BARS.partition, THRESHOLD_BARS.bucket_by)
+
+    def stored(keys: DataFrame | None) -> DataFrame:
+        bars = change.read(THRESHOLD_BARS, extent.partitions, extent.buckets, keys)
+        return lookup_join(bars, changing, PROGRESS.keys, F.col("bar_id"), extent.rows)
+
+    bars = stored(None)
+    keys = _last_begun(bars).select(*THRESHOLD_BARS.keys)
+    anchors = stored(F.broadcast(keys) if extent.rows * n_rules <= MAX_BROADCAST_ROWS else keys)
+    return anchors, bars.where(~_is_intact())
+
+
+def _last_begun(bars: DataFrame) -> DataFrame:
+    """Each symbol's last bar of every type that begins before its first new trade."""
+    return latest_per_key(bars.where(F.col("first_id") < F.col("first_new_id")), ["symbol", "bar_type"], ["first_id"])
 
 
 def _anchors(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per symbol with new trades: `first_new_id` and its `anchors` by type of bar."""
-    begun = bars.where(F.col("first_id") < F.col("first_new_id"))
     by_type = F.map_from_entries(F.collect_list(F.struct("bar_type", F.struct(*bars.columns))))
-    anchors = latest_per_key(begun, ["symbol", "bar_type"], ["first_id"]).groupBy("symbol")
+    anchors = _last_begun(bars).groupBy("symbol")
     return symbols.join(anchors.agg(by_type.alias("anchors")), "symbol", "left")
 
 

@@ -70,8 +70,8 @@ class Extent:
     @classmethod
     def of(cls, rows: DataFrame, partition: ColumnOrName | None, bucket_by: str | None = None) -> "Extent":
         """Measure rows by their date or year. The calendar and the buckets bound what is collected."""
-        value = F.lit("") if partition is None else as_column(partition).cast("string")
-        values, count, buckets = rows.agg(F.collect_set(value), F.count("*"), F.collect_set(_bucket(bucket_by))).first()
+        names = F.collect_set(F.lit("") if partition is None else as_column(partition)).cast("array<string>")
+        values, count, buckets = rows.agg(names, F.count("*"), F.collect_set(_bucket(bucket_by))).first()
         return cls(frozenset(values), count, frozenset(buckets) if bucket_by else None)
 
 
@@ -191,6 +191,13 @@ class Transaction(Snapshot):
         )
         return self._add_layer(table, changes, extent)
 
+    def delete(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> None:
+        """Mark the stored rows with the keys of `rows` as deleted."""
+        schema = StructType.fromDDL(table.schema)
+        blanks = {each.name: F.lit(None).cast(each.dataType) for each in schema if each.name not in table.keys}
+        blanks.pop(table.partition, None)
+        self._add_layer(table, rows.withColumns({**blanks, "deleted": F.lit(True)}), extent)
+
     def _add_layer(self, table: Table, rows: DataFrame, extent: Extent | None) -> DataFrame:
         written = self._write(table, rows, extent)
         self._compact(table)

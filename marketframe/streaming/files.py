@@ -88,6 +88,18 @@ def replay(job: IncrementalJob, data_dir: str, min_batches: int = 3, bytes_per_b
         landing = land_sorted(rows, "_metadata.row_index", job.folder, n_bytes, min_batches, bytes_per_batch)
         stream = follow(job, *landing)
     else:
-        share = max(1, math.ceil(n_bytes / min_batches))
+        share = _batch_share(job.spark, table.path, n_bytes, min_batches)
         stream = follow(job, table.path, bytes_per_batch=min(bytes_per_batch, share))
     stream.awaitTermination()
+
+
+def _batch_share(spark: SparkSession, landing: str, n_bytes: int, n_batches: int) -> int:
+    """A limit in bytes that divides a folder into `n_batches`, or more if its files are too coarse for that.
+
+    Whole files fall short of an even share. What they leave over would make one more batch, whose late rows
+    cost as many corrections as those of a full one. Room for one more file in each batch avoids it.
+    """
+    share = max(1, math.ceil(n_bytes / n_batches))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+    roomy = share + (files.agg(F.max("length")).first()[0] or 0)
+    return roomy if roomy * (n_batches - 1) < n_bytes else share
